@@ -1,0 +1,107 @@
+"""A Parquet folder that jobs can change safely.
+
+Appending to or overwriting plain Parquet is not atomic: a job that stops halfway leaves a table
+that is neither the old one nor the new one. Here each write goes to a new subfolder `version=N`
+and counts only once its marker file is there. Nothing is ever deleted, so a stopped job leaves
+the earlier contents readable and can simply be run again. A folder has one writer at a time.
+"""
+
+import json
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from verigrid.sources import files
+
+_FULL, _CHANGE = "_FULL", "_CHANGE"
+
+
+class VersionedTable:
+    """The last full version of a folder plus the changes written after it.
+
+    Changes add rows; with a `key` they also replace earlier rows that have the same key. Parquet
+    files that were in the folder before its first version are its initial contents.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self.key = list(key)
+
+    def exists(self) -> bool:
+        return bool(self._markers() or self._initial_files())
+
+    def read(self) -> DataFrame:
+        """The current contents. Filters on key columns reach the files of every version."""
+        markers = self._markers()
+        folders = [_folder(marker) for marker in markers]
+        initial = [] if markers and markers[0].endswith(_FULL) else self._initial_files()
+        if not initial and not folders:
+            raise FileNotFoundError(f"no table at {self.path}")
+        base = files.strict_reader(self.spark).parquet(*(initial or [folders.pop(0)]))
+        if not folders:
+            return base
+        changes = files.strict_reader(self.spark).option("basePath", self.path).parquet(*folders)
+        if key := self.notes()["key"]:
+            newest_first = Window.partitionBy(*key).orderBy(F.desc("version"))
+            base = base.join(changes.select(key), key, "left_anti").select(base.columns)
+            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return base.unionByName(changes.select(base.columns))
+
+    def last_written(self) -> DataFrame:
+        """The rows of the newest version alone."""
+        return files.strict_reader(self.spark).parquet(_folder(self._markers()[-1]))
+
+    def latest(self, column: str) -> Any:
+        """The greatest value of a column; None if it has none."""
+        return self.read().agg(F.max(column)).first()[0]
+
+    def notes(self) -> dict[str, Any]:
+        """What the newest version recorded about itself; empty before the first."""
+        markers = self._markers()
+        return json.loads(files.read_marker(self.spark, markers[-1])) if markers else {}
+
+    def replace(self, frame: DataFrame, **notes: Any) -> DataFrame:
+        """Make `frame`, which may read this table, the whole contents. Returns it as stored."""
+        return self._commit(frame, _FULL, notes)
+
+    def append(self, frame: DataFrame, **notes: Any) -> DataFrame:
+        """Add rows, or with a key insert or replace them. Returns these rows as stored."""
+        return self._commit(frame, _CHANGE, notes)
+
+    def compact(self) -> DataFrame:
+        """Fold all changes into one full version, after which older versions are never read."""
+        return self.replace(self.read(), **self.notes())
+
+    def _commit(self, frame: DataFrame, kind: str, notes: dict[str, Any]) -> DataFrame:
+        taken = files.matching(self.spark, f"{self.path}/version=*")
+        folder = f"{self.path}/version={max(map(_number, taken), default=0) + 1}"
+        frame.write.parquet(folder)
+        files.write_marker(self.spark, f"{folder}/{kind}", json.dumps({"key": self.key, **notes}))
+        return files.read_like(frame, folder)
+
+    def _markers(self) -> list[str]:
+        """Markers from the last full version on, oldest first."""
+        found = files.matching(self.spark, f"{self.path}/version=*/{{{_FULL},{_CHANGE}}}")
+        found.sort(key=lambda marker: _number(_folder(marker)))
+        full = [place for place, marker in enumerate(found) if marker.endswith(_FULL)]
+        return found[max(full, default=0) :]
+
+    def _initial_files(self) -> list[str]:
+        visible = files.matching(self.spark, f"{self.path}/[^_.]*")
+        return [path for path in visible if not path.rpartition("/")[2].startswith("version=")]
+
+
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has been written to as a `VersionedTable`."""
+    return bool(files.matching(spark, f"{path}/version=*"))
+
+
+def _folder(marker: str) -> str:
+    return marker.rpartition("/")[0]
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
