@@ -1,0 +1,29 @@
+"""Looking up the stored rows that a set of changes will replace."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verigrid.runtime import broadcast_if_small
+from verigrid.sources.versioned import VersionedTable
+
+# Up to this many dates are listed one by one in a scan filter; more become a range.
+_LISTED_DATES = 200
+
+
+def _on_dates_of(stored: DataFrame, changes: DataFrame, date_column: str) -> DataFrame:
+    """Narrow a table to the dates that occur in `changes`, with a filter that reaches its files.
+
+    Tables grow in date order, so file statistics then skip nearly all of the history. The distinct
+    dates that this fetches are bounded by the calendar.
+    """
+    (dates,) = changes.agg(F.collect_set(date_column)).first()
+    if len(dates) <= _LISTED_DATES:
+        return stored.where(F.col(date_column).isin(dates))
+    return stored.where(F.col(date_column).between(min(dates), max(dates)))
+
+
+def stored_rows_for(table: VersionedTable, changes: DataFrame, date_column: str | None) -> DataFrame:
+    """The table's rows that have the key of one of the (materialized) `changes`."""
+    stored = _on_dates_of(table.read(), changes, date_column) if date_column else table.read()
+    keys = broadcast_if_small(changes.select(table.key), changes.count())
+    return stored.join(keys, table.key, "left_semi")

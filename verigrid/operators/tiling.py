@@ -1,0 +1,143 @@
+"""Cutting a surface with too many stations for one task into tiles that are fitted on their own.
+
+Tiles are the leaves of a quadtree over longitude and latitude, so crowded towns get small ones.
+Every station takes part in the fit of every tile, but with distance more and more of them are
+merged into one weighted point at their mean position and value (Barnes and Hut 1986). A tile's
+problem is thus a coarsened copy of the whole one. It is of bounded size whatever the number or
+the crowding of the stations, and within the tile its solution stays close to the whole one's.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verigrid.runtime import materialize
+
+TILE = ("level", "tile_x", "tile_y")
+
+# Level 0 is one square of this side around (0, 0); cells of the deepest level are about 200 m wide.
+ROOT_DEGREES = 512
+DEEPEST = 18
+
+# A cell is split while it holds more than this many occupied cells of the deepest level.
+TILE_SITES = 256
+
+# How many levels further down a cell is resolved: a crowded one beside the tile, and any in the
+# first ring beyond. With these, no tile is fitted to more than some 4,300 points.
+_CROWDED_DETAIL = 4
+_RING_DETAIL = 1
+
+
+def with_root_tile(points: DataFrame) -> DataFrame:
+    """Put all points into the one tile that covers everything, each standing for itself."""
+    constants = {**dict.fromkeys(TILE, 0), "n_stations": 1, "near": True}
+    return points.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+
+def with_enclosing_cells(points: DataFrame) -> DataFrame:
+    """Repeat each point for the cell that holds it on every level."""
+    levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST))))
+    return _raised(levels.withColumns(_deepest_cell()), DEEPEST - F.col("level"))
+
+
+def tile_edges(index: str) -> tuple[Column, Column]:
+    """A tile's low edge, which belongs to it, and its high edge, in degrees."""
+    side = ROOT_DEGREES / F.pow(F.lit(2), "level")
+    low = F.col(index) * side - ROOT_DEGREES / 2
+    return low, low + side
+
+
+def tile_problems(points: DataFrame, keys: Sequence[str], means: Sequence[str]) -> DataFrame:
+    """For each tile of each surface, the weighted points to fit it to.
+
+    A point stands for `n_stations` stations and has their `means`; it is `near` if it lies within
+    half a tile of its tile.
+    """
+    cell = [*keys, *TILE]
+    pyramid = materialize(_pyramid(points, keys, means))
+    wanted = _surroundings(_leaves(pyramid, keys)).join(pyramid.select(*cell, "n_sites"), cell)
+    detail = (
+        F.when(F.col("near") & (F.col("n_sites") <= TILE_SITES), DEEPEST)
+        .when(F.col("near"), _CROWDED_DETAIL)
+        .when(F.col("level") > F.col("tile.level"), _RING_DETAIL)
+        .otherwise(0)
+    )
+    wanted = wanted.withColumn("resolution", F.least(F.col("level") + detail, F.lit(DEEPEST)))
+
+    # Each cell is offered under every ancestor that may ask for its level.
+    level = F.col("level")
+    steps_up = F.when(level == DEEPEST, F.sequence(F.lit(0), level)).otherwise(
+        F.lit([0, _RING_DETAIL, _CROWDED_DETAIL])
+    )
+    offered = _raised(pyramid.withColumn("up", F.explode(steps_up)), F.col("up")).withColumns(
+        {"resolution": level, "level": level - F.col("up")}
+    )
+    members = wanted.drop("n_sites").join(offered.hint("merge"), [*cell, "resolution"])
+    return members.select(*keys, "tile.*", *means, "n_stations", "near")
+
+
+def _pyramid(points: DataFrame, keys: Sequence[str], means: Sequence[str]) -> DataFrame:
+    """Every occupied cell of every level, with its counts and means."""
+    sites = (
+        points.withColumns(_deepest_cell())
+        .groupBy(*keys, "tile_x", "tile_y")
+        .agg(F.count("*").alias("n_stations"), *(F.sum(name).alias(name) for name in means))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST))))
+    )
+    return (
+        _raised(sites, DEEPEST - F.col("level"))
+        .groupBy(*keys, *TILE)
+        .agg(
+            F.count("*").alias("n_sites"),
+            F.sum("n_stations").alias("n_stations"),
+            *((F.sum(name) / F.sum("n_stations")).alias(name) for name in means),
+        )
+    )
+
+
+def _leaves(pyramid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The quarters of split cells that are not split themselves. Empty ones are tiles too."""
+    cell = [*keys, *TILE]
+    split = pyramid.where((F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)).select(cell)
+    quarters = split.withColumn("level", F.col("level") + 1)
+    for index in ("tile_x", "tile_y"):
+        low = F.col(index) * 2
+        quarters = quarters.withColumn(index, F.explode(F.array(low, low + 1)))
+    return quarters.join(split, cell, "left_anti")
+
+
+def _surroundings(tiles: DataFrame) -> DataFrame:
+    """Cells that cover the plane once around each `tile`, doubling in size ring by ring.
+
+    A cell's zone is the cell with a margin of half its side. The tile's own zone is `near`; each
+    ring is the zone of an ancestor without the zone of the next ancestor down.
+    """
+    rings = tiles.withColumn("tile", F.struct(*TILE)).withColumn(
+        "up", F.explode(F.sequence(F.lit(0), F.col("level") - 1))
+    )
+    rings = _raised(rings, F.col("up")).withColumn("level", F.expr("level - up + 1"))
+    near = F.lit(True)
+    for index in ("tile_x", "tile_y"):
+        outer_start = F.shiftright(index, 1) * 4 - 2
+        rings = rings.withColumn(f"inner_{index}", F.col(index) * 2 - 1).withColumn(
+            index, F.explode(F.sequence(outer_start, outer_start + 7))
+        )
+        near &= (F.col(index) - F.col(f"inner_{index}")).between(0, 3)
+    cells = rings.withColumn("near", near).where("up = 0 OR NOT near")
+    return cells.drop("up", "inner_tile_x", "inner_tile_y")
+
+
+def _deepest_cell() -> dict[str, Column]:
+    per_degree, middle = 2**DEEPEST / ROOT_DEGREES, 2 ** (DEEPEST - 1)
+    return {
+        index: (F.floor(F.col(coordinate) * per_degree) + middle).cast("int")
+        for index, coordinate in (("tile_x", "longitude"), ("tile_y", "latitude"))
+    }
+
+
+def _raised(cells: DataFrame, steps: Column) -> DataFrame:
+    """Replace cell indices by those of the ancestor some levels up."""
+    return cells.withColumns(
+        {name: F.call_function("shiftright", F.col(name), steps) for name in ("tile_x", "tile_y")}
+    )
