@@ -1,21 +1,29 @@
 """Map bands. A value's band is the number of levels at or below it, so 0 is below the range."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from verigrid.functions.values import ColumnOrName, column
+from verigrid.functions.values import ColumnOrName, clamp, column
 from verigrid.settings import PRECIPITATION_ERROR_STEP
 
 
 def band(value: ColumnOrName, levels: Sequence[float]) -> Column:
-    """The band among ascending levels; null for null."""
-    value = column(value)
-    chain = F.when(value.isNull(), None)
-    for below, level in enumerate(levels):
-        chain = chain.when(value < level, below)
-    return chain.otherwise(len(levels))
+    """The band among ascending levels, which are whole numbers of quarters; null for null.
+
+    This is one table lookup. Chains of comparisons, several to a row, would grow Spark's generated
+    code past the size that the JVM compiles.
+    """
+    if any(level % 0.25 for level in levels):
+        raise ValueError(f"levels must be multiples of 0.25: {levels}")
+    step = math.gcd(*(int(level * 4) for level in levels)) / 4 or 1.0
+    steps = range(int(levels[0] / step) - 1, int(levels[-1] / step) + 1)
+    table = ", ".join(str(bisect_right(levels, number * step)) for number in steps)
+    place = F.floor(clamp(value, levels[0] - step, levels[-1]) / step).cast("int") - steps.start
+    return F.when(column(value).isNotNull(), F.get(F.expr(f"array({table})"), place))
 
 
 def symmetric_band(value: ColumnOrName, limit: Column | float, step: Column | float) -> Column:

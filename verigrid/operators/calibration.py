@@ -6,7 +6,7 @@ aggregation, stored like any other table and applied by a join.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.bands import band
@@ -15,7 +15,7 @@ from verigrid.operators.scores import LEAD, is_wet
 from verigrid.settings import PAIR, WET_DAY_MM
 
 # Classes of forecast rain, in millimetres. The wet-day threshold is one of their bounds.
-RAIN_CLASSES = (0.1, 1, 2.5, WET_DAY_MM, 10, 20)
+RAIN_CLASSES = (0.25, 1, 2.5, WET_DAY_MM, 10, 20)
 
 # How many pairs' worth of trust a rain class puts in its wider group.
 _PRIOR_PAIRS = 100
@@ -103,5 +103,5 @@ def rain_probability(samples: DataFrame, chances: DataFrame) -> DataFrame:
     return classed.join(chances, [*LEAD, "rain_class"], "left").select(*samples.columns, probability)
 
 
-def _rain_class():
+def _rain_class() -> Column:
     return band(steady("model_precipitation"), RAIN_CLASSES)

@@ -19,11 +19,15 @@ from verigrid.settings import CELL, FIELD, PRECIPITATION_LEVELS, RUN, TMAX_LEVEL
 from verigrid.sources.schemas import FORECASTS, MULTIPLIER
 
 MEASURES = ("precipitation", "temperature_minimum", "temperature_maximum")
+MODEL_VALUES = ("model_tmax", "model_tmin", "model_precipitation")
 NODE = ("latitude", "longitude")
+SAMPLED_NODE = ("node_latitude", "node_longitude")
 
 # What successive runs forecast again. It has at most one row for each run that reaches its date.
 TARGET = ("model", "forecast_date", *NODE)
 
+_HASHES = ("cell_hash", "latitude_hash", "longitude_hash")
+
 
 def common_units(output: DataFrame, model: str) -> DataFrame:
     """Tag one model's rows, null what is not finite and bring precipitation to millimetres.
@@ -43,6 +47,29 @@ def distinct_cells(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy(*CELL).agg(*_measures())
 
 
+def look_up_cells(samples: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Add the `MODEL_VALUES` of each sample's field and node, in Celsius and mm; null if absent.
+
+    Spark rewrites floating-point join keys, which would cost the forecasts a second shuffle after
+    the one that removes their copies. So coordinates are joined by their 64-bit hashes, which is
+    exact, as that hash is one-to-one on a single double. A hash of the whole cell leads the key
+    and settles nearly every comparison of the sort.
+    """
+
+    def hashed(frame: DataFrame, node: Sequence[str]) -> DataFrame:
+        hashes = (F.xxhash64(*FIELD, *node), *map(F.xxhash64, node))
+        return frame.withColumns(dict(zip(_HASHES, hashes)))
+
+    key = [*_HASHES, *FIELD]
+    values = hashed(forecasts, NODE).groupBy(key).agg(
+        kelvin_to_celsius(F.max("temperature_maximum")).alias("model_tmax"),
+        kelvin_to_celsius(F.max("temperature_minimum")).alias("model_tmin"),
+        F.max("precipitation").alias("model_precipitation"),
+    )
+    # Grids compress so well that their file size would invite a broadcast of millions of rows.
+    return hashed(samples, SAMPLED_NODE).join(values.hint("merge"), key, "left").drop(*_HASHES)
+
+
 def checked_cells(forecasts: DataFrame) -> DataFrame:
     """Like `distinct_cells`, but the job fails if two rows of one cell differ."""
     agree = (
@@ -180,18 +207,12 @@ def model_differences(forecasts: DataFrame, others: DataFrame) -> DataFrame:
         nearest = other_axes.snap(own_axes.values(axis).select("run_datetime", axis), axis)
         n_rows = own_axes.n_runs * getattr(own_axes, axis).size
         cells = cells.join(broadcast_if_small(nearest, n_rows), [*RUN, axis])
-    partners = distinct_cells(others).select(
-        *FIELD,
-        *(F.col(axis).alias(f"node_{axis}") for axis in NODE),
-        F.col("temperature_maximum").alias("other_maximum"),
-        F.col("precipitation").alias("other_precipitation"),
-    )
-    return cells.join(partners, [*FIELD, "node_latitude", "node_longitude"], "left").select(
+    return look_up_cells(cells, others).select(
         "run_datetime",
         "forecast_date",
         *NODE,
-        F.expr("temperature_maximum - other_maximum").alias("tmax_difference"),
-        F.expr("precipitation - other_precipitation").alias("precipitation_difference"),
+        (kelvin_to_celsius("temperature_maximum") - F.col("model_tmax")).alias("tmax_difference"),
+        F.expr("precipitation - model_precipitation").alias("precipitation_difference"),
     )
 
 

@@ -6,13 +6,21 @@ Longitude and latitude are taken as plane coordinates, and nothing wraps at long
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.functions.values import ColumnOrName, clamp, is_finite
+from verigrid.functions.values import ColumnOrName, clamp
 from verigrid.settings import COUNTRY
 
 # The point-in-polygon index cuts regions into strips of latitude, and strips into cells.
 _STRIP_DEGREES = 0.25
 _CELL_DEGREES = 4.0
 
+# How a point lies to a northward edge e. The side is positive to its west and zero on its line.
+_SIDE = "(e.x2 - e.x1) * (latitude - e.y1) - (longitude - e.x1) * (e.y2 - e.y1)"
+_CROSSED = f"e.y1 <= latitude AND latitude < e.y2 AND {_SIDE} > 0"
+_TOUCHED = (
+    f"e.y1 <= latitude AND latitude <= e.y2 AND {_SIDE} = 0"
+    " AND least(e.x1, e.x2) <= longitude AND longitude <= greatest(e.x1, e.x2)"
+)
+
 
 def states_of(regions: DataFrame, country: str = COUNTRY) -> DataFrame:
     """The regions of one country, whose name must match exactly."""
@@ -52,21 +60,14 @@ def edges(regions: DataFrame) -> DataFrame:
     Vertices without two finite coordinates are skipped. With all edges pointing the same way, two
     neighbours do exactly the same arithmetic on their shared border.
     """
-    ring = F.filter("ring", lambda vertex: is_finite(vertex.lon) & is_finite(vertex.lat))
-    rings = (
-        regions.select("region_id", F.explode("polygons").alias("rings"))
-        .select("region_id", F.explode("rings").alias("ring"))
-        .select("region_id", ring.alias("tail"))
-        .withColumn("head", F.concat(F.slice("tail", 2, F.size("tail")), F.slice("tail", 1, 1)))
-    )
-    tail, head = F.struct("tail.lat", "tail.lon"), F.struct("head.lat", "head.lon")
-    south, north = F.least(tail, head), F.greatest(tail, head)
-    return rings.select("region_id", F.inline(F.arrays_zip("tail", "head"))).select(
-        "region_id",
-        south.lon.alias("x1"),
-        south.lat.alias("y1"),
-        north.lon.alias("x2"),
-        north.lat.alias("y2"),
+    return (
+        regions.selectExpr("region_id", "explode(polygons) AS rings")
+        .selectExpr("region_id", "explode(rings) AS ring")
+        .selectExpr("region_id", "filter(ring, v -> abs(v.lon) + abs(v.lat) < double('inf')) AS a")
+        .selectExpr("region_id", "a", "concat(slice(a, 2, size(a)), slice(a, 1, 1)) AS b")
+        .selectExpr("region_id", "inline(arrays_zip(a, b))")
+        .selectExpr("region_id", "IF(a.lat <= b.lat, a, b) AS a", "IF(a.lat <= b.lat, b, a) AS b")
+        .selectExpr("region_id", "a.lon AS x1", "a.lat AS y1", "b.lon AS x2", "b.lat AS y2")
     )
 
 
@@ -80,24 +81,10 @@ def join_regions(points: DataFrame, regions: DataFrame, *, keep_borders: bool) -
     This is an equi-join on a small cell; a point is tested only against the edges that cross its
     own strip of latitude in the regions that reach its cell.
     """
-    x, y = F.col("longitude"), F.col("latitude")
-
-    def side(edge: Column) -> Column:
-        return (edge.x2 - edge.x1) * (y - edge.y1) - (x - edge.x1) * (edge.y2 - edge.y1)
-
-    def is_crossed(edge: Column) -> Column:
-        return (edge.y1 <= y) & (y < edge.y2) & (side(edge) > 0)
-
-    def is_touched(edge: Column) -> Column:
-        across = x.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2))
-        return y.between(edge.y1, edge.y2) & across & (side(edge) == 0)
-
-    inside = x.between(F.col("west"), F.col("east")) & (
-        F.size(F.filter("edges", is_crossed)).bitwiseAND(1) == 1
-    )
+    inside = f"longitude BETWEEN west AND east AND size(filter(edges, e -> {_CROSSED})) % 2 = 1"
     if not keep_borders:
-        inside &= ~F.exists("edges", is_touched)
-    keyed = points.withColumns({"strip": _strip(y), "cell": _cell(x)})
+        inside += f" AND NOT exists(edges, e -> {_TOUCHED})"
+    keyed = points.withColumns({"strip": _strip("latitude"), "cell": _cell("longitude")})
     matches = keyed.join(_strip_index(regions), ["strip", "cell"]).where(inside)
     return matches.select(*points.columns, "region_id")
 

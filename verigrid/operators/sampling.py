@@ -8,14 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import forecast_day
-from verigrid.functions.values import kelvin_to_celsius
 from verigrid.operators.axes import RunAxes
-from verigrid.operators.forecasts import NODE, distinct_cells
+from verigrid.operators.forecasts import NODE, SAMPLED_NODE, look_up_cells
 from verigrid.runtime import BROADCAST_ROWS, materialize_counted, spread
-from verigrid.settings import FIELD, PAIR
-
-SAMPLED_NODE = ("node_latitude", "node_longitude")
-MODEL_VALUES = ("model_tmax", "model_tmin", "model_precipitation")
+from verigrid.settings import PAIR
 
 
 def sample_nearest(stations: DataFrame, forecasts: DataFrame, axes: RunAxes) -> DataFrame:
@@ -81,16 +77,7 @@ def _snap(points: DataFrame, axes: RunAxes) -> DataFrame:
 
 
 def _with_values(samples: DataFrame, forecasts: DataFrame) -> DataFrame:
-    values = distinct_cells(forecasts).select(
-        *FIELD,
-        *(F.col(axis).alias(name) for axis, name in zip(NODE, SAMPLED_NODE)),
-        kelvin_to_celsius("temperature_maximum").alias("model_tmax"),
-        kelvin_to_celsius("temperature_minimum").alias("model_tmin"),
-        F.col("precipitation").alias("model_precipitation"),
-    )
-    # Grids compress so well that their file size would invite a broadcast of millions of rows.
-    sampled = samples.join(values.hint("merge"), [*FIELD, *SAMPLED_NODE], "left")
-    return sampled.withColumn("forecast_day", forecast_day())
+    return look_up_cells(samples, forecasts).withColumn("forecast_day", forecast_day())
 
 
 def _weighted_ends(axis: str) -> Column:

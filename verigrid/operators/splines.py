@@ -10,7 +10,7 @@ that can be stored and evaluated later.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -194,23 +194,32 @@ def _block(index: Column) -> Column:
     return F.floor(index / _BLOCK_NODES).cast("int")
 
 
-def green(targets: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    """g(r) from each target to each knot, with the squared distances from one matrix product."""
+def _green_rows(targets: np.ndarray, knots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """g(r) / (e^2 / 2) from the targets to the knots, in pieces that stay in the processor's cache.
+
+    With q = (r / e)^2 that is just q ln q, and the constant factor ends up in the weights. All q of
+    a piece come from one matrix product. Each piece overwrites the one before it.
+    """
     origin = knots[len(knots) // 2]
-    targets, knots = targets - origin, knots - origin
+    targets, knots = (targets - origin) / math.e, (knots - origin) / math.e
     left = np.column_stack([targets, (targets**2).sum(axis=1), np.ones(len(targets))])
     right = np.vstack([-2 * knots.T, np.ones(len(knots)), (knots**2).sum(axis=1)])
-    squared = np.abs(left @ right)
-    terms = np.log(squared + np.finfo(float).tiny)
-    terms -= 2
-    terms *= squared
-    terms /= 2
-    return terms
+    height = max(_CACHED_TERMS // len(knots), 1)
+    buffers = np.empty((2, height, len(knots)))
+    for start in range(0, len(targets), height):
+        rows = slice(start, start + height)
+        squared, terms = buffers[:, : len(targets) - start]
+        np.matmul(left[rows], right, out=squared)
+        squared[squared <= 0] = 1
+        yield rows, np.multiply(np.log(squared, out=terms), squared, out=terms)
 
 
 def solve(knots: np.ndarray, values: np.ndarray, counts: np.ndarray, damping: float) -> np.ndarray:
     """The weights for each column of `values`; a knot counts as `counts` stations at one place."""
-    system, root_counts, shares = green(knots, knots), np.sqrt(counts), counts / counts.sum()
+    system = np.empty((len(knots), len(knots)))
+    for rows, terms in _green_rows(knots, knots):
+        system[rows] = terms
+    root_counts, shares = np.sqrt(counts), counts / counts.sum()
     deviation = np.sqrt(shares @ (system - shares @ system) ** 2)
     scale = np.where(deviation > 0, deviation, 1.0) / root_counts
     system /= scale
@@ -239,9 +248,8 @@ def _ridge(system: np.ndarray, values: np.ndarray, damping: float) -> np.ndarray
 
 
 def evaluate(knots: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The surfaces at the targets, computed in pieces that stay in the processor's cache."""
+    """The surfaces with these columns of weights at the targets."""
     fits = np.empty((len(targets), weights.shape[1]))
-    step = max(_CACHED_TERMS // len(knots), 1)
-    for start in range(0, len(targets), step):
-        fits[start : start + step] = green(targets[start : start + step], knots) @ weights
+    for rows, terms in _green_rows(targets, knots):
+        fits[rows] = terms @ weights
     return fits

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.operators import products, sampling
+from verigrid.operators.forecasts import MODEL_VALUES, SAMPLED_NODE
 from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import Support, by_variable
 from verigrid.plans import study
@@ -19,7 +20,7 @@ from verigrid.sources.locations import DataSource
 def sample_models_at_stations(spark: SparkSession, data: DataSource) -> DataFrame:
     """Sample every run of both models at the grid node nearest to each located station."""
     samples = Pairing.of(Inputs(spark, data)).samples()
-    return samples.select(*PAIR, "forecast_day", *sampling.SAMPLED_NODE, *sampling.MODEL_VALUES)
+    return samples.select(*PAIR, "forecast_day", *SAMPLED_NODE, *MODEL_VALUES)
 
 
 def bilinear_sample_at_stations(spark: SparkSession, data: DataSource) -> DataFrame:

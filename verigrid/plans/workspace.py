@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.dates import days_of_year, run_literal
 from verigrid.operators import sampling
 from verigrid.operators.axes import RunAxes
-from verigrid.operators.forecasts import common_units
+from verigrid.operators.forecasts import MODEL_VALUES, common_units
 from verigrid.operators.observations import daily_observations, daily_with_climatology
 from verigrid.operators.regions import join_regions, states_of
 from verigrid.operators.registry import station_positions
@@ -136,7 +136,7 @@ class Pairing:
             "tmin",
             "precipitation",
             "clim_tmax",
-            *sampling.MODEL_VALUES,
+            *MODEL_VALUES,
         )
 
     def summary(self, horizons: Sequence[int] | Column = HORIZONS, first_day: int = 0) -> DataFrame:
