@@ -69,11 +69,11 @@ class Splines:
             problems = tiling.with_root_tile(points).select(columns)
         else:
             oversized = points.groupBy(keys).count().where(F.col("count") > exact_stations)
+            oversized = oversized.select(*keys, F.monotonically_increasing_id().alias("surface"))
             oversized = broadcast_if_small(*materialize_counted(oversized))
             whole = tiling.with_root_tile(points.join(oversized, keys, "left_anti"))
-            crowded = points.join(oversized, keys, "left_semi")
-            tiled = tiling.tile_problems(crowded, keys, [*_XY, *values])
-            problems = whole.select(columns).unionByName(tiled)
+            tiled = tiling.tile_problems(points.join(oversized, keys), [*_XY, *values])
+            problems = whole.select(columns).union(tiled.join(oversized, "surface").select(columns))
 
         def fit_patch(problem: pa.Table) -> dict[str, list]:
             problem = problem.sort_by([(name, "ascending") for name in (*_XY, *values)])

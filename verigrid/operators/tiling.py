@@ -12,20 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.runtime import materialize
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
 
 TILE = ("level", "tile_x", "tile_y")
+_CELL = ["tile_x", "tile_y", "level", "surface"]
 
 # Level 0 is one square of this side around (0, 0); cells of the deepest level are about 200 m wide.
 ROOT_DEGREES = 512
 DEEPEST = 18
 
 # A cell is split while it holds more than this many occupied cells of the deepest level.
-TILE_SITES = 256
+TILE_SITES = 128
 
 # How many levels further down a cell is resolved: a crowded one beside the tile, and any in the
-# first ring beyond. With these, no tile is fitted to more than some 4,300 points.
-_CROWDED_DETAIL = 4
+# first ring beyond. With these, no tile is fitted to more than some 2,700 points.
+_CROWDED_DETAIL = 3
 _RING_DETAIL = 1
 
 
@@ -48,22 +49,22 @@ def tile_edges(index: str) -> tuple[Column, Column]:
     return low, low + side
 
 
-def tile_problems(points: DataFrame, keys: Sequence[str], means: Sequence[str]) -> DataFrame:
-    """For each tile of each surface, the weighted points to fit it to.
+def tile_problems(points: DataFrame, means: Sequence[str]) -> DataFrame:
+    """For each tile of each numbered `surface`, the weighted points to fit it to.
 
     A point stands for `n_stations` stations and has their `means`; it is `near` if it lies within
     half a tile of its tile.
     """
-    cell = [*keys, *TILE]
-    pyramid = materialize(_pyramid(points, keys, means))
-    wanted = _surroundings(_leaves(pyramid, keys)).join(pyramid.select(*cell, "n_sites"), cell)
+    pyramid = materialize(_pyramid(points, means))
     detail = (
         F.when(F.col("near") & (F.col("n_sites") <= TILE_SITES), DEEPEST)
         .when(F.col("near"), _CROWDED_DETAIL)
         .when(F.col("level") > F.col("tile.level"), _RING_DETAIL)
         .otherwise(0)
     )
-    wanted = wanted.withColumn("resolution", F.least(F.col("level") + detail, F.lit(DEEPEST)))
+    resolution = F.least(F.col("level") + detail, F.lit(DEEPEST))
+    wanted = _surroundings(_leaves(pyramid)).join(pyramid.select(*_CELL, "n_sites"), _CELL)
+    wanted, n_wanted = materialize_counted(wanted.withColumn("resolution", resolution))
 
     # Each cell is offered under every ancestor that may ask for its level.
     level = F.col("level")
@@ -73,21 +74,21 @@ def tile_problems(points: DataFrame, keys: Sequence[str], means: Sequence[str])
     offered = _raised(pyramid.withColumn("up", F.explode(steps_up)), F.col("up")).withColumns(
         {"resolution": level, "level": level - F.col("up")}
     )
-    members = wanted.drop("n_sites").join(offered.hint("merge"), [*cell, "resolution"])
-    return members.select(*keys, "tile.*", *means, "n_stations", "near")
+    members = offered.join(broadcast_if_small(wanted, n_wanted), [*_CELL, "resolution"])
+    return members.select("surface", "tile.*", *means, "n_stations", "near")
 
 
-def _pyramid(points: DataFrame, keys: Sequence[str], means: Sequence[str]) -> DataFrame:
+def _pyramid(points: DataFrame, means: Sequence[str]) -> DataFrame:
     """Every occupied cell of every level, with its counts and means."""
     sites = (
         points.withColumns(_deepest_cell())
-        .groupBy(*keys, "tile_x", "tile_y")
+        .groupBy("surface", "tile_x", "tile_y")
         .agg(F.count("*").alias("n_stations"), *(F.sum(name).alias(name) for name in means))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST))))
     )
     return (
         _raised(sites, DEEPEST - F.col("level"))
-        .groupBy(*keys, *TILE)
+        .groupBy(_CELL)
         .agg(
             F.count("*").alias("n_sites"),
             F.sum("n_stations").alias("n_stations"),
@@ -96,15 +97,14 @@ def _pyramid(points: DataFrame, keys: Sequence[str], means: Sequence[str]) -> Da
     )
 
 
-def _leaves(pyramid: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _leaves(pyramid: DataFrame) -> DataFrame:
     """The quarters of split cells that are not split themselves. Empty ones are tiles too."""
-    cell = [*keys, *TILE]
-    split = pyramid.where((F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)).select(cell)
+    split = pyramid.where((F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)).select(_CELL)
     quarters = split.withColumn("level", F.col("level") + 1)
     for index in ("tile_x", "tile_y"):
         low = F.col(index) * 2
         quarters = quarters.withColumn(index, F.explode(F.array(low, low + 1)))
-    return quarters.join(split, cell, "left_anti")
+    return quarters.join(split, _CELL, "left_anti")
 
 
 def _surroundings(tiles: DataFrame) -> DataFrame:
