@@ -22,16 +22,15 @@ def map_groups(
 
     A group is held in one task's memory, so callers group by tiles of a bounded size.
     """
-    computed = StructType.fromDDL(columns)
-    computed_in_arrow = to_arrow_schema(computed)
-    keys = list(keys)
+    keys, computed = list(keys), StructType.fromDDL(columns)
+    schema = StructType([*frame.select(keys).schema, *computed])
+    computed_in_arrow, schema_in_arrow = to_arrow_schema(computed), to_arrow_schema(schema)
 
     def with_keys(group: pa.Table) -> pa.Table:
         result = pa.table(compute(group), schema=computed_in_arrow)
         repeated = group.select(keys).slice(0, 1).take(np.zeros(result.num_rows, np.int32))
-        return pa.table(repeated.columns + result.columns, keys + result.column_names)
+        return pa.table(repeated.columns + result.columns, schema=schema_in_arrow)
 
-    schema = StructType([*frame.select(keys).schema, *computed])
     return spread(frame, *keys).groupBy(keys).applyInArrow(with_keys, schema)
 
 

@@ -76,6 +76,11 @@ class RunAxes:
         spans = {axis: Span(*measured[axis]) for axis in ("latitude", "longitude")}
         return cls(frame, **(measured | spans))
 
+    @property
+    def dates(self) -> tuple[date, date]:
+        """The first and last date forecast; an empty range if there is no run."""
+        return self.first_date or date(1970, 1, 2), self.last_date or date(1970, 1, 1)
+
     def runs(self) -> DataFrame:
         """Each run with its grid's height `ny` and width `nx`."""
         shapes = self.frame.select(

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.bands import band
-from verigrid.functions.values import steady
+from verigrid.functions.values import clamp, steady
 from verigrid.operators.scores import LEAD, is_wet
 from verigrid.settings import PAIR, WET_DAY_MM
 
 # Classes of forecast rain, in millimetres. The wet-day threshold is one of their bounds.
 RAIN_CLASSES = (0.25, 1, 2.5, WET_DAY_MM, 10, 20)
 
-# How many pairs' worth of trust a rain class puts in its wider group.
+# How many pairs' worth of trust a rain class puts in its wider group, and a slope in zero.
 _PRIOR_PAIRS = 100
+_SLOPE_PRIOR_PAIRS = 1000
 
 
 def decaying_bias(pairs: DataFrame, weight: float) -> DataFrame:
@@ -28,7 +29,7 @@ def decaying_bias(pairs: DataFrame, weight: float) -> DataFrame:
     The recurrence is unrolled into running sums over a timeline on which every pair appears twice:
     asking on the date of its run, and teaching at the end of the date that it forecast.
     """
-    series = ["model", "station", "forecast_day"]
+    series = ["station", "forecast_day", "model"]
     timeline = (
         pairs.where("model_tmax IS NOT NULL AND forecast_day >= 0")
         .select(*PAIR, "forecast_day", "tmax", "model_tmax")
@@ -57,15 +58,34 @@ def decaying_bias(pairs: DataFrame, weight: float) -> DataFrame:
     )
 
 
-def fit_tmax_correction(pairs: DataFrame) -> DataFrame:
-    """Each model's mean temperature error at each station."""
-    return pairs.groupBy("model", "station").agg(F.expr("avg(model_tmax - tmax)").alias("bias"))
+def fit_station_bias(pairs: DataFrame) -> DataFrame:
+    """Each model's mean temperature error at each station, and its `usual_forecast` there."""
+    return pairs.groupBy("model", "station").agg(
+        F.expr("avg(model_tmax - tmax)").alias("bias"), F.avg("model_tmax").alias("usual_forecast")
+    )
+
 
+def fit_lead_slopes(pairs: DataFrame, station_bias: DataFrame) -> DataFrame:
+    """By model and lead day, the share of a forecast's departure from the usual that is error.
+
+    The further ahead a model looks, the less its swings can be believed. Slopes that rest on few
+    pairs are shrunk toward zero.
+    """
+    slope = F.expr("regr_slope(model_tmax - tmax - bias, model_tmax - usual_forecast)")
+    trust = F.count("*") / (F.count("*") + _SLOPE_PRIOR_PAIRS)
+    by_lead = pairs.join(station_bias, ["model", "station"]).groupBy(*LEAD)
+    return by_lead.agg((clamp(slope, 0, 1) * trust).alias("slope"))
 
-def correct_tmax(samples: DataFrame, correction: DataFrame) -> DataFrame:
-    """Add `corrected_tmax` to station forecasts."""
-    corrected = F.expr("model_tmax - coalesce(bias, 0)").alias("corrected_tmax")
-    return samples.join(correction, ["model", "station"], "left").select(*samples.columns, corrected)
+
+def correct_tmax(samples: DataFrame, station_bias: DataFrame, lead_slopes: DataFrame) -> DataFrame:
+    """Add `corrected_tmax` to station forecasts; what training never saw is left uncorrected."""
+    expected_error = F.expr("coalesce(bias, 0) + coalesce(slope * (model_tmax - usual_forecast), 0)")
+    return (
+        samples.join(station_bias, ["model", "station"], "left")
+        .join(lead_slopes, list(LEAD), "left")
+        .withColumn("corrected_tmax", F.col("model_tmax") - expected_error)
+        .select(*samples.columns, "corrected_tmax")
+    )
 
 
 def fit_rain_probability(pairs: DataFrame) -> DataFrame:

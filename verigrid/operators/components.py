@@ -18,8 +18,9 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     grows with the logarithm of a chain's length.
     """
     while True:
-        stars = links.select("a", "b").mapInArrow(_contract, "a bigint, b bigint").distinct()
-        stars, n_links = materialize_counted(stars)
+        # Sorted, so that a task that is run again cuts its links into the same batches.
+        links = links.select("a", "b").sortWithinPartitions("a", "b")
+        stars, n_links = materialize_counted(links.mapInArrow(_contract, links.schema).distinct())
         if n_links == 0 or _are_separate(stars):
             break
         links = _small_star(materialize(_large_star(stars)))

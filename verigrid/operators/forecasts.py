@@ -159,7 +159,7 @@ def window_bands(forecasts: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 def run_to_run_changes(forecasts: DataFrame) -> DataFrame:
     """How far each field lies from the model's previous run, over the cells that both have."""
-    in_order = Window.partitionBy(*TARGET).orderBy("run_datetime")
+    in_order = Window.partitionBy(*reversed(TARGET)).orderBy("run_datetime")
     steps = distinct_cells(forecasts).select(
         *FIELD,
         F.lag("run_datetime").over(in_order).alias("previous_run"),
@@ -182,7 +182,7 @@ def run_to_run_changes(forecasts: DataFrame) -> DataFrame:
 def lagged_ensemble(forecasts: DataFrame, lag_hours: int) -> DataFrame:
     """Each cell's mean and spread over its own run and those up to `lag_hours` before it."""
     members = (
-        Window.partitionBy(*TARGET)
+        Window.partitionBy(*reversed(TARGET))
         .orderBy("started")
         .rangeBetween(-lag_hours * 3_600_000_000, Window.currentRow)
     )

@@ -1,4 +1,6 @@
-"""Looking up the stored rows that a set of changes will replace."""
+"""Looking up the stored rows that a set of changes touches."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +8,20 @@ from pyspark.sql import functions as F
 from verigrid.runtime import broadcast_if_small
 from verigrid.sources.versioned import VersionedTable
 
-# Up to this many dates are listed one by one in a scan filter; more become a range.
-_LISTED_DATES = 200
+# Up to this many days are listed one by one in a scan filter; more become a range.
+_LISTED_DAYS = 400
 
 
-def _on_dates_of(stored: DataFrame, changes: DataFrame, date_column: str) -> DataFrame:
-    """Narrow a table to the dates that occur in `changes`, with a filter that reaches its files.
+def stored_rows_for(table: VersionedTable, changes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The table's rows that agree with one of the materialized `changes`, by default `on` its key.
 
-    Tables grow in date order, so file statistics then skip nearly all of the history. The distinct
-    dates that this fetches are bounded by the calendar.
+    The days that occur in the changes, which the calendar bounds, become a filter on the table's
+    files. The keys of a usual batch are then broadcast, so the table is not shuffled.
     """
-    (dates,) = changes.agg(F.collect_set(date_column)).first()
-    if len(dates) <= _LISTED_DATES:
-        return stored.where(F.col(date_column).isin(dates))
-    return stored.where(F.col(date_column).between(min(dates), max(dates)))
-
-
-def stored_rows_for(table: VersionedTable, changes: DataFrame, date_column: str | None) -> DataFrame:
-    """The table's rows that have the key of one of the (materialized) `changes`."""
-    stored = _on_dates_of(table.read(), changes, date_column) if date_column else table.read()
-    keys = broadcast_if_small(changes.select(table.key), changes.count())
-    return stored.join(keys, table.key, "left_semi")
+    stored, on = table.read(), list(on or table.key)
+    if table.day_column:
+        day = F.col(table.day_column)
+        (days,) = changes.agg(F.collect_set(day)).first()
+        few = len(days) <= _LISTED_DAYS
+        stored = stored.where(day.isin(days) if few else day.between(min(days), max(days)))
+    return stored.join(broadcast_if_small(changes.select(on), changes.count()), on, "left_semi")

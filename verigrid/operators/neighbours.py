@@ -1,17 +1,19 @@
 """Exact nearest-neighbour joins without a distance limit, and the checks that build on them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.geodesy import chord_to_metres, metres_to_chord, segment_distance
 from verigrid.functions.values import clamp, steady
 from verigrid.operators import octree
+from verigrid.operators.grid import Grid
 from verigrid.operators.regions import edges
 from verigrid.runtime import (
-    BROADCAST_ROWS,
     broadcast_if_small,
+    fits_broadcast,
     materialize,
     materialize_counted,
     materialize_measured,
@@ -28,6 +30,11 @@ CROWDED_CANDIDATES = 5_000_000
 _PIECE_DEGREES = 0.125
 _PLANE_DEGREES = 256
 
+# Distances that differ by less than this can round to the same whole metre.
+_TIE = metres_to_chord(1.001)
+
+_POSITION = ("longitude", "latitude")
+_BLOCK_NODES = 4
 _DATE_SALTS = 32
 
 
@@ -102,53 +109,76 @@ def near_candidates(
     )
 
 
-def nearest_stations_to(
-    places: DataFrame,
-    stations: DataFrame,
-    place_key: Sequence[str],
-    k: int,
-    by: Sequence[str] = (),
+def station_neighbours(positions: DataFrame, k: int) -> DataFrame:
+    """Each station's k nearest other stations, by whole metres and then by id."""
+    positions = materialize(positions.select("station", *_POSITION))
+    centres = octree.on_globe(positions).select(F.col("station").alias("centre"), "point")
+    candidates = near_candidates(
+        centres, _contenders(positions, k + 1), ["centre"], k=k + 1, slack=_TIE
+    )
+    others = _keep_nearest(candidates.where("centre != station"), ["centre"], k)
+    return others.selectExpr("centre AS station", "place", "station AS neighbour", "distance_m")
+
+
+def node_neighbours(
+    nodes: DataFrame, grid: Grid, stations: DataFrame, k: int, groups: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """For each place on the globe, its k nearest stations with their `place` and `distance_m`.
+    """For each grid node and each group of stations, the k nearest with their `distance_m`.
 
-    Order is by whole metres, then by id. Stations keep their columns but for their position.
+    `groups` lists the values of the columns that tell the groups apart. Adjacent nodes have nearly
+    the same neighbours, so only the centre of each small block of nodes is searched, with enough
+    slack for the block's corners.
     """
-    position = ("longitude", "latitude")
-    # Of stations at one position only the k smallest ids can ever be among the k nearest.
-    by_id = Window.partitionBy(*by, *position).orderBy("station")
-    eligible = stations.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
-    candidates = near_candidates(
-        octree.on_globe(places).drop(*position),
-        octree.on_globe(eligible).drop("place"),
-        place_key,
-        k=k,
-        slack=metres_to_chord(1.001),
-        by=by,
+    by, block = list(groups), ["block_y", "block_x"]
+    nodes = octree.on_globe(nodes).select(
+        "iy",
+        "ix",
+        F.col("point").alias("node"),
+        *(F.floor(F.col(f"i{name[-1]}") / _BLOCK_NODES).alias(name) for name in block),
+    )
+    middle = (_BLOCK_NODES - 1) / 2
+    centres = nodes.select(block).distinct().withColumns(
+        {f"i{name[-1]}": F.col(name) * _BLOCK_NODES + middle for name in block}
     )
-    nearest_first = Window.partitionBy(*by, *place_key).orderBy(
-        F.floor(F.col("distance_m") + 0.5), "station"
+    centres = octree.on_globe(grid.with_coordinates(centres)).select(*block, "point")
+    for name, values in groups.items():
+        centres = centres.withColumn(name, F.explode(F.lit(list(values))))
+    slack = 2 * math.radians(math.sqrt(2) * middle * grid.spacing) + _TIE
+
+    candidates = materialize(
+        near_candidates(centres, _contenders(stations, k, by), block, k=k, slack=slack, by=by)
+    )
+    reaches = (
+        _keep_nearest(candidates, [*block, *by], k)
+        .groupBy(*block, *by)
+        .agg((F.max("distance") + slack).alias("reach"))
+    )
+    close = candidates.join(broadcast_if_small(*materialize_counted(reaches)), [*block, *by])
+    measured = (
+        octree.on_globe(close.where("distance <= reach"))
+        .join(broadcast_if_small(nodes, grid.size), block)
+        .withColumn("distance", octree.distance("node", "point"))
     )
+    nearest = _keep_nearest(measured, ["iy", "ix", *by], k)
+    return nearest.select("iy", "ix", *stations.columns, "distance_m")
+
+
+def _contenders(stations: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Of the stations at one position, only the k smallest ids can be among any k nearest."""
+    place = F.row_number().over(Window.partitionBy(*_POSITION, *by).orderBy("station"))
+    return octree.on_globe(stations.withColumn("place", place).where(f"place <= {k}").drop("place"))
+
+
+def _keep_nearest(candidates: DataFrame, key: Sequence[str], k: int) -> DataFrame:
+    """The first k candidates of each key, which every task picks before the shuffle."""
+    nearest_first = Window.partitionBy(*key).orderBy(F.floor(F.col("distance_m") + 0.5), "station")
     return (
         candidates.withColumn("distance_m", chord_to_metres("distance"))
         .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-        .drop("distance")
+        .where(f"place <= {k}")
     )
 
 
-def station_neighbours(positions: DataFrame, k: int) -> DataFrame:
-    """Each station's k nearest other stations."""
-    positions = materialize(positions.select("station", "longitude", "latitude"))
-    centres = positions.withColumnRenamed("station", "centre")
-    others = nearest_stations_to(centres, positions, ["centre"], k + 1).where("centre != station")
-    return others.select(
-        F.col("centre").alias("station"),
-        F.row_number().over(Window.partitionBy("centre").orderBy("place")).alias("place"),
-        F.col("station").alias("neighbour"),
-        "distance_m",
-    ).where(F.col("place") <= k)
-
-
 def neighbour_outliers(
     days: DataFrame, positions: DataFrame, *, k: int, least_neighbours: int, tolerance: float
 ) -> DataFrame:
@@ -158,8 +188,9 @@ def neighbour_outliers(
         station_neighbours(positions, k).drop("distance_m").unionByName(itself)
     )
     readings = days.select(F.col("station").alias("neighbour"), "obs_date", "tmax")
-    if n_links <= BROADCAST_ROWS:
-        heard = readings.join(F.broadcast(links), "neighbour")
+    if fits_broadcast(n_links):
+        # With few stations a date is a small group, and readings fan out only after the shuffle.
+        heard = spread(readings, "obs_date").join(F.broadcast(links), "neighbour")
     else:
         # One station can be the neighbour of a whole town, so its dates are dealt out by a salt.
         salted = links.withColumn("salt", F.explode(F.lit(list(range(_DATE_SALTS)))))
@@ -194,7 +225,7 @@ def nearest_region(positions: DataFrame, regions: DataFrame) -> DataFrame:
     along = (F.col("piece") - 0.5) / n_pieces
     pieces = edges(regions).withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
 
-    def on_plane(frame: DataFrame, *degrees) -> DataFrame:
+    def on_plane(frame: DataFrame, *degrees: Column) -> DataFrame:
         parts = [part / _PLANE_DEGREES for part in degrees]
         return frame.withColumn("point", octree.vector([*parts, F.lit(-1.0)]))
 

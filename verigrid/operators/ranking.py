@@ -1,32 +1,50 @@
-"""Numbering the rows of a group that is too large for a window."""
+"""Running aggregates and row numbers over groups that are too large for a window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
 
 
 def with_places(frame: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's `place` from 0 in a unique `order`, and `n_places`, the size of its group.
+    """Add each row's `place` from 0 in a unique `order`, and `n_places`, the size of its group."""
+    counted = _with_running(frame, order, by, F.count("*"), F.sum, lambda a, b: F.zeroifnull(a) + b)
+    return counted.withColumnsRenamed({"before": "place", "overall": "n_places"})
 
-    Rows are numbered within sorted ranges, and only the sizes of the ranges are summed in a window.
+
+def with_earlier_maximum(frame: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the greatest `value` of all earlier rows in a unique `order`; null for the first row."""
+    running = _with_running(frame, order, (), F.max(value), F.max, F.greatest)
+    return running.withColumnRenamed("before", name).drop("overall")
+
+
+def _with_running(
+    frame: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str],
+    aggregate: Column,
+    merge_many: Callable[[str], Column],
+    merge_two: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add an aggregate over the rows `before` each row, and over its whole group as `overall`.
+
+    Groups are cut into sorted ranges, one per task. Windows then run within a range, or over one
+    subtotal per range.
     """
     ranged = frame.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    group = Window.partitionBy(*by)
+    ranged, part = materialize(ranged), [*by, "range"]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*by, "range")
-        .count()
+        ranged.groupBy(part)
+        .agg(aggregate.alias("subtotal"))
         .select(
-            *by,
-            "range",
-            (F.sum("count").over(group.orderBy("range")) - F.col("count")).alias("offset"),
-            F.sum("count").over(group).alias("n_places"),
+            *part,
+            merge_many("subtotal").over(earlier.partitionBy(*by).orderBy("range")).alias("offset"),
+            merge_many("subtotal").over(Window.partitionBy(*by)).alias("overall"),
         )
     )
-    within_range = F.row_number().over(Window.partitionBy(*by, "range").orderBy(*order)) - 1
-    return ranged.join(broadcast_if_small(*materialize_counted(offsets)), [*by, "range"]).select(
-        *frame.columns, (F.col("offset") + within_range).alias("place"), "n_places"
-    )
+    before = merge_two(F.col("offset"), aggregate.over(earlier.partitionBy(part).orderBy(*order)))
+    located = ranged.join(broadcast_if_small(*materialize_counted(offsets)), part)
+    return located.select(*frame.columns, before.alias("before"), "overall")

@@ -6,12 +6,13 @@ padded or cleaned.
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import utc_literal
 from verigrid.functions.identifiers import pad_station
-from verigrid.runtime import BROADCAST_ROWS, broadcast_if_small, materialize_counted
+from verigrid.operators.ranking import with_earlier_maximum
+from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize_counted
 from verigrid.sources.locations import Table
 from verigrid.sources.schemas import REPORTS
 
@@ -58,7 +59,7 @@ def _with_unknown_key(rows: DataFrame, target: DataFrame, key: str) -> DataFrame
     wanted, n_wanted = materialize_counted(rows.select(key).distinct())
     stored = target.select(F.col(key).alias("known_key"))
     same_key = F.col(key).eqNullSafe(F.col("known_key"))
-    if n_wanted <= BROADCAST_ROWS:
+    if fits_broadcast(n_wanted):
         known = stored.join(F.broadcast(wanted), same_key, "left_semi").distinct()
     else:
         known = stored.distinct().join(wanted.hint("merge"), same_key, "left_semi")
@@ -116,16 +117,15 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
 def late_deliveries(reports: DataFrame) -> DataFrame:
     """Per delivery, the mark that earlier deliveries leave and the rows that it would shut out."""
     delivered = reports.where(F.isnotnull("partition_key"))
-    # This window holds one row per delivery, never the reports themselves.
-    earlier = Window.orderBy("partition_key").rowsBetween(Window.unboundedPreceding, -1)
+    totals = delivered.groupBy("partition_key").agg(
+        F.max("obs_date").alias("last_date"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("obs_date")).alias("n_undated"),
+    )
+    marked = with_earlier_maximum(totals, ["partition_key"], "last_date", "mark")
+    mark = F.greatest("mark", F.lit(FIRST_MARK)).alias("mark")
     deliveries, n_deliveries = materialize_counted(
-        delivered.groupBy("partition_key")
-        .agg(
-            F.max("obs_date").alias("mark"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("obs_date")).alias("n_undated"),
-        )
-        .withColumn("mark", F.greatest(F.max("mark").over(earlier), F.lit(FIRST_MARK)))
+        marked.select("partition_key", mark, "n_rows", "n_undated")
     )
     late = (
         delivered.join(broadcast_if_small(deliveries, n_deliveries), "partition_key")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.dates import forecast_day
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import NODE, SAMPLED_NODE, look_up_cells
-from verigrid.runtime import BROADCAST_ROWS, materialize_counted, spread
+from verigrid.runtime import fits_broadcast, materialize_counted, spread
 from verigrid.settings import PAIR
 
 
@@ -67,7 +67,7 @@ def near_stations(
         return forecasts
     needed = _snap(stations.select(*NODE), axes).select(*SAMPLED_NODE).toDF(*NODE)
     nodes, n_nodes = materialize_counted(needed.distinct())
-    if n_nodes > BROADCAST_ROWS:
+    if not fits_broadcast(n_nodes):
         return forecasts
     return forecasts.join(F.broadcast(nodes), list(NODE), "left_semi")
 

@@ -9,10 +9,10 @@ the crowding of the stations, and within the tile its solution stays close to th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
+from verigrid.runtime import broadcast_if_small, materialize_counted, materialize_measured
 
 TILE = ("level", "tile_x", "tile_y")
 _CELL = ["tile_x", "tile_y", "level", "surface"]
@@ -21,13 +21,13 @@ _CELL = ["tile_x", "tile_y", "level", "surface"]
 ROOT_DEGREES = 512
 DEEPEST = 18
 
-# A cell is split while it holds more than this many occupied cells of the deepest level.
+# A cell is split while it holds more than this many sites: occupied cells of the deepest level.
 TILE_SITES = 128
 
-# How many levels further down a cell is resolved: a crowded one beside the tile, and any in the
-# first ring beyond. With these, no tile is fitted to more than some 2,700 points.
-_CROWDED_DETAIL = 3
-_RING_DETAIL = 1
+# The points that stand for a cell near a tile, in the first ring beyond and farther out. They add
+# up to at most some 4,200. In emptier surroundings they are doubled as long as the budget lasts.
+_NEAR_POINTS, _RING_POINTS, _FAR_POINTS = 256, 4, 1
+_POINT_BUDGET = 640
 
 
 def with_root_tile(points: DataFrame) -> DataFrame:
@@ -55,29 +55,47 @@ def tile_problems(points: DataFrame, means: Sequence[str]) -> DataFrame:
     A point stands for `n_stations` stations and has their `means`; it is `near` if it lies within
     half a tile of its tile.
     """
-    pyramid = materialize(_pyramid(points, means))
-    detail = (
-        F.when(F.col("near") & (F.col("n_sites") <= TILE_SITES), DEEPEST)
-        .when(F.col("near"), _CROWDED_DETAIL)
-        .when(F.col("level") > F.col("tile.level"), _RING_DETAIL)
-        .otherwise(0)
+    pyramid, measured = materialize_measured(
+        _pyramid(points, means),
+        deepest_split=F.zeroifnull(F.max(F.when(_is_split(), F.col("level")))),
     )
-    resolution = F.least(F.col("level") + detail, F.lit(DEEPEST))
-    wanted = _surroundings(_leaves(pyramid)).join(pyramid.select(*_CELL, "n_sites"), _CELL)
-    wanted, n_wanted = materialize_counted(wanted.withColumn("resolution", resolution))
-
-    # Each cell is offered under every ancestor that may ask for its level.
-    level = F.col("level")
-    steps_up = F.when(level == DEEPEST, F.sequence(F.lit(0), level)).otherwise(
-        F.lit([0, _RING_DETAIL, _CROWDED_DETAIL])
+    # Each cell is listed under those of its ancestors that can surround a tile.
+    ancestors = F.sequence(F.lit(0), F.least("resolution", F.lit(measured["deepest_split"] + 2)))
+    parts = pyramid.withColumnRenamed("level", "resolution").withColumn("level", F.explode(ancestors))
+    parts = _raised(parts, F.expr("resolution - level"))
+    sizes = parts.groupBy(*_CELL, "resolution").agg(F.count("*").alias("n_parts"))
+
+    cells = _surroundings(_leaves(pyramid)).join(pyramid.select(*_CELL, "n_sites"), _CELL)
+    finest = (
+        _with_allowance(cells)
+        .join(sizes, _CELL)
+        .where("n_parts <= allowance")
+        .groupBy(*_CELL, "tile", "near")
+        .agg(F.max("resolution").alias("resolution"))
     )
-    offered = _raised(pyramid.withColumn("up", F.explode(steps_up)), F.col("up")).withColumns(
-        {"resolution": level, "level": level - F.col("up")}
-    )
-    members = offered.join(broadcast_if_small(wanted, n_wanted), [*_CELL, "resolution"])
+    members = parts.join(broadcast_if_small(*materialize_counted(finest)), [*_CELL, "resolution"])
     return members.select("surface", "tile.*", *means, "n_stations", "near")
 
 
+def _with_allowance(cells: DataFrame) -> DataFrame:
+    """Add the most points that may stand for each cell around a tile."""
+    least = (
+        F.when(F.col("near"), _NEAR_POINTS)
+        .when(F.col("level") > F.col("tile.level"), _RING_POINTS)
+        .otherwise(_FAR_POINTS)
+    )
+    around_tile, allowance = Window.partitionBy("surface", "tile"), least
+    for doublings in range(1, _POINT_BUDGET.bit_length()):
+        more = least * 2**doublings
+        is_affordable = F.sum(F.least("n_sites", more)).over(around_tile) <= _POINT_BUDGET
+        allowance = F.when(is_affordable, more).otherwise(allowance)
+    return cells.withColumn("allowance", allowance)
+
+
+def _is_split() -> Column:
+    return (F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)
+
+
 def _pyramid(points: DataFrame, means: Sequence[str]) -> DataFrame:
     """Every occupied cell of every level, with its counts and means."""
     sites = (
@@ -99,7 +117,7 @@ def _pyramid(points: DataFrame, means: Sequence[str]) -> DataFrame:
 
 def _leaves(pyramid: DataFrame) -> DataFrame:
     """The quarters of split cells that are not split themselves. Empty ones are tiles too."""
-    split = pyramid.where((F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)).select(_CELL)
+    split = pyramid.where(_is_split()).select(_CELL)
     quarters = split.withColumn("level", F.col("level") + 1)
     for index in ("tile_x", "tile_y"):
         low = F.col(index) * 2

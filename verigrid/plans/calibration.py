@@ -31,12 +31,13 @@ def tmax_correction_model(
 ) -> DataFrame:
     """Learn the models' local temperature errors before a date and correct the pairs from it on.
 
-    The fitted model is stored as `tmax_correction`.
+    The fitted model is stored as `tmax_station_bias` and `tmax_lead_slopes`.
     """
     train, test = _split(forecast_obs_pairs(spark, data), "tmax", test_from)
-    fitted = calibration.fit_tmax_correction(train)
-    (correction,) = Outputs(spark, output).publish(tmax_correction=fitted)
-    return calibration.correct_tmax(test, correction).drop("forecast_day")
+    outputs = Outputs(spark, output)
+    (bias,) = outputs.publish(tmax_station_bias=calibration.fit_station_bias(train))
+    (slopes,) = outputs.publish(tmax_lead_slopes=calibration.fit_lead_slopes(train, bias))
+    return calibration.correct_tmax(test, bias, slopes).drop("forecast_day")
 
 
 def rain_probability_model(
@@ -66,8 +67,11 @@ def calibrate_run(
     """
     inputs, stored = Inputs(spark, data), Outputs(spark, models_folder)
     samples = Pairing.of(inputs, inputs.forecasts(runs=[run])).samples()
-    corrected = calibration.correct_tmax(samples, stored.table("tmax_correction").read())
-    scored = calibration.rain_probability(corrected, stored.table("rain_probability").read())
+    bias, slopes, chances = (
+        stored.table(name).read()
+        for name in ("tmax_station_bias", "tmax_lead_slopes", "rain_probability")
+    )
+    scored = calibration.rain_probability(calibration.correct_tmax(samples, bias, slopes), chances)
     probability = F.when(F.isnotnull("model_precipitation"), F.col("probability"))
     return scored.select(*PAIR, "corrected_tmax", probability.alias("probability"))
 

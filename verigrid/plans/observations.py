@@ -71,7 +71,7 @@ def update_daily_table(
     committed together with the name of the last delivery, so none is ever counted twice. `through`
     holds back later deliveries. `change` tells what the latest update did to each day.
     """
-    table = Outputs(spark, output).table("obs_daily", STATION_DAY)
+    table = Outputs(spark, output).table("obs_daily", STATION_DAY, "obs_date")
     reports, delivery, notes = Inputs(spark, data).reports, F.col("partition_key"), table.notes()
     if through is not None:
         reports = reports.where(delivery.isNull() | (delivery <= through))
@@ -84,7 +84,7 @@ def update_daily_table(
         days = observations.daily_observations(reports).withColumn("n_parts", F.lit(1))
         if notes:
             days = materialize(days)
-            parts = days.unionByName(stored_rows_for(table, days, "obs_date"), True)
+            parts = days.unionByName(stored_rows_for(table, days), allowMissingColumns=True)
             days = observations.combine_days(parts, F.count("*").alias("n_parts"))
         notes = {"last_delivery": newest, "update_no": notes.get("update_no", 0) + 1}
         change = F.when(F.col("n_parts") == 1, "inserted").otherwise("updated")

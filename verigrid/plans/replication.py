@@ -89,6 +89,11 @@ def replica_deduplicate(
     return kept
 
 
+def compact_table(spark: SparkSession, *, path: str) -> DataFrame:
+    """Fold the changes that loads or streams have added to a table folder into one version."""
+    return VersionedTable(spark, path).compact()
+
+
 def replica_reconcile(spark: SparkSession, data: DataSource) -> DataFrame:
     """Compare source and replica date by date to find lost, doubled and stale rows."""
     inputs = Inputs(spark, data)

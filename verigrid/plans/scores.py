@@ -53,8 +53,9 @@ def skill_against_climatology(spark: SparkSession, data: DataSource) -> DataFram
     """Up to which lead day each model beats the station's climatology of earlier years."""
     inputs = Inputs(spark, data)
     pairing = Pairing.of(inputs)
-    season = inputs.days.where(F.dayofyear("obs_date").isin(days_of_year(*pairing.dates)))
-    return scores.climatology_skill(pairing.pairs(), season, first_date=pairing.dates[0])
+    first_date, last_date = pairing.axes.dates
+    season = inputs.days.where(F.dayofyear("obs_date").isin(days_of_year(first_date, last_date)))
+    return scores.climatology_skill(pairing.pairs(), season, first_date)
 
 
 def skill_against_persistence(spark: SparkSession, data: DataSource) -> DataFrame:

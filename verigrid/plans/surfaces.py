@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.dates import run_literal
 from verigrid.operators import interpolation, products
 from verigrid.operators.grid import Grid, clip
-from verigrid.operators.neighbours import nearest_stations_to
+from verigrid.operators.neighbours import node_neighbours
 from verigrid.operators.ranking import with_places
 from verigrid.operators.scores import root_mean_square
 from verigrid.operators.splines import Splines
@@ -112,20 +112,24 @@ def backfill_error_surfaces(
     pending = forecasts.select(*RUN).distinct()
     if finished.exists():
         pending = pending.join(finished.read(), list(RUN), "left_anti")
-    # This window holds one row per run.
-    step = F.floor((F.row_number().over(Window.partitionBy("model").orderBy("run_datetime")) - 1) / runs_per_step)
-    pending, measured = materialize_measured(pending.withColumn("step", step), last_step=F.max("step"))
+    place = F.row_number().over(Window.partitionBy("model").orderBy("run_datetime"))
+    pending, planned = materialize_measured(
+        pending.withColumn("step", F.ceil(place / runs_per_step)),
+        n_steps=F.zeroifnull(F.max("step")),
+    )
     mask = clip(grid.nodes(spark, stride), inputs.states)
-    nothing = spark.createDataFrame([], _ERROR_SURFACES)
-    if measured["last_step"] is None and not finished.exists():
-        return nothing
-    for number in range(0 if measured["last_step"] is None else measured["last_step"] + 1):
-        runs = pending.where(F.col("step") == number).select(*RUN)
-        chosen = forecasts.join(F.broadcast(runs), list(RUN), "left_semi")
+    for step in range(1, planned["n_steps"] + 1):
+        runs = pending.where(F.col("step") == step).select(*RUN)
+        span = runs.agg(F.min("run_datetime"), F.max("run_datetime")).first()
+        chosen = forecasts.where(F.col("run_datetime").between(*map(run_literal, span))).join(
+            broadcast_if_small(runs, runs_per_step * len(MODELS)), list(RUN), "left_semi"
+        )
         support = Support.of(Pairing.of(inputs, chosen).summary([horizon]))
-        files.replace_partitions(_error_surfaces(support, grid, mask).hint("rebalance", *RUN), path, RUN)
+        surfaces = _error_surfaces(support, grid, mask)
+        files.replace_partitions(surfaces.hint("rebalance", *RUN), path, RUN)
         finished.append(runs)
-    return files.read_like(nothing, path).where(in_range)
+    nothing = spark.createDataFrame([], _ERROR_SURFACES)
+    return files.read_like(nothing, path).where(in_range) if finished.exists() else nothing
 
 
 def _error_surfaces(support: Support, grid: Grid, mask: DataFrame) -> DataFrame:
@@ -193,7 +197,5 @@ def _station_errors(inputs: Inputs, run: datetime, horizon: int) -> DataFrame:
 
 
 def _node_neighbours(inputs: Inputs, errors: DataFrame, grid: Grid, k: int) -> DataFrame:
-    nodes = clip(grid.nodes(inputs.spark), inputs.states).drop("region_id")
-    for name, choices in zip(_ERROR_FIELD, (MODELS, MAPPED_VARIABLES)):
-        nodes = nodes.withColumn(name, F.explode(F.lit(list(choices))))
-    return nearest_stations_to(nodes, errors, ["iy", "ix"], k, _ERROR_FIELD)
+    nodes = materialize(clip(grid.nodes(inputs.spark), inputs.states))
+    return node_neighbours(nodes, grid, errors, k, {"model": MODELS, "variable": MAPPED_VARIABLES})

@@ -113,18 +113,13 @@ class Pairing:
         )
         return cls(inputs, chosen, axes, stations, n_stations)
 
-    @property
-    def dates(self) -> tuple[date, date]:
-        """The first and last date forecast; an empty range if there are no forecasts."""
-        return self.axes.first_date or date(1970, 1, 2), self.axes.last_date or date(1970, 1, 1)
-
     def samples(self) -> DataFrame:
         return sampling.sample_nearest(self.stations, self._nearest_cells(), self.axes)
 
     def pairs(self) -> DataFrame:
         """Each station forecast beside what the station observed that day."""
-        days = daily_with_climatology(self.inputs.reports, days_of_year(*self.dates))
-        days = days.where(F.col("obs_date").between(*self.dates)).join(
+        days = daily_with_climatology(self.inputs.reports, days_of_year(*self.axes.dates))
+        days = days.where(F.col("obs_date").between(*self.axes.dates)).join(
             broadcast_if_small(self.stations, self.n_stations), "station"
         )
         return sampling.pair_with_forecasts(days, self._nearest_cells(), self.axes).select(
@@ -169,8 +164,8 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), key)
+    def table(self, name: str, key: Sequence[str] = (), day_column: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), key, day_column)
 
     def publish(self, **frames: DataFrame) -> list[DataFrame]:
         """Replace each named table with a frame, all at once, and return them as stored."""

@@ -24,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -87,9 +88,13 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     """Mark a join side for broadcast if its known row count allows, else for a sort-merge join."""
-    return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(n_rows) else frame.hint("merge")
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

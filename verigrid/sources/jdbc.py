@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from verigrid.runtime import materialize_counted
+
 # Rows per network exchange. Without it, some databases send a whole result in one piece.
 _TRANSFER_SIZES = {"fetchsize": "10000", "batchsize": "10000"}
 
@@ -64,6 +66,7 @@ class JdbcTable:
         one statement then copies. A task that was retried after its commit shows up in the row
         count, and fails the load before the table is touched.
         """
+        frame, n_rows = materialize_counted(frame)
         target = self._name(self.schema, self.table)
         staging = self._name(self.schema, f"staging_{uuid.uuid4().hex}")
         if not self.exists():
@@ -73,8 +76,8 @@ class JdbcTable:
         try:
             self._write(frame, staging, "append")
             (staged,) = self._query(f"SELECT COUNT(*) AS n_rows FROM {staging}")
-            if staged != frame.count():
-                raise RuntimeError(f"{staged} rows were staged for {target}, not {frame.count()}")
+            if staged != n_rows:
+                raise RuntimeError(f"{staged} rows were staged for {target}, not {n_rows}")
             columns = ", ".join(map(self._name, frame.columns))
             self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}")
         finally:

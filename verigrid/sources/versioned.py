@@ -22,13 +22,16 @@ class VersionedTable:
     """The last full version of a folder plus the changes written after it.
 
     Changes add rows; with a `key` they also replace earlier rows that have the same key. Parquet
-    files that were in the folder before its first version are its initial contents.
+    files that were in the folder before its first version are its initial contents. Files are
+    sorted by the `day_column`, if there is one, so that a filter on it skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), day_column: str | None = None
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.key = list(key)
+        self.key, self.day_column = list(key), day_column
 
     def exists(self) -> bool:
         return bool(self._markers() or self._initial_files())
@@ -78,8 +81,11 @@ class VersionedTable:
     def _commit(self, frame: DataFrame, kind: str, notes: dict[str, Any]) -> DataFrame:
         taken = files.matching(self.spark, f"{self.path}/version=*")
         folder = f"{self.path}/version={max(map(_number, taken), default=0) + 1}"
+        notes = {"key": self.key, "day_column": self.day_column, **notes}
+        if notes["day_column"]:
+            frame = frame.sortWithinPartitions(notes["day_column"])
         frame.write.parquet(folder)
-        files.write_marker(self.spark, f"{folder}/{kind}", json.dumps({"key": self.key, **notes}))
+        files.write_marker(self.spark, f"{folder}/{kind}", json.dumps(notes))
         return files.read_like(frame, folder)
 
     def _markers(self) -> list[str]:

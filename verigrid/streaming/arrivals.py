@@ -67,7 +67,6 @@ def merge_once(
     batch_id: int,
     partial_rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    date_column: str | None = None,
 ) -> DataFrame:
     """Commit a batch's partial aggregates, `combine`d with the stored rows of the same keys."""
 
@@ -75,7 +74,7 @@ def merge_once(
         if not table.exists():
             return partial_rows
         arrived = materialize(partial_rows)
-        stored = stored_rows_for(table, arrived, date_column)
+        stored = stored_rows_for(table, arrived)
         return combine(arrived.unionByName(stored.select(arrived.columns)))
 
     return commit_once(table, batch_id, merged)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.operators.axes import RunAxes, axis_arrays, merge_axis_arrays
-from verigrid.operators.forecasts import MEASURES, TARGET, common_units, distinct_cells
+from verigrid.operators.forecasts import MEASURES, TARGET, common_units
 from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.sampling import pair_with_forecasts
 from verigrid.operators.summaries import with_errors
 from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import broadcast_if_small, materialize_counted, together
-from verigrid.settings import PAIR, RUN
+from verigrid.settings import CELL, PAIR, RUN
 from verigrid.sources import schemas
 from verigrid.sources.locations import DataSource
 from verigrid.streaming.arrivals import (
@@ -33,7 +33,7 @@ def stream_latest_forecast(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the table `latest_forecast`: for each model, day and node, the newest run's row."""
-    latest = Outputs(spark, output).table("latest_forecast", TARGET)
+    latest = Outputs(spark, output).table("latest_forecast", TARGET, "forecast_date")
 
     def newest(cells: DataFrame) -> DataFrame:
         return cells.groupBy(*TARGET).agg(
@@ -42,7 +42,7 @@ def stream_latest_forecast(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_once(latest, batch_id, newest(batch), newest, "forecast_date")
+        merge_once(latest, batch_id, newest(batch), newest)
 
     return for_each_batch(_arriving_forecasts(spark, data, files_per_batch), apply, latest)
 
@@ -59,43 +59,58 @@ def stream_forecast_pairing(
     A new piece of a run can change which node is nearest, so it revises all pairs of that run. A
     new report revises the pairs of its station day. Other pairs are left alone.
     """
-    outputs = Outputs(spark, output)
-    days, cells = outputs.table("paired_days", STATION_DAY), outputs.table("paired_cells")
-    axes, errors = outputs.table("paired_axes", RUN), outputs.table("pair_errors", PAIR)
     stations = broadcast_if_small(*materialize_counted(Inputs(spark, data).located()))
+    ledger = _PairLedger(Outputs(spark, output), stations)
+    arrivals = read_arrivals(spark, data, schemas.REPORTS, files_per_batch).unionByName(
+        _arriving_forecasts(spark, data, files_per_batch), allowMissingColumns=True
+    )
+    return for_each_batch(arrivals, ledger.apply, ledger.errors)
 
-    def paired(station_days: DataFrame, runs: RunAxes) -> DataFrame:
-        forecasts = cells.read().where(F.col("forecast_date").between(runs.first_date, runs.last_date))
-        forecasts = forecasts.join(runs.runs(), list(RUN), "left_semi")
-        station_days = station_days.where(F.col("obs_date").between(runs.first_date, runs.last_date))
-        pairs = pair_with_forecasts(station_days.join(stations, "station"), forecasts, runs)
-        return with_errors(pairs).select(*PAIR, "forecast_day", "tmax_error", "precipitation_error")
 
-    def revised_pairs(changed_days: DataFrame, changed_axes: DataFrame) -> DataFrame:
-        revised = paired(days.read(), RunAxes.measure(changed_axes))
-        if not errors.exists():
+class _PairLedger:
+    """The stored errors, and the station days, cells and run axes that they are derived from."""
+
+    def __init__(self, outputs: Outputs, stations: DataFrame):
+        self.stations = stations
+        self.days = outputs.table("paired_days", STATION_DAY, "obs_date")
+        self.cells = outputs.table("paired_cells")
+        self.axes = outputs.table("paired_axes", RUN)
+        self.errors = outputs.table("pair_errors", PAIR)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch, in which forecast rows have a `model` and reports have none."""
+        reports, forecasts = batch.where(F.isnull("model")), batch.where(F.isnotnull("model"))
+
+        def merge_runs() -> DataFrame:
+            cells = commit_once(self.cells, batch_id, lambda: forecasts.select(*CELL, *MEASURES))
+            return merge_once(self.axes, batch_id, axis_arrays(cells), merge_axis_arrays)
+
+        changed_days, changed_runs = together(
+            batch.sparkSession, lambda: merge_days(self.days, reports, batch_id), merge_runs
+        )
+        commit_once(self.errors, batch_id, lambda: self._revise(changed_days, changed_runs))
+
+    def _revise(self, changed_days: DataFrame, changed_runs: DataFrame) -> DataFrame:
+        """All pairs of the changed runs, and the other runs' pairs on the changed days."""
+        revised = self._pair(self.days.read(), changed_runs)
+        if not self.errors.exists():
             return revised
         (dates,) = changed_days.agg(F.collect_set("obs_date")).first()
         shared_dates = F.array_intersect("forecast_date", F.lit(dates).cast("array<date>"))
-        other_runs = axes.read().join(changed_axes, list(RUN), "left_anti")
-        other_runs = other_runs.withColumn("forecast_date", shared_dates)
-        other_runs = other_runs.where(F.size("forecast_date") > 0)
-        return revised.unionByName(paired(changed_days, RunAxes.measure(other_runs)))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        reports, forecasts = batch.where(F.isnull("model")), batch.where(F.isnotnull("model"))
-        changed_days, changed_axes, _ = together(
-            spark,
-            lambda: merge_days(days, reports, batch_id),
-            lambda: merge_once(axes, batch_id, axis_arrays(forecasts), merge_axis_arrays),
-            lambda: commit_once(cells, batch_id, lambda: distinct_cells(forecasts)),
+        other_runs = (
+            self.axes.read()
+            .join(changed_runs, list(RUN), "left_anti")
+            .withColumn("forecast_date", shared_dates)
+            .where(F.size("forecast_date") > 0)
         )
-        commit_once(errors, batch_id, lambda: revised_pairs(changed_days, changed_axes))
+        return revised.unionByName(self._pair(changed_days, other_runs))
 
-    arrivals = read_arrivals(spark, data, schemas.REPORTS, files_per_batch).unionByName(
-        _arriving_forecasts(spark, data, files_per_batch), allowMissingColumns=True
-    )
-    return for_each_batch(arrivals, apply, errors)
+    def _pair(self, days: DataFrame, runs: DataFrame) -> DataFrame:
+        axes = RunAxes.measure(runs)
+        days = days.where(F.col("obs_date").between(*axes.dates)).join(self.stations, "station")
+        cells = self.cells.read().where(F.col("forecast_date").between(*axes.dates))
+        pairs = pair_with_forecasts(days, cells.join(axes.runs(), list(RUN), "left_semi"), axes)
+        return with_errors(pairs).select(*PAIR, "forecast_day", "tmax_error", "precipitation_error")
 
 
 def _arriving_forecasts(spark: SparkSession, data: DataSource, files_per_batch: int) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from verigrid.functions.identifiers import pad_station
 from verigrid.operators import observations
+from verigrid.operators.merging import stored_rows_for
 from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.replication import FIRST_MARK
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small
 from verigrid.sources import files, schemas
 from verigrid.sources.locations import DataSource
 from verigrid.sources.versioned import VersionedTable
@@ -35,7 +35,8 @@ def replicate_observations_stream(
     """
     path = Outputs(spark, output).path("obs_replica")
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
-    stamped = reports.where(F.col("obs_date") > FIRST_MARK).withColumn("imported_at", F.current_timestamp())
+    dated = reports.where(F.col("obs_date") > FIRST_MARK)
+    stamped = dated.withColumn("imported_at", F.current_timestamp())
     drain(stamped.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
     return files.read_like(stamped, path)
 
@@ -48,7 +49,7 @@ def stream_obs_daily(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the table `obs_daily` current; a late report updates its day however old that is."""
-    days = Outputs(spark, output).table("obs_daily", STATION_DAY)
+    days = Outputs(spark, output).table("obs_daily", STATION_DAY, "obs_date")
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
     return for_each_batch(reports, lambda batch, batch_id: merge_days(days, batch, batch_id), days)
 
@@ -56,7 +57,7 @@ def stream_obs_daily(
 def merge_days(days: VersionedTable, reports: DataFrame, batch_id: int) -> DataFrame:
     """Count a batch of reports into a daily table and return the days that changed."""
     arrived = observations.daily_observations(reports)
-    return merge_once(days, batch_id, arrived, observations.combine_days, "obs_date")
+    return merge_once(days, batch_id, arrived, observations.combine_days)
 
 
 def stream_climatology(
@@ -72,21 +73,19 @@ def stream_climatology(
     without counting the date again.
     """
     outputs = Outputs(spark, output)
-    maxima = outputs.table("daily_maxima", STATION_DAY)
+    maxima = outputs.table("daily_maxima", (*STATION_DAY, "doy"), "doy")
     climatology = outputs.table("climatology", ("station", "doy"))
 
     def highest(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*STATION_DAY).agg(F.max("tmax").alias("tmax"))
+        return parts.groupBy(maxima.key).agg(F.max("tmax").alias("tmax"))
 
     def revised_means(changed: DataFrame) -> DataFrame:
-        if climatology.exists():
-            doy = F.dayofyear("obs_date")
-            touched = broadcast_if_small(changed.select("station", doy.alias("doy")), changed.count())
-            changed = maxima.read().withColumn("doy", doy).join(touched, climatology.key, "left_semi")
-        return observations.climatology(changed).drop("clim_date")
+        all_years = stored_rows_for(maxima, changed, climatology.key) if climatology.exists() else changed
+        return observations.climatology(all_years).drop("clim_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = merge_once(maxima, batch_id, observations.daily_maxima(batch), highest, "obs_date")
+        arrived = observations.daily_maxima(batch).withColumn("doy", F.dayofyear("obs_date"))
+        changed = merge_once(maxima, batch_id, arrived, highest)
         commit_once(climatology, batch_id, lambda: revised_means(changed))
 
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
