@@ -2,13 +2,14 @@ import os
 
 import pytest
 
-from verigrid.runtime import build_session
+from tests import samples
+from verigrid import runtime
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
+    session = runtime.build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
@@ -33,3 +34,20 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    for layout, rows in samples.tables():
+        samples.deliver(folder, layout, rows)
+    return str(folder)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Make every size check fail, so that joins take the way they would take on large data."""
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
