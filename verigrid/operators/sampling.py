@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import forecast_day
+from verigrid.functions.values import kelvin_to_celsius
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import NODE, SAMPLED_NODE, look_up_cells
 from verigrid.runtime import fits_broadcast, materialize_counted, spread
-from verigrid.settings import PAIR
+from verigrid.settings import FIELD, PAIR
+
+_BOX = ["ix", "iy", *FIELD]
 
 
 def sample_nearest(stations: DataFrame, forecasts: DataFrame, axes: RunAxes) -> DataFrame:
@@ -29,29 +32,32 @@ def pair_with_forecasts(station_days: DataFrame, forecasts: DataFrame, axes: Run
 
     Starting from the observed days means that forecasts nobody can verify are never sampled.
     """
-    days = station_days.withColumnRenamed("obs_date", "forecast_date")
+    days = spread(station_days, "station", "obs_date").withColumnRenamed("obs_date", "forecast_date")
     return _with_values(_snap(axes.with_fields(days), axes), forecasts)
 
 
 def sample_bilinear(stations: DataFrame, forecasts: DataFrame, axes: RunAxes) -> DataFrame:
     """Every run and date at each station, interpolated between the surrounding nodes.
 
-    A value is null if any node with weight lacks it. Outside the grid the edge value holds.
+    A value is null if any node with weight lacks it. Outside the grid the edge value holds. The
+    corners of each grid box are gathered first, mostly within a task, so samples shuffle only once.
     """
-    corners = spread(stations, "station")
+    placed = spread(stations, "station")
     for axis in NODE:
-        bracketed = axes.bracket(corners, axis)
-        corners = bracketed.select("*", F.inline(_weighted_ends(axis))).drop("below", "above")
-    weight = F.col("latitude_weight") * F.col("longitude_weight")
-    return (
-        _with_values(axes.with_fields(corners), forecasts)
-        .groupBy(*PAIR)
-        .agg(
-            *(
-                F.when(F.count(name) == F.count("*"), F.sum(F.col(name) * weight)).alias(name)
-                for name in ("model_tmax", "model_precipitation")
-            )
-        )
+        share = F.expr(f"coalesce(({axis} - below) / (above - below), 0)")
+        south_west = {axis: F.coalesce("below", "above"), f"{axis}_share": share}
+        placed = axes.bracket(placed, axis).withColumns(south_west).drop("below", "above")
+
+    def interpolated(name: str) -> Column:
+        corners, eastward = F.col(name), F.col("longitude_share")
+        south, north = (_between(corners[west], corners[west + 1], eastward) for west in (0, 2))
+        return _between(south, north, F.col("latitude_share"))
+
+    samples = axes.with_fields(axes.with_indices(placed))
+    return samples.join(_grid_boxes(forecasts, axes).hint("merge"), _BOX, "left").select(
+        *PAIR,
+        kelvin_to_celsius(interpolated("temperature_maximum")).alias("model_tmax"),
+        interpolated("precipitation").alias("model_precipitation"),
     )
 
 
@@ -80,15 +86,21 @@ def _with_values(samples: DataFrame, forecasts: DataFrame) -> DataFrame:
     return look_up_cells(samples, forecasts).withColumn("forecast_day", forecast_day())
 
 
-def _weighted_ends(axis: str) -> Column:
-    """The one or two axis values that a bracketed coordinate lies between, with linear weights."""
-    coordinate, below, above = F.col(axis), F.col("below"), F.col("above")
+def _grid_boxes(forecasts: DataFrame, axes: RunAxes) -> DataFrame:
+    """By its south-west node, each box's values in the order SW, SE, NW, NE."""
+    corner = F.col("corner")
+    values = (
+        F.array(*(F.max(F.when(corner == place, F.col(name))) for place in range(4))).alias(name)
+        for name in ("temperature_maximum", "precipitation")
+    )
+    return (
+        axes.with_indices(forecasts)
+        .withColumn("corner", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns({"iy": F.col("iy") - F.shiftright(corner, 1), "ix": F.col("ix") - corner % 2})
+        .groupBy(_BOX)
+        .agg(*values)
+    )
 
-    def end(value: Column, weight: Column) -> Column:
-        return F.struct(value.alias(f"node_{axis}"), weight.alias(f"{axis}_weight"))
 
-    share = (coordinate - below) / (above - below)
-    between = (below < coordinate) & (coordinate < above)
-    return F.when(between, F.array(end(below, 1 - share), end(above, share))).otherwise(
-        F.array(end(F.coalesce(below, above), F.lit(1.0)))
-    )
+def _between(low: Column, high: Column, share: Column) -> Column:
+    return F.when(share == 0, low).otherwise(low + (high - low) * share)
