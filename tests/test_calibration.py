@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, defined, rows
-from verigrid.operators.calibration import decaying_bias
+from verigrid.operators import calibration as models
 from verigrid.plans import calibration, study
 from verigrid.settings import PAIR
 from verigrid.sources.locations import locate
@@ -34,7 +34,21 @@ def test_decaying_bias_matches_the_recurrence(spark, weight):
             bias = (1 - weight) * bias + weight * error
         values = pytest.approx(bias, abs=1e-9), pytest.approx(forecast - bias)
         expected.append((model, run, day, station, len(history), *values))
-    assert rows(decaying_bias(spark.createDataFrame(pairs, PAIRS), weight)) == expected
+    assert rows(models.decaying_bias(spark.createDataFrame(pairs, PAIRS), weight)) == expected
+
+
+def test_unseen_stations_and_lead_days_still_get_finite_predictions(spark):
+    columns = (
+        "model string, station string, forecast_day int, tmax double, model_tmax double,"
+        " precipitation double, model_precipitation double"
+    )
+    train = spark.createDataFrame([("GFS", "a", 0, 20.0, 22.0, 6.0, 7.0)] * 2, columns)
+    later = [("GFS", "a", 0, -0.1), ("GFS", "a", 9, 7.0), ("GFS", "b", 0, 500.0), ("ECMWF", "a", 0, 7.0)]
+    test = spark.createDataFrame([(*key, None, 30.0, None, rain) for *key, rain in later], columns)
+    bias = models.fit_station_bias(train)
+    corrected = models.correct_tmax(test, bias, models.fit_lead_slopes(train, bias))
+    scored = models.rain_probability(corrected, models.fit_rain_probability(train))
+    assert [row[-2:] for row in rows(scored)] == [(30, 0.5), (28, 0.5), (28, 0.5), (30, 0.75)]
 
 
 @pytest.fixture(scope="module")

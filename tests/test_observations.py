@@ -58,7 +58,7 @@ def test_daily_table_takes_each_delivery_once_and_writes_only_touched_days(spark
     for through in ("2023-06-01", "2024-06-11", "2024-06-11", None, None):
         table = jobs.update_daily_table(spark, odd_data, output=str(tmp_path), through=through)
     assert_same(table.drop("change"), defined("obs_daily", odd_data))
-    written = VersionedTable(spark, f"{tmp_path}/obs_daily").last_written()
+    written = VersionedTable(spark, f"{tmp_path}/daily_observations").last_written()
     assert 0 < written.count() == table.where("change != 'unchanged'").count() < table.count() / 5
 
 

@@ -12,9 +12,11 @@ MATCH = "forecast_day int, forecast_date date, observed double, gfs double, ecmw
 START = date(2024, 6, 1)
 
 
-def test_quantiles_lie_within_one_percent_of_their_rank(spark, small_data):
-    groups = defined("pair_errors", small_data).to_pandas().groupby(["model", "variable", "forecast_day"])
-    found = rows(scores.error_quantiles_approx(spark, small_data))
+@pytest.mark.parametrize("tables", ["odd_data", "small_data"])
+def test_quantiles_lie_within_one_percent_of_their_rank(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    groups = defined("pair_errors", data).to_pandas().groupby(["model", "variable", "forecast_day"])
+    found = rows(scores.error_quantiles_approx(spark, data))
     assert len(found) == groups.ngroups
     for *key, n_pairs, p05, p50, p95 in found:
         errors = groups.get_group(tuple(key)).error

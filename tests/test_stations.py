@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, samples
 from tests.compare import rows
 from tests.samples import box
-from verigrid.operators import colocation, neighbours
+from verigrid.operators import colocation, neighbours, proximity
 from verigrid.operators.grid import Grid, clip
 from verigrid.operators.regions import join_regions
 from verigrid.plans import stations as jobs
@@ -82,7 +82,7 @@ def crowded(spark):
 
 @pytest.mark.parametrize("crowded_candidates", [10**9, 0], ids=["direct", "descending"])
 def test_nearest_stations_match_all_pairs(crowded, monkeypatch, crowded_candidates):
-    monkeypatch.setattr(neighbours, "CROWDED_CANDIDATES", crowded_candidates)
+    monkeypatch.setattr(proximity, "CROWDED_CANDIDATES", crowded_candidates)
     stations, places = crowded
     metres = brute_force.metres_between(places, places)
     np.fill_diagonal(metres, np.inf)

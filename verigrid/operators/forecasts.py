@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from verigrid.functions.bands import band
@@ -179,15 +179,16 @@ def run_to_run_changes(forecasts: DataFrame) -> DataFrame:
     return changes.join(successive, successive.columns, "left_semi").select(changes.columns)
 
 
+def recent_runs(target: Sequence[str], lag_hours: int) -> WindowSpec:
+    """The rows for the same `target` from a row's own run and those up to `lag_hours` before it."""
+    in_order = Window.partitionBy(*target).orderBy(epoch_microseconds("run_datetime"))
+    return in_order.rangeBetween(-lag_hours * 3_600_000_000, Window.currentRow)
+
+
 def lagged_ensemble(forecasts: DataFrame, lag_hours: int) -> DataFrame:
     """Each cell's mean and spread over its own run and those up to `lag_hours` before it."""
-    members = (
-        Window.partitionBy(*reversed(TARGET))
-        .orderBy("started")
-        .rangeBetween(-lag_hours * 3_600_000_000, Window.currentRow)
-    )
-    cells = distinct_cells(forecasts).withColumn("started", epoch_microseconds("run_datetime"))
-    return cells.select(
+    members = recent_runs(TARGET[::-1], lag_hours)
+    return distinct_cells(forecasts).select(
         *CELL,
         F.count("*").over(members).alias("n_members"),
         kelvin_to_celsius(F.avg("temperature_maximum").over(members)).alias("tmax_mean"),

@@ -10,21 +10,9 @@ from verigrid.functions.geodesy import chord_to_metres, metres_to_chord, segment
 from verigrid.functions.values import clamp, steady
 from verigrid.operators import octree
 from verigrid.operators.grid import Grid
+from verigrid.operators.proximity import near_candidates
 from verigrid.operators.regions import edges
-from verigrid.runtime import (
-    broadcast_if_small,
-    fits_broadcast,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    spread,
-)
-
-# A search descends this many levels at a time into cells with more than this many points, until
-# such cells add no more than this many candidates in all.
-_DESCENT = 2
-CROWDED_POINTS = 64
-CROWDED_CANDIDATES = 5_000_000
+from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_counted, spread
 
 # Borders are searched in pieces of at most this length, on a plane of this half-width.
 _PIECE_DEGREES = 0.125
@@ -38,77 +26,6 @@ _BLOCK_NODES = 4
 _DATE_SALTS = 32
 
 
-def near_candidates(
-    queries: DataFrame,
-    points: DataFrame,
-    query_key: Sequence[str],
-    *,
-    k: int,
-    slack: float,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Join each query to a few points that include all within its k-th least distance plus `slack`.
-
-    Both sides have a `point` (see `octree`) and match only if they agree in the columns `by`. The
-    result has the other columns of both and their straight-line `distance`.
-
-    A query's smallest cell with k points bounds how far it must look, and it then meets the cells
-    of about that size around it. Crowded cells among them are split and pruned by their boxes, so
-    a query beside a dense town meets only the town's near edge.
-    """
-    key, cell = [*by, *query_key], [*by, "cell"]
-    points, n_points = materialize_counted(points)
-    is_full = F.col("n_points") >= k
-    cells, tree = materialize_measured(
-        octree.boxes(points, range(octree.DEEPEST + 1), by),
-        n_cells=F.count("*"),
-        deepest_full=F.zeroifnull(F.max(F.when(is_full, F.col("level")))),
-    )
-    cells = broadcast_if_small(cells, tree["n_cells"])
-
-    queries = queries.withColumnRenamed("point", "origin")
-    box = ("origin", "origin", "low", "high")
-    bound = octree.greatest_distance(*box) + slack
-    in_reach = octree.least_distance(*box) <= F.col("reach")
-    bounded = (
-        octree.with_cells(spread(queries, *key), range(tree["deepest_full"] + 1), "origin")
-        .join(cells.where(is_full | (F.col("level") == 0)).drop("level"), cell)
-        .groupBy(queries.columns)
-        .agg(F.min(bound).alias("reach"))
-    )
-    around = octree.with_cells_around(
-        bounded, "origin", "origin", F.col("reach"), octree.level_for("reach")
-    )
-    frontier = around.join(cells, cell).where(in_reach)
-
-    is_crowded = (F.col("n_points") > CROWDED_POINTS) & (F.col("level") <= octree.DEEPEST - _DESCENT)
-    children = cells.where(F.col("level") >= _DESCENT).withColumn(
-        "parent", octree.cell_of("low", F.col("level") - _DESCENT)
-    )
-    while True:
-        frontier, found = materialize_measured(
-            frontier,
-            crowded=F.zeroifnull(F.sum(F.when(is_crowded, F.col("n_points")))),
-            levels=F.collect_set("level"),
-        )
-        if found["crowded"] <= CROWDED_CANDIDATES:
-            break
-        parents = frontier.where(is_crowded).select(*bounded.columns, F.col("cell").alias("parent"))
-        split = parents.join(children, [*by, "parent"]).where(in_reach).drop("parent")
-        tighter = F.min(F.when(is_full, bound)).over(Window.partitionBy(*key))
-        frontier = frontier.where(~is_crowded).unionByName(split)
-        frontier = frontier.withColumn("reach", F.least("reach", tighter)).where(in_reach)
-
-    members = octree.with_cells(points, sorted(found["levels"])).drop("level")
-    return (
-        frontier.select(*bounded.columns, "cell")
-        .join(broadcast_if_small(members, n_points * len(found["levels"])), cell)
-        .withColumn("distance", octree.distance("origin", "point"))
-        .where("distance <= reach")
-        .drop("cell", "origin", "point", "reach")
-    )
-
-
 def station_neighbours(positions: DataFrame, k: int) -> DataFrame:
     """Each station's k nearest other stations, by whole metres and then by id."""
     positions = materialize(positions.select("station", *_POSITION))
@@ -129,25 +46,22 @@ def node_neighbours(
     the same neighbours, so only the centre of each small block of nodes is searched, with enough
     slack for the block's corners.
     """
-    by, block = list(groups), ["block_y", "block_x"]
+    by, block = list(groups), ["block_x", "block_y"]
     nodes = octree.on_globe(nodes).select(
         "iy",
         "ix",
         F.col("point").alias("node"),
-        *(F.floor(F.col(f"i{name[-1]}") / _BLOCK_NODES).alias(name) for name in block),
+        *(F.floor(F.col(f"i{axis}") / _BLOCK_NODES).alias(f"block_{axis}") for axis in "xy"),
     )
     middle = (_BLOCK_NODES - 1) / 2
-    centres = nodes.select(block).distinct().withColumns(
-        {f"i{name[-1]}": F.col(name) * _BLOCK_NODES + middle for name in block}
-    )
-    centres = octree.on_globe(grid.with_coordinates(centres)).select(*block, "point")
+    middles = {f"i{axis}": F.col(f"block_{axis}") * _BLOCK_NODES + middle for axis in "xy"}
+    centres = grid.with_coordinates(nodes.select(block).distinct().withColumns(middles))
+    centres = octree.on_globe(centres).select(*block, "point")
     for name, values in groups.items():
         centres = centres.withColumn(name, F.explode(F.lit(list(values))))
     slack = 2 * math.radians(math.sqrt(2) * middle * grid.spacing) + _TIE
 
-    candidates = materialize(
-        near_candidates(centres, _contenders(stations, k, by), block, k=k, slack=slack, by=by)
-    )
+    candidates = near_candidates(centres, _contenders(stations, k, by), block, k=k, slack=slack, by=by)
     reaches = (
         _keep_nearest(candidates, [*block, *by], k)
         .groupBy(*block, *by)
@@ -159,7 +73,7 @@ def node_neighbours(
         .join(broadcast_if_small(nodes, grid.size), block)
         .withColumn("distance", octree.distance("node", "point"))
     )
-    nearest = _keep_nearest(measured, ["iy", "ix", *by], k)
+    nearest = _keep_nearest(measured, ["ix", "iy", *by], k)
     return nearest.select("iy", "ix", *stations.columns, "distance_m")
 
 

@@ -11,9 +11,12 @@ from verigrid.functions.dates import forecast_day
 from verigrid.functions.values import kelvin_to_celsius
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import NODE, SAMPLED_NODE, look_up_cells
-from verigrid.runtime import fits_broadcast, materialize_counted, spread
+from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize_counted, spread
 from verigrid.settings import FIELD, PAIR
 
+# Days multiply into pairs. If there can be more pairs than this, the days are spread out first.
+_PAIRS_FOR_ONE_TASK = 1_000_000
+
 _BOX = ["ix", "iy", *FIELD]
 
 
@@ -27,13 +30,19 @@ def sample_nearest(stations: DataFrame, forecasts: DataFrame, axes: RunAxes) ->
     return _with_values(axes.with_fields(placed), forecasts)
 
 
-def pair_with_forecasts(station_days: DataFrame, forecasts: DataFrame, axes: RunAxes) -> DataFrame:
-    """Repeat each positioned station day for every run that forecast it, with the nearest values.
+def pair_with_forecasts(
+    days: DataFrame, stations: DataFrame, n_stations: int, forecasts: DataFrame, axes: RunAxes
+) -> DataFrame:
+    """Repeat the stations' observed days for every run that forecast them, with the nearest values.
 
     Starting from the observed days means that forecasts nobody can verify are never sampled.
     """
-    days = spread(station_days, "station", "obs_date").withColumnRenamed("obs_date", "forecast_date")
-    return _with_values(_snap(axes.with_fields(days), axes), forecasts)
+    days = days.withColumnRenamed("obs_date", "forecast_date")
+    placed = days.join(broadcast_if_small(stations, n_stations), "station")
+    if n_stations * axes.n_fields > _PAIRS_FOR_ONE_TASK:
+        placed = spread(placed, "station", "forecast_date")
+    cells = near_stations(forecasts, axes, stations, n_stations)
+    return _with_values(_snap(axes.with_fields(placed), axes), cells)
 
 
 def sample_bilinear(stations: DataFrame, forecasts: DataFrame, axes: RunAxes) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.bands import band
 from verigrid.functions.geodesy import area_weight
 from verigrid.functions.values import ColumnOrName, square, steady, weighted_mean
+from verigrid.operators.forecasts import recent_runs
 from verigrid.operators.summaries import by_variable
 from verigrid.settings import FIELD, MAPPED_VARIABLES, SCORED_VARIABLES, WET_DAY_MM
 
@@ -36,6 +37,46 @@ def lead_scores(pairs: DataFrame) -> DataFrame:
     return errors.agg(*_count_bias_mae(), root_mean_square("error").alias("rmse"))
 
 
+def site_scores(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Like `lead_scores`, but stations that share a site also share the weight of one station."""
+    weight = 1 / F.col("group_size")
+    errors = by_variable(pairs.join(groups, "station"), SCORED_VARIABLES)
+    return errors.groupBy("model", "variable", "forecast_day").agg(
+        F.count("*").alias("n_pairs"),
+        F.sum(weight).alias("total_weight"),
+        weighted_mean("error", weight).alias("bias"),
+        weighted_mean(F.abs("error"), weight).alias("mae"),
+        F.sqrt(weighted_mean(square("error"), weight)).alias("rmse"),
+    )
+
+
+def ensemble_scores(pairs: DataFrame, lag_hours: int) -> DataFrame:
+    """Temperature scores of each run alone and together with the runs up to `lag_hours` before it.
+
+    `crps`, the continuous ranked probability score (Hersbach 2000), compares with `run_mae`. A
+    `spread` well below `ensemble_rmse` means that the members agree more than they should.
+    """
+    members = recent_runs(["station", "forecast_date", "model"], lag_hours)
+    ensembles = by_variable(pairs, ["tmax"]).select(
+        *LEAD,
+        "error",
+        F.avg("error").over(members).alias("mean_error"),
+        F.var_pop("error").over(members).alias("variance"),
+        F.sort_array(F.collect_list("error").over(members)).alias("errors"),
+    )
+    # With members in ascending order, the mean distance between them needs no pairs of members.
+    size = F.size("errors")
+    terms = F.transform("errors", lambda error, rank: F.abs(error) - error * (2 * rank + 1 - size) / size)
+    return ensembles.groupBy(*LEAD).agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(F.abs("error")).alias("run_mae"),
+        F.avg(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / size).alias("crps"),
+        root_mean_square("error").alias("run_rmse"),
+        root_mean_square("mean_error").alias("ensemble_rmse"),
+        F.sqrt(F.avg("variance")).alias("spread"),
+    )
+
+
 def error_quantiles(pairs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 5%, 50% and 95% points of the errors, from sketches accurate to `rank_error`."""
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

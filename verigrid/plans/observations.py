@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.operators import observations, seasons
+from verigrid.operators.daily_table import merge_deliveries, with_last_changes
 from verigrid.operators.history import merge_history
-from verigrid.operators.merging import stored_rows_for
 from verigrid.operators.observations import STATION_DAY
 from verigrid.plans import study
 from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
 from verigrid.sources import schemas
 from verigrid.sources.locations import DataSource
+from verigrid.sources.versioned import VersionedTable
 
 
 def obs_daily(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -65,34 +66,14 @@ def prepare_station_observations(
 def update_daily_table(
     spark: SparkSession, data: DataSource, *, output: str, through: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries that the stored table `obs_daily` lacks into it, and return it whole.
+    """Merge the deliveries that the table `daily_observations` lacks into it, and return it whole.
 
-    Only the station days that these deliveries touch are written, however old they are. They are
-    committed together with the name of the last delivery, so none is ever counted twice. `through`
-    holds back later deliveries. `change` tells what the latest update did to each day.
+    No delivery is ever counted twice. `through` holds back later deliveries, and `change` tells
+    what the latest update did to each day.
     """
-    table = Outputs(spark, output).table("obs_daily", STATION_DAY, "obs_date")
-    reports, delivery, notes = Inputs(spark, data).reports, F.col("partition_key"), table.notes()
-    if through is not None:
-        reports = reports.where(delivery.isNull() | (delivery <= through))
-    if notes:
-        included = notes["last_delivery"]
-        reports = reports.where(delivery.isNotNull() if included is None else delivery > included)
-    (newest,) = reports.agg(F.max(delivery)).first()
-
-    if newest is not None or not notes:
-        days = observations.daily_observations(reports).withColumn("n_parts", F.lit(1))
-        if notes:
-            days = materialize(days)
-            parts = days.unionByName(stored_rows_for(table, days), allowMissingColumns=True)
-            days = observations.combine_days(parts, F.count("*").alias("n_parts"))
-        notes = {"last_delivery": newest, "update_no": notes.get("update_no", 0) + 1}
-        change = F.when(F.col("n_parts") == 1, "inserted").otherwise("updated")
-        days = days.withColumns({"change": change, "update_no": F.lit(notes["update_no"])})
-        table.append(days.drop("n_parts"), **notes)
-
-    change = F.when(F.col("update_no") == notes["update_no"], F.col("change")).otherwise("unchanged")
-    return table.read().withColumn("change", change).drop("update_no")
+    table = _daily_table(spark, output)
+    merge_deliveries(table, Inputs(spark, data).reports, through)
+    return with_last_changes(table)
 
 
 def refresh_daily_table(
@@ -103,9 +84,10 @@ def refresh_daily_table(
     output: str | None = None,
 ) -> DataFrame:
     """Build the daily table up to one delivery if it is not that far, then merge all later ones."""
-    output = Outputs(spark, output).folder
-    update_daily_table(spark, data, output=output, through=bootstrap_through)
-    return update_daily_table(spark, data, output=output)
+    table, reports = _daily_table(spark, output), Inputs(spark, data).reports
+    merge_deliveries(table, reports, bootstrap_through)
+    merge_deliveries(table, reports)
+    return with_last_changes(table)
 
 
 def legacy_history_merge(
@@ -154,3 +136,7 @@ def station_climate_clusters(
     zoned = seasons.climate_zones(profiles, n_zones, unsettled_share)
     Outputs(spark, output).publish(zone_profiles=seasons.zone_profiles(zoned))
     return zoned.drop("profile")
+
+
+def _daily_table(spark: SparkSession, output: str | None) -> VersionedTable:
+    return Outputs(spark, output).table("daily_observations", STATION_DAY, "obs_date")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from verigrid.functions.dates import days_of_year
 from verigrid.operators import comparison, scores
+from verigrid.operators.colocation import colocated_groups
 from verigrid.plans import study
 from verigrid.plans.pairs import forecast_obs_pairs
 from verigrid.plans.workspace import Inputs, Pairing
+from verigrid.runtime import broadcast_if_small, materialize_counted, together
 from verigrid.settings import PRECIPITATION_LEVELS, SCORED_VARIABLES
 from verigrid.sources.locations import DataSource
 
@@ -20,6 +22,20 @@ def scores_by_lead(spark: SparkSession, data: DataSource) -> DataFrame:
     return scores.lead_scores(forecast_obs_pairs(spark, data))
 
 
+def site_weighted_scores(spark: SparkSession, data: DataSource, *, metres: float = 2000.0) -> DataFrame:
+    """Score each model by lead day with every group of co-located stations counting as one."""
+    inputs = Inputs(spark, data)
+    pairing, groups = together(
+        spark, lambda: Pairing.of(inputs), lambda: colocated_groups(inputs.positions, metres)
+    )
+    return scores.site_scores(pairing.pairs(), broadcast_if_small(*materialize_counted(groups)))
+
+
+def lagged_ensemble_scores(spark: SparkSession, data: DataSource, *, lag_hours: int = 48) -> DataFrame:
+    """Whether the lagged ensemble beats the newest run at the stations, and if its spread is honest."""
+    return scores.ensemble_scores(forecast_obs_pairs(spark, data), lag_hours)
+
+
 def error_quantiles_approx(spark: SparkSession, data: DataSource) -> DataFrame:
     """Estimate the median and the tails of the errors by model and lead day."""
     return scores.error_quantiles(forecast_obs_pairs(spark, data))

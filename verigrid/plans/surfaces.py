@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import run_literal
-from verigrid.operators import interpolation, products
-from verigrid.operators.grid import Grid, clip
+from verigrid.operators import interpolation
+from verigrid.operators.grid import Grid
 from verigrid.operators.neighbours import node_neighbours
-from verigrid.operators.ranking import with_places
-from verigrid.operators.scores import root_mean_square
 from verigrid.operators.splines import Splines
 from verigrid.operators.summaries import POSITION, Support, by_variable
+from verigrid.operators.surfaces import damping_scores, fit_surfaces, grid_errors
 from verigrid.plans import study
-from verigrid.plans.workspace import Inputs, Outputs, Pairing, run_support
+from verigrid.plans.workspace import Inputs, Outputs, Pairing, run_support, with_mask
 from verigrid.runtime import broadcast_if_small, materialize, materialize_measured
-from verigrid.settings import CASE, HORIZONS, MAPPED_VARIABLES, MODELS, RUN, SURFACE
+from verigrid.settings import HORIZONS, MAPPED_VARIABLES, MODELS, RUN
 from verigrid.sources import files
 from verigrid.sources.locations import DataSource
 
-_ERROR_FIELD = ("model", "variable")
+_ERROR_FIELDS = {"model": MODELS, "variable": MAPPED_VARIABLES}
+_ERROR_FIELD = tuple(_ERROR_FIELDS)
 _ERROR_SURFACES = (
     "model string, run_datetime timestamp_ntz, variable string, iy int, ix int, "
     "n_stations bigint, gridded_error double"
@@ -41,7 +42,7 @@ def spline_station_fit(
     The surfaces are stored as `spline_patches`; `Splines.from_patches` evaluates them later.
     """
     support = run_support(Inputs(spark, data), run, horizons)
-    (patches,) = Outputs(spark, output).publish(spline_patches=products.fit_surfaces(support).patches)
+    (patches,) = Outputs(spark, output).publish(spline_patches=fit_surfaces(support).patches)
     fitted = Splines.from_patches(patches).at_stations(support.points)
     values = ("observed", "forecast", "observed_fit", "forecast_fit")
     return fitted.select("model", "horizon", "variable", "station", *values)
@@ -59,31 +60,7 @@ def spline_damping_validation(
 ) -> DataFrame:
     """Choose the damping, a power of ten, by how well observed surfaces predict held-out stations."""
     support = run_support(Inputs(spark, data), run, [horizon], [model])
-    trial = ["variable", "damping_exponent", "fold"]
-    points = (
-        with_places(support.points, ["station"], ["variable"])
-        .where(F.col("n_places") >= n_folds)
-        .withColumn("damping_exponent", F.explode(F.lit(list(exponents))))
-        .withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
-    )
-    is_held_out = F.col("place") % n_folds == F.col("fold")
-    splines = Splines.fit(
-        points.where(~is_held_out),
-        trial,
-        ["observed"],
-        most_stations=support.most_stations,
-        damping=F.pow(F.lit(10), "damping_exponent"),
-    )
-    predicted = Splines.from_patches(materialize(splines.patches)).at_stations(points.where(is_held_out))
-    best_first = Window.partitionBy("variable").orderBy("rmse", F.desc("damping_exponent"))
-    return (
-        predicted.groupBy("variable", "damping_exponent")
-        .agg(
-            F.count("*").alias("n_stations"),
-            root_mean_square(F.expr("observed_fit - observed")).alias("rmse"),
-        )
-        .withColumn("best", F.row_number().over(best_first) == 1)
-    )
+    return damping_scores(support, exponents, n_folds)
 
 
 def backfill_error_surfaces(
@@ -102,6 +79,7 @@ def backfill_error_surfaces(
 
     Surfaces go to `error_surfaces`, partitioned by model and run, a number of runs at a time. Each
     step then enters its runs in `finished_runs`, and a restart does only those that are not there.
+    An output folder therefore serves one horizon and grid.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     path, finished = outputs.path("error_surfaces"), outputs.table("finished_runs")
@@ -117,7 +95,6 @@ def backfill_error_surfaces(
         pending.withColumn("step", F.ceil(place / runs_per_step)),
         n_steps=F.zeroifnull(F.max("step")),
     )
-    mask = clip(grid.nodes(spark, stride), inputs.states)
     for step in range(1, planned["n_steps"] + 1):
         runs = pending.where(F.col("step") == step).select(*RUN)
         span = runs.agg(F.min("run_datetime"), F.max("run_datetime")).first()
@@ -125,24 +102,13 @@ def backfill_error_surfaces(
             broadcast_if_small(runs, runs_per_step * len(MODELS)), list(RUN), "left_semi"
         )
         support = Support.of(Pairing.of(inputs, chosen).summary([horizon]))
-        surfaces = _error_surfaces(support, grid, mask)
+        surfaces = grid_errors(support, grid, inputs.mask(grid, stride)).drop("horizon")
         files.replace_partitions(surfaces.hint("rebalance", *RUN), path, RUN)
         finished.append(runs)
     nothing = spark.createDataFrame([], _ERROR_SURFACES)
     return files.read_like(nothing, path).where(in_range) if finished.exists() else nothing
 
 
-def _error_surfaces(support: Support, grid: Grid, mask: DataFrame) -> DataFrame:
-    splines = Splines.fit(support.points, SURFACE, ["error"], most_stations=support.most_stations)
-    gridded = splines.on_grid(grid, mask, {variable: [variable] for variable in MAPPED_VARIABLES})
-    counts = support.points.groupBy(*SURFACE).agg(F.count("*").alias("n_stations"))
-    return (
-        gridded.unpivot([*CASE, "iy", "ix"], list(MAPPED_VARIABLES), "variable", "gridded_error")
-        .join(broadcast_if_small(counts, support.n_cases * len(MAPPED_VARIABLES)), list(SURFACE))
-        .select(*RUN, "variable", "iy", "ix", "n_stations", "gridded_error")
-    )
-
-
 def inverse_distance_error_grid(
     spark: SparkSession,
     data: DataSource,
@@ -154,7 +120,8 @@ def inverse_distance_error_grid(
 ) -> DataFrame:
     """Grid station errors from each node's nearest stations; unlike a spline it never overshoots."""
     inputs = Inputs(spark, data)
-    neighbours = _node_neighbours(inputs, _station_errors(inputs, run, horizon), grid, k)
+    errors, mask = with_mask(inputs, grid, partial(_station_errors, inputs, run, horizon))
+    neighbours = node_neighbours(mask, grid, errors, k, _ERROR_FIELDS)
     return interpolation.inverse_distance(neighbours, [*_ERROR_FIELD, "iy", "ix"])
 
 
@@ -181,12 +148,12 @@ def surface_uncertainty(
     How errors correlate with distance is learnt per model and variable and stored as `variograms`.
     """
     inputs = Inputs(spark, data)
-    errors = _station_errors(inputs, run, horizon)
+    errors, mask = with_mask(inputs, grid, partial(_station_errors, inputs, run, horizon))
     classes = interpolation.empirical_variogram(errors, _ERROR_FIELD)
     (variograms,) = Outputs(spark, output).publish(
         variograms=interpolation.fit_variogram(classes, _ERROR_FIELD)
     )
-    neighbours = _node_neighbours(inputs, errors, grid, k)
+    neighbours = node_neighbours(mask, grid, errors, k, _ERROR_FIELDS)
     kriged = interpolation.krige(neighbours, [*_ERROR_FIELD, "iy", "ix"], variograms)
     return grid.with_coordinates(kriged)
 
@@ -194,8 +161,3 @@ def surface_uncertainty(
 def _station_errors(inputs: Inputs, run: datetime, horizon: int) -> DataFrame:
     summary = Pairing.of(inputs, inputs.forecasts(runs=[run])).summary([horizon])
     return materialize(by_variable(summary, MAPPED_VARIABLES).select(*_ERROR_FIELD, *POSITION, "error"))
-
-
-def _node_neighbours(inputs: Inputs, errors: DataFrame, grid: Grid, k: int) -> DataFrame:
-    nodes = materialize(clip(grid.nodes(inputs.spark), inputs.states))
-    return node_neighbours(nodes, grid, errors, k, {"model": MODELS, "variable": MAPPED_VARIABLES})

@@ -1,6 +1,6 @@
 """The verification jobs: from reports and model runs to gridded, banded and published maps."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from verigrid.functions.dates import days_ago
 from verigrid.operators import products
 from verigrid.operators.contours import contour_polygons
-from verigrid.operators.grid import Grid, clip
+from verigrid.operators.grid import Grid
 from verigrid.operators.scores import area_scores
 from verigrid.operators.summaries import POSITION, Support
+from verigrid.operators.surfaces import grid_surfaces
 from verigrid.plans import study
 from verigrid.plans.pairs import fixed_end_station_summary
-from verigrid.plans.workspace import Inputs, Outputs, run_support
+from verigrid.plans.workspace import Inputs, Outputs, run_support, with_mask
 from verigrid.runtime import broadcast_if_small, materialize, together
 from verigrid.settings import CASE, DAMPING, HORIZONS, MODELS, SETTLING_DAYS
 from verigrid.sources import files
@@ -39,7 +40,7 @@ def publish_fixed_run(
     Returns the grid of every model and horizon. Fails if one of them has no station.
     """
     inputs, run_date = Inputs(spark, data), run_date or days_ago(SETTLING_DAYS)
-    support, mask = _with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons))
+    support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons))
     banded = _banded(support.require(MODELS, horizons), grid, mask, damping)
     _publish(Outputs(spark, output), "fixed_run", run_date, support, banded)
     return banded
@@ -69,7 +70,7 @@ def publish_fixed_end_date(
         )
         return Support.of(summary).require(MODELS, horizons)
 
-    support, mask = _with_mask(Inputs(spark, data), grid, find_support)
+    support, mask = with_mask(Inputs(spark, data), grid, find_support)
     banded = _banded(support, grid, mask, damping)
     _publish(Outputs(spark, output), "fixed_end_date", analysis_date, support, banded)
     return banded
@@ -103,16 +104,16 @@ def grid_lead_window(
     """
     inputs = Inputs(spark, data)
     find_support = partial(run_support, inputs, run, [last_day], [model], first_day)
-    support, mask = _with_mask(inputs, grid, find_support)
+    support, mask = with_mask(inputs, grid, find_support)
     stations = support.require([model], [last_day]).points.select("variable", *POSITION)
     Outputs(spark, output).publish(support_stations=stations)
-    surfaces = products.grid_surfaces(support, grid, mask, damping)
+    surfaces = grid_surfaces(support, grid, mask, damping)
     return surfaces.drop(*CASE, "tmax_error", "precipitation_error")
 
 
 def country_grid_mask(spark: SparkSession, data: DataSource, *, grid: Grid = Grid()) -> DataFrame:
     """The nodes of the verification grid that lie in the country, with their state."""
-    return clip(grid.nodes(spark), Inputs(spark, data).states)
+    return Inputs(spark, data).mask(grid)
 
 
 def state_surface_errors(
@@ -125,8 +126,8 @@ def state_surface_errors(
 ) -> DataFrame:
     """Average a run's gridded errors over each state's area, so crowded stations do not dominate."""
     inputs = Inputs(spark, data)
-    support, mask = _with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
-    surfaces = products.grid_surfaces(support, grid, mask)
+    support, mask = with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
+    surfaces = grid_surfaces(support, grid, mask)
     return area_scores(surfaces, broadcast_if_small(mask, grid.size))
 
 
@@ -140,23 +141,12 @@ def map_contour_polygons(
 ) -> DataFrame:
     """Turn every verification surface of a run into filled contour polygons, as GeoJSON."""
     inputs = Inputs(spark, data)
-    support, mask = _with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
+    support, mask = with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
     return contour_polygons(_banded(support, grid, mask, DAMPING))
 
 
-def _with_mask(
-    inputs: Inputs, grid: Grid, find_support: Callable[[], Support]
-) -> tuple[Support, DataFrame]:
-    """Clip the grid once for all surfaces, while their station values are being computed."""
-    nodes = grid.nodes(inputs.spark)
-    support, mask = together(
-        inputs.spark, find_support, lambda: materialize(clip(nodes, inputs.states))
-    )
-    return support, mask
-
-
 def _banded(support: Support, grid: Grid, mask: DataFrame, damping: float) -> DataFrame:
-    surfaces = materialize(products.grid_surfaces(support, grid, mask, damping))
+    surfaces = materialize(grid_surfaces(support, grid, mask, damping))
     return products.with_bands(products.with_error_limit(surfaces, support.n_cases))
 
 

@@ -1,9 +1,10 @@
 """What a job reads and where it writes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,19 @@ from verigrid.functions.dates import days_of_year, run_literal
 from verigrid.operators import sampling
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import MODEL_VALUES, common_units
+from verigrid.operators.grid import Grid, clip
 from verigrid.operators.observations import daily_observations, daily_with_climatology
 from verigrid.operators.regions import join_regions, states_of
 from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import POSITION, Support, summarize_windows
-from verigrid.runtime import broadcast_if_small, materialize_counted, new_folder, together
+from verigrid.runtime import materialize, materialize_counted, new_folder, together
 from verigrid.settings import HORIZONS, MODELS, PAIR
 from verigrid.sources import schemas, station_csv
 from verigrid.sources.locations import DataSource, locate, read_table
 from verigrid.sources.versioned import VersionedTable
 
+T = TypeVar("T")
+
 
 class Inputs:
     """The input tables of one job, each held to its declared layout and opened only when used."""
@@ -69,6 +73,10 @@ class Inputs:
         """The stations that lie in a state, each once."""
         return self.station_states(positions).select(*POSITION).distinct()
 
+    def mask(self, grid: Grid, stride: int = 1) -> DataFrame:
+        """The nodes of a grid that lie in the country."""
+        return clip(grid.nodes(self.spark, stride), self.states)
+
     def forecasts(
         self, models: Sequence[str] = MODELS, runs: Iterable[date | datetime] | None = None
     ) -> DataFrame:
@@ -114,15 +122,16 @@ class Pairing:
         return cls(inputs, chosen, axes, stations, n_stations)
 
     def samples(self) -> DataFrame:
-        return sampling.sample_nearest(self.stations, self._nearest_cells(), self.axes)
+        """Each station's forecasts, whether or not it observed those days."""
+        cells = sampling.near_stations(self.forecasts, self.axes, self.stations, self.n_stations)
+        return sampling.sample_nearest(self.stations, cells, self.axes)
 
     def pairs(self) -> DataFrame:
         """Each station forecast beside what the station observed that day."""
         days = daily_with_climatology(self.inputs.reports, days_of_year(*self.axes.dates))
-        days = days.where(F.col("obs_date").between(*self.axes.dates)).join(
-            broadcast_if_small(self.stations, self.n_stations), "station"
-        )
-        return sampling.pair_with_forecasts(days, self._nearest_cells(), self.axes).select(
+        days = days.where(F.col("obs_date").between(*self.axes.dates))
+        pairs = sampling.pair_with_forecasts(days, self.stations, self.n_stations, self.forecasts, self.axes)
+        return pairs.select(
             *PAIR,
             "forecast_day",
             "longitude",
@@ -135,12 +144,10 @@ class Pairing:
         )
 
     def summary(self, horizons: Sequence[int] | Column = HORIZONS, first_day: int = 0) -> DataFrame:
+        """Each station's pairs over lead windows; horizons may be an array derived from the run."""
         horizons = horizons if isinstance(horizons, Column) else F.lit(list(horizons))
         return summarize_windows(self.pairs(), horizons, first_day)
 
-    def _nearest_cells(self) -> DataFrame:
-        return sampling.near_stations(self.forecasts, self.axes, self.stations, self.n_stations)
-
 
 def run_support(
     inputs: Inputs,
@@ -154,6 +161,12 @@ def run_support(
     return Support.of(pairing.summary(horizons, first_day))
 
 
+def with_mask(inputs: Inputs, grid: Grid, prepare: Callable[[], T]) -> tuple[T, DataFrame]:
+    """Prepare station values and meanwhile clip the grid, once for all of their surfaces."""
+    prepared, mask = together(inputs.spark, prepare, lambda: materialize(inputs.mask(grid)))
+    return prepared, mask
+
+
 class Outputs:
     """The folder in which a job keeps its tables, one subfolder each."""
 

@@ -57,8 +57,11 @@ def commit_once(table: VersionedTable, batch_id: int, changes: Callable[[], Data
     Spark replays the batch that was under way at a stop. Its id is committed together with its
     rows, so the replay finds out which tables it had reached.
     """
-    if table.notes().get("batch_id") == batch_id:
+    committed = table.notes().get("batch_id")
+    if committed == batch_id:
         return table.last_written()
+    if committed is not None and committed > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of its stream; was the checkpoint lost?")
     return table.append(changes(), batch_id=batch_id)
 
 

@@ -11,7 +11,7 @@ from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.sampling import pair_with_forecasts
 from verigrid.operators.summaries import with_errors
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize_counted, together
+from verigrid.runtime import materialize_counted, together
 from verigrid.settings import CELL, PAIR, RUN
 from verigrid.sources import schemas
 from verigrid.sources.locations import DataSource
@@ -59,8 +59,7 @@ def stream_forecast_pairing(
     A new piece of a run can change which node is nearest, so it revises all pairs of that run. A
     new report revises the pairs of its station day. Other pairs are left alone.
     """
-    stations = broadcast_if_small(*materialize_counted(Inputs(spark, data).located()))
-    ledger = _PairLedger(Outputs(spark, output), stations)
+    ledger = _PairLedger(Outputs(spark, output), Inputs(spark, data).located())
     arrivals = read_arrivals(spark, data, schemas.REPORTS, files_per_batch).unionByName(
         _arriving_forecasts(spark, data, files_per_batch), allowMissingColumns=True
     )
@@ -71,7 +70,7 @@ class _PairLedger:
     """The stored errors, and the station days, cells and run axes that they are derived from."""
 
     def __init__(self, outputs: Outputs, stations: DataFrame):
-        self.stations = stations
+        self.stations, self.n_stations = materialize_counted(stations)
         self.days = outputs.table("paired_days", STATION_DAY, "obs_date")
         self.cells = outputs.table("paired_cells")
         self.axes = outputs.table("paired_axes", RUN)
@@ -107,9 +106,10 @@ class _PairLedger:
 
     def _pair(self, days: DataFrame, runs: DataFrame) -> DataFrame:
         axes = RunAxes.measure(runs)
-        days = days.where(F.col("obs_date").between(*axes.dates)).join(self.stations, "station")
+        days = days.where(F.col("obs_date").between(*axes.dates))
         cells = self.cells.read().where(F.col("forecast_date").between(*axes.dates))
-        pairs = pair_with_forecasts(days, cells.join(axes.runs(), list(RUN), "left_semi"), axes)
+        cells = cells.join(axes.runs(), list(RUN), "left_semi")
+        pairs = pair_with_forecasts(days, self.stations, self.n_stations, cells, axes)
         return with_errors(pairs).select(*PAIR, "forecast_day", "tmax_error", "precipitation_error")
 
 
