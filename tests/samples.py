@@ -55,11 +55,11 @@ def regions() -> list[tuple]:
     with_lake_and_island = [[box(-100, 34, -96, 38), box(-99, 35, -98, 36)], [box(-100, 39, -99, 40)]]
     open_clockwise = [(-96, 34), None, (-96, 38), (nan, 1), (-92, 38), (None, 2), (-94, 34)]
     return [
-        (1, COUNTRY, "Westmark", "Westmark", with_lake_and_island),
-        (2, COUNTRY, "Østmark", None, [[open_clockwise], None, [None, []]]),
-        (3, COUNTRY, "Overlap", "Westmark", [[box(-97, 37, -95, 39)]]),
-        (4, COUNTRY, "Shapeless", "Shapeless", None),
-        (5, "USA", "Misspelt", "Misspelt", [[box(-91, 34, -90, 35)]]),
+        (1, COUNTRY.name, "Westmark", "Westmark", with_lake_and_island),
+        (2, COUNTRY.name, "Østmark", None, [[open_clockwise], None, [None, []]]),
+        (3, COUNTRY.name, "Overlap", "Westmark", [[box(-97, 37, -95, 39)]]),
+        (4, COUNTRY.name, "Shapeless", "Shapeless", None),
+        (5, "USA", "Misspelt", "Misspelt", [[box(-98, 34, -90, 37)]]),
         (6, None, "Nowhere", "Nowhere", [[box(0, 0, 1, 1)]]),
         (7, "Farland", "Dateline", "Dateline", [[box(179, 50, 180, 51)], [box(-180, 50, -179, 51)]]),
         (8, "Emptyland", "Empty", "Empty", []),

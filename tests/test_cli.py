@@ -21,11 +21,12 @@ def test_every_job_explains_itself(capsys):
 
 def test_options_reach_the_job_with_their_types(spark, odd_data, tmp_path):
     options = "--run-date 2024-06-01 --horizons 1 3 --grid=-101,-91,33,41,0.5 --damping 1e-6".split()
+    options += ["--country", "USA,US"]
     folders = ["--data", odd_data, "--output", f"{tmp_path}/maps", "--save", f"{tmp_path}/grid"]
     cli.main(["publish_fixed_run", *options, *folders])
     assert set(rows(spark.read.parquet(f"{tmp_path}/grid"), "horizon")) == {(1,), (3,)}
     names = rows(spark.read.parquet(f"{tmp_path}/maps/product_catalog"), "product_name")
-    assert len(names) == 24 and ("ISD_2024-06-01_USA_tmax_0-3",) in names
+    assert len(names) == 24 and ("ISD_2024-06-01_US_tmax_0-3",) in names
 
 
 def test_locations_may_come_from_a_json_file(odd_data, tmp_path, capsys):

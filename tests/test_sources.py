@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, defined, rows
 from verigrid.operators.observations import daily_observations
 from verigrid.plans.forecasts import load_ecmwf_run
+from verigrid.plans.replication import late_delivery_report
 from verigrid.plans.stations import load_region_features, load_station_csv
 from verigrid.sources import geojson, schemas
 from verigrid.sources.locations import read_table
 from verigrid.sources.versioned import VersionedTable
+from verigrid.streaming.observations import stream_obs_daily
 
 
 def test_layout_ignores_case_and_further_columns_and_keeps_float_sentinels(spark):
@@ -32,6 +34,14 @@ def test_layout_refuses_missing_and_mistyped_columns(spark):
         schemas.STATIONS.conform(spark.sql("SELECT '1' station, 1D longitude, '1' latitude"))
 
 
+def test_partitioned_folders_are_read_and_streamed_like_flat_ones(spark, odd_data, tmp_path):
+    for name, column in (("obs_raw", "partition_key"), ("ecmwf_forecast", "run_datetime")):
+        table = spark.read.parquet(f"{odd_data}/{name}.parquet").repartition(column)
+        table.write.partitionBy(column).parquet(f"{tmp_path}/{name}.parquet")
+    for job in (load_ecmwf_run, late_delivery_report, stream_obs_daily):
+        assert_same(job(spark, str(tmp_path)), defined(job.__name__, odd_data))
+
+
 def test_multiplier_may_be_spelt_with_a_blank_or_be_absent(spark, tmp_path):
     cells = [
         (samples.RUN, samples.RUN.date(), 0.0, longitude, 0.002, 280.0, 290.0, multiplier)

@@ -25,6 +25,7 @@ from verigrid.plans import (
     verification,
 )
 from verigrid.runtime import build_session
+from verigrid.settings import Country
 from verigrid.sources.locations import DataSource, Location
 from verigrid.streaming import forecasts as forecast_streams
 from verigrid.streaming import observations as report_streams
@@ -96,6 +97,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return option | {"type": _location, "metavar": "PATH_OR_JSON_FILE"}
     if kind is Grid:
         return option | {"type": _grid, "metavar": "W,E,S,N,SPACING"}
+    if kind is Country:
+        return option | {"type": _country, "metavar": "NAME,CODE"}
     if NoneType in get_args(kind):
         kind = get_args(kind)[0]
     if get_origin(kind) is Sequence:
@@ -112,6 +115,10 @@ def _grid(text: str) -> Grid:
     return Grid(*map(float, text.split(",")))
 
 
+def _country(text: str) -> Country:
+    return Country(*text.rsplit(",", 1))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

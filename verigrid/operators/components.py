@@ -13,14 +13,14 @@ from verigrid.runtime import broadcast_if_small, materialize, materialize_counte
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`: the smallest node that `links` (bigint `a`, `b`) connect to the row's `node`.
 
-    Tasks first contract the links that they hold into stars. Alternating large-star and small-star
+    Tasks first collapse the links that they hold into stars. Alternating large-star and small-star
     steps (Kiveris et al. 2014) then join what lay in different tasks, in a number of passes that
     grows with the logarithm of a chain's length.
     """
     while True:
         # Sorted, so that a task that is run again cuts its links into the same batches.
         links = links.select("a", "b").sortWithinPartitions("a", "b")
-        stars, n_links = materialize_counted(links.mapInArrow(_contract, links.schema).distinct())
+        stars, n_links = materialize_counted(links.mapInArrow(_as_stars, links.schema).distinct())
         if n_links == 0 or _are_separate(stars):
             break
         links = _small_star(materialize(_large_star(stars)))
@@ -40,7 +40,7 @@ def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return label
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of links by links from each node `a` to a smaller centre `b`."""
     for batch in batches:
         ends = np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()])

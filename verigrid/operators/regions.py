@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.functions.values import ColumnOrName, clamp
-from verigrid.settings import COUNTRY
 
 # The point-in-polygon index cuts regions into strips of latitude, and strips into cells.
 _STRIP_DEGREES = 0.25
@@ -22,7 +21,7 @@ _TOUCHED = (
 )
 
 
-def states_of(regions: DataFrame, country: str = COUNTRY) -> DataFrame:
+def states_of(regions: DataFrame, country: str) -> DataFrame:
     """The regions of one country, whose name must match exactly."""
     return regions.where(F.col("admin_name") == country)
 
@@ -75,7 +74,7 @@ def join_regions(points: DataFrame, regions: DataFrame, *, keep_borders: bool) -
     """One row for each point and each region that holds it, with that `region_id`.
 
     A point is inside if a ray to the east crosses an odd number of edges, which handles holes and
-    islands. Without `keep_borders`, a point on an edge is outside. With it, the point is judged as
+    islands. Without `keep_borders`, a point on an edge is outside. With it, the point is treated as
     if nudged east and slightly north, so that it falls to exactly one of two neighbours.
 
     This is an equi-join on a small cell; a point is tested only against the edges that cross its

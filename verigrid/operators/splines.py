@@ -26,13 +26,16 @@ from verigrid.operators.tiling import TILE
 from verigrid.runtime import broadcast_if_small, materialize_counted, spread
 from verigrid.settings import DAMPING
 
+# The largest surface that one task fits whole, in a few seconds and under a gigabyte.
 EXACT_STATIONS = 5000
 
-_XY = ("x", "y")
+# Units of evaluation: the side of a block of grid nodes, and a share of a tile's stations.
 _BLOCK_NODES = 64
 _STATIONS_PER_TASK = 5000
+
 _CACHED_TERMS = 32_768
 _BROAD_MODES = 32
+_XY = ("x", "y")
 
 
 @dataclass(frozen=True)

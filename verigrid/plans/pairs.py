@@ -1,19 +1,17 @@
 """Jobs that bring forecasts to the stations: samples, pairs and lead-window summaries."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.operators import products, sampling
 from verigrid.operators.forecasts import MODEL_VALUES, SAMPLED_NODE
-from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import Support, by_variable
 from verigrid.plans import study
-from verigrid.plans.workspace import Inputs, Pairing
+from verigrid.plans.workspace import Inputs, Pairing, end_date_summary
 from verigrid.settings import HORIZONS, MAPPED_VARIABLES, PAIR
-from verigrid.sources import station_csv
 from verigrid.sources.locations import DataSource
 
 
@@ -53,11 +51,7 @@ def fixed_end_station_summary(
 
     Each horizon takes the run that started that many days before the analysis date.
     """
-    inputs = Inputs(spark, data)
-    runs = [analysis_date - timedelta(days=horizon) for horizon in horizons]
-    exported, _ = station_csv.parse_lines(inputs.station_lines(station_files))
-    pairing = Pairing.of(inputs, inputs.forecasts(runs=runs), station_positions(exported))
-    return pairing.summary(F.array(F.datediff(F.lit(analysis_date), "run_datetime")))
+    return end_date_summary(Inputs(spark, data), analysis_date, horizons, station_files)
 
 
 def mercator_support_points(spark: SparkSession, data: DataSource) -> DataFrame:

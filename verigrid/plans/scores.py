@@ -105,7 +105,7 @@ def model_head_to_head(spark: SparkSession, data: DataSource) -> DataFrame:
 def model_gap_bootstrap(
     spark: SparkSession, data: DataSource, *, n_resamples: int = 4000
 ) -> DataFrame:
-    """Judge whether one model's advantage in temperature is more than chance."""
+    """Tell whether one model's advantage in temperature is more than chance."""
     matched = comparison.matches(forecast_obs_pairs(spark, data), ["tmax"])
     return comparison.bootstrap_gap(matched, n_resamples)
 

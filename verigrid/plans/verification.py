@@ -15,10 +15,9 @@ from verigrid.operators.scores import area_scores
 from verigrid.operators.summaries import POSITION, Support
 from verigrid.operators.surfaces import grid_surfaces
 from verigrid.plans import study
-from verigrid.plans.pairs import fixed_end_station_summary
-from verigrid.plans.workspace import Inputs, Outputs, run_support, with_mask
+from verigrid.plans.workspace import Inputs, Outputs, end_date_summary, run_support, with_mask
 from verigrid.runtime import broadcast_if_small, materialize, together
-from verigrid.settings import CASE, DAMPING, HORIZONS, MODELS, SETTLING_DAYS
+from verigrid.settings import CASE, COUNTRY, DAMPING, HORIZONS, MODELS, SETTLING_DAYS, Country
 from verigrid.sources import files
 from verigrid.sources.locations import DataSource
 
@@ -29,6 +28,7 @@ def publish_fixed_run(
     *,
     run_date: date | None = None,
     horizons: Sequence[int] = HORIZONS,
+    country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
     output: str | None = None,
@@ -39,10 +39,10 @@ def publish_fixed_run(
     tables `product_fields`, `product_stations` and `product_catalog`, replacing only this run's.
     Returns the grid of every model and horizon. Fails if one of them has no station.
     """
-    inputs, run_date = Inputs(spark, data), run_date or days_ago(SETTLING_DAYS)
+    inputs, run_date = Inputs(spark, data, country), run_date or days_ago(SETTLING_DAYS)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons))
     banded = _banded(support.require(MODELS, horizons), grid, mask, damping)
-    _publish(Outputs(spark, output), "fixed_run", run_date, support, banded)
+    _publish(Outputs(spark, output), "fixed_run", run_date, country, support, banded)
     return banded
 
 
@@ -53,6 +53,7 @@ def publish_fixed_end_date(
     analysis_date: date | None = None,
     horizons: Sequence[int] = HORIZONS,
     station_files: str | None = None,
+    country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
     output: str | None = None,
@@ -62,17 +63,12 @@ def publish_fixed_end_date(
     Stations come from the CSV export. Products are published as by `publish_fixed_run`, but are
     labelled with the analysis date and replace only that date's.
     """
-    analysis_date = analysis_date or days_ago(SETTLING_DAYS)
-
-    def find_support() -> Support:
-        summary = fixed_end_station_summary(
-            spark, data, analysis_date=analysis_date, horizons=horizons, station_files=station_files
-        )
-        return Support.of(summary).require(MODELS, horizons)
-
-    support, mask = with_mask(Inputs(spark, data), grid, find_support)
-    banded = _banded(support, grid, mask, damping)
-    _publish(Outputs(spark, output), "fixed_end_date", analysis_date, support, banded)
+    inputs, analysis_date = Inputs(spark, data, country), analysis_date or days_ago(SETTLING_DAYS)
+    support, mask = with_mask(
+        inputs, grid, lambda: Support.of(end_date_summary(inputs, analysis_date, horizons, station_files))
+    )
+    banded = _banded(support.require(MODELS, horizons), grid, mask, damping)
+    _publish(Outputs(spark, output), "fixed_end_date", analysis_date, country, support, banded)
     return banded
 
 
@@ -94,6 +90,7 @@ def grid_lead_window(
     run: datetime = study.RUN,
     first_day: int = 0,
     last_day: int = study.HORIZON,
+    country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
     output: str | None = None,
@@ -102,7 +99,7 @@ def grid_lead_window(
 
     Stores each variable's stations as `support_stations`. Fails if the window has no pair.
     """
-    inputs = Inputs(spark, data)
+    inputs = Inputs(spark, data, country)
     find_support = partial(run_support, inputs, run, [last_day], [model], first_day)
     support, mask = with_mask(inputs, grid, find_support)
     stations = support.require([model], [last_day]).points.select("variable", *POSITION)
@@ -150,9 +147,11 @@ def _banded(support: Support, grid: Grid, mask: DataFrame, damping: float) -> Da
     return products.with_bands(products.with_error_limit(surfaces, support.n_cases))
 
 
-def _publish(outputs: Outputs, sweep: str, day: date, support: Support, banded: DataFrame) -> None:
+def _publish(
+    outputs: Outputs, sweep: str, day: date, country: Country, support: Support, banded: DataFrame
+) -> None:
     """Replace one sweep's products of one date. The catalog goes last, once its data is in place."""
-    edition = {"sweep": F.lit(sweep), "product_date": F.lit(day)}
+    edition = {"country": F.lit(country.code), "sweep": F.lit(sweep), "product_date": F.lit(day)}
 
     def write(name: str, frame: DataFrame) -> None:
         files.replace_partitions(frame.withColumns(edition), outputs.path(name), list(edition))
@@ -162,4 +161,4 @@ def _publish(outputs: Outputs, sweep: str, day: date, support: Support, banded:
         lambda: write("product_fields", products.product_fields(banded)),
         lambda: write("product_stations", products.product_stations(support.points)),
     )
-    write("product_catalog", products.catalog(support.points, F.lit(day)))
+    write("product_catalog", products.catalog(support.points, F.lit(day), country))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property, partial, reduce
 from typing import TypeVar
 
@@ -19,7 +19,7 @@ from verigrid.operators.regions import join_regions, states_of
 from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import POSITION, Support, summarize_windows
 from verigrid.runtime import materialize, materialize_counted, new_folder, together
-from verigrid.settings import HORIZONS, MODELS, PAIR
+from verigrid.settings import COUNTRY, HORIZONS, MODELS, PAIR, Country
 from verigrid.sources import schemas, station_csv
 from verigrid.sources.locations import DataSource, locate, read_table
 from verigrid.sources.versioned import VersionedTable
@@ -30,8 +30,8 @@ T = TypeVar("T")
 class Inputs:
     """The input tables of one job, each held to its declared layout and opened only when used."""
 
-    def __init__(self, spark: SparkSession, data: DataSource):
-        self.spark, self.data = spark, data
+    def __init__(self, spark: SparkSession, data: DataSource, country: Country = COUNTRY):
+        self.spark, self.data, self.country = spark, data, country
 
     def stored(self, name: str) -> DataFrame:
         """A table with the columns and types that it is stored with."""
@@ -54,7 +54,7 @@ class Inputs:
 
     @cached_property
     def states(self) -> DataFrame:
-        return states_of(self.read(schemas.REGIONS))
+        return states_of(self.read(schemas.REGIONS), self.country.name)
 
     def station_lines(self, station_files: str | None = None) -> DataFrame:
         """The registry's CSV export, from its files if given, else from the table of its lines."""
@@ -161,6 +161,16 @@ def run_support(
     return Support.of(pairing.summary(horizons, first_day))
 
 
+def end_date_summary(
+    inputs: Inputs, analysis_date: date, horizons: Sequence[int], station_files: str | None
+) -> DataFrame:
+    """For each horizon, the run of that many days before a date, at the stations of the CSV export."""
+    runs = [analysis_date - timedelta(days=horizon) for horizon in horizons]
+    exported, _ = station_csv.parse_lines(inputs.station_lines(station_files))
+    pairing = Pairing.of(inputs, inputs.forecasts(runs=runs), station_positions(exported))
+    return pairing.summary(F.array(F.datediff(F.lit(analysis_date), "run_datetime")))
+
+
 def with_mask(inputs: Inputs, grid: Grid, prepare: Callable[[], T]) -> tuple[T, DataFrame]:
     """Prepare station values and meanwhile clip the grid, once for all of their surfaces."""
     prepared, mask = together(inputs.spark, prepare, lambda: materialize(inputs.mask(grid)))

@@ -1,10 +1,18 @@
 """Domain defaults and the column groups that identify runs, cells and cases."""
 
-MODELS = ("GFS", "ECMWF")
+from typing import NamedTuple
+
+
+class Country(NamedTuple):
+    """A country as the region table names it and as product names abbreviate it."""
+
+    name: str
+    code: str
 
-# The verified country, as the region table names it and as product names abbreviate it.
-COUNTRY = "United States of America"
-COUNTRY_CODE = "USA"
+
+COUNTRY = Country("United States of America", "USA")
+
+MODELS = ("GFS", "ECMWF")
 
 # Last forecast day of each lead window.
 HORIZONS = (1, 2, 5, 7, 10, 15)

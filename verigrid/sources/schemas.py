@@ -9,14 +9,17 @@ from pyspark.sql.types import StructField
 from verigrid.functions.values import verbatim
 
 # Stored types that are accepted in place of a declared one. Databases differ in how they keep
-# numbers and dates, and station ids are often stored as numbers.
+# numbers and times, station ids are often stored as numbers, and Spark guesses the types of
+# partition columns. A zoned timestamp is read in the session's zone, which should be UTC.
 _INTEGERS = {"byte", "short", "integer", "long", "decimal"}
+_TIMES = {"string", "date", "timestamp", "timestamp_ntz"}
 _ACCEPTED_TYPES = {
     "bigint": _INTEGERS,
     "double": _INTEGERS | {"float"},
-    "string": _INTEGERS | {"char", "varchar"},
-    "date": {"timestamp_ntz"},
-    "timestamp_ntz": {"date"},
+    "string": _INTEGERS | {"char", "varchar", "date"},
+    "date": _TIMES,
+    "timestamp": _TIMES,
+    "timestamp_ntz": _TIMES,
 }
 
 

@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             "elevation": _decimal(elevation),
         }
     )
-    judged = typed.withColumn(
+    checked = typed.withColumn(
         "reason",
         F.when(F.array_join("fields", ",") != line, "broken_quoting")
         .when(F.size("fields") != len(HEADER), "field_count")
@@ -57,8 +57,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(is_position("longitude", "latitude"), None)
         .otherwise("bad_position"),
     )
-    accepted = judged.where(F.isnull("reason")).withColumn("station", pad_station("station"))
-    rejected = judged.where(F.isnotnull("reason"))
+    accepted = checked.where(F.isnull("reason")).withColumn("station", pad_station("station"))
+    rejected = checked.where(F.isnotnull("reason"))
     return accepted.select(*COLUMNS), rejected.select(*lines.columns, "reason")
 
 
