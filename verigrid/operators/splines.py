@@ -66,30 +66,19 @@ class Splines:
         `most_stations` bounds the points of a surface if known, which can spare counting them.
         `damping` may be an expression over the keys.
         """
-        keys = [*keys, "lat_ts"]
-        columns = [*keys, *TILE, *_XY, *values, "n_stations", "near"]
+        keys, damping = [*keys, "lat_ts"], F.lit(damping).alias("damping")
         if most_stations <= exact_stations:
-            problems = tiling.with_root_tile(points).select(columns)
-        else:
-            oversized = points.groupBy(keys).count().where(F.col("count") > exact_stations)
-            oversized = oversized.select(*keys, F.monotonically_increasing_id().alias("surface"))
-            oversized = broadcast_if_small(*materialize_counted(oversized))
-            whole = tiling.with_root_tile(points.join(oversized, keys, "left_anti"))
-            tiled = tiling.tile_problems(points.join(oversized, keys), [*_XY, *values])
-            problems = whole.select(columns).union(tiled.join(oversized, "surface").select(columns))
-
-        def fit_patch(problem: pa.Table) -> dict[str, list]:
-            problem = problem.sort_by([(name, "ascending") for name in (*_XY, *values)])
-            positions, counts = matrix(problem, _XY), problem["n_stations"].to_numpy()
-            weights = solve(positions, matrix(problem, values), counts, first(problem, "damping"))
-            arrays = zip((*_XY, *values), np.hstack([positions, weights]).T)
-            n_near = counts[problem["near"].to_numpy()].sum()
-            return {"n_near": [n_near], **{name: [array] for name, array in arrays}}
-
-        arrays = ", ".join(f"{name} array<double>" for name in (*_XY, *values))
-        problems = problems.withColumn("damping", F.lit(damping))
-        patches = map_groups(problems, [*keys, *TILE], fit_patch, f"n_near bigint, {arrays}")
-        return cls(patches, keys, values)
+            whole = tiling.with_root_tile(points).select("*", damping)
+            return cls(_fit_tiles(whole, keys, values), keys, values)
+
+        surfaces = points.groupBy(keys).agg((F.count("*") > exact_stations).alias("oversized"))
+        surfaces = surfaces.select("*", damping, F.monotonically_increasing_id().alias("surface"))
+        surfaces = broadcast_if_small(*materialize_counted(surfaces))
+        numbered = points.join(surfaces, keys)
+        tiled = tiling.tile_problems(numbered.where("oversized"), [*_XY, *values])
+        whole = tiling.with_root_tile(numbered.where("NOT oversized")).select(tiled.columns)
+        patches = _fit_tiles(tiled.union(whole).join(surfaces, "surface"), ["surface"], values)
+        return cls(patches.join(surfaces, "surface").select(*keys, *patches.columns[1:]), keys, values)
 
     @classmethod
     def from_patches(cls, patches: DataFrame) -> "Splines":
@@ -98,7 +87,7 @@ class Splines:
         return cls(patches, names[: names.index(TILE[0])], names[names.index("y") + 1 :])
 
     def at_stations(self, points: DataFrame) -> DataFrame:
-        """Add `<value>_fit` to support points, fitted or held out. Reads the patches twice.
+        """Add `<value>_fit` to support points, fitted or held out. The patches should be stored.
 
         The stations of a crowded tile are dealt out to as many tasks as its `n_near` calls for.
         """
@@ -109,7 +98,7 @@ class Splines:
         patches = patches.select(*(F.col(name).alias(name) for name in patches.columns))
         located = (
             tiling.with_enclosing_cells(points)
-            .join(self.patches.select(*tile, "n_near"), tile)
+            .join(broadcast_if_small(self.patches.select(*tile, "n_near"), self.patches.count()), tile)
             .withColumn("share", F.pmod(F.xxhash64("station"), n_shares))
         )
         kept = points.columns
@@ -162,6 +151,22 @@ class Splines:
         return gridded.drop("block_y", "block_x")
 
 
+def _fit_tiles(problems: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One patch for each surface and tile, from its weighted points."""
+
+    def fit_patch(problem: pa.Table) -> dict[str, list]:
+        problem = problem.sort_by([(name, "ascending") for name in (*_XY, *values)])
+        positions, counts = matrix(problem, _XY), problem["n_stations"].to_numpy()
+        weights = solve(positions, matrix(problem, values), counts, first(problem, "damping"))
+        arrays = zip((*_XY, *values), np.hstack([positions, weights]).T)
+        n_near = counts[problem["near"].to_numpy()].sum()
+        return {"n_near": [n_near], **{name: [array] for name, array in arrays}}
+
+    problems = problems.select(*keys, *TILE, *_XY, *values, "n_stations", "near", "damping")
+    arrays = ", ".join(f"{name} array<double>" for name in (*_XY, *values))
+    return map_groups(problems, [*keys, *TILE], fit_patch, f"n_near bigint, {arrays}")
+
+
 def _patches_by_block(patches: DataFrame, grid: Grid) -> DataFrame:
     """Repeat patches for the blocks in which they own nodes, with the block's projected axes."""
     scale = mercator_scale("lat_ts")
@@ -223,7 +228,7 @@ def solve(knots: np.ndarray, values: np.ndarray, counts: np.ndarray, damping: fl
     for rows, terms in _green_rows(knots, knots):
         system[rows] = terms
     root_counts, shares = np.sqrt(counts), counts / counts.sum()
-    deviation = np.sqrt(shares @ (system - shares @ system) ** 2)
+    deviation = np.sqrt(np.einsum("i,ij,ij->j", shares, system, system) - (shares @ system) ** 2)
     scale = np.where(deviation > 0, deviation, 1.0) / root_counts
     system /= scale
     system *= root_counts[:, None]
@@ -242,14 +247,21 @@ def _ridge(system: np.ndarray, values: np.ndarray, damping: float) -> np.ndarray
     _, strength, modes = np.linalg.svd(sketch, full_matrices=False)
     shrink = np.sqrt((strength[-1] ** 2 + damping) / (strength**2 + damping))
     change = modes.T * (shrink - 1)
-    system += system @ change @ modes
+    _add_product(system, system @ change, modes)
     normal = system.T @ system
-    normal += modes.T * (damping * (shrink**2 - 1)) @ modes
+    _add_product(normal, modes.T * (damping * (shrink**2 - 1)), modes)
     normal[np.diag_indices_from(normal)] += damping
     solution = np.linalg.solve(normal, system.T @ values)
     return solution + change @ (modes @ solution)
 
 
+def _add_product(target: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """target += left @ right, without a second matrix of that size."""
+    height = max(_CACHED_TERMS // len(target), 1)
+    for start in range(0, len(target), height):
+        target[start : start + height] += left[start : start + height] @ right
+
+
 def evaluate(knots: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The surfaces with these columns of weights at the targets."""
     fits = np.empty((len(targets), weights.shape[1]))

@@ -7,15 +7,22 @@ problem is thus a coarsened copy of the whole one. It is of bounded size whateve
 the crowding of the stations, and within the tile its solution stays close to the whole one's.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verigrid.runtime import broadcast_if_small, materialize_counted, materialize_measured
+from verigrid.runtime import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    spread,
+)
 
-TILE = ("level", "tile_x", "tile_y")
-_CELL = ["tile_x", "tile_y", "level", "surface"]
+_INDICES = ("tile_x", "tile_y")
+TILE = ("level", *_INDICES)
+_CELL = [*_INDICES, "level", "surface"]
 
 # Level 0 is one square of this side around (0, 0); cells of the deepest level are about 200 m wide.
 ROOT_DEGREES = 512
@@ -27,7 +34,7 @@ TILE_SITES = 128
 # The points that stand for a cell near a tile, in the first ring beyond and farther out. They add
 # up to at most some 4,200. In emptier surroundings they are doubled as long as the budget lasts.
 _NEAR_POINTS, _RING_POINTS, _FAR_POINTS = 256, 4, 1
-_POINT_BUDGET = 640
+_POINT_BUDGET = 400
 
 
 def with_root_tile(points: DataFrame) -> DataFrame:
@@ -55,74 +62,97 @@ def tile_problems(points: DataFrame, means: Sequence[str]) -> DataFrame:
     A point stands for `n_stations` stations and has their `means`; it is `near` if it lies within
     half a tile of its tile.
     """
-    pyramid, measured = materialize_measured(
-        _pyramid(points, means),
-        deepest_split=F.zeroifnull(F.max(F.when(_is_split(), F.col("level")))),
+    clusters, extent = materialize_measured(
+        _clusters(points, means),
+        deepest_split=F.zeroifnull(F.max(F.when(F.col("n_sites") > TILE_SITES, F.col("last_level")))),
+        **{index: F.array(F.min(index), F.max(index)) for index in _INDICES},
     )
-    # Each cell is listed under those of its ancestors that can surround a tile.
-    ancestors = F.sequence(F.lit(0), F.least("resolution", F.lit(measured["deepest_split"] + 2)))
-    parts = pyramid.withColumnRenamed("level", "resolution").withColumn("level", F.explode(ancestors))
-    parts = _raised(parts, F.expr("resolution - level"))
-    sizes = parts.groupBy(*_CELL, "resolution").agg(F.count("*").alias("n_parts"))
-
-    cells = _surroundings(_leaves(pyramid)).join(pyramid.select(*_CELL, "n_sites"), _CELL)
-    finest = (
-        _with_allowance(cells)
-        .join(sizes, _CELL)
-        .where("n_parts <= allowance")
-        .groupBy(*_CELL, "tile", "near")
-        .agg(F.max("resolution").alias("resolution"))
+    # Each cluster is listed under those of its enclosing cells that can surround a tile.
+    levels = F.sequence(F.lit(0), F.least("last_level", F.lit(extent["deepest_split"] + 2)))
+    listed = _raised(clusters.withColumn("level", F.explode(levels)), DEEPEST - F.col("level"))
+    n_parts = (F.count_if(_is_whole_cell(F.lit(level))) for level in range(DEEPEST + 1))
+    cells, n_cells = materialize_counted(
+        listed.groupBy(_CELL).agg(F.max("n_sites").alias("n_sites"), F.array(*n_parts).alias("n_parts"))
     )
-    members = parts.join(broadcast_if_small(*materialize_counted(finest)), [*_CELL, "resolution"])
-    return members.select("surface", "tile.*", *means, "n_stations", "near")
 
+    around = _within(_surroundings(spread(_leaves(cells), *_CELL)), extent)
+    around = _with_allowance(around.join(broadcast_if_small(cells, n_cells), _CELL))
+    finest = F.size(F.filter("n_parts", lambda count: count <= F.col("allowance"))) - 1
+    wanted = materialize(around.select(*_CELL, "tile", "near", finest.alias("resolution")))
 
-def _with_allowance(cells: DataFrame) -> DataFrame:
-    """Add the most points that may stand for each cell around a tile."""
-    least = (
-        F.when(F.col("near"), _NEAR_POINTS)
-        .when(F.col("level") > F.col("tile.level"), _RING_POINTS)
-        .otherwise(_FAR_POINTS)
-    )
-    around_tile, allowance = Window.partitionBy("surface", "tile"), least
-    for doublings in range(1, _POINT_BUDGET.bit_length()):
-        more = least * 2**doublings
-        is_affordable = F.sum(F.least("n_sites", more)).over(around_tile) <= _POINT_BUDGET
-        allowance = F.when(is_affordable, more).otherwise(allowance)
-    return cells.withColumn("allowance", allowance)
+    request = [*_CELL, "resolution"]
+    requests = broadcast_if_small(*materialize_counted(wanted.select(request).distinct()))
+    parts = listed.join(requests, _CELL).where(_is_whole_cell(F.col("resolution")))
+    return parts.join(wanted.hint("merge"), request).select("surface", "tile.*", *means, "n_stations", "near")
 
 
-def _is_split() -> Column:
-    return (F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)
+def _clusters(points: DataFrame, means: Sequence[str]) -> DataFrame:
+    """Each set of sites that is alone in a cell, with its counts and means: under two per site.
 
-
-def _pyramid(points: DataFrame, means: Sequence[str]) -> DataFrame:
-    """Every occupied cell of every level, with its counts and means."""
+    A cluster fills one cell on each level from `first_level` to `last_level`. It has the indices of
+    one of its sites.
+    """
     sites = (
         points.withColumns(_deepest_cell())
-        .groupBy("surface", "tile_x", "tile_y")
+        .groupBy("surface", *_INDICES)
         .agg(F.count("*").alias("n_stations"), *(F.sum(name).alias(name) for name in means))
+        .withColumn("site", F.col("tile_x").cast("long") * 2**DEEPEST + F.col("tile_y"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST))))
     )
-    return (
+    cells = (
         _raised(sites, DEEPEST - F.col("level"))
         .groupBy(_CELL)
         .agg(
+            F.min("site").alias("site"),
             F.count("*").alias("n_sites"),
             F.sum("n_stations").alias("n_stations"),
             *((F.sum(name) / F.sum("n_stations")).alias(name) for name in means),
         )
     )
+    return cells.groupBy("surface", "site", "n_sites").agg(
+        F.shiftright("site", DEEPEST).cast("int").alias("tile_x"),
+        (F.col("site") % 2**DEEPEST).cast("int").alias("tile_y"),
+        F.min("level").alias("first_level"),
+        F.max("level").alias("last_level"),
+        *(F.max(name).alias(name) for name in ("n_stations", *means)),
+    )
+
+
+def _is_whole_cell(level: Column) -> Column:
+    return level.between(F.col("first_level"), F.col("last_level"))
+
+
+def _within(cells: DataFrame, extent: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Drop the cells outside the sites' range of indices, which are certainly empty."""
+    for index in _INDICES:
+        ends = (_shifted(F.lit(end).cast("int"), DEEPEST - F.col("level")) for end in extent[index])
+        cells = cells.where(F.col(index).between(*ends))
+    return cells
+
+
+def _with_allowance(cells: DataFrame) -> DataFrame:
+    """Add the most points that may stand for each cell around a tile."""
+    least = (
+        F.when(F.col("near"), _NEAR_POINTS)
+        .when(F.col("level") > F.col("tile.level"), _RING_POINTS)
+        .otherwise(_FAR_POINTS)
+    )
+    around_tile, allowance = Window.partitionBy("surface", "tile"), least
+    for doublings in range(1, _POINT_BUDGET.bit_length()):
+        more = least * 2**doublings
+        is_affordable = F.sum(F.least("n_sites", more)).over(around_tile) <= _POINT_BUDGET
+        allowance = F.when(is_affordable, more).otherwise(allowance)
+    return cells.withColumn("allowance", allowance)
 
 
-def _leaves(pyramid: DataFrame) -> DataFrame:
+def _leaves(cells: DataFrame) -> DataFrame:
     """The quarters of split cells that are not split themselves. Empty ones are tiles too."""
-    split = pyramid.where(_is_split()).select(_CELL)
+    split = cells.where((F.col("n_sites") > TILE_SITES) | (F.col("level") == 0)).select(_CELL)
     quarters = split.withColumn("level", F.col("level") + 1)
-    for index in ("tile_x", "tile_y"):
+    for index in _INDICES:
         low = F.col(index) * 2
         quarters = quarters.withColumn(index, F.explode(F.array(low, low + 1)))
-    return quarters.join(split, _CELL, "left_anti")
+    return quarters.join(split.hint("merge"), _CELL, "left_anti")
 
 
 def _surroundings(tiles: DataFrame) -> DataFrame:
@@ -136,7 +166,7 @@ def _surroundings(tiles: DataFrame) -> DataFrame:
     )
     rings = _raised(rings, F.col("up")).withColumn("level", F.expr("level - up + 1"))
     near = F.lit(True)
-    for index in ("tile_x", "tile_y"):
+    for index in _INDICES:
         outer_start = F.shiftright(index, 1) * 4 - 2
         rings = rings.withColumn(f"inner_{index}", F.col(index) * 2 - 1).withColumn(
             index, F.explode(F.sequence(outer_start, outer_start + 7))
@@ -156,6 +186,8 @@ def _deepest_cell() -> dict[str, Column]:
 
 def _raised(cells: DataFrame, steps: Column) -> DataFrame:
     """Replace cell indices by those of the ancestor some levels up."""
-    return cells.withColumns(
-        {name: F.call_function("shiftright", F.col(name), steps) for name in ("tile_x", "tile_y")}
-    )
+    return cells.withColumns({name: _shifted(F.col(name), steps) for name in _INDICES})
+
+
+def _shifted(index: Column, steps: Column) -> Column:
+    return F.call_function("shiftright", index, steps)
