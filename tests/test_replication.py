@@ -12,6 +12,7 @@ from verigrid.operators.replication import append_new, high_water_mark
 from verigrid.plans import replication
 from verigrid.plans.observations import obs_daily
 from verigrid.sources import schemas
+from verigrid.sources.jdbc import JdbcTable
 from verigrid.sources.locations import open_table, read_table
 
 TENTH, ELEVENTH = date(2024, 1, 10), date(2024, 1, 11)
@@ -64,6 +65,16 @@ def test_a_load_that_fails_halfway_leaves_no_rows_behind(spark, tmp_path, target
     assert rows(replica.read(), "id") == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("target", ["database"], indirect=True)
+def test_database_tasks_that_commit_twice_add_their_rows_once(spark, target, monkeypatch):
+    fill = JdbcTable._fill
+    monkeypatch.setattr(JdbcTable, "_fill", lambda self, table, frame: fill(self, table, frame.union(frame)))
+    reports = [report(1, TENTH), report(1, TENTH), report(2, TENTH, None, delivery="Çañon ")]
+    replica = open_table(spark, target)
+    append_new(spark.createDataFrame(reports, schemas.REPORTS.ddl), replica)
+    assert rows(replica.read().drop("imported_at")) == reports
+
+
 def test_an_unreadable_target_fails_instead_of_restarting_from_1970(spark, tmp_path):
     # Deliberately corrupted file, made up for the test.
     (tmp_path / "part-0.parquet").write_text("not Parquet")

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -62,6 +63,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, save, n_rows = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("verigrid").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     result = job(spark, **options)
     if save:

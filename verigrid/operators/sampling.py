@@ -40,7 +40,8 @@ def pair_with_forecasts(
     days = days.withColumnRenamed("obs_date", "forecast_date")
     placed = days.join(broadcast_if_small(stations, n_stations), "station")
     if n_stations * axes.n_fields > _PAIRS_FOR_ONE_TASK:
-        placed = spread(placed, "station", "forecast_date")
+        # In the key order of the daily roll-up, Spark would drop this shuffle as redundant.
+        placed = spread(placed, "forecast_date", "station")
     cells = near_stations(forecasts, axes, stations, n_stations)
     return _with_values(_snap(axes.with_fields(placed), axes), cells)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import days_ago
+from verigrid.functions.labels import product_name
 from verigrid.operators import products
 from verigrid.operators.contours import contour_polygons
 from verigrid.operators.grid import Grid
@@ -139,7 +140,8 @@ def map_contour_polygons(
     """Turn every verification surface of a run into filled contour polygons, as GeoJSON."""
     inputs = Inputs(spark, data)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
-    return contour_polygons(_banded(support, grid, mask, DAMPING))
+    polygons = contour_polygons(_banded(support, grid, mask, DAMPING))
+    return polygons.select(product_name(F.to_date("run_datetime")).alias("product_name"), "*")
 
 
 def _banded(support: Support, grid: Grid, mask: DataFrame, damping: float) -> DataFrame:

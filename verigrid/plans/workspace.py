@@ -1,5 +1,6 @@
 """What a job reads and where it writes."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -183,6 +184,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+        logging.getLogger(__name__).info("tables are kept in %s", self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

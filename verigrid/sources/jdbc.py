@@ -6,9 +6,10 @@ from contextlib import closing
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from verigrid.runtime import materialize_counted
+from verigrid.runtime import materialize
 
 # Rows per network exchange. Without it, some databases send a whole result in one piece.
 _TRANSFER_SIZES = {"fetchsize": "10000", "batchsize": "10000"}
@@ -62,27 +63,34 @@ class JdbcTable:
     def append(self, frame: DataFrame) -> None:
         """Add all rows or none, creating the schema and the table if they are absent.
 
-        Spark commits a JDBC write task by task. The tasks therefore fill a staging table, which
-        one statement then copies. A task that was retried after its commit shows up in the row
-        count, and fails the load before the table is touched.
+        Spark commits a JDBC write task by task, and a task that is run again may commit twice. So
+        tasks fill a staging table with numbered rows, each stamped with the instant of its writing,
+        and one statement copies one row of each number.
         """
-        frame, n_rows = materialize_counted(frame)
         target = self._name(self.schema, self.table)
         staging = self._name(self.schema, f"staging_{uuid.uuid4().hex}")
+        staged = materialize(frame.withColumn("staged_row", F.monotonically_increasing_id())).withColumn(
+            "staged_at", F.expr("bigint(java_method('java.lang.System', 'nanoTime'))")
+        )
+        columns = ", ".join(map(self._name, frame.columns))
+        row, at = self._name("staged_row"), self._name("staged_at")
         if not self.exists():
             self._create_schema()
-            self._write(frame.limit(0), target, "errorifexists")
-        self._write(frame.limit(0), staging, "errorifexists")
+            self._writer(frame.limit(0), target).save()
+        self._writer(staged.limit(0), staging).save()
         try:
-            self._write(frame, staging, "append")
-            (staged,) = self._query(f"SELECT COUNT(*) AS n_rows FROM {staging}")
-            if staged != n_rows:
-                raise RuntimeError(f"{staged} rows were staged for {target}, not {n_rows}")
-            columns = ", ".join(map(self._name, frame.columns))
-            self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}")
+            self._fill(staging, staged)
+            self._execute(
+                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
+                f" JOIN (SELECT {row}, MIN({at}) AS {at} FROM {staging} GROUP BY {row}) chosen"
+                f" ON s.{row} = chosen.{row} AND s.{at} = chosen.{at}"
+            )
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _fill(self, table: str, frame: DataFrame) -> None:
+        self._writer(frame, table).mode("append").save()
+
     def _create_schema(self) -> None:
         with closing(self._connect()) as connection:
             present = _lists(connection.getMetaData().getSchemas(), TABLE_SCHEM=self.schema)
@@ -99,9 +107,9 @@ class JdbcTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._spark_options())
 
-    def _write(self, frame: DataFrame, table: str, mode: str) -> None:
+    def _writer(self, frame: DataFrame, table: str) -> DataFrameWriter:
         options = {"numPartitions": self.n_splits, **self._spark_options(), "dbtable": table}
-        frame.write.format("jdbc").options(**options).mode(mode).save()
+        return frame.write.format("jdbc").options(**options)
 
     def _spark_options(self) -> dict[str, str]:
         return {**_TRANSFER_SIZES, **self.options, "url": self.url}

@@ -22,13 +22,13 @@ def read_arrivals(
     path = locate(data, layout.name)
     if isinstance(path, Mapping):
         raise ValueError(f"{layout.name} must be Parquet files to be read as a stream")
-    schema = layout.ddl
-    if files.is_file(spark, path):
-        schema = files.strict_reader(spark).parquet(path).schema
+    is_file = files.is_file(spark, path)
+    has_data = is_file or files.matching(spark, f"{path}/[^_.]*")
+    # As in a batch read, the stored columns are checked against the layout rather than assumed.
+    schema = files.strict_reader(spark).parquet(path).schema if has_data else layout.ddl
+    if is_file:
         # The file source watches folders and patterns, so a single file becomes a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    elif files.matching(spark, f"{path}/[^_.]*"):
-        schema = files.strict_reader(spark).parquet(path).schema
     reader = spark.readStream.schema(schema).options(**files.STRICT_READS)
     # By default a file would be ignored if it is a week older than the newest one.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
