@@ -145,7 +145,8 @@ def reports() -> list[tuple]:
                 tmin = spoilt(round(draw.gauss(60, 5), 1), 9999.9)
                 rows.append(report(len(rows), day, name, tmax, tmin, rain, delivery))
     corrections = [(*row[:2], "2024-06-12", 1.25, *row[4:]) for row in rows[::50]]
-    return rows + rows[::40] + corrections
+    mistyped = [report(-year, date(year, 6, 1), delivery="2024-06-12") for year in (24, 224, 1024)]
+    return rows + rows[::40] + corrections + mistyped
 
 
 def replica() -> list[tuple]:

@@ -28,6 +28,11 @@ def run_literal(run: date | datetime) -> Column:
     return F.lit(run_start(run).isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A date that came from the data as a constant; `F.lit` refuses years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_literal(moment: datetime) -> Column:
     """An instant as a timestamp constant; a naive time is taken as UTC."""
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verigrid.functions.dates import date_literal
 from verigrid.functions.values import ColumnOrName, clamp
 from verigrid.runtime import broadcast_if_small, materialize_measured, spread
 from verigrid.settings import FIELD, RUN
@@ -81,6 +82,10 @@ class RunAxes:
         """The first and last date forecast; an empty range if there is no run."""
         return self.first_date or date(1970, 1, 2), self.last_date or date(1970, 1, 1)
 
+    def covers(self, date_column: str) -> Column:
+        """Whether a date lies within `dates`, as a filter that a scan can apply."""
+        return F.col(date_column).between(*map(date_literal, self.dates))
+
     def runs(self) -> DataFrame:
         """Each run with its grid's height `ny` and width `nx`."""
         shapes = self.frame.select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.runtime import broadcast_if_small
@@ -20,8 +20,13 @@ def stored_rows_for(table: VersionedTable, changes: DataFrame, on: Sequence[str]
     """
     stored, on = table.read(), list(on or table.key)
     if table.day_column:
-        day = F.col(table.day_column)
-        (days,) = changes.agg(F.collect_set(day)).first()
-        few = len(days) <= _LISTED_DAYS
-        stored = stored.where(day.isin(days) if few else day.between(min(days), max(days)))
+        stored = stored.where(_occurs_in(changes, table.day_column))
     return stored.join(broadcast_if_small(changes.select(on), changes.count()), on, "left_semi")
+
+
+def _occurs_in(changes: DataFrame, day_column: str) -> Column:
+    day, kind = F.col(day_column), changes.schema[day_column].dataType
+    (days,) = changes.agg(F.sort_array(F.collect_set(day)).cast("array<string>")).first()
+    if len(days) > _LISTED_DAYS:
+        return day.between(F.lit(days[0]).cast(kind), F.lit(days[-1]).cast(kind))
+    return day.isin([F.lit(text).cast(kind) for text in days])

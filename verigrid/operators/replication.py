@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.functions.dates import utc_literal
+from verigrid.functions.dates import date_literal, utc_literal
 from verigrid.functions.identifiers import pad_station
 from verigrid.operators.ranking import with_earlier_maximum
 from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize_counted
@@ -45,7 +45,7 @@ def append_new(
     the target already has is left out.
     """
     mark = high_water_mark(target) - timedelta(days=lookback_days or 0)
-    rows = source.where(F.col("obs_date") > mark)
+    rows = source.where(F.col("obs_date") > date_literal(mark))
     if lookback_days is not None and target.exists():
         rows = _with_unknown_key(rows, target.read(), key)
     target.append(rows.withColumn("imported_at", load_stamp(load_time)))

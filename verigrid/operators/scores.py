@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.bands import band
+from verigrid.functions.dates import date_literal
 from verigrid.functions.geodesy import area_weight
 from verigrid.functions.values import ColumnOrName, square, steady, weighted_mean
 from verigrid.operators.forecasts import recent_runs
@@ -164,7 +165,7 @@ def climatology_skill(pairs: DataFrame, days: DataFrame, first_date: date) -> Da
         "station",
         F.col("obs_date").alias("forecast_date"),
         F.avg("tmax").over(earlier_years).alias("baseline"),
-    ).where(F.isnotnull("baseline") & (F.col("forecast_date") >= first_date))
+    ).where(F.isnotnull("baseline") & (F.col("forecast_date") >= date_literal(first_date)))
     forecast, observed = F.expr("forecast - baseline"), F.expr("observed - baseline")
     model_mse, baseline_mse = F.avg(square("error")), F.avg(square(observed))
     variances = F.var_pop(forecast), F.var_pop(observed)

@@ -130,7 +130,7 @@ class Pairing:
     def pairs(self) -> DataFrame:
         """Each station forecast beside what the station observed that day."""
         days = daily_with_climatology(self.inputs.reports, days_of_year(*self.axes.dates))
-        days = days.where(F.col("obs_date").between(*self.axes.dates))
+        days = days.where(self.axes.covers("obs_date"))
         pairs = sampling.pair_with_forecasts(days, self.stations, self.n_stations, self.forecasts, self.axes)
         return pairs.select(
             *PAIR,

@@ -94,8 +94,8 @@ class _PairLedger:
         revised = self._pair(self.days.read(), changed_runs)
         if not self.errors.exists():
             return revised
-        (dates,) = changed_days.agg(F.collect_set("obs_date")).first()
-        shared_dates = F.array_intersect("forecast_date", F.lit(dates).cast("array<date>"))
+        (dates,) = changed_days.agg(F.to_json(F.collect_set("obs_date"))).first()
+        shared_dates = F.array_intersect("forecast_date", F.from_json(F.lit(dates), "array<date>"))
         other_runs = (
             self.axes.read()
             .join(changed_runs, list(RUN), "left_anti")
@@ -106,8 +106,8 @@ class _PairLedger:
 
     def _pair(self, days: DataFrame, runs: DataFrame) -> DataFrame:
         axes = RunAxes.measure(runs)
-        days = days.where(F.col("obs_date").between(*axes.dates))
-        cells = self.cells.read().where(F.col("forecast_date").between(*axes.dates))
+        days = days.where(axes.covers("obs_date"))
+        cells = self.cells.read().where(axes.covers("forecast_date"))
         cells = cells.join(axes.runs(), list(RUN), "left_semi")
         pairs = pair_with_forecasts(days, self.stations, self.n_stations, cells, axes)
         return with_errors(pairs).select(*PAIR, "forecast_day", "tmax_error", "precipitation_error")
