@@ -4,9 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests import samples
 from tests.compare import assert_same, defined
 from verigrid import runtime
 from verigrid.cli import jobs
+from verigrid.sources import schemas
 
 
 @pytest.fixture
@@ -52,6 +54,19 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_data, not
     assert_same(jobs()[name](spark, odd_data), defined(name, odd_data))
 
 
+def test_a_third_of_all_rows_on_one_key_changes_nothing(spark, tmp_path):
+    hot_rows = {
+        schemas.REPORTS.name: samples.report(1, samples.RUN.date()),
+        schemas.REPLICA.name: samples.replica()[0],
+        schemas.GFS.name: samples.forecasts("GFS")[0],
+    }
+    for layout, rows in samples.tables():
+        copies = [hot_rows[layout.name]] * (len(rows) // 2) if layout.name in hot_rows else []
+        samples.deliver(tmp_path, layout, rows + copies)
+    for name in ("forecast_obs_pairs", "lagged_ensemble", "replica_upsert", "replica_reconcile"):
+        assert_same(jobs()[name](spark, str(tmp_path)), defined(name, str(tmp_path)))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored, n_rows = runtime.materialize_counted(spark.range(10))
     assert n_rows == 10

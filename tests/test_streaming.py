@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.compare import assert_same, defined
 from verigrid.sources import files, schemas
+from verigrid.sources.versioned import VersionedTable
 from verigrid.streaming import forecasts, observations
+from verigrid.streaming.arrivals import commit_once
 
 STREAMED = (schemas.REPORTS, schemas.GFS, schemas.ECMWF)
 
@@ -87,6 +89,13 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path):
     assert observations.stream_obs_daily(spark, data, output=output).count() == 1
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    commit_once(table, 5, lambda: spark.range(1))
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        commit_once(table, 0, lambda: spark.range(1))
+
+
 def test_replica_resumes_and_takes_late_rows_and_old_files(spark, tmp_path):
     def load():
         return observations.replicate_observations_stream(

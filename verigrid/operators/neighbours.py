@@ -21,8 +21,12 @@ _PLANE_DEGREES = 256
 # Distances that differ by less than this can round to the same whole metre.
 _TIE = metres_to_chord(1.001)
 
-_POSITION = ("longitude", "latitude")
+# Grid nodes are searched in square blocks of this side.
 _BLOCK_NODES = 4
+_BLOCK_MIDDLE = (_BLOCK_NODES - 1) / 2
+_BLOCKS = {"ix": "block_x", "iy": "block_y"}
+
+_POSITION = ("longitude", "latitude")
 _DATE_SALTS = 32
 
 
@@ -46,37 +50,42 @@ def node_neighbours(
     the same neighbours, so only the centre of each small block of nodes is searched, with enough
     slack for the block's corners.
     """
-    by, block = list(groups), ["block_x", "block_y"]
+    by, block = list(groups), list(_BLOCKS.values())
     nodes = octree.on_globe(nodes).select(
-        "iy",
-        "ix",
+        *_BLOCKS,
         F.col("point").alias("node"),
-        *(F.floor(F.col(f"i{axis}") / _BLOCK_NODES).alias(f"block_{axis}") for axis in "xy"),
+        *(F.floor(F.col(index) / _BLOCK_NODES).alias(name) for index, name in _BLOCKS.items()),
     )
-    middle = (_BLOCK_NODES - 1) / 2
-    middles = {f"i{axis}": F.col(f"block_{axis}") * _BLOCK_NODES + middle for axis in "xy"}
-    centres = grid.with_coordinates(nodes.select(block).distinct().withColumns(middles))
-    centres = octree.on_globe(centres).select(*block, "point")
-    for name, values in groups.items():
-        centres = centres.withColumn(name, F.explode(F.lit(list(values))))
-    slack = 2 * math.radians(math.sqrt(2) * middle * grid.spacing) + _TIE
-
-    candidates = near_candidates(centres, _contenders(stations, k, by), block, k=k, slack=slack, by=by)
+    # No node is farther than this from its block's centre, so its k-th distance differs no more.
+    radius = math.radians(math.sqrt(2) * _BLOCK_MIDDLE * grid.spacing)
+    centres, contenders = _block_centres(nodes, grid, groups), _contenders(stations, k, by)
+    candidates = near_candidates(centres, contenders, block, k=k, slack=2 * radius + _TIE, by=by)
     reaches = (
         _keep_nearest(candidates, [*block, *by], k)
         .groupBy(*block, *by)
-        .agg((F.max("distance") + slack).alias("reach"))
+        .agg((F.max("distance") + radius + _TIE).alias("reach"))
     )
     close = candidates.join(broadcast_if_small(*materialize_counted(reaches)), [*block, *by])
     measured = (
-        octree.on_globe(close.where("distance <= reach"))
+        octree.on_globe(close.where(F.col("distance") <= F.col("reach") + radius))
         .join(broadcast_if_small(nodes, grid.size), block)
         .withColumn("distance", octree.distance("node", "point"))
+        .where("distance <= reach")
     )
-    nearest = _keep_nearest(measured, ["ix", "iy", *by], k)
+    nearest = _keep_nearest(measured, [*_BLOCKS, *by], k)
     return nearest.select("iy", "ix", *stations.columns, "distance_m")
 
 
+def _block_centres(nodes: DataFrame, grid: Grid, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The middle of each block of nodes, once for each group of stations."""
+    blocks = nodes.select(*_BLOCKS.values()).distinct()
+    middles = {index: F.col(name) * _BLOCK_NODES + _BLOCK_MIDDLE for index, name in _BLOCKS.items()}
+    centres = octree.on_globe(grid.with_coordinates(blocks.withColumns(middles)))
+    for name, values in groups.items():
+        centres = centres.withColumn(name, F.explode(F.lit(list(values))))
+    return centres.select(*blocks.columns, *groups, "point")
+
+
 def _contenders(stations: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Of the stations at one position, only the k smallest ids can be among any k nearest."""
     place = F.row_number().over(Window.partitionBy(*_POSITION, *by).orderBy("station"))

@@ -56,7 +56,7 @@ def worst_stations(
     least_pairs: int = 10,
 ) -> DataFrame:
     """The stations that each model forecasts worst over days 0 to `horizon`."""
-    pairs = forecast_obs_pairs(spark, data).where(F.col("forecast_day").between(0, horizon))
+    pairs = Pairing.of(Inputs(spark, data)).pairs(leads=(0, horizon))
     return scores.worst_stations(pairs, n_places, least_pairs)
 
 

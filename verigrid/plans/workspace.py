@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verigrid.functions.dates import days_of_year, run_literal
+from verigrid.functions.dates import days_of_year, forecast_day, run_literal
 from verigrid.operators import sampling
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import MODEL_VALUES, common_units
@@ -127,12 +127,16 @@ class Pairing:
         cells = sampling.near_stations(self.forecasts, self.axes, self.stations, self.n_stations)
         return sampling.sample_nearest(self.stations, cells, self.axes)
 
-    def pairs(self) -> DataFrame:
-        """Each station forecast beside what the station observed that day."""
+    def pairs(self, leads: tuple[int, int | Column] | None = None) -> DataFrame:
+        """Each station forecast beside what the station observed that day.
+
+        With `leads`, a first and last forecast day, other cells are dropped before the shuffle.
+        """
+        is_wanted = F.lit(True) if leads is None else forecast_day().between(*leads)
         days = daily_with_climatology(self.inputs.reports, days_of_year(*self.axes.dates))
-        days = days.where(self.axes.covers("obs_date"))
-        pairs = sampling.pair_with_forecasts(days, self.stations, self.n_stations, self.forecasts, self.axes)
-        return pairs.select(
+        days, cells = days.where(self.axes.covers("obs_date")), self.forecasts.where(is_wanted)
+        pairs = sampling.pair_with_forecasts(days, self.stations, self.n_stations, cells, self.axes)
+        return pairs.where(is_wanted).select(
             *PAIR,
             "forecast_day",
             "longitude",
@@ -147,7 +151,7 @@ class Pairing:
     def summary(self, horizons: Sequence[int] | Column = HORIZONS, first_day: int = 0) -> DataFrame:
         """Each station's pairs over lead windows; horizons may be an array derived from the run."""
         horizons = horizons if isinstance(horizons, Column) else F.lit(list(horizons))
-        return summarize_windows(self.pairs(), horizons, first_day)
+        return summarize_windows(self.pairs((first_day, F.array_max(horizons))), horizons, first_day)
 
 
 def run_support(
