@@ -14,6 +14,7 @@ from verigrid.plans.observations import obs_daily
 from verigrid.sources import schemas
 from verigrid.sources.jdbc import JdbcTable
 from verigrid.sources.locations import open_table, read_table
+from verigrid.streaming.observations import replicate_observations_stream
 
 TENTH, ELEVENTH = date(2024, 1, 10), date(2024, 1, 11)
 
@@ -75,6 +76,27 @@ def test_database_tasks_that_commit_twice_add_their_rows_once(spark, target, mon
     assert rows(replica.read().drop("imported_at")) == reports
 
 
+def test_a_stream_that_stops_after_its_append_does_not_repeat_it(spark, tmp_path, target, monkeypatch):
+    def load():
+        return replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out", target=target)
+
+    kind = type(open_table(spark, target))
+    append = kind.append
+
+    def append_and_stop(table, frame):
+        append(table, frame)
+        raise OSError("stopped for the test")
+
+    samples.deliver(tmp_path, schemas.REPORTS, [report(1, ELEVENTH), report(2, None)])
+    assert rows(load(), "id") == [(1,)]
+    samples.deliver(tmp_path, schemas.REPORTS, [report(3, TENTH), report(3, TENTH)])
+    monkeypatch.setattr(kind, "append", append_and_stop)
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        load()
+    monkeypatch.undo()
+    assert rows(load(), "id") == [(1,), (3,), (3,)]
+
+
 def test_an_unreadable_target_fails_instead_of_restarting_from_1970(spark, tmp_path):
     # Deliberately corrupted file, made up for the test.
     (tmp_path / "part-0.parquet").write_text("not Parquet")

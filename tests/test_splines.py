@@ -90,6 +90,13 @@ def test_station_fits_match_and_are_stored_with_their_projection(spark, odd_data
     assert "lat_ts" in stored.keys and stored.values == ["observed", "forecast"]
     assert stored.patches.count() == 24
 
+    later = surfaces.grid_stored_surfaces(spark, odd_data, fitted_folder=str(tmp_path), grid=samples.GRID)
+    nodes = later.where("model = 'GFS' AND horizon = 5").toPandas()
+    own = run_points.query("model == 'GFS' and horizon == 5 and variable == 'tmax'")
+    targets = brute_force.mercator(nodes.longitude, nodes.latitude, own.lat_ts.iloc[0])
+    expected = brute_force.spline(own[XY].values, own.forecast - own.observed, targets)
+    np.testing.assert_allclose(nodes.tmax_error, expected, atol=1e-3)
+
 
 def test_damping_is_scored_on_held_out_stations(spark, odd_data, run_points):
     expected = []

@@ -61,6 +61,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and save or print its result."""
     options = vars(_parser().parse_args(arguments))
     job, save, n_rows = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(name)s: %(message)s")

@@ -13,6 +13,7 @@ _PACKAGES = ("verigrid.plans", "verigrid.streaming")
 
 
 def names() -> list[str]:
+    """The defined results: those of jobs, and the steps that they share."""
     return sorted(_texts())
 
 

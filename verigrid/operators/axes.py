@@ -61,10 +61,12 @@ class RunAxes:
 
     @classmethod
     def of(cls, forecasts: DataFrame) -> "RunAxes":
+        """The axes of all runs in a set of forecast rows."""
         return cls.measure(axis_arrays(forecasts))
 
     @classmethod
     def measure(cls, arrays: DataFrame) -> "RunAxes":
+        """Store the result of `axis_arrays` and take its sizes on the way."""
         frame, measured = materialize_measured(
             arrays,
             n_runs=F.count("*"),

@@ -72,6 +72,7 @@ class Grid:
         return self.with_coordinates(indices)
 
     def with_coordinates(self, nodes: DataFrame) -> DataFrame:
+        """Add `latitude` and `longitude` to rows that have `iy` and `ix`."""
         return nodes.select(
             "*",
             self.y.coordinate("iy").alias("latitude", metadata={"crs": CRS}),

@@ -21,6 +21,7 @@ _AXES = ("x", "y", "z")
 
 
 def vector(parts: Iterable[Column]) -> Column:
+    """A point from its three coordinates."""
     return F.struct(*(part.alias(axis) for part, axis in zip(parts, _AXES, strict=True)))
 
 
@@ -30,6 +31,7 @@ def on_globe(positions: DataFrame) -> DataFrame:
 
 
 def distance(one: str, other: str) -> Column:
+    """The straight-line distance between the points in two columns."""
     return _length(a - b for a, b in zip(_parts(one), _parts(other)))
 
 

@@ -81,6 +81,7 @@ class _Search:
     slack: float
 
     def start(self, queries: DataFrame, deepest_full: int) -> DataFrame:
+        """Bound each query by its own cells, of which none below `deepest_full` has k points."""
         enough = self.cells.where(f"n_points >= {self.k} OR level = 0").drop("level")
         bounded = (
             octree.with_cells(spread(queries, *self.key), range(deepest_full + 1), "origin")

@@ -77,6 +77,7 @@ class Support:
 
     @classmethod
     def of(cls, summary: DataFrame) -> "Support":
+        """Store window summaries, count their cases and project their stations."""
         values = [side + name for name in MAPPED_VARIABLES for side in ("", "model_")]
         stations = materialize(summary.select(*CASE, *POSITION, *values))
         cases, measured = materialize_measured(

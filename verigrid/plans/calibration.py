@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from verigrid.operators import calibration
 from verigrid.operators.scores import is_wet
 from verigrid.plans import study
+from verigrid.plans.pairing import Pairing
 from verigrid.plans.pairs import forecast_obs_pairs
-from verigrid.plans.workspace import Inputs, Outputs, Pairing
+from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import materialize
 from verigrid.settings import PAIR
 from verigrid.sources.locations import DataSource

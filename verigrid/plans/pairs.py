@@ -10,7 +10,8 @@ from verigrid.operators import products, sampling
 from verigrid.operators.forecasts import MODEL_VALUES, SAMPLED_NODE
 from verigrid.operators.summaries import Support, by_variable
 from verigrid.plans import study
-from verigrid.plans.workspace import Inputs, Pairing, end_date_summary
+from verigrid.plans.pairing import Pairing, end_date_summary
+from verigrid.plans.workspace import Inputs
 from verigrid.settings import HORIZONS, MAPPED_VARIABLES, PAIR
 from verigrid.sources.locations import DataSource
 

@@ -10,8 +10,9 @@ from verigrid.functions.dates import days_of_year
 from verigrid.operators import comparison, scores
 from verigrid.operators.colocation import colocated_groups
 from verigrid.plans import study
+from verigrid.plans.pairing import Pairing
 from verigrid.plans.pairs import forecast_obs_pairs
-from verigrid.plans.workspace import Inputs, Pairing
+from verigrid.plans.workspace import Inputs
 from verigrid.runtime import broadcast_if_small, materialize_counted, together
 from verigrid.settings import PRECIPITATION_LEVELS, SCORED_VARIABLES
 from verigrid.sources.locations import DataSource

@@ -13,9 +13,10 @@ from verigrid.operators.grid import Grid
 from verigrid.operators.neighbours import node_neighbours
 from verigrid.operators.splines import Splines
 from verigrid.operators.summaries import POSITION, Support, by_variable
-from verigrid.operators.surfaces import damping_scores, fit_surfaces, grid_errors
+from verigrid.operators.surfaces import damping_scores, fit_surfaces, grid_errors, grid_fitted
 from verigrid.plans import study
-from verigrid.plans.workspace import Inputs, Outputs, Pairing, run_support, with_mask
+from verigrid.plans.pairing import Pairing, run_support, with_mask
+from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import broadcast_if_small, materialize, materialize_measured
 from verigrid.settings import HORIZONS, MAPPED_VARIABLES, MODELS, RUN
 from verigrid.sources import files
@@ -39,7 +40,7 @@ def spline_station_fit(
 ) -> DataFrame:
     """Fit a run's surfaces and show how closely they follow the stations.
 
-    The surfaces are stored as `spline_patches`; `Splines.from_patches` evaluates them later.
+    The surfaces are stored as `spline_patches`; `grid_stored_surfaces` evaluates them later.
     """
     support = run_support(Inputs(spark, data), run, horizons)
     (patches,) = Outputs(spark, output).publish(spline_patches=fit_surfaces(support).patches)
@@ -48,6 +49,14 @@ def spline_station_fit(
     return fitted.select("model", "horizon", "variable", "station", *values)
 
 
+def grid_stored_surfaces(
+    spark: SparkSession, data: DataSource, *, fitted_folder: str, grid: Grid = Grid()
+) -> DataFrame:
+    """Put the surfaces that `spline_station_fit` stored on any grid, without fitting them again."""
+    splines = Splines.from_patches(Outputs(spark, fitted_folder).table("spline_patches").read())
+    return grid_fitted(splines, grid, Inputs(spark, data).mask(grid))
+
+
 def spline_damping_validation(
     spark: SparkSession,
     data: DataSource,

@@ -16,7 +16,8 @@ from verigrid.operators.scores import area_scores
 from verigrid.operators.summaries import POSITION, Support
 from verigrid.operators.surfaces import grid_surfaces
 from verigrid.plans import study
-from verigrid.plans.workspace import Inputs, Outputs, end_date_summary, run_support, with_mask
+from verigrid.plans.pairing import end_date_summary, run_support, with_mask
+from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import broadcast_if_small, materialize, together
 from verigrid.settings import CASE, COUNTRY, DAMPING, HORIZONS, MODELS, SETTLING_DAYS, Country
 from verigrid.sources import files

@@ -9,6 +9,7 @@ STRICT_READS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 def strict_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on an unreadable or vanished file."""
     return spark.read.options(**STRICT_READS)
 
 

@@ -52,6 +52,7 @@ def accepted_regions(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_features(parsed: DataFrame) -> DataFrame:
+    """The rejected features as delivered, with their `reason`."""
     return parsed.where(F.isnotnull("reason")).select("feature_id", "feature_json", "reason")
 
 

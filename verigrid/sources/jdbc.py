@@ -44,6 +44,7 @@ class JdbcTable:
             return _lists(listing, TABLE_SCHEM=self.schema, TABLE_NAME=self.table)
 
     def read(self) -> DataFrame:
+        """The table; Spark pushes filters and column choices down to the database."""
         reader = self._reader().option("dbtable", self._name(self.schema, self.table))
         if self.split_column:
             low, high = self._range(self.split_column)

@@ -45,6 +45,8 @@ class CatalogTable:
         return self.spark.catalog.tableExists(self.table)
 
     def read(self) -> DataFrame:
+        # A stream's batches write through a session of their own, unseen by this one's file cache.
+        self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
     def latest(self, column: str) -> Any:

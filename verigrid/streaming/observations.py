@@ -10,7 +10,7 @@ from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.replication import FIRST_MARK
 from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.sources import files, schemas
-from verigrid.sources.locations import DataSource
+from verigrid.sources.locations import DataSource, Location, Table, open_table
 from verigrid.sources.versioned import VersionedTable
 from verigrid.streaming.arrivals import (
     FILES_PER_BATCH,
@@ -27,18 +27,36 @@ def replicate_observations_stream(
     data: DataSource,
     *,
     output: str | None = None,
+    target: Location | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Copy arriving reports into `obs_replica`, late ones too, stamped with their batch's time.
+    """Copy arriving reports into a replica, late ones too, stamped with their batch's time.
 
-    Spark's file sink logs each finished batch, so a restart neither loses nor doubles rows.
+    The replica is the folder `obs_replica`, or any other `target` such as a database table, and is
+    created if absent. A restart neither loses nor doubles rows; for that, a database must keep
+    timestamps to the millisecond.
     """
+    if target and not output:
+        raise ValueError("a target needs an output folder, in which the stream keeps its progress")
     path = Outputs(spark, output).path("obs_replica")
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
-    dated = reports.where(F.col("obs_date") > FIRST_MARK)
-    stamped = dated.withColumn("imported_at", F.current_timestamp())
-    drain(stamped.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
-    return files.read_like(stamped, path)
+    stamped = reports.where(F.col("obs_date") > FIRST_MARK).withColumn("imported_at", F.current_timestamp())
+    if not target:
+        drain(stamped.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
+        return files.read_like(stamped, path)
+    replica = open_table(spark, target)
+    if not replica.exists():
+        replica.append(spark.createDataFrame([], schemas.REPLICA.ddl))
+    writer = stamped.writeStream.foreachBatch(lambda batch, _: _append_once(replica, batch))
+    drain(writer, f"{path}_checkpoint")
+    return schemas.REPLICA.conform(replica.read())
+
+
+def _append_once(replica: Table, batch: DataFrame) -> None:
+    """Append a batch unless the replica has its stamp, which Spark keeps when it replays a batch."""
+    row = batch.select(F.unix_micros("imported_at")).first()
+    if row and replica.read().where(F.col("imported_at") == F.timestamp_micros(F.lit(row[0]))).isEmpty():
+        replica.append(batch)
 
 
 def stream_obs_daily(
