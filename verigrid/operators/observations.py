@@ -46,6 +46,12 @@ def refused_reports(reports: DataFrame) -> DataFrame:
     return reports.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
+def usable_maxima(reports: DataFrame) -> DataFrame:
+    """Each usable report's station, date and `tmax`, for jobs that need no row for every day."""
+    tmax = fahrenheit_to_celsius("temperature_maximum").alias("tmax")
+    return reports.where(is_usable()).select(pad_station("station").alias("station"), "obs_date", tmax)
+
+
 def daily_observations(reports: DataFrame) -> DataFrame:
     """One row per station and day, in Celsius and mm. Repeated reports all count."""
     return _by_station_day(reports.where(is_usable())).agg(

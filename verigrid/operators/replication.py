@@ -96,7 +96,14 @@ def deduplicate(replica: DataFrame) -> DataFrame:
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Per date, how many rows the target lacks and how many it has too many, copies counted."""
+    """Per date, how many rows the target lacks and how many it has too many, copies counted.
+
+    On a date that the target does not have, source rows are only counted, not shuffled one by one.
+    """
+    # The calendar bounds the distinct dates.
+    dates = F.broadcast(target.selectExpr("obs_date AS target_date", "true AS comparable").distinct())
+    contents = {name: F.when(F.col("comparable"), F.col(name)) for name in SHARED if name != "obs_date"}
+    source = source.join(dates, F.expr("obs_date <=> target_date"), "left").withColumns(contents)
     both = source.select(*SHARED, F.lit(True).alias("in_source")).unionByName(
         target.select(*SHARED, F.lit(False).alias("in_source"))
     )

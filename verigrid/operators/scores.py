@@ -186,19 +186,21 @@ def climatology_skill(pairs: DataFrame, days: DataFrame, first_date: date) -> Da
 
 
 def persistence_skill(
-    pairs: DataFrame, days: DataFrame, first_run: date, last_run: date
+    pairs: DataFrame, maxima: DataFrame, first_run: date, last_run: date
 ) -> DataFrame:
     """Temperature skill against repeating the last observation made before the run's date.
 
     This as-of join becomes an equi-join: each observation is listed for the run dates on which it
-    is the latest, and all history before the first run collapses to one row per station.
+    is the latest, and all history before the first run collapses to one row per station before the
+    shuffle. Of several `maxima` of one day the highest counts.
     """
     usable_from = F.greatest(F.date_add("obs_date", 1), F.lit(first_run)).alias("usable_from")
     next_from = F.lead("usable_from").over(Window.partitionBy("station").orderBy("usable_from"))
+    latest = F.max(F.struct("obs_date", "tmax"))
     baselines = (
-        days.where(F.col("obs_date") < last_run)
+        maxima.where(F.col("obs_date") < last_run)
         .groupBy("station", usable_from)
-        .agg(F.max("obs_date").alias("obs_date"), F.max_by("tmax", "obs_date").alias("baseline"))
+        .agg(latest.obs_date.alias("obs_date"), latest.tmax.alias("baseline"))
         .withColumn("usable_to", F.coalesce(F.date_sub(next_from, 1), F.lit(last_run)))
         .withColumn("run_date", F.explode(F.sequence("usable_from", "usable_to")))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.dates import days_of_year
 from verigrid.operators import comparison, scores
 from verigrid.operators.colocation import colocated_groups
+from verigrid.operators.observations import usable_maxima
 from verigrid.plans import study
 from verigrid.plans.pairing import Pairing
 from verigrid.plans.pairs import forecast_obs_pairs
@@ -80,7 +81,7 @@ def skill_against_persistence(spark: SparkSession, data: DataSource) -> DataFram
     inputs = Inputs(spark, data)
     pairing, run_date = Pairing.of(inputs), F.to_date("run_datetime")
     first_run, last_run = pairing.axes.frame.agg(F.min(run_date), F.max(run_date)).first()
-    return scores.persistence_skill(pairing.pairs(), inputs.days, first_run, last_run)
+    return scores.persistence_skill(pairing.pairs(), usable_maxima(inputs.reports), first_run, last_run)
 
 
 def precipitation_contingency(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verigrid.functions.identifiers import pad_station
 from verigrid.operators import observations
 from verigrid.operators.merging import stored_rows_for
 from verigrid.operators.observations import STATION_DAY
@@ -129,9 +128,7 @@ def stream_silent_stations(
         return parts.groupBy("station").agg(F.max("last_date").alias("last_date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        heard = batch.where(observations.is_usable()).select(
-            pad_station("station").alias("station"), F.col("obs_date").alias("last_date")
-        )
+        heard = observations.usable_maxima(batch).withColumnRenamed("obs_date", "last_date")
         merge_once(last_dates, batch_id, latest(heard), latest)
         days_silent = F.datediff(F.lit(last_dates.latest("last_date")), "last_date")
         silent = F.coalesce(days_silent > tolerated_days, F.lit(True))
