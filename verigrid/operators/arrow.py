@@ -1,6 +1,6 @@
 """Moving one bounded group between Spark and NumPy."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -34,6 +34,19 @@ def map_groups(
     return spread(frame, *keys).groupBy(keys).applyInArrow(with_keys, schema)
 
 
+def portions_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables, each of which ends with the batch that brings it to `n_rows`."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
 def matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     """Numeric columns side by side; null becomes NaN."""
     return np.column_stack([table[name].to_numpy() for name in names])

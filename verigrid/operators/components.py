@@ -7,25 +7,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
+from verigrid.operators.arrow import portions_of
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
 
+# So many links take about 100 MB while a task collapses them.
+LINKS_PER_TASK = 1_000_000
 
+
+@releasing_stages
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add `component`: the smallest node that `links` (bigint `a`, `b`) connect to the row's `node`.
+    """Add `component`: the smallest node that `links` (bigint `a`, `b`) connect to the row's `node`."""
+    return with_labels(rows, node, component_labels(*materialize_counted(links.select("a", "b"))))
+
+
+def component_labels(links: DataFrame, n_links: int) -> DataFrame:
+    """Each node `a` of some stored `links` that is not the smallest of its component, with that one, `b`.
 
-    Tasks first collapse the links that they hold into stars. Alternating large-star and small-star
-    steps (Kiveris et al. 2014) then join what lay in different tasks, in a number of passes that
-    grows with the logarithm of a chain's length.
+    Tasks first collapse a bounded number of links each into stars. Alternating large-star and
+    small-star steps (Kiveris et al. 2014) then join what lay in different tasks, in a number of
+    passes that grows with the logarithm of a chain's length.
     """
     while True:
-        # Sorted, so that a task that is run again cuts its links into the same batches.
-        links = links.select("a", "b").sortWithinPartitions("a", "b")
-        stars, n_links = materialize_counted(links.mapInArrow(_as_stars, links.schema).distinct())
-        if n_links == 0 or _are_separate(stars):
-            break
-        links = _small_star(materialize(_large_star(stars)))
-    labels = broadcast_if_small(stars.toDF(node, "component"), n_links)
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+        n_tasks = n_links // LINKS_PER_TASK + 1
+        # Sorted, so that a task that is run again cuts its links into the same portions.
+        portions = links.select("a", "b").coalesce(n_tasks).sortWithinPartitions("a", "b")
+        stars = portions.mapInArrow(_as_stars, portions.schema)
+        stars, n_stars = materialize_counted(stars.distinct() if n_tasks > 1 else stars)
+        if n_tasks == 1 or _are_separate(stars):
+            return broadcast_if_small(stars, n_stars)
+        links, n_links = materialize_counted(_small_star(materialize(_large_star(stars))))
+
+
+def with_labels(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    """Add `component` from `component_labels`; a node without a label is its own."""
+    labelled = rows.join(labels.toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -41,9 +57,9 @@ def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by links from each node `a` to a smaller centre `b`."""
-    for batch in batches:
-        ends = np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()])
+    """Replace each portion of links by links from each node `a` to a smaller centre `b`."""
+    for portion in portions_of(batches, LINKS_PER_TASK):
+        ends = np.stack([portion["a"].to_numpy(), portion["b"].to_numpy()])
         nodes, places = np.unique(ends, return_inverse=True)
         centres = nodes[smallest_connected(len(nodes), *places.reshape(ends.shape))]
         yield pa.record_batch({"a": nodes[nodes != centres], "b": centres[nodes != centres]})

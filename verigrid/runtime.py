@@ -5,14 +5,19 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from verigrid.sources import files
+
 # Narrow lookup tables up to this many rows take some tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
 
@@ -29,7 +34,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Arguments = ParamSpec("_Arguments")
 _folder_lock = threading.Lock()
+_stages_made: ContextVar[list[str] | None] = ContextVar("stages_made", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,10 +80,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    _note_stage(path)
+    with _freeing_shuffles(spark):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def releasing_stages(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job remove, as it returns, what it has materialized and its result does not read."""
+
+    @wraps(job)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        made: list[str] = []
+        outer = _stages_made.set(made)
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _stages_made.reset(outer)
+        still_read = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+        for path in made:
+            if path.split("/")[-1] in still_read:
+                _note_stage(path)
+            else:
+                system, folder = files.resolve(result.sparkSession, path)
+                system.delete(folder, True)
+        return result
+
+    return run
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and compute scalar aggregates over it in the same pass."""
     observation = Observation()
@@ -110,5 +144,24 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherited = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherited(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _note_stage(path: str) -> None:
+    if (made := _stages_made.get()) is not None:
+        made.append(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session says otherwise."""
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)

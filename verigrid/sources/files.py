@@ -26,18 +26,18 @@ def read_like(frame: DataFrame, path: str) -> DataFrame:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     pending = path.suffix(".pending")
     stream = system.create(pending, False)
     try:
@@ -49,7 +49,7 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -57,6 +57,7 @@ def read_marker(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
