@@ -8,7 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verigrid.llm import decontamination, jaccard, language, packing, repeats, sharding, token_store
+from verigrid.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    lines,
+    multi_index,
+    packing,
+    repeats,
+    sharding,
+    token_store,
+)
 from verigrid.llm.corpus import table
 from verigrid.runtime import new_folder
 from verigrid.sources.locations import DataSource
@@ -37,6 +48,12 @@ def document_shards(spark: SparkSession, data: DataSource, n_shards: int = N_SHA
     return manifest.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
 
 
+def nearest_embeddings(spark: SparkSession, data: DataSource, k: int = 5, every: int = 50) -> DataFrame:
+    """The `k` nearest of all embeddings, by cosine, to each whose id is divisible by `every`."""
+    index = multi_index.build_index(table(spark, data, "embeddings"), k)
+    return multi_index.search(index, F.col("vec_id") % every == 0, k)
+
+
 def repeated_passages(spark: SparkSession, data: DataSource) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
     return repeats.remove_repeats(table(spark, data, "documents")).select(
@@ -64,11 +81,23 @@ def stored_tokens(
     return token_store.read_tokens(spark, path).mapInArrow(checksums, listing)
 
 
+def deduplicated_lines(spark: SparkSession, data: DataSource) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line."""
+    return lines.deduplicate_lines(table(spark, data, "documents"))
+
+
 def length_bucket_batches(spark: SparkSession, data: DataSource, vocabulary: str | None = None) -> DataFrame:
     """The length bucket and the batch of every sequence of every document."""
     return packing.plan_batches(table(spark, data, "documents"), vocabulary)
 
 
+def page_texts(spark: SparkSession, data: DataSource) -> DataFrame:
+    """The main text of each web page."""
+    texts = extraction.extract_main_text(table(spark, data, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_lines", "n_shared")
+
+
 def benchmark_overlap(spark: SparkSession, data: DataSource) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
     found = decontamination.find_contamination(table(spark, data, "documents"), table(spark, data, "benchmark"))
