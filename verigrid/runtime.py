@@ -5,12 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
-from typing import Any, ParamSpec
+from typing import Any, NamedTuple, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,9 +37,15 @@ SESSION_DEFAULTS = {
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_Arguments = ParamSpec("_Arguments")
+
+class _Stage(NamedTuple):
+    path: str
+    stored: DataFrame
+
+
+_Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
 _folder_lock = threading.Lock()
-_stages_made: ContextVar[list[str] | None] = ContextVar("stages_made", default=None)
+_stages_made: ContextVar[list[_Stage] | None] = ContextVar("stages_made", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,6 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
+            if folder.startswith("file:") and not context.master.startswith("local"):
+                warnings.warn(f"{folder} must be mounted on every machine of the cluster", stacklevel=1)
             return folder.rstrip("/")
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -80,35 +89,45 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    _note_stage(path)
     with _freeing_shuffles(spark):
         frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _note(_Stage(path, stored))
+    return stored
 
 
-def releasing_stages(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+def releasing_stages(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
     """Make a job remove, as it returns, what it has materialized and its result does not read."""
 
     @wraps(job)
-    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
-        made: list[str] = []
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> _Result:
+        made: list[_Stage] = []
         outer = _stages_made.set(made)
         try:
             result = job(*arguments, **options)
         finally:
             _stages_made.reset(outer)
-        still_read = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
-        for path in made:
-            if path.split("/")[-1] in still_read:
-                _note_stage(path)
+        read = result.inputFiles() if made and isinstance(result, DataFrame) else ()
+        still_read = {file.split("/")[-2] for file in read}
+        for stage in made:
+            if stage.path.split("/")[-1] in still_read:
+                _note(stage)
             else:
-                system, folder = files.resolve(result.sparkSession, path)
-                system.delete(folder, True)
+                _remove(stage)
         return result
 
     return run
 
 
+def release(stored: DataFrame) -> None:
+    """Remove at once a frame that the running job has materialized. Any other frame is left alone."""
+    made = _stages_made.get() or []
+    for stage in made:
+        if stage.stored is stored:
+            _remove(stage)
+    made[:] = [stage for stage in made if stage.stored is not stored]
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and compute scalar aggregates over it in the same pass."""
     observation = Observation()
@@ -149,9 +168,14 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-def _note_stage(path: str) -> None:
+def _note(stage: _Stage) -> None:
     if (made := _stages_made.get()) is not None:
-        made.append(path)
+        made.append(stage)
+
+
+def _remove(stage: _Stage) -> None:
+    system, folder = files.resolve(stage.stored.sparkSession, stage.path)
+    system.delete(folder, True)
 
 
 @contextmanager
