@@ -2,7 +2,6 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import assert_same, defined, rows
@@ -12,7 +11,6 @@ from verigrid.plans.replication import late_delivery_report
 from verigrid.plans.stations import load_region_features, load_station_csv
 from verigrid.sources import geojson, schemas
 from verigrid.sources.locations import read_table
-from verigrid.sources.versioned import VersionedTable
 from verigrid.streaming.observations import stream_obs_daily
 
 
@@ -87,27 +85,3 @@ def test_positions_must_be_json_numbers(spark):
     features = spark.createDataFrame(list(enumerate(texts)), schemas.REGION_FEATURES.ddl)
     reasons = [reason for _, reason in rows(geojson.parse_features(features), "feature_id", "reason")]
     assert reasons == [None, "bad_ring", "bad_ring", "bad_ring", "not_json"]
-
-
-def test_versioned_table_replaces_rows_by_key_and_compacts(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["id"])
-    assert not table.exists() and table.notes() == {}
-    for number, (start, stop) in enumerate([(0, 4), (2, 5), (3, 4)]):
-        table.append(spark.range(start, stop).withColumn("value", F.lit(number)), step=number)
-    expected = [(0, 0), (1, 0), (2, 1), (3, 2), (4, 1)]
-    assert rows(table.read()) == rows(read_table(spark, str(tmp_path))) == expected
-    VersionedTable(spark, str(tmp_path)).compact()
-    assert rows(table.last_written()) == rows(table.read()) == expected
-    assert table.notes() == {"key": ["id"], "day_column": None, "step": 2}
-
-
-def test_versioned_table_adopts_plain_files_and_ignores_unfinished_writes(spark, tmp_path):
-    path = f"{tmp_path}/table"
-    spark.range(2).write.parquet(path)
-    spark.range(100, 200).write.parquet(f"{path}/version=1")
-    table = VersionedTable(spark, path)
-    assert rows(table.read()) == [(0,), (1,)]
-    table.append(spark.range(1, 3))
-    assert rows(table.read()) == [(0,), (1,), (1,), (2,)]
-    table.replace(table.read().distinct())
-    assert rows(table.read()) == [(0,), (1,), (2,)]

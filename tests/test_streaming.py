@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.compare import assert_same, defined
 from verigrid.sources import files, schemas
-from verigrid.sources.versioned import VersionedTable
+from verigrid.sources.folders import KeyedTable
 from verigrid.streaming import forecasts, observations
 from verigrid.streaming.arrivals import commit_once
 
@@ -51,13 +51,13 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, tmp_path, monkeyp
     data, output, write_marker = str(tmp_path / "in"), str(tmp_path / "out"), files.write_marker
 
     def stop_before(session, location, text):
-        if f"/{last_table}/" in location:
+        if f"/{last_table}_staging/" in location:
             raise OSError("stopped for the test")
         write_marker(session, location, text)
 
     def stop_after(session, location, text):
         write_marker(session, location, text)
-        if f"/{last_table}/" in location:
+        if f"/{last_table}_staging/" in location:
             raise OSError("stopped for the test")
 
     arrive(data, 0)
@@ -68,7 +68,9 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, tmp_path, monkeyp
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, data, output=output)
     monkeypatch.undo()
-    assert_same(job(spark, data, output=output), defined(job.__name__, data))
+    result = job(spark, data, output=output)
+    assert_same(result, defined(job.__name__, data))
+    assert_same(spark.read.parquet(f"{output}/{last_table}").select(result.columns), result)
 
 
 def test_pairs_appear_when_reports_come_in_batches_of_their_own(spark, tmp_path):
@@ -90,7 +92,7 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path):
 
 
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], {})
     commit_once(table, 5, lambda: spark.range(1))
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         commit_once(table, 0, lambda: spark.range(1))

@@ -1,45 +1,54 @@
 """A stored table of daily observations that grows delivery by delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.operators.merging import stored_rows_for
 from verigrid.operators.observations import combine_days, daily_observations
 from verigrid.runtime import materialize
-from verigrid.sources.versioned import VersionedTable
+from verigrid.sources.folders import KeyedTable
 
 
-def merge_deliveries(table: VersionedTable, reports: DataFrame, through: str | None = None) -> None:
+def merge_deliveries(table: KeyedTable, reports: DataFrame, through: str | None = None) -> None:
     """Count the deliveries after the table's last one, and up to `through`, into the table.
 
-    Only the station days that they touch are written, however old, and these are committed together
+    Only the months that they touch are written, however old, and these are committed together
     with the name of the last delivery. Reports of no delivery belong to the first build.
     """
+    notes, (arrived, newest) = table.notes(), deliveries_after(table, reports, through)
+    if notes and newest is None:
+        return
+    days = daily_observations(arrived)
+    days = _with_stored(table, days) if notes else days.withColumn("change", F.lit("inserted"))
+    update_no = notes.get("update_no", 0) + 1
+    table.merge(days.withColumn("update_no", F.lit(update_no)), last_delivery=newest, update_no=update_no)
+
+
+def deliveries_after(table: KeyedTable, reports: DataFrame, through: str | None) -> tuple[DataFrame, str | None]:
+    """The reports after a table's `last_delivery` and up to `through`, and the newest of their deliveries."""
     delivery, notes = F.col("partition_key"), table.notes()
     if through is not None:
-        reports = reports.where(delivery.isNull() | (delivery <= through))
+        reports = reports.where(delivered_by(through))
     if notes:
         included = notes["last_delivery"]
         reports = reports.where(delivery.isNotNull() if included is None else delivery > included)
     (newest,) = reports.agg(F.max(delivery)).first()
-    if notes and newest is None:
-        return
-
     # A database may have received more since it was asked for its newest delivery.
-    days = daily_observations(reports.where(delivery.isNull() | (delivery <= F.lit(newest))))
-    days = _with_stored(table, days) if notes else days.withColumn("change", F.lit("inserted"))
-    update_no = notes.get("update_no", 0) + 1
-    table.append(days.withColumn("update_no", F.lit(update_no)), last_delivery=newest, update_no=update_no)
+    return reports.where(delivered_by(newest)), newest
+
+
+def delivered_by(last_delivery: str | None) -> Column:
+    """Whether a report came no later than a delivery, or in none."""
+    return F.isnull("partition_key") | (F.col("partition_key") <= F.lit(last_delivery))
 
 
-def with_last_changes(table: VersionedTable) -> DataFrame:
+def with_last_changes(table: KeyedTable) -> DataFrame:
     """The whole table, with the `change` that its latest update made to each day."""
     is_latest = F.col("update_no") == table.notes()["update_no"]
     change = F.when(is_latest, F.col("change")).otherwise("unchanged")
     return table.read().withColumn("change", change).drop("update_no")
 
 
-def _with_stored(table: VersionedTable, days: DataFrame) -> DataFrame:
+def _with_stored(table: KeyedTable, days: DataFrame) -> DataFrame:
     days = materialize(days)
-    parts = days.unionByName(stored_rows_for(table, days).select(days.columns))
+    parts = days.unionByName(table.matching(days).select(days.columns))
     return combine_days(parts, F.when(F.count("*") == 1, "inserted").otherwise("updated").alias("change"))

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from verigrid.operators import replication
 from verigrid.plans import study
 from verigrid.plans.workspace import Inputs
-from verigrid.runtime import materialize, new_folder
+from verigrid.runtime import materialize, new_folder, releasing_stages
 from verigrid.sources import schemas
+from verigrid.sources.folders import FolderTable
 from verigrid.sources.locations import DataSource, Location, locate, open_table, read_table
-from verigrid.sources.versioned import VersionedTable
 
 
+@releasing_stages
 def load_replica(
     spark: SparkSession,
     *,
@@ -89,17 +90,13 @@ def replica_deduplicate(
     return kept
 
 
-def compact_table(spark: SparkSession, *, path: str) -> DataFrame:
-    """Fold the changes that loads or streams have added to a table folder into one version."""
-    return VersionedTable(spark, path).compact()
-
-
 def replica_reconcile(spark: SparkSession, data: DataSource) -> DataFrame:
     """Compare source and replica date by date to find lost, doubled and stale rows."""
     inputs = Inputs(spark, data)
     return replication.reconcile(inputs.reports, inputs.read(schemas.REPLICA))
 
 
+@releasing_stages
 def late_delivery_report(spark: SparkSession, data: DataSource) -> DataFrame:
     """For each delivery, how many rows a load by latest date would never copy."""
     return replication.late_deliveries(Inputs(spark, data).reports)
@@ -107,14 +104,14 @@ def late_delivery_report(spark: SparkSession, data: DataSource) -> DataFrame:
 
 def _working_copy(spark: SparkSession, data: DataSource) -> str:
     replica, contents = _replica_folder(spark, data, None)
-    replica.replace(contents)
+    contents.write.parquet(replica.path)
     return replica.path
 
 
 def _replica_folder(
     spark: SparkSession, data: DataSource, target: str | None
-) -> tuple[VersionedTable, DataFrame]:
+) -> tuple[FolderTable, DataFrame]:
     """The folder to write to and the rows to start from."""
-    replica = VersionedTable(spark, target or new_folder(spark, "replica"))
+    replica = FolderTable(spark, target or new_folder(spark, "replica"))
     contents = replica.read() if target else Inputs(spark, data).stored(schemas.REPLICA.name)
     return replica, schemas.REPLICA.conform(contents)

@@ -6,7 +6,7 @@ from verigrid.operators import neighbours, regions, registry
 from verigrid.operators.colocation import colocated_groups
 from verigrid.operators.observations import report_counts
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import materialize, spread
+from verigrid.runtime import materialize, releasing_stages, spread
 from verigrid.sources import geojson, schemas, station_csv
 from verigrid.sources.locations import DataSource
 
@@ -44,7 +44,8 @@ def station_registry_merge(
     stored = outputs.table("registry")
     earlier = stored.read() if stored.exists() else inputs.positions
     merged = registry.merge_registries(earlier, registry.station_positions(accepted))
-    return outputs.publish(registry=merged, refused_lines=refused)[0]
+    outputs.publish(refused_lines=refused)
+    return stored.replace(merged)
 
 
 def load_region_features(
@@ -74,6 +75,7 @@ def stations_in_states(spark: SparkSession, data: DataSource) -> DataFrame:
     return held.select("station", "region_id", "longitude", "latitude", "region_name", "state")
 
 
+@releasing_stages
 def nearest_state_for_outside_stations(spark: SparkSession, data: DataSource) -> DataFrame:
     """The nearest state of every station that lies in none, to recover coastal and border ones."""
     inputs = Inputs(spark, data)
@@ -88,11 +90,13 @@ def station_exclusion_report(spark: SparkSession, data: DataSource) -> DataFrame
     return registry.exclusion_report(entries, inputs.positions, inputs.located(), counts)
 
 
+@releasing_stages
 def nearest_stations(spark: SparkSession, data: DataSource, *, k: int = 5) -> DataFrame:
     """Each station's nearest neighbours by great-circle distance."""
     return neighbours.station_neighbours(Inputs(spark, data).positions, k)
 
 
+@releasing_stages
 def neighbour_check(
     spark: SparkSession,
     data: DataSource,
@@ -108,6 +112,7 @@ def neighbour_check(
     )
 
 
+@releasing_stages
 def colocated_station_groups(
     spark: SparkSession, data: DataSource, *, metres: float = 2000.0
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What a job reads and where it writes."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import cached_property, partial, reduce
 
@@ -17,9 +17,9 @@ from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import POSITION
 from verigrid.runtime import new_folder, together
 from verigrid.settings import COUNTRY, MODELS, Country
-from verigrid.sources import schemas, station_csv
+from verigrid.sources import files, schemas, station_csv
+from verigrid.sources.folders import FolderTable, KeyedTable
 from verigrid.sources.locations import DataSource, locate, read_table
-from verigrid.sources.versioned import VersionedTable
 
 
 class Inputs:
@@ -28,6 +28,12 @@ class Inputs:
     def __init__(self, spark: SparkSession, data: DataSource, country: Country = COUNTRY):
         self.spark, self.data, self.country = spark, data, country
 
+    def having(self, **tables: DataFrame) -> "Inputs":
+        """The same inputs, but with other `reports`, `positions` or `states`."""
+        other = Inputs(self.spark, self.data, self.country)
+        vars(other).update(tables)
+        return other
+
     def stored(self, name: str) -> DataFrame:
         """A table with the columns and types that it is stored with."""
         return read_table(self.spark, locate(self.data, name))
@@ -101,11 +107,19 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), day_column: str | None = None) -> VersionedTable:
-        """A versioned table in this folder, which need not exist yet."""
-        return VersionedTable(self.spark, self.path(name), key, day_column)
+    def table(self, name: str) -> FolderTable:
+        """A table in this folder, which need not exist yet."""
+        return FolderTable(self.spark, self.path(name))
+
+    def keyed(self, name: str, key: Sequence[str], partitions: Mapping[str, str]) -> KeyedTable:
+        """A table in this folder that is changed by key, and need not exist yet."""
+        return KeyedTable(self.spark, self.path(name), key, partitions)
 
     def publish(self, **frames: DataFrame) -> list[DataFrame]:
-        """Replace each named table with a frame, all at once, and return them as stored."""
-        writes = (partial(self.table(name).replace, frame) for name, frame in frames.items())
-        return together(self.spark, *writes)
+        """Write results that a rerun can make again, all at once, and return them as stored."""
+
+        def write(name: str, frame: DataFrame) -> DataFrame:
+            frame.write.mode("overwrite").parquet(self.path(name))
+            return files.read_like(frame, self.path(name))
+
+        return together(self.spark, *(partial(write, name, frame) for name, frame in frames.items()))

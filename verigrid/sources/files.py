@@ -36,16 +36,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+    """Write a small text file, whose new contents appear whole or not at all."""
     system, path = resolve(spark, location)
-    pending = path.suffix(".pending")
-    stream = system.create(pending, False)
+    pending = system.makeQualified(path.suffix(".pending"))
+    stream = system.create(pending, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(pending, path):
-        raise OSError(f"could not create {location}")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(pending.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(pending, system.makeQualified(path), options)
 
 
 def read_marker(spark: SparkSession, location: str) -> str:

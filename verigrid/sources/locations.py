@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.sources import files
+from verigrid.sources.folders import FolderTable
 from verigrid.sources.jdbc import JdbcTable
-from verigrid.sources.versioned import VersionedTable, is_versioned
 
 Location = str | Mapping[str, Any]
 
@@ -61,13 +61,13 @@ class CatalogTable:
 def open_table(spark: SparkSession, location: Location) -> Table:
     """The table at a location, which need not exist yet."""
     if not isinstance(location, Mapping):
-        return VersionedTable(spark, location)
+        return FolderTable(spark, location)
     return (JdbcTable if "url" in location else CatalogTable)(spark, **location)
 
 
 def read_table(spark: SparkSession, location: Location) -> DataFrame:
     """Any table with its stored columns and types."""
-    if isinstance(location, Mapping) or is_versioned(spark, location):
+    if isinstance(location, Mapping):
         return open_table(spark, location).read()
     return files.strict_reader(spark).parquet(str(location))
 

@@ -4,6 +4,6 @@ Each call takes in what has arrived since the last one with the same `output`, a
 scheduler can run it as often as it likes. It returns the table that it keeps.
 
 Reports can be months late and must still count, so no watermark could ever retire a key. The state
-of these jobs is therefore their stored tables, of which a batch reads and writes only the keys
+of these jobs is therefore their stored tables, of which a batch reads and writes only the partitions
 that it touches, rather than a state store that would have to hold all history.
 """

@@ -5,12 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from verigrid.operators.merging import stored_rows_for
-from verigrid.runtime import materialize
+from verigrid.runtime import materialize, releasing_stages
 from verigrid.sources import files
+from verigrid.sources.folders import FolderTable, KeyedTable
 from verigrid.sources.locations import DataSource, locate
 from verigrid.sources.schemas import Layout
-from verigrid.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 10_000
 
@@ -42,16 +41,16 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def for_each_batch(
-    arrivals: DataFrame, apply: Callable[[DataFrame, int], object], result: VersionedTable
+    arrivals: DataFrame, apply: Callable[[DataFrame, int], object], result: FolderTable | KeyedTable
 ) -> DataFrame:
     """Drain a stream through `apply` and return the table that it writes last."""
-    drain(arrivals.writeStream.foreachBatch(apply), f"{result.path}_checkpoint")
+    drain(arrivals.writeStream.foreachBatch(releasing_stages(apply)), f"{result.path}_checkpoint")
     if not result.exists():
         apply(result.spark.createDataFrame([], arrivals.schema), -1)
     return result.read()
 
 
-def commit_once(table: VersionedTable, batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame:
+def commit_once(table: KeyedTable, batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame:
     """Write a batch's changes to a table unless it has them already, and return them as stored.
 
     Spark replays the batch that was under way at a stop. Its id is committed together with its
@@ -59,14 +58,14 @@ def commit_once(table: VersionedTable, batch_id: int, changes: Callable[[], Data
     """
     committed = table.notes().get("batch_id")
     if committed == batch_id:
-        return table.last_written()
+        return table.last_changes()
     if committed is not None and committed > batch_id:
         raise RuntimeError(f"{table.path} is ahead of its stream; was the checkpoint lost?")
-    return table.append(changes(), batch_id=batch_id)
+    return table.merge(changes(), batch_id=batch_id)
 
 
 def merge_once(
-    table: VersionedTable,
+    table: KeyedTable,
     batch_id: int,
     partial_rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
@@ -77,7 +76,7 @@ def merge_once(
         if not table.exists():
             return partial_rows
         arrived = materialize(partial_rows)
-        stored = stored_rows_for(table, arrived)
+        stored = table.matching(arrived)
         return combine(arrived.unionByName(stored.select(arrived.columns)))
 
     return commit_once(table, batch_id, merged)

@@ -14,6 +14,7 @@ from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import materialize_counted, together
 from verigrid.settings import CELL, PAIR, RUN
 from verigrid.sources import schemas
+from verigrid.sources.folders import BY_FORECAST_DATE, BY_OBSERVED_MONTH, BY_RUN_DATE, BY_RUN_MONTH
 from verigrid.sources.locations import DataSource
 from verigrid.streaming.arrivals import (
     FILES_PER_BATCH,
@@ -33,7 +34,7 @@ def stream_latest_forecast(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the table `latest_forecast`: for each model, day and node, the newest run's row."""
-    latest = Outputs(spark, output).table("latest_forecast", TARGET, "forecast_date")
+    latest = Outputs(spark, output).keyed("latest_forecast", TARGET, BY_FORECAST_DATE)
 
     def newest(cells: DataFrame) -> DataFrame:
         return cells.groupBy(*TARGET).agg(
@@ -71,10 +72,10 @@ class _PairLedger:
 
     def __init__(self, outputs: Outputs, stations: DataFrame):
         self.stations, self.n_stations = materialize_counted(stations)
-        self.days = outputs.table("paired_days", STATION_DAY, "obs_date")
-        self.cells = outputs.table("paired_cells")
-        self.axes = outputs.table("paired_axes", RUN)
-        self.errors = outputs.table("pair_errors", PAIR)
+        self.days = outputs.keyed("paired_days", STATION_DAY, BY_OBSERVED_MONTH)
+        self.cells = outputs.keyed("paired_cells", CELL, BY_RUN_DATE)
+        self.axes = outputs.keyed("paired_axes", RUN, BY_RUN_MONTH)
+        self.errors = outputs.keyed("pair_errors", PAIR, BY_FORECAST_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, in which forecast rows have a `model` and reports have none."""
@@ -91,7 +92,8 @@ class _PairLedger:
 
     def _revise(self, changed_days: DataFrame, changed_runs: DataFrame) -> DataFrame:
         """All pairs of the changed runs, and the other runs' pairs on the changed days."""
-        revised = self._pair(self.days.read(), changed_runs)
+        forecast_days = changed_runs.select(F.explode("forecast_date").alias("obs_date"))
+        revised = self._pair(self.days.read(forecast_days), changed_runs)
         if not self.errors.exists():
             return revised
         (dates,) = changed_days.agg(F.to_json(F.collect_set("obs_date"))).first()
@@ -107,7 +109,7 @@ class _PairLedger:
     def _pair(self, days: DataFrame, runs: DataFrame) -> DataFrame:
         axes = RunAxes.measure(runs)
         days = days.where(axes.covers("obs_date"))
-        cells = self.cells.read().where(axes.covers("forecast_date"))
+        cells = self.cells.read(axes.runs()).where(axes.covers("forecast_date"))
         cells = cells.join(axes.runs(), list(RUN), "left_semi")
         pairs = pair_with_forecasts(days, self.stations, self.n_stations, cells, axes)
         return with_errors(pairs).select(*PAIR, "forecast_day", "tmax_error", "precipitation_error")

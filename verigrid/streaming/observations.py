@@ -1,16 +1,17 @@
 """Streams of station reports."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.operators import observations
-from verigrid.operators.merging import stored_rows_for
 from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.replication import FIRST_MARK
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.sources import files, schemas
+from verigrid.sources import schemas
+from verigrid.sources.folders import BY_OBSERVED_MONTH, KeyedTable
 from verigrid.sources.locations import DataSource, Location, Table, open_table
-from verigrid.sources.versioned import VersionedTable
 from verigrid.streaming.arrivals import (
     FILES_PER_BATCH,
     commit_once,
@@ -20,6 +21,9 @@ from verigrid.streaming.arrivals import (
     read_arrivals,
 )
 
+# All years of a day of the year lie in one partition.
+_BY_FORTNIGHT = {"fortnight": "int(doy div 14)"}
+
 
 def replicate_observations_stream(
     spark: SparkSession,
@@ -40,22 +44,23 @@ def replicate_observations_stream(
     path = Outputs(spark, output).path("obs_replica")
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
     stamped = reports.where(F.col("obs_date") > FIRST_MARK).withColumn("imported_at", F.current_timestamp())
-    if not target:
-        drain(stamped.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
-        return files.read_like(stamped, path)
-    replica = open_table(spark, target)
+    replica, n_batches = open_table(spark, target or path), count()
+
+    def append(batch: DataFrame, _: int) -> None:
+        # Only the first batch after a start can be one that Spark replays.
+        if next(n_batches) or not _has_stamp(replica, batch):
+            replica.append(batch)
+
+    drain(stamped.writeStream.foreachBatch(append), f"{path}_checkpoint")
     if not replica.exists():
         replica.append(spark.createDataFrame([], schemas.REPLICA.ddl))
-    writer = stamped.writeStream.foreachBatch(lambda batch, _: _append_once(replica, batch))
-    drain(writer, f"{path}_checkpoint")
     return schemas.REPLICA.conform(replica.read())
 
 
-def _append_once(replica: Table, batch: DataFrame) -> None:
-    """Append a batch unless the replica has its stamp, which Spark keeps when it replays a batch."""
-    row = batch.select(F.unix_micros("imported_at")).first()
-    if row and replica.read().where(F.col("imported_at") == F.timestamp_micros(F.lit(row[0]))).isEmpty():
-        replica.append(batch)
+def _has_stamp(replica: Table, batch: DataFrame) -> bool:
+    """Whether the replica has a batch's stamp, which Spark keeps when it replays the batch."""
+    row = replica.exists() and batch.select(F.unix_micros("imported_at")).first()
+    return bool(row) and not replica.read().where(F.col("imported_at") == F.timestamp_micros(F.lit(row[0]))).isEmpty()
 
 
 def stream_obs_daily(
@@ -66,12 +71,12 @@ def stream_obs_daily(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the table `obs_daily` current; a late report updates its day however old that is."""
-    days = Outputs(spark, output).table("obs_daily", STATION_DAY, "obs_date")
+    days = Outputs(spark, output).keyed("obs_daily", STATION_DAY, BY_OBSERVED_MONTH)
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
     return for_each_batch(reports, lambda batch, batch_id: merge_days(days, batch, batch_id), days)
 
 
-def merge_days(days: VersionedTable, reports: DataFrame, batch_id: int) -> DataFrame:
+def merge_days(days: KeyedTable, reports: DataFrame, batch_id: int) -> DataFrame:
     """Count a batch of reports into a daily table and return the days that changed."""
     arrived = observations.daily_observations(reports)
     return merge_once(days, batch_id, arrived, observations.combine_days)
@@ -90,14 +95,14 @@ def stream_climatology(
     without counting the date again.
     """
     outputs = Outputs(spark, output)
-    maxima = outputs.table("daily_maxima", (*STATION_DAY, "doy"), "doy")
-    climatology = outputs.table("climatology", ("station", "doy"))
+    maxima = outputs.keyed("daily_maxima", (*STATION_DAY, "doy"), _BY_FORTNIGHT)
+    climatology = outputs.keyed("climatology", ("station", "doy"), _BY_FORTNIGHT)
 
     def highest(parts: DataFrame) -> DataFrame:
         return parts.groupBy(maxima.key).agg(F.max("tmax").alias("tmax"))
 
     def revised_means(changed: DataFrame) -> DataFrame:
-        all_years = stored_rows_for(maxima, changed, climatology.key) if climatology.exists() else changed
+        all_years = maxima.matching(changed, climatology.key) if climatology.exists() else changed
         return observations.climatology(all_years).drop("clim_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +127,7 @@ def stream_silent_stations(
     Silence is measured against the latest date that any station reported, not against the clock.
     """
     outputs, registered = Outputs(spark, output), Inputs(spark, data).positions.select("station")
-    last_dates, status = outputs.table("last_dates", ["station"]), outputs.table("station_status")
+    last_dates, status = outputs.keyed("last_dates", ["station"], {}), outputs.table("station_status")
 
     def latest(parts: DataFrame) -> DataFrame:
         return parts.groupBy("station").agg(F.max("last_date").alias("last_date"))
@@ -130,7 +135,8 @@ def stream_silent_stations(
     def apply(batch: DataFrame, batch_id: int) -> None:
         heard = observations.usable_maxima(batch).withColumnRenamed("obs_date", "last_date")
         merge_once(last_dates, batch_id, latest(heard), latest)
-        days_silent = F.datediff(F.lit(last_dates.latest("last_date")), "last_date")
+        (newest,) = last_dates.read().agg(F.max("last_date")).first()
+        days_silent = F.datediff(F.lit(newest), "last_date")
         silent = F.coalesce(days_silent > tolerated_days, F.lit(True))
         stations = registered.join(last_dates.read(), "station", "left")
         status.replace(stations.withColumns({"days_silent": days_silent, "silent": silent}))
