@@ -10,8 +10,8 @@ from tests.samples import report
 from verigrid.operators import observations, seasons
 from verigrid.plans import observations as jobs
 from verigrid.sources import schemas
+from verigrid.sources.folders import KeyedTable
 from verigrid.sources.locations import read_table
-from verigrid.sources.versioned import VersionedTable
 
 DAY = date(2023, 5, 1)
 
@@ -58,7 +58,7 @@ def test_daily_table_takes_each_delivery_once_and_writes_only_touched_days(spark
     for through in ("2023-06-01", "2024-06-11", "2024-06-11", None, None):
         table = jobs.update_daily_table(spark, odd_data, output=str(tmp_path), through=through)
     assert_same(table.drop("change"), defined("obs_daily", odd_data))
-    written = VersionedTable(spark, f"{tmp_path}/daily_observations").last_written()
+    written = KeyedTable(spark, f"{tmp_path}/daily_observations", [], {}).last_changes()
     assert 0 < written.count() == table.where("change != 'unchanged'").count() < table.count() / 5
 
 
@@ -97,7 +97,7 @@ def test_harmonic_curves_are_least_squares_fits(seasonal_days):
 
 @pytest.mark.parametrize("n_zones", [8, 100])
 def test_climate_zones_are_settled_and_beat_slices_by_annual_mean(seasonal_days, n_zones):
-    zoned = seasons.climate_zones(seasons.monthly_profiles(seasonal_days), n_zones, 0.0)
+    zoned = seasons.climate_zones(seasons.monthly_profiles(seasonal_days), n_zones)
     stations = zoned.toPandas().sort_values(["annual_tmax", "station"])
     profiles, zones = np.stack(stations.profile), stations.zone.to_numpy()
     assert len(stations) == 60 and 0 <= zones.min() and zones.max() < n_zones

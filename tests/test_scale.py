@@ -1,5 +1,7 @@
 """Properties that decide whether the jobs hold up on large data."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -26,6 +28,11 @@ def test_scores_scan_only_the_dates_and_columns_they_need(plan_of):
     assert "temperature_minimum" not in plan and "partition_key" not in plan
 
 
+@pytest.mark.parametrize("name", ["station_window_summary", "prepare_station_observations"])
+def test_climatology_scans_only_the_season_of_earlier_years(plan_of, name):
+    assert re.search(r"And\(GreaterThanOrEqual\(obs_date,2023-05-..\),LessThanOrEqual\(obs_date,2023-06", plan_of(name))
+
+
 def test_the_daily_roll_up_is_one_shuffle_after_a_partial_aggregate(plan_of):
     plan = plan_of("obs_daily")
     assert plan.count("hashpartitioning") == 1 and "partial_max" in plan
@@ -73,6 +80,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_job_removes_the_stages_that_it_made_and_its_result_does_not_read(spark):
+    @runtime.releasing_stages
+    def job(given):
+        runtime.release(given)
+        one, other = runtime.together(spark, *[lambda: runtime.materialize(given)] * 2)
+        return runtime.materialize(one.union(other))
+
+    given, folder = runtime.materialize(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    assert job(given).count() == 6
+    assert before < set(folder.iterdir()) and len(set(folder.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

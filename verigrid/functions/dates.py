@@ -1,6 +1,8 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,24 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def on_days_of_year(day: str, doys: Sequence[int], last_year: int, n_years: int = 30) -> Column:
+    """Whether a date of any year falls on one of some days of the year.
+
+    A scan cannot use that test itself. So it comes with one that scans can use, which rules out the
+    longest stretch without such days in each of the `n_years` up to `last_year`.
+    """
+    wanted, ordered = F.dayofyear(day).isin(list(doys)), sorted(doys)
+    if not ordered:
+        return wanted
+    before, after = max(zip(ordered, [*ordered[1:], ordered[0] + 365]), key=lambda ends: ends[1] - ends[0])
+    last_year = min(last_year, date.max.year - 2)
+    years = range(max(last_year - n_years, 1), last_year + 1)
+    gaps = [[date(year, 1, 1) + timedelta(doy - 1) for doy in (before, after)] for year in years]
+    between = [f"{day} BETWEEN DATE '{one[1]}' AND DATE '{following[0]}'" for one, following in pairwise(gaps)]
+    outside = [f"{day} <= DATE '{gaps[0][0]}'", f"{day} >= DATE '{gaps[-1][1]}'"]
+    return wanted & F.expr(" OR ".join([*reversed(between), *outside]))
+
+
 def forecast_day(run: ColumnOrName = "run_datetime", day: ColumnOrName = "forecast_date") -> Column:
     """Whole days from a run's start to the midnight that begins `day`; minus 12 hours is -1."""
     run_date = column(run).cast("date")

@@ -6,11 +6,12 @@ more rows than the calendar has days.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from verigrid.functions.dates import date_of_doy
+from verigrid.functions.dates import date_of_doy, on_days_of_year
 from verigrid.functions.identifiers import pad_station
 from verigrid.functions.values import fahrenheit_to_celsius, finite, inches_to_mm, is_finite
 from verigrid.settings import PRECIPITATION_SENTINEL, TEMPERATURE_SENTINEL
@@ -89,15 +90,17 @@ def climatology(maxima: DataFrame) -> DataFrame:
     return means.select("station", "doy", clim_date, "clim_tmax", "n_years")
 
 
-def daily_with_climatology(reports: DataFrame, doys: Sequence[int] | None = None) -> DataFrame:
+def daily_with_climatology(
+    reports: DataFrame, doys: Sequence[int] | None = None, last_year: int | None = None
+) -> DataFrame:
     """Daily observations with `doy` and `clim_tmax`, from a single pass over the reports.
 
-    With `doys`, other days of the year are dropped before the shuffle. If `clim_tmax` goes unused,
-    Catalyst removes the window and a later filter on `obs_date` reaches the scan.
+    With `doys`, the scan skips the other days of the years up to `last_year`, by default this one. If
+    `clim_tmax` goes unused, Catalyst removes the window and a later filter on `obs_date` reaches the scan.
     """
     reports = reports.where(has_maximum())
     if doys is not None:
-        reports = reports.where(F.dayofyear("obs_date").isin(list(doys)))
+        reports = reports.where(on_days_of_year("obs_date", doys, last_year or date.today().year))
     usable = _has_precipitation()
     days = _by_station_day(reports).agg(
         F.max("temperature_maximum").alias("maximum"),

@@ -1,5 +1,6 @@
 """The annual temperature cycle of stations: smooth curves and climate zones."""
 
+import json
 import math
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -71,12 +72,12 @@ def monthly_profiles(days: DataFrame) -> DataFrame:
     return profiles.where(F.isnotnull("annual_tmax"))
 
 
-def climate_zones(profiles: DataFrame, n_zones: int, unsettled_share: float) -> DataFrame:
+def climate_zones(profiles: DataFrame, n_zones: int) -> DataFrame:
     """Add each station's `zone` by k-means, and its `distance` from the zone's mean profile.
 
     Lloyd's algorithm starts from equal slices by annual mean, which makes it repeatable and never
-    worse than that simple zoning. It stops once at most `unsettled_share` of the stations would
-    still move. Each pass is one aggregation and fetches only the zone means.
+    worse than that simple zoning. It runs until no station moves. Each pass is one aggregation
+    and fetches only the zone means.
     """
     ranked = with_places(profiles, ["annual_tmax", "station"])
     size, n_larger = F.floor(F.col("n_places") / n_zones), F.col("n_places") % n_zones
@@ -84,17 +85,12 @@ def climate_zones(profiles: DataFrame, n_zones: int, unsettled_share: float) ->
     slices = F.floor(F.greatest(place / (size + 1), F.try_divide(place - n_larger, size)))
     stations = materialize(ranked.select(*profiles.columns, slices.cast("int").alias("zone")))
 
-    zone = F.col("zone")
-    means, _ = _zone_means(stations, zone, zone)
-    while means:
-        nearest = _nearest_zone(means)
-        next_means, moved_share = _zone_means(stations, nearest, zone)
-        if moved_share <= unsettled_share:
-            break
-        zone, means = nearest, next_means
+    zone, earlier_means = F.col("zone"), [{}]
+    while (means := _zone_means(stations, zone)) not in earlier_means:
+        earlier_means.append(means)
+        zone = _nearest_zone(means)
     table = F.lit([means.get(number, []) for number in range(n_zones)]).cast("array<array<double>>")
-    squares = F.zip_with("profile", table[F.col("zone")], lambda own, mean: square(own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
+    distance = F.sqrt(_squared_distance(table[F.col("zone")]))
     return stations.withColumn("zone", zone).withColumn("distance", distance)
 
 
@@ -106,32 +102,21 @@ def zone_profiles(zoned: DataFrame) -> DataFrame:
     )
 
 
-def _zone_means(
-    stations: DataFrame, zone: Column, earlier_zone: Column
-) -> tuple[dict[int, list[float]], float]:
-    """The mean profile of each zone, and the share of stations that changed zones."""
-    assigned = stations.select("profile", zone.alias("now"), earlier_zone.alias("before"))
-    zones = (
-        assigned.groupBy("now")
-        .agg(
-            F.array(*(F.round(F.avg(F.col("profile")[month - 1]), 10) for month in MONTHS)),
-            F.count("*").alias("n_stations"),
-            F.count_if(F.expr("now != before")).alias("n_moved"),
-        )
-        .collect()
-    )
-    n_stations, n_moved = (sum(row[name] for row in zones) for name in ("n_stations", "n_moved"))
-    return dict(sorted(row[:2] for row in zones)), n_moved / max(n_stations, 1)
+def _zone_means(stations: DataFrame, zone: Column) -> dict[int, list[float]]:
+    mean = F.array(*(F.round(F.avg(F.col("profile")[month - 1]), 10) for month in MONTHS))
+    return dict(sorted(stations.groupBy(zone).agg(mean).collect()))
 
 
 def _nearest_zone(means: dict[int, list[float]]) -> Column:
-    zones, centres = np.array(list(means), np.int32), np.array(list(means.values()))
+    zones = json.dumps([{"zone": zone, "mean": mean} for zone, mean in means.items()])
+    zones = F.from_json(F.lit(zones), "array<struct<zone int, mean array<double>>>")
+    measured = F.transform(zones, lambda own: F.struct(_squared_distance(own["mean"]), own["zone"].alias("zone")))
+    return F.array_min(measured)["zone"]
 
-    def nearest(profiles: pa.Array) -> pa.Array:
-        offsets = _stacked(profiles, len(MONTHS))[:, None] - centres
-        return pa.array(zones[(offsets**2).sum(axis=2).argmin(axis=1)])
 
-    return F.arrow_udf(nearest, "int")("profile")
+def _squared_distance(mean: Column) -> Column:
+    squares = F.zip_with("profile", mean, lambda own, other: square(own - other))
+    return F.aggregate(squares, F.lit(0.0), lambda total, term: total + term)
 
 
 def _stacked(arrays: pa.Array, length: int) -> np.ndarray:

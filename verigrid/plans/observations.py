@@ -11,10 +11,10 @@ from verigrid.operators.history import merge_history
 from verigrid.operators.observations import STATION_DAY
 from verigrid.plans import study
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
 from verigrid.sources import schemas
+from verigrid.sources.folders import BY_OBSERVED_MONTH, KeyedTable
 from verigrid.sources.locations import DataSource
-from verigrid.sources.versioned import VersionedTable
 
 
 def obs_daily(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -58,11 +58,12 @@ def prepare_station_observations(
     (states,) = Outputs(spark, output).publish(located_stations=inputs.station_states())
     is_recent = F.col("obs_date") >= start
     (doys,) = inputs.reports.where(is_recent).agg(F.collect_set(F.dayofyear("obs_date"))).first()
-    days = observations.daily_with_climatology(inputs.reports, doys).where(is_recent)
+    days = observations.daily_with_climatology(inputs.reports, doys, start.year).where(is_recent)
     located = states.select("station", F.lit(True).alias("located")).distinct()
     return days.join(located, "station", "left").fillna({"located": False}).orderBy(*STATION_DAY)
 
 
+@releasing_stages
 def update_daily_table(
     spark: SparkSession, data: DataSource, *, output: str, through: str | None = None
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def update_daily_table(
     return with_last_changes(table)
 
 
+@releasing_stages
 def refresh_daily_table(
     spark: SparkSession,
     data: DataSource,
@@ -90,6 +92,7 @@ def refresh_daily_table(
     return with_last_changes(table)
 
 
+@releasing_stages
 def legacy_history_merge(
     spark: SparkSession, data: DataSource, *, output: str | None = None
 ) -> DataFrame:
@@ -120,12 +123,12 @@ def harmonic_climatology(spark: SparkSession, data: DataSource, *, least_doys: i
     return seasons.harmonic_curves(Inputs(spark, data).days, least_doys)
 
 
+@releasing_stages
 def station_climate_clusters(
     spark: SparkSession,
     data: DataSource,
     *,
     n_zones: int = 8,
-    unsettled_share: float = 0.009,
     output: str | None = None,
 ) -> DataFrame:
     """Group stations into climate zones by their annual temperature cycle.
@@ -133,10 +136,10 @@ def station_climate_clusters(
     Stores each zone's monthly means as `zone_profiles`.
     """
     profiles = materialize(seasons.monthly_profiles(Inputs(spark, data).days))
-    zoned = seasons.climate_zones(profiles, n_zones, unsettled_share)
+    zoned = seasons.climate_zones(profiles, n_zones)
     Outputs(spark, output).publish(zone_profiles=seasons.zone_profiles(zoned))
     return zoned.drop("profile")
 
 
-def _daily_table(spark: SparkSession, output: str | None) -> VersionedTable:
-    return Outputs(spark, output).table("daily_observations", STATION_DAY, "obs_date")
+def _daily_table(spark: SparkSession, output: str | None) -> KeyedTable:
+    return Outputs(spark, output).keyed("daily_observations", STATION_DAY, BY_OBSERVED_MONTH)

@@ -17,7 +17,7 @@ from verigrid.operators.observations import daily_with_climatology
 from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import Support, summarize_windows
 from verigrid.plans.workspace import Inputs
-from verigrid.runtime import materialize, materialize_counted, together
+from verigrid.runtime import materialize_counted, together
 from verigrid.settings import HORIZONS, MODELS, PAIR
 from verigrid.sources import station_csv
 
@@ -64,7 +64,8 @@ class Pairing:
         With `leads`, a first and last forecast day, other cells are dropped before the shuffle.
         """
         is_wanted = F.lit(True) if leads is None else forecast_day().between(*leads)
-        days = daily_with_climatology(self.inputs.reports, days_of_year(*self.axes.dates))
+        first, last = self.axes.dates
+        days = daily_with_climatology(self.inputs.reports, days_of_year(first, last), last.year)
         days, cells = days.where(self.axes.covers("obs_date")), self.forecasts.where(is_wanted)
         pairs = sampling.pair_with_forecasts(days, self.stations, self.n_stations, cells, self.axes)
         return pairs.where(is_wanted).select(
@@ -107,7 +108,9 @@ def end_date_summary(
     return pairing.summary(F.array(F.datediff(F.lit(analysis_date), "run_datetime")))
 
 
-def with_mask(inputs: Inputs, grid: Grid, prepare: Callable[[], T]) -> tuple[T, DataFrame]:
+def with_mask(inputs: Inputs, grid: Grid, prepare: Callable[[], T], required: bool = False) -> tuple[T, DataFrame]:
     """Prepare station values and meanwhile clip the grid, once for all of their surfaces."""
-    prepared, mask = together(inputs.spark, prepare, lambda: materialize(inputs.mask(grid)))
+    prepared, (mask, n_nodes) = together(inputs.spark, prepare, lambda: materialize_counted(inputs.mask(grid)))
+    if required and not n_nodes:
+        raise ValueError(f"no node of {grid} lies in {inputs.country.name}")
     return prepared, mask
