@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tests.compare import defined, rows
-from verigrid.operators import splines
+from verigrid.operators import spline_system, splines
 from verigrid.operators.splines import Splines
 from verigrid.plans import surfaces
 from verigrid.runtime import materialize
@@ -24,18 +24,18 @@ def test_solver_matches_a_full_decomposition(n_places, n_repeats, damping):
     knots[: n_places // 3] = knots[-1] + random.normal(0, 5e3, (n_places // 3, 2))
     knots = np.vstack([knots, np.repeat(knots[:1], n_repeats, axis=0)])
     values, targets = random.normal(20, 10, len(knots)), random.uniform(-1.2e7, -0.8e7, (50, 2))
-    weights = splines.solve(knots, values[:, None], np.ones(len(knots)), damping)
+    weights = spline_system.solve(knots, values[:, None], np.ones(len(knots)), damping)
     expected = brute_force.spline(knots, values, targets, damping)
-    np.testing.assert_allclose(splines.evaluate(knots, weights, targets)[:, 0], expected, atol=1e-4)
+    np.testing.assert_allclose(spline_system.evaluate(knots, weights, targets)[:, 0], expected, atol=1e-4)
 
 
 def test_a_weighted_knot_equals_that_many_stations_at_one_place():
     random = np.random.default_rng(8)
     knots, values = random.uniform(0, 1e6, (40, 2)), random.normal(size=40)
     counts, targets = random.integers(1, 6, 40), random.uniform(0, 1e6, (20, 2))
-    weights = splines.solve(knots, values[:, None], counts, 1e-4)
+    weights = spline_system.solve(knots, values[:, None], counts, 1e-4)
     expected = brute_force.spline(knots.repeat(counts, axis=0), values.repeat(counts), targets, 1e-4)
-    np.testing.assert_allclose(splines.evaluate(knots, weights, targets)[:, 0], expected, atol=1e-7)
+    np.testing.assert_allclose(spline_system.evaluate(knots, weights, targets)[:, 0], expected, atol=1e-7)
 
 
 @pytest.mark.parametrize("n_in_town", [0, 350, 1250])
@@ -51,7 +51,7 @@ def test_tiles_stay_small_and_close_to_the_exact_surface_under_crowding(spark, n
     points = pd.concat([points.assign(variable="many"), points[-100:].assign(variable="few")])
 
     frame = spark.createDataFrame(points)
-    fitted = Splines.fit(frame, ["variable"], ["value"], exact_stations=100)
+    fitted = Splines.fit(frame, ["variable"], ["value"], tile_above=100)
     fitted = Splines.from_patches(materialize(fitted.patches))
     assert fitted.patches.where("variable = 'few'").count() == 1
     assert fitted.patches.agg(F.max(F.size("x"))).first()[0] < 700
@@ -71,6 +71,22 @@ def test_tiles_stay_small_and_close_to_the_exact_surface_under_crowding(spark, n
             assert np.sqrt(np.mean(part**2)) < share * own.value.std()
 
 
+def test_surfaces_of_many_blocks_equal_the_fit_in_one_piece(spark):
+    random = np.random.default_rng(10)
+    knots, targets = random.uniform(-1.2e7, -0.8e7, (5001, 2)), random.uniform(-1.2e7, -0.8e7, (500, 2))
+    knots[::3] = knots[0] + random.normal(0, 1e4, (1667, 2))
+    points = pd.DataFrame(knots, columns=XY).assign(value=random.normal(20, 10, len(knots)), lat_ts=37.0)
+    sizes = {1e-9: 5001, 1.0: 2001, 1e-3: 50}
+    frame = spark.createDataFrame(pd.concat(points[:n].assign(own=damping) for damping, n in sizes.items()))
+    patches = Splines.fit(frame, ["own"], ["value"], damping=F.col("own")).patches.collect()
+    assert {patch.own: len(patch.x) for patch in patches} == sizes
+    for patch in patches:
+        own = points[: len(patch.x)]
+        weights = spline_system.solve(own[XY].values, own[["value"]].values, np.ones(len(own)), patch.own)
+        fitted = spline_system.evaluate(np.column_stack([patch.x, patch.y]), np.c_[patch.value], targets)
+        np.testing.assert_allclose(fitted, spline_system.evaluate(own[XY].values, weights, targets), atol=1e-3)
+
+
 @pytest.fixture(scope="module")
 def run_points(odd_data):
     points = defined("mercator_support_points", odd_data).to_pandas()
@@ -98,7 +114,9 @@ def test_station_fits_match_and_are_stored_with_their_projection(spark, odd_data
     np.testing.assert_allclose(nodes.tmax_error, expected, atol=1e-3)
 
 
-def test_damping_is_scored_on_held_out_stations(spark, odd_data, run_points):
+@pytest.mark.parametrize("block_stations", [splines.BLOCK_STATIONS, 16])
+def test_damping_is_scored_on_held_out_stations(spark, odd_data, run_points, monkeypatch, block_stations):
+    monkeypatch.setattr(splines, "BLOCK_STATIONS", block_stations)
     expected = []
     for variable, own in run_points.query("model == 'GFS' and horizon == 5").groupby("variable"):
         own, scores = own.sort_values("station"), {}

@@ -1,0 +1,90 @@
+"""Dense positive definite systems that are too large for one task, solved tile by tile.
+
+A system is cut into `n_blocks` block rows. Its tiles are those with `i` <= `j`, where the column
+`j` = `n_blocks` is the right-hand side. A tile is stored as one table row for each of its own `row`s.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from verigrid.operators.arrow import first, map_groups
+from verigrid.runtime import materialize, release
+
+TILE_KEY = ("surface", "n_blocks", "i", "j")
+TILE_ROWS = "row int, entries binary"
+
+
+def tile_rows(tile: np.ndarray) -> dict[str, list]:
+    return {"row": list(range(len(tile))), "entries": [row.tobytes() for row in tile]}
+
+
+def tile_of(rows: pa.Table) -> np.ndarray:
+    """The inverse of `tile_rows`; the tiles of one column come out stacked."""
+    entries = rows.sort_by([("i", "ascending"), ("row", "ascending")])["entries"]
+    return np.frombuffer(b"".join(entries.to_pylist())).reshape(len(rows), -1)
+
+
+def solve_tiled(tiles: DataFrame, most_blocks: int) -> DataFrame:
+    """Each system's solution, as the tiles of its last column.
+
+    A pass factors one block row (Cholesky) and subtracts its share from all tiles below, each in a
+    task of its own. Back substitution then takes the block rows in reverse.
+    """
+    factors, remaining = [], materialize(tiles)
+    for k in range(most_blocks):
+        own_row = _sent(remaining.where(f"i = {k}"), "i", "explode(IF(i = j, sequence(i, n_blocks), array(j)))")
+        factors.append(materialize(_computed(_factor, own_row)))
+        crossed = factors[k].where("j > i").selectExpr("*", "explode(sequence(i + 1, n_blocks)) AS other")
+        shares = _sent(crossed.where("least(j, other) < n_blocks"), "least(j, other)", "greatest(j, other)")
+        below = _sent(remaining.where(f"i > {k}"), "i", "j")
+        earlier, remaining = remaining, materialize(_computed(partial(_eliminated, k), below, shares))
+        release(earlier)
+
+    solution = remaining
+    for k in reversed(range(most_blocks)):
+        beside = _sent(factors[k].where("i < j AND j < n_blocks"), "i", "j")
+        products = _computed(_product, beside, _sent(solution, str(k), "i"))
+        terms = factors[k].where("j IN (i, n_blocks)").unionByName(products)
+        solution = materialize(solution.unionByName(_computed(_substituted, _sent(terms, "i", "n_blocks"))))
+    return solution
+
+
+def _sent(tiles: DataFrame, to_i: str, to_j: str) -> DataFrame:
+    return tiles.selectExpr(*TILE_KEY, "row", "entries", f"{to_i} AS to_i", f"{to_j} AS to_j")
+
+
+def _computed(compute: Callable[[pa.Table, int, int], np.ndarray], *sent: DataFrame) -> DataFrame:
+    """A new tile at each place that tiles were sent to."""
+
+    def compute_tile(rows: pa.Table) -> dict[str, list]:
+        return tile_rows(compute(rows, first(rows, "to_i"), first(rows, "to_j")))
+
+    place = ["surface", "n_blocks", "to_i", "to_j"]
+    computed = map_groups(reduce(DataFrame.union, sent), place, compute_tile, TILE_ROWS)
+    return computed.withColumnsRenamed({"to_i": "i", "to_j": "j"})
+
+
+def _at(rows: pa.Table, i: int, j: int) -> np.ndarray:
+    return tile_of(rows.filter((pc.field("i") == i) & (pc.field("j") == j)))
+
+
+def _factor(rows: pa.Table, i: int, j: int) -> np.ndarray:
+    lower = np.linalg.cholesky(_at(rows, i, i))
+    return lower.T if i == j else np.linalg.solve(lower, _at(rows, i, j))
+
+
+def _eliminated(k: int, rows: pa.Table, i: int, j: int) -> np.ndarray:
+    return _at(rows, i, j) - _at(rows, k, i).T @ _at(rows, k, j)
+
+
+def _product(rows: pa.Table, i: int, j: int) -> np.ndarray:
+    return _at(rows, i, j) @ _at(rows, j, first(rows, "n_blocks"))
+
+
+def _substituted(rows: pa.Table, i: int, last: int) -> np.ndarray:
+    return np.linalg.solve(_at(rows, i, i), _at(rows, i, last) - sum(_at(rows, i, j) for j in range(i + 1, last)))

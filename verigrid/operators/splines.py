@@ -4,13 +4,14 @@ A surface is the sum over stations j of w_j g(r_j), with g(r) = r^2 (ln r - 1) a
 distance to station j. The weights minimise the squared misfit plus `damping` times the sum of
 (s_j w_j)^2, where s_j is the standard deviation of g(r_j) over the stations.
 
-A fit takes memory in the square of its stations, so it is exact only up to a limit. Larger surfaces
-are cut into tiles (see `tiling`). Either way a fitted surface is a set of rows, one patch per tile,
-that can be stored and evaluated later.
+A fit is exact at every size: a system that is too large for one task is spread over many. Its work
+grows with the cube of the stations, so for very large networks a caller may choose an approximation in
+spatial tiles (see `tiling`). Either way a fitted surface is a set of rows, one patch per tile, that can
+be stored and evaluated later.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,19 +23,18 @@ from verigrid.functions.geodesy import mercator, mercator_scale
 from verigrid.operators import tiling
 from verigrid.operators.arrow import first, map_groups, matrix, row_matrix
 from verigrid.operators.grid import Grid
+from verigrid.operators.spline_system import evaluate, solve, solve_in_blocks
 from verigrid.operators.tiling import TILE
-from verigrid.runtime import broadcast_if_small, materialize_counted, spread
+from verigrid.runtime import broadcast_if_small, materialize_measured, spread
 from verigrid.settings import DAMPING
 
-# The largest surface that one task fits whole, in a few seconds and under a gigabyte.
-EXACT_STATIONS = 5000
+# A task works on a matrix of up to this many stations a side, which takes 32 MB.
+BLOCK_STATIONS = 2000
 
 # Units of evaluation: the side of a block of grid nodes, and a share of a tile's stations.
 _BLOCK_NODES = 64
 _STATIONS_PER_TASK = 5000
 
-_CACHED_TERMS = 32_768
-_BROAD_MODES = 32
 _XY = ("x", "y")
 
 
@@ -59,25 +59,38 @@ class Splines:
         *,
         most_stations: float = math.inf,
         damping: Column | float = DAMPING,
-        exact_stations: int = EXACT_STATIONS,
+        tile_above: int | None = None,
     ) -> "Splines":
         """Fit the columns `values` of support points, which share one solution of the system.
 
         `most_stations` bounds the points of a surface if known, which can spare counting them.
-        `damping` may be an expression over the keys.
+        `damping` may be an expression over the keys. Only if `tile_above` is given, surfaces with
+        more stations than that are approximated in tiles.
         """
         keys, damping = [*keys, "lat_ts"], F.lit(damping).alias("damping")
-        if most_stations <= exact_stations:
+        tile_above = math.inf if tile_above is None else tile_above
+        if most_stations <= min(BLOCK_STATIONS, tile_above):
             whole = tiling.with_root_tile(points).select("*", damping)
             return cls(_fit_tiles(whole, keys, values), keys, values)
 
-        surfaces = points.groupBy(keys).agg((F.count("*") > exact_stations).alias("oversized"))
-        surfaces = surfaces.select("*", damping, F.monotonically_increasing_id().alias("surface"))
-        surfaces = broadcast_if_small(*materialize_counted(surfaces))
+        n_blocks = F.when(F.count("*") <= tile_above, F.ceil(F.count("*") / BLOCK_STATIONS).cast("int"))
+        surfaces = points.groupBy(keys).agg(n_blocks.alias("n_blocks"))
+        surfaces, sizes = materialize_measured(
+            surfaces.select("*", damping, F.monotonically_increasing_id().alias("surface")),
+            n_surfaces=F.count("*"),
+            n_exact=F.count("n_blocks"),
+            most_blocks=F.zeroifnull(F.max("n_blocks")),
+        )
+        surfaces = broadcast_if_small(surfaces, sizes["n_surfaces"])
         numbered = points.join(surfaces, keys)
-        tiled = tiling.tile_problems(numbered.where("oversized"), [*_XY, *values])
-        whole = tiling.with_root_tile(numbered.where("NOT oversized")).select(tiled.columns)
-        patches = _fit_tiles(tiled.union(whole).join(surfaces, "surface"), ["surface"], values)
+        patches = _fit_tiles(tiling.with_root_tile(numbered.where("n_blocks = 1")), ["surface"], values)
+        if sizes["most_blocks"] > 1:
+            solved = solve_in_blocks(numbered.where("n_blocks > 1"), values, sizes["most_blocks"])
+            whole = tiling.with_root_tile(solved).withColumn("n_near", F.size("x"))
+            patches = patches.union(whole.select(patches.columns))
+        if sizes["n_exact"] < sizes["n_surfaces"]:
+            tiled = tiling.tile_problems(numbered.where("n_blocks IS NULL"), [*_XY, *values])
+            patches = patches.union(_fit_tiles(tiled.join(surfaces, "surface"), ["surface"], values))
         return cls(patches.join(surfaces, "surface").select(*keys, *patches.columns[1:]), keys, values)
 
     @classmethod
@@ -115,13 +128,14 @@ class Splines:
         return left.cogroup(right).applyInArrow(evaluate_share, fitted.schema)
 
     def on_grid(
-        self, grid: Grid, nodes: DataFrame, layers: Mapping[str, Sequence[str]]
+        self, grid: Grid, nodes: DataFrame, layers: Mapping[str, Sequence[str]], n_nodes: int | None = None
     ) -> DataFrame:
         """The surfaces of each case side by side at some `nodes` of a grid, keyed by `iy` and `ix`.
 
         `layers` names, for each `variable`, one output column per fitted value. A variable without
         a surface is null. Work is split by case and block of nodes: patches are sent to the blocks
-        that their tile overlaps, and station-node terms never become rows.
+        that their tile overlaps, and station-node terms never become rows. If the nodes have key
+        columns of their own, a case takes only its nodes, and `n_nodes` must count them all.
         """
         case = [key for key in self.keys if key not in ("variable", "lat_ts")]
         names, values = [name for layer in layers.values() for name in layer], self.values
@@ -134,18 +148,18 @@ class Splines:
             ix = column + first(patches, "block_x") * _BLOCK_NODES
             surfaces = {name: np.full(len(targets), np.nan) for name in names}
             ranges = matrix(patches, ["from_x", "until_x", "from_y", "until_y"])
-            for patch, (from_x, until_x, from_y, until_y) in enumerate(ranges):
-                own = (from_x <= ix) & (ix < until_x) & (from_y <= iy) & (iy < until_y)
-                knots, weights = row_matrix(patches, patch, _XY), row_matrix(patches, patch, values)
-                layer = layers[patches["variable"][patch].as_py()]
-                for name, fit in zip(layer, evaluate(knots, weights, targets[own]).T):
+            for tile in np.unique(ranges, axis=0):
+                own = (tile[0] <= ix) & (ix < tile[1]) & (tile[2] <= iy) & (iy < tile[3])
+                of_tile = patches.filter((ranges == tile).all(axis=1))
+                columns = [name for variable in of_tile["variable"].to_pylist() for name in layers[variable]]
+                for name, fit in zip(columns, evaluate(*_on_common_knots(of_tile, values), targets[own]).T):
                     surfaces[name][own] = fit
             nullable = {name: pa.array(fit, from_pandas=True) for name, fit in surfaces.items()}
             return {"iy": iy, "ix": ix, **nullable}
 
-        blocks = _patches_by_block(self.patches, grid).join(
-            _packed_blocks(nodes, grid), ["block_y", "block_x"]
-        )
+        owner = [key for key in case if key in nodes.columns]
+        packed = _packed_blocks(nodes, owner, grid.size if n_nodes is None else n_nodes)
+        blocks = _patches_by_block(self.patches, grid).join(packed, [*owner, "block_y", "block_x"])
         columns = ", ".join(["iy int", "ix int", *(f"{name} double" for name in names)])
         gridded = map_groups(blocks, [*case, "block_y", "block_x"], evaluate_block, columns)
         return gridded.drop("block_y", "block_x")
@@ -167,6 +181,16 @@ def _fit_tiles(problems: DataFrame, keys: Sequence[str], values: Sequence[str])
     return map_groups(problems, [*keys, *TILE], fit_patch, f"n_near bigint, {arrays}")
 
 
+def _on_common_knots(patches: pa.Table, values: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct knots of some patches and all their weights side by side, for one pass over the kernel."""
+    knots = [row_matrix(patches, patch, _XY) @ [1, 1j] for patch in range(len(patches))]
+    common = np.unique(np.concatenate(knots))
+    weights = np.zeros((len(common), len(patches), len(values)))
+    for patch, own in enumerate(knots):
+        np.add.at(weights[:, patch], np.searchsorted(common, own), row_matrix(patches, patch, values))
+    return np.column_stack([common.real, common.imag]), weights.reshape(len(common), -1)
+
+
 def _patches_by_block(patches: DataFrame, grid: Grid) -> DataFrame:
     """Repeat patches for the blocks in which they own nodes, with the block's projected axes."""
     scale = mercator_scale("lat_ts")
@@ -189,82 +213,15 @@ def _projected(degrees: Column, scale: Column, part: int) -> Column:
     return F.transform(degrees, lambda angle: mercator(angle, angle, scale)[part])
 
 
-def _packed_blocks(nodes: DataFrame, grid: Grid) -> DataFrame:
+def _packed_blocks(nodes: DataFrame, owner: Sequence[str], n_nodes: int) -> DataFrame:
     """One row per block with the `offsets` of its nodes."""
     offset = F.col("iy") % _BLOCK_NODES * _BLOCK_NODES + F.col("ix") % _BLOCK_NODES
     blocks = nodes.groupBy(
-        _block(F.col("iy")).alias("block_y"), _block(F.col("ix")).alias("block_x")
+        *owner, _block(F.col("iy")).alias("block_y"), _block(F.col("ix")).alias("block_x")
     ).agg(F.sort_array(F.collect_list(offset)).alias("offsets"))
-    return broadcast_if_small(blocks, grid.size)
+    # Eight offsets take the room of one narrow row.
+    return broadcast_if_small(blocks, n_nodes // 8)
 
 
 def _block(index: Column) -> Column:
     return F.floor(index / _BLOCK_NODES).cast("int")
-
-
-def _green_rows(targets: np.ndarray, knots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """g(r) / (e^2 / 2) from the targets to the knots, in pieces that stay in the processor's cache.
-
-    With q = (r / e)^2 that is just q ln q, and the constant factor ends up in the weights. All q of
-    a piece come from one matrix product. Each piece overwrites the one before it.
-    """
-    origin = knots[len(knots) // 2]
-    targets, knots = (targets - origin) / math.e, (knots - origin) / math.e
-    left = np.column_stack([targets, (targets**2).sum(axis=1), np.ones(len(targets))])
-    right = np.vstack([-2 * knots.T, np.ones(len(knots)), (knots**2).sum(axis=1)])
-    height = max(_CACHED_TERMS // len(knots), 1)
-    buffers = np.empty((2, height, len(knots)))
-    for start in range(0, len(targets), height):
-        rows = slice(start, start + height)
-        squared, terms = buffers[:, : len(targets) - start]
-        np.matmul(left[rows], right, out=squared)
-        squared[squared <= 0] = 1
-        yield rows, np.multiply(np.log(squared, out=terms), squared, out=terms)
-
-
-def solve(knots: np.ndarray, values: np.ndarray, counts: np.ndarray, damping: float) -> np.ndarray:
-    """The weights for each column of `values`; a knot counts as `counts` stations at one place."""
-    system = np.empty((len(knots), len(knots)))
-    for rows, terms in _green_rows(knots, knots):
-        system[rows] = terms
-    root_counts, shares = np.sqrt(counts), counts / counts.sum()
-    deviation = np.sqrt(np.einsum("i,ij,ij->j", shares, system, system) - (shares @ system) ** 2)
-    scale = np.where(deviation > 0, deviation, 1.0) / root_counts
-    system /= scale
-    system *= root_counts[:, None]
-    return _ridge(system, values * root_counts[:, None], damping) / scale[:, None]
-
-
-def _ridge(system: np.ndarray, values: np.ndarray, damping: float) -> np.ndarray:
-    """Damped least squares by the normal equations, a third of the work of a QR factorisation.
-
-    On their own these would lose every digit, since a few broad modes outweigh the damping by a
-    factor of 1e15. Those modes are found from a sketch (Halko, Martinsson and Tropp 2011) and
-    shrunk by a change of variables, which leaves the solution as it is.
-    """
-    probes = np.random.default_rng(0).standard_normal((len(system), _BROAD_MODES))
-    sketch = np.linalg.qr(system @ probes).Q.T @ system
-    _, strength, modes = np.linalg.svd(sketch, full_matrices=False)
-    shrink = np.sqrt((strength[-1] ** 2 + damping) / (strength**2 + damping))
-    change = modes.T * (shrink - 1)
-    _add_product(system, system @ change, modes)
-    normal = system.T @ system
-    _add_product(normal, modes.T * (damping * (shrink**2 - 1)), modes)
-    normal[np.diag_indices_from(normal)] += damping
-    solution = np.linalg.solve(normal, system.T @ values)
-    return solution + change @ (modes @ solution)
-
-
-def _add_product(target: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """target += left @ right, without a second matrix of that size."""
-    height = max(_CACHED_TERMS // len(target), 1)
-    for start in range(0, len(target), height):
-        target[start : start + height] += left[start : start + height] @ right
-
-
-def evaluate(knots: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The surfaces with these columns of weights at the targets."""
-    fits = np.empty((len(targets), weights.shape[1]))
-    for rows, terms in _green_rows(targets, knots):
-        fits[rows] = terms @ weights
-    return fits

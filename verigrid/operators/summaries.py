@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from verigrid.functions.geodesy import mercator, mercator_scale
 from verigrid.runtime import broadcast_if_small, materialize, materialize_measured
-from verigrid.settings import CASE, MAPPED_VARIABLES, RUN, SURFACE
+from verigrid.settings import CASE, MAPPED_VARIABLES, RUN
 
 POSITION = ("station", "longitude", "latitude")
 
@@ -66,33 +66,34 @@ def with_errors(frame: DataFrame) -> DataFrame:
 class Support:
     """The projected station values behind each surface.
 
-    A case is a model, run and horizon, and has one surface per variable. `cases` holds each case's
-    `n_stations` and `lat_ts`, the mean latitude at which its projection is true to scale.
+    A `case` is usually a model, run and horizon, and has one surface per variable. `cases` holds each
+    case's `n_stations` and `lat_ts`, the mean latitude at which its projection is true to scale.
     """
 
     points: DataFrame
     cases: DataFrame
+    case: Sequence[str]
     n_cases: int
     most_stations: int
 
     @classmethod
-    def of(cls, summary: DataFrame) -> "Support":
+    def of(cls, summary: DataFrame, case: Sequence[str] = CASE) -> "Support":
         """Store window summaries, count their cases and project their stations."""
         values = [side + name for name in MAPPED_VARIABLES for side in ("", "model_")]
-        stations = materialize(summary.select(*CASE, *POSITION, *values))
+        stations = materialize(summary.select(*case, *POSITION, *values))
         cases, measured = materialize_measured(
-            stations.groupBy(*CASE).agg(
+            stations.groupBy(*case).agg(
                 F.avg("latitude").alias("lat_ts"), F.count("*").alias("n_stations")
             ),
             n_cases=F.count("*"),
             most_stations=F.zeroifnull(F.max("n_stations")),
         )
         x, y = mercator("longitude", "latitude", mercator_scale("lat_ts"))
-        projected = stations.join(broadcast_if_small(cases, measured["n_cases"]), list(CASE))
+        projected = stations.join(broadcast_if_small(cases, measured["n_cases"]), list(case))
         points = by_variable(projected.withColumns({"x": x, "y": y}), MAPPED_VARIABLES).select(
-            *SURFACE, *POSITION, "lat_ts", "x", "y", "observed", "forecast", "error"
+            *case, "variable", *POSITION, "lat_ts", "x", "y", "observed", "forecast", "error"
         )
-        return cls(points, cases, **measured)
+        return cls(points, cases, case, **measured)
 
     def require(self, models: Sequence[str], horizons: Sequence[int]) -> "Support":
         """Fail unless every model has stations at every horizon, given one run per horizon."""
