@@ -3,8 +3,10 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
+from verigrid.functions.bands import symmetric_band
 from verigrid.operators.contours import contour_polygons
 from verigrid.operators.products import PANEL_COLUMNS
 from verigrid.plans.verification import country_grid_mask, map_contour_polygons
@@ -70,11 +72,19 @@ def test_polygons_of_a_rough_field_cover_each_place_once_in_its_band(spark, tile
         assert (n_covers == 1).all()
 
 
-def test_values_exactly_on_levels_and_absurd_scales_keep_the_area(spark):
-    field = np.random.default_rng(11).choice([0.0, 10.0, 15.0, 20.0, 1e9], (12, 12))
-    polygons = contours(spark, field, error_limit=1e9)
+def test_values_exactly_on_levels_and_wide_scales_keep_the_area(spark):
+    field = np.random.default_rng(11).choice([0.0, 10.0, 15.0, 20.0, 2000.0], (12, 12))
+    polygons = contours(spark, field, error_limit=2000.0)
     np.testing.assert_allclose(polygons.groupby(["variable", "panel"]).square_degrees.sum(), 121)
-    assert polygons.band.max() <= 101
+
+
+@pytest.mark.parametrize("limit", [510.0, 1e9])
+def test_error_bands_are_those_of_the_published_fields_at_any_limit(spark, limit):
+    polygons = contours(spark, np.tile([5.0, 5.0, 15.0], (3, 1)), error_limit=limit)
+    errors = polygons.query("variable == 'precipitation' and panel == 'error'").sort_values("band")
+    published = spark.range(1).select(*(symmetric_band(F.lit(error), limit, 10) for error in (5.0, 15.0)))
+    assert errors.band.tolist() == list(published.first())
+    assert errors[["lower_level", "upper_level"]].values.tolist() == [[0, 10], [10, 20]]
 
 
 def test_every_product_of_a_run_covers_the_country(spark, odd_data):
