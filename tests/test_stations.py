@@ -93,6 +93,25 @@ def test_nearest_stations_match_all_pairs(crowded, monkeypatch, crowded_candidat
     np.testing.assert_allclose([row[3] for row in found], distances, atol=1e-6)
 
 
+def test_candidates_in_a_crowd_of_a_few_metres_grow_linearly(spark, monkeypatch):
+    candidates, n_met = proximity.PointIndex.candidates, []
+
+    def counting(index, frontier):
+        n_met.append(frontier.cells.agg(F.sum("n_points")).first()[0])
+        return candidates(index, frontier)
+
+    monkeypatch.setattr(proximity.PointIndex, "candidates", counting)
+    for n_stations in (2000, 8000):
+        places = np.random.default_rng(5).uniform(0, 4e-5, (n_stations, 2)) + [-97, 35]
+        stations = [(f"{number:04d}", *map(float, place)) for number, place in enumerate(places)]
+        found = rows(neighbours.station_neighbours(spark.createDataFrame(stations, schemas.STATIONS.ddl), 5))
+        metres = brute_force.metres_between(places[::20], places)
+        metres[range(len(metres)), range(0, n_stations, 20)] = np.inf
+        nearest = np.reshape([int(row[2]) for row in found], (n_stations, 5))[::20]
+        assert nearest.tolist() == np.argsort(metres.round(), axis=1, kind="stable")[:, :5].tolist()
+    assert n_met[1] < min(6 * n_met[0], 8000**2 / 20)
+
+
 def test_node_neighbours_match_all_pairs(spark, crowded):
     stations, places = crowded
     nodes = samples.GRID.nodes(spark)

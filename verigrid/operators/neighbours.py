@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from verigrid.functions.geodesy import chord_to_metres, metres_to_chord, segment
 from verigrid.functions.values import clamp, steady
 from verigrid.operators import octree
 from verigrid.operators.grid import Grid
-from verigrid.operators.proximity import near_candidates
+from verigrid.operators.proximity import PointIndex, Ties
 from verigrid.operators.regions import edges
 from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_counted, spread
 
@@ -21,8 +22,9 @@ _PLANE_DEGREES = 256
 # Distances that differ by less than this can round to the same whole metre.
 _TIE = metres_to_chord(1.001)
 
-# Grid nodes are searched in square blocks of this side.
+# Grid nodes are searched in square blocks of this side, unless a block has more candidates than this.
 _BLOCK_NODES = 4
+BLOCK_CANDIDATES = 256
 _BLOCK_MIDDLE = (_BLOCK_NODES - 1) / 2
 _BLOCKS = {"ix": "block_x", "iy": "block_y"}
 
@@ -34,9 +36,7 @@ def station_neighbours(positions: DataFrame, k: int) -> DataFrame:
     """Each station's k nearest other stations, by whole metres and then by id."""
     positions = materialize(positions.select("station", *_POSITION))
     centres = octree.on_globe(positions).select(F.col("station").alias("centre"), "point")
-    candidates = near_candidates(
-        centres, _contenders(positions, k + 1), ["centre"], k=k + 1, slack=_TIE
-    )
+    candidates = _station_index(positions, k + 1).search(centres, ["centre"], _TIE)
     others = _keep_nearest(candidates.where("centre != station"), ["centre"], k)
     return others.selectExpr("centre AS station", "place", "station AS neighbour", "distance_m")
 
@@ -48,7 +48,8 @@ def node_neighbours(
 
     `groups` lists the values of the columns that tell the groups apart. Adjacent nodes have nearly
     the same neighbours, so only the centre of each small block of nodes is searched, with enough
-    slack for the block's corners.
+    slack for the block's corners. Beside a crowd that slack would take in too many stations, and
+    each node is searched on its own.
     """
     by, block = list(groups), list(_BLOCKS.values())
     nodes = octree.on_globe(nodes).select(
@@ -58,8 +59,14 @@ def node_neighbours(
     )
     # No node is farther than this from its block's centre, so its k-th distance differs no more.
     radius = math.radians(math.sqrt(2) * _BLOCK_MIDDLE * grid.spacing)
-    centres, contenders = _block_centres(nodes, grid, groups), _contenders(stations, k, by)
-    candidates = near_candidates(centres, contenders, block, k=k, slack=2 * radius + _TIE, by=by)
+    index, key = _station_index(stations, k, by), [*block, *by]
+    loose = replace(index, ties=None)
+    around = loose.frontier(_block_centres(nodes, grid, groups), block, 2 * radius + _TIE)
+    crowded, n_crowded = materialize_counted(
+        around.cells.groupBy(key).agg(F.sum("n_points").alias("n")).where(F.col("n") > BLOCK_CANDIDATES)
+    )
+    crowded = broadcast_if_small(crowded, n_crowded)
+    candidates = loose.candidates(around._replace(cells=around.cells.join(crowded, key, "left_anti")))
     reaches = (
         _keep_nearest(candidates, [*block, *by], k)
         .groupBy(*block, *by)
@@ -72,8 +79,11 @@ def node_neighbours(
         .withColumn("distance", octree.distance("node", "point"))
         .where("distance <= reach")
     )
-    nearest = _keep_nearest(measured, [*_BLOCKS, *by], k)
-    return nearest.select("iy", "ix", *stations.columns, "distance_m")
+    columns = ["iy", "ix", *stations.columns, "distance"]
+    if n_crowded:
+        singly = nodes.join(crowded, block).select(*_BLOCKS, *by, F.col("node").alias("point"))
+        measured = measured.select(columns).union(index.search(singly, list(_BLOCKS), _TIE).select(columns))
+    return _keep_nearest(measured, [*_BLOCKS, *by], k).select(*columns[:-1], "distance_m")
 
 
 def _block_centres(nodes: DataFrame, grid: Grid, groups: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -86,10 +96,15 @@ def _block_centres(nodes: DataFrame, grid: Grid, groups: Mapping[str, Sequence[s
     return centres.select(*blocks.columns, *groups, "point")
 
 
-def _contenders(stations: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+def _station_index(stations: DataFrame, k: int, by: Sequence[str] = ()) -> PointIndex:
     """Of the stations at one position, only the k smallest ids can be among any k nearest."""
     place = F.row_number().over(Window.partitionBy(*_POSITION, *by).orderBy("station"))
-    return octree.on_globe(stations.withColumn("place", place).where(f"place <= {k}").drop("place"))
+    contenders = stations.withColumn("place", place).where(f"place <= {k}").drop("place")
+    return PointIndex.of(octree.on_globe(contenders), k, _TIE, by, Ties(_whole_metres, "station"))
+
+
+def _whole_metres(chord: Column) -> Column:
+    return F.floor(chord_to_metres(chord) + 0.5)
 
 
 def _keep_nearest(candidates: DataFrame, key: Sequence[str], k: int) -> DataFrame:
@@ -152,13 +167,9 @@ def nearest_region(positions: DataFrame, regions: DataFrame) -> DataFrame:
         parts = [part / _PLANE_DEGREES for part in degrees]
         return frame.withColumn("point", octree.vector([*parts, F.lit(-1.0)]))
 
-    candidates = near_candidates(
-        on_plane(positions.select("station", x, y), x, y),
-        on_plane(pieces, x1 + (x2 - x1) * along, y1 + (y2 - y1) * along),
-        ["station"],
-        k=1,
-        slack=(_PIECE_DEGREES / 2 + 1e-6) / _PLANE_DEGREES,
-    )
+    slack = (_PIECE_DEGREES / 2 + 1e-6) / _PLANE_DEGREES
+    midpoints = PointIndex.of(on_plane(pieces, x1 + (x2 - x1) * along, y1 + (y2 - y1) * along), 1, slack)
+    candidates = midpoints.search(on_plane(positions.select("station", x, y), x, y), ["station"], slack)
     degrees = F.round(segment_distance(x, y, x1, y1, x2, y2), 9).alias("distance_degrees")
     nearest = candidates.groupBy("station").agg(F.min(F.struct(degrees, "region_id")).alias("edge"))
     return nearest.select("station", "edge.region_id", "edge.distance_degrees")

@@ -1,6 +1,6 @@
 """Nested cubic cells over points in [-1, 1]^3, which turn distance searches into equi-joins.
 
-Level 0 is the whole cube and each level halves the side. A cell is one integer key. Points have a
+Level 0 is the whole cube and each level halves the side. A cell is one 64-bit hash. Points have a
 `point` column and cells a bounding box from `low` to `high`, all structs of x, y and z.
 """
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from verigrid.functions.geodesy import unit_vector
 from verigrid.functions.values import ColumnOrName, column, square
 
-# Three indices of this many bits and a leading 1 fill a key. On the globe such a cell is 6 m wide.
+# On the globe a cell of the deepest level in ordinary use is 6 m wide. The finest one, for crowds,
+# is close to the resolution of a double.
 DEEPEST = 21
+FINEST = 50
 
 _AXES = ("x", "y", "z")
 
@@ -64,8 +66,10 @@ def with_cells(points: DataFrame, levels: Iterable[int], point: str = "point") -
     return repeated.withColumn("cell", cell_of(point, F.col("level")))
 
 
-def boxes(points: DataFrame, levels: Iterable[int], by: Sequence[str] = ()) -> DataFrame:
-    """The occupied cells with their `n_points` and the tight box around those points."""
+def boxes(
+    points: DataFrame, levels: Iterable[int], by: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """The occupied cells with their `n_points`, the tight box around those, and `more` aggregates."""
     return (
         with_cells(points, levels)
         .groupBy(*by, "level", "cell")
@@ -73,6 +77,7 @@ def boxes(points: DataFrame, levels: Iterable[int], by: Sequence[str] = ()) -> D
             F.count("*").alias("n_points"),
             vector(map(F.min, _parts("point"))).alias("low"),
             vector(map(F.max, _parts("point"))).alias("high"),
+            *more,
         )
     )
 
@@ -99,12 +104,9 @@ def _length(parts: Iterable[Column]) -> Column:
 
 def _index(coordinate: Column, level: Column) -> Column:
     """The place along one axis. Points outside the cube fall into its outermost cells."""
-    deepest = F.least(F.greatest((coordinate + 1) * 2 ** (DEEPEST - 1), F.lit(0)), F.lit(2**DEEPEST - 1))
-    return F.call_function("shiftright", deepest.cast("long"), DEEPEST - level)
+    finest = F.least(F.greatest((coordinate + 1) * 2 ** (FINEST - 1), F.lit(0)), F.lit(2**FINEST - 1))
+    return F.call_function("shiftright", finest.cast("long"), FINEST - level)
 
 
 def _key(indices: Iterable[Column], level: Column) -> Column:
-    key = F.lit(1).cast("long")
-    for index in indices:
-        key = F.call_function("shiftleft", key, level).bitwiseOR(index)
-    return key
+    return F.xxhash64(level.cast("int"), *indices)

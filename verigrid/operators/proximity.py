@@ -2,12 +2,14 @@
 
 A query's smallest cell with k points bounds how far it must look, and it then meets the cells of
 about that size around it. Crowded cells among them are split and pruned by their boxes, so a query
-beside a dense town meets only the town's near edge.
+beside a dense town meets only the town's near edge. Inside a crowd whose distances all tie, cells
+are pruned by their smallest ids as well.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,95 +21,140 @@ from verigrid.runtime import broadcast_if_small, materialize_counted, materializ
 # such cells add no more than this many candidates in all.
 _DESCENT = 2
 CROWDED_POINTS = 64
-CROWDED_CANDIDATES = 5_000_000
+CROWDED_CANDIDATES = 1_000_000
 
 _QUERY_AND_CELL = ("origin", "origin", "low", "high")
+_OF_CELL = ("level", "n_points", "low", "high", "first_id", "kth_id")
 
 
-def near_candidates(
-    queries: DataFrame,
-    points: DataFrame,
-    query_key: Sequence[str],
-    *,
-    k: int,
-    slack: float,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Join each query to a few points that include all within its k-th least distance plus `slack`.
-
-    Both sides have a `point` (see `octree`) and match only if they agree in the columns `by`. The
-    result has the other columns of both and their straight-line `distance`.
-    """
-    points, n_points = materialize_counted(points)
-    # Cells narrower than the slack could not rule out any more points.
-    deepest = min(octree.DEEPEST, max(math.ceil(math.log2(2 / slack)), 0))
-    cells, tree = materialize_measured(
-        octree.boxes(points, range(deepest + 1), by),
-        n_cells=F.count("*"),
-        deepest_full=F.zeroifnull(F.max(F.when(F.col("n_points") >= k, F.col("level")))),
-    )
-    search = _Search(broadcast_if_small(cells, tree["n_cells"]), by, [*query_key, *by], k, slack)
-
-    is_crowded = (F.col("n_points") > CROWDED_POINTS) & (F.col("level") <= deepest - _DESCENT)
-    frontier = search.start(queries.withColumnRenamed("point", "origin"), tree["deepest_full"])
-    while True:
-        frontier, found = materialize_measured(
-            frontier,
-            crowded=F.zeroifnull(F.sum(F.when(is_crowded, F.col("n_points")))),
-            levels=F.sort_array(F.collect_set("level")),
-        )
-        if found["crowded"] <= CROWDED_CANDIDATES:
-            break
-        frontier = search.descend(frontier, is_crowded)
+class Ties(NamedTuple):
+    """Points are ranked by a `rounded` distance, and then by the column `id`."""
+
+    rounded: Callable[[Column], Column]
+    id: str
+
 
-    members = octree.with_cells(points, found["levels"]).drop("level")
-    return (
-        frontier.drop("level", "n_points", "low", "high")
-        .join(broadcast_if_small(members, n_points * len(found["levels"])), ["cell", *by])
-        .withColumn("distance", octree.distance("origin", "point"))
-        .where("distance <= reach")
-        .drop("cell", "origin", "point", "reach")
-    )
+class Frontier(NamedTuple):
+    """A row per query and cell, with its `n_points`, that may hold the query's nearest; and their levels."""
+
+    cells: DataFrame
+    levels: Sequence[int]
 
 
 @dataclass(frozen=True)
-class _Search:
-    """Steps of a frontier: one row per query and cell within the query's `reach` of its `origin`."""
+class PointIndex:
+    """Rows with a `point` (see `octree`), in which to find the k nearest that agree in the columns `by`."""
 
+    points: DataFrame
+    n_points: int
     cells: DataFrame
-    by: Sequence[str]
-    key: Sequence[str]
+    deepest: int
+    deepest_full: int
     k: int
-    slack: float
+    by: Sequence[str]
+    ties: Ties | None
+
+    @classmethod
+    def of(
+        cls, points: DataFrame, k: int, least_slack: float, by: Sequence[str] = (), ties: Ties | None = None
+    ) -> "PointIndex":
+        """Cells narrower than the slack rule out no more points, unless they are crowded and have `ties`."""
+
+        def measured(deepest: int, *ids: Column) -> tuple[DataFrame, dict]:
+            return materialize_measured(
+                octree.boxes(points, range(deepest + 1), by, ids),
+                n_cells=F.count("*"),
+                full=F.zeroifnull(F.max(F.when(F.col("n_points") >= k, F.col("level")))),
+                crowded=F.zeroifnull(F.max(F.when(F.col("n_points") > CROWDED_POINTS, F.col("level")))),
+            )
+
+        points, n_points = materialize_counted(points)
+        deepest = min(octree.DEEPEST, max(math.ceil(math.log2(2 / least_slack)), 0))
+        cells, tree = measured(deepest)
+        if ties := ties if tree["crowded"] > deepest - _DESCENT else None:
+            deepest = min(octree.FINEST, measured(octree.FINEST)[1]["crowded"] + 2 * _DESCENT)
+            cells, tree = measured(deepest, F.min(ties.id).alias("first_id"), _kth_or_later(ties.id, k))
+        return cls(points, n_points, broadcast_if_small(cells, tree["n_cells"]), deepest, tree["full"], k, by, ties)
+
+    def search(self, queries: DataFrame, query_key: Sequence[str], slack: float) -> DataFrame:
+        """Join each query to a few points, among which are its k nearest.
+
+        Without ties they include all within its k-th least distance plus `slack`. The result has the
+        other columns of both sides and their straight-line `distance`.
+        """
+        return self.candidates(self.frontier(queries, query_key, slack))
+
+    def frontier(self, queries: DataFrame, query_key: Sequence[str], slack: float) -> Frontier:
+        """The cells within each query's `reach` of its `origin`, after splitting the crowded ones."""
+        key = [*query_key, *self.by]
+        deepest = self.deepest if self.ties else min(self.deepest, math.ceil(math.log2(2 / slack)))
+        is_crowded = (F.col("n_points") > CROWDED_POINTS) & (F.col("level") <= deepest - _DESCENT)
+        cells = self._start(spread(queries.withColumnRenamed("point", "origin"), *key), slack)
+        while True:
+            cells, found = materialize_measured(
+                cells,
+                crowded=F.zeroifnull(F.sum(F.when(is_crowded, F.col("n_points")))),
+                levels=F.sort_array(F.collect_set("level")),
+            )
+            if found["crowded"] <= CROWDED_CANDIDATES:
+                return Frontier(cells, found["levels"])
+            cells = self._descend(cells, is_crowded, key, slack)
+
+    def candidates(self, frontier: Frontier) -> DataFrame:
+        members = octree.with_cells(self.points, frontier.levels).drop("level")
+        return (
+            frontier.cells.drop(*_OF_CELL)
+            .join(broadcast_if_small(members, self.n_points * len(frontier.levels)), ["cell", *self.by])
+            .withColumn("distance", octree.distance("origin", "point"))
+            .where(self._is_in_reach(F.col("distance"), self.ties and self.ties.id))
+            .drop("cell", "origin", "point", "reach", "last_rank")
+        )
 
-    def start(self, queries: DataFrame, deepest_full: int) -> DataFrame:
+    def _start(self, queries: DataFrame, slack: float) -> DataFrame:
         """Bound each query by its own cells, of which none below `deepest_full` has k points."""
         enough = self.cells.where(f"n_points >= {self.k} OR level = 0").drop("level")
         bounded = (
-            octree.with_cells(spread(queries, *self.key), range(deepest_full + 1), "origin")
+            octree.with_cells(queries, range(self.deepest_full + 1), "origin")
             .join(enough, ["cell", *self.by])
             .groupBy(queries.columns)
-            .agg(F.min(self._reach_of_cell()).alias("reach"))
+            .agg(*(F.min(bound).alias(name) for name, bound in self._bounds_of_cell(slack).items()))
         )
         level = octree.level_for("reach")
         around = octree.with_cells_around(bounded, "origin", "origin", F.col("reach"), level)
-        return _pruned(around.join(self.cells, ["cell", *self.by]))
+        return self._pruned(around.join(self.cells, ["cell", *self.by]))
 
-    def descend(self, frontier: DataFrame, is_crowded: Column) -> DataFrame:
-        """Replace crowded cells by their descendants, whose smaller boxes shorten the reach."""
+    def _descend(self, cells: DataFrame, is_crowded: Column, key: Sequence[str], slack: float) -> DataFrame:
+        """Replace crowded cells by their descendants, whose smaller boxes tighten the bounds."""
         children = self.cells.where(F.col("level") >= _DESCENT).withColumn(
             "parent", octree.cell_of("low", F.col("level") - _DESCENT)
         )
-        parents = frontier.where(is_crowded).drop("level", "n_points", "low", "high")
+        parents = cells.where(is_crowded).drop(*_OF_CELL)
         split = parents.withColumnRenamed("cell", "parent").join(children, ["parent", *self.by])
-        frontier = frontier.where(~is_crowded).unionByName(_pruned(split).drop("parent"))
-        if_full = F.when(F.col("n_points") >= self.k, self._reach_of_cell())
-        shortest = F.min(if_full).over(Window.partitionBy(*self.key))
-        return _pruned(frontier.withColumn("reach", F.least("reach", shortest)))
-
-    def _reach_of_cell(self) -> Column:
-        return octree.greatest_distance(*_QUERY_AND_CELL) + self.slack
-
-
-def _pruned(frontier: DataFrame) -> DataFrame:
-    return frontier.where(octree.least_distance(*_QUERY_AND_CELL) <= F.col("reach"))
+        cells = cells.where(~is_crowded).unionByName(self._pruned(split).drop("parent"))
+        tightest = {
+            name: F.least(name, F.min(F.when(F.col("n_points") >= self.k, bound)).over(Window.partitionBy(*key)))
+            for name, bound in self._bounds_of_cell(slack).items()
+        }
+        return self._pruned(cells.withColumns(tightest))
+
+    def _bounds_of_cell(self, slack: float) -> dict[str, Column]:
+        """How far a query need look, and to which rank, given that a cell holds k points."""
+        farthest = octree.greatest_distance(*_QUERY_AND_CELL)
+        bounds = {"reach": farthest + slack}
+        return bounds | {"last_rank": self._rank(farthest, "kth_id")} if self.ties else bounds
+
+    def _pruned(self, cells: DataFrame) -> DataFrame:
+        return cells.where(self._is_in_reach(octree.least_distance(*_QUERY_AND_CELL), "first_id"))
+
+    def _is_in_reach(self, distance: Column, id_column: str | None) -> Column:
+        is_near = distance <= F.col("reach")
+        return is_near & (self._rank(distance, id_column) <= F.col("last_rank")) if self.ties else is_near
+
+    def _rank(self, distance: Column, id_column: str) -> Column:
+        return F.struct(self.ties.rounded(distance).alias("distance"), F.col(id_column).alias("id"))
+
+
+def _kth_or_later(name: str, k: int) -> Column:
+    """A bound on the k-th smallest id that needs no sort: the greatest of the least ids of k hash classes."""
+    least = (F.min(F.when(F.pmod(F.xxhash64(name), k) == part, F.col(name))) for part in range(k))
+    return F.array_max(F.array(*(F.coalesce(own, F.max(name)) for own in least))).alias("kth_id")
