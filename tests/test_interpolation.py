@@ -3,10 +3,11 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.compare import rows
-from tests.samples import GRID
+from tests.compare import defined, rows
+from tests.samples import GRID, RUN
 from verigrid.operators import interpolation
 from verigrid.operators.neighbours import node_neighbours
+from verigrid.operators.variogram import empirical_variogram, fit_variogram
 from verigrid.plans.surfaces import surface_uncertainty
 
 
@@ -25,22 +26,41 @@ def random_field(spark):
     return stations, nodes.assign(truth=errors[700:])
 
 
-def test_variogram_classes_add_up_to_all_pairs(spark, random_field):
-    stations, _ = random_field
-    classes = interpolation.empirical_variogram(spark.createDataFrame(stations), ["model"]).toPandas()
+def test_variogram_classes_equal_a_count_of_all_pairs(spark, random_field):
+    stations = random_field[0].assign(longitude=random_field[0].longitude + 7)
+    stations.loc[40:240, ["longitude", "latitude"]] = np.random.default_rng(0).normal([-90, 36], 0.01, (201, 2))
     upper, errors = np.triu_indices(len(stations), 1), stations.error.to_numpy()
     places = stations[["longitude", "latitude"]].to_numpy()
-    assert classes.n_pairs.sum() == len(upper[0]) and classes.n_splits.sum() == len(stations) - 1
-    squares = ((errors[:, None] - errors)[upper] ** 2).sum()
-    assert (classes.n_pairs * classes.semivariance).sum() == pytest.approx(squares / 2)
-    distances = (brute_force.metres_between(places, places)[upper] ** 2).sum()
-    assert (classes.n_pairs * classes.distance_m**2).sum() == pytest.approx(distances, rel=1e-3)
+    distances, squares = brute_force.metres_between(places, places)[upper], (errors[:, None] - errors)[upper] ** 2
+    classes = empirical_variogram(spark.createDataFrame(stations), ["model"]).collect()
+    assert sum(own.n_pairs for own in classes) == len(distances)
+    for own in classes:
+        inside = (own.from_m <= distances) & (distances < own.until_m)
+        assert own.n_pairs == inside.sum() and own.semivariance == pytest.approx(squares[inside].mean() / 2)
+        assert own.distance_m == pytest.approx(np.sqrt((distances[inside] ** 2).mean()), rel=1e-3)
+
+
+def test_two_standard_errors_cover_most_held_out_stations(spark, small_data):
+    field, points = ["model", "variable"], defined("mercator_support_points", small_data).to_pandas()
+    points = points[(points.run_datetime == RUN) & (points.horizon == 5)].eval("error = forecast - observed")
+    points = points[[*field, "station", "longitude", "latitude", "error"]].sort_values([*field, "station"])
+    held_out, known = points[::3], points.drop(points[::3].index)
+    neighbours = []
+    for centre in held_out.itertuples():
+        own = known[(known.model == centre.model) & (known.variable == centre.variable)]
+        place = np.array([[centre.longitude, centre.latitude]])
+        own = own.assign(distance_m=brute_force.metres_between(place, own[["longitude", "latitude"]].values)[0])
+        neighbours.append(own.nsmallest(8, "distance_m").assign(station=centre.station))
+    variograms = fit_variogram(empirical_variogram(spark.createDataFrame(known), field), field)
+    kriged = interpolation.krige(spark.createDataFrame(pd.concat(neighbours)), [*field, "station"], variograms)
+    misses = kriged.toPandas().merge(held_out).eval("abs(error - kriged_error) / standard_error")
+    assert (misses < 2).mean() > 0.88 and 0.55 < (misses < 1).mean() < 0.9
 
 
 def test_standard_errors_describe_the_misses_at_held_out_nodes(spark, random_field):
     stations, nodes = spark.createDataFrame(random_field[0]), random_field[1]
-    classes = interpolation.empirical_variogram(stations, ["model"])
-    variogram = interpolation.fit_variogram(classes, ["model"])
+    classes = empirical_variogram(stations, ["model"])
+    variogram = fit_variogram(classes, ["model"])
     ((_, nugget, sill, range_m),) = rows(variogram)
     assert 0.5 < nugget < 2 and 2.5 < sill < 6 and 40_000 <= range_m <= 160_000
 
@@ -55,10 +75,10 @@ def test_standard_errors_describe_the_misses_at_held_out_nodes(spark, random_fie
 def test_equal_errors_leave_no_uncertainty(spark):
     places = [("GFS", str(n), -97.0 + n // 2, 35.0, 2.0) for n in range(3)]
     stations = spark.createDataFrame(places, ["model", "station", "longitude", "latitude", "error"])
-    classes = interpolation.empirical_variogram(stations, ["model"])
+    classes = empirical_variogram(stations, ["model"])
     neighbours = node_neighbours(GRID.nodes(spark, 16), GRID, stations, 8, {"model": ["GFS"]})
     kriged = interpolation.krige(
-        neighbours, ["model", "iy", "ix"], interpolation.fit_variogram(classes, ["model"])
+        neighbours, ["model", "iy", "ix"], fit_variogram(classes, ["model"])
     )
     np.testing.assert_allclose(rows(kriged, "kriged_error", "standard_error"), [(2, 0)] * 9)
 

@@ -4,16 +4,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.functions.geodesy import EARTH_RADIUS_M, chord_to_metres
+from verigrid.functions.geodesy import EARTH_RADIUS_M
 from verigrid.functions.values import square, weighted_mean
 from verigrid.operators import octree
 
-# Ranges that a variogram may take: 10 km to 2,560 km in steps of about 19%.
-_CANDIDATE_RANGES_M = [10_000 * 2 ** (step / 4) for step in range(33)]
-
 
 def inverse_distance(neighbours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean `error` of each node's neighbours, weighted by the inverse squared distance."""
@@ -24,65 +21,6 @@ def inverse_distance(neighbours: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def empirical_variogram(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Half the mean squared difference of `error` between stations, by class of distance.
-
-    Every pair of stations counts, yet no pair is formed: the squared differences of all pairs in a
-    cell add up to n^2 times its variance. A class is the pairs that share a cell on one level but
-    not on the next, as in a nested analysis of variance (Webster and Oliver 2007). `n_splits`, the
-    cells gained by the next level, measures the independent evidence behind it.
-    """
-    n = F.count("*").cast("double")
-    scatter = F.var_pop("point.x") + F.var_pop("point.y") + F.var_pop("point.z")
-    in_cell = {
-        "n_splits": n - 1,
-        "n_pairs": n * (n - 1) / 2,
-        "squared_chords": n * n * scatter,
-        "squared_differences": n * n * F.var_pop("error"),
-    }
-    levels = (
-        octree.with_cells(octree.on_globe(points), range(octree.DEEPEST + 1))
-        .groupBy(*by, "level", "cell")
-        .agg(*(total.alias(name) for name, total in in_cell.items()))
-        .groupBy(*by, "level")
-        .agg(*(F.sum(name).alias(name) for name in in_cell))
-    )
-    downward = Window.partitionBy(*by).orderBy("level")
-    classes = levels.withColumns(
-        {name: F.col(name) - F.lead(name, 1, 0.0).over(downward) for name in in_cell}
-    )
-    return classes.where("n_splits > 0").select(
-        *by,
-        "level",
-        F.col("n_pairs").cast("long"),
-        F.col("n_splits").cast("long"),
-        chord_to_metres(F.expr("sqrt(greatest(squared_chords, 0) / n_pairs)")).alias("distance_m"),
-        F.expr("greatest(squared_differences, 0) / n_pairs / 2").alias("semivariance"),
-    )
-
-
-def fit_variogram(classes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `nugget`, `sill` and `range_m` of nugget + sill (1 - exp(-distance / range)).
-
-    For each candidate range the other two follow by non-negative least squares.
-    """
-    rise, level = 1 - F.exp(-F.col("distance_m") / F.col("range_m")), F.col("semivariance")
-    moments = {"x": rise, "y": level, "xx": rise * rise, "xy": rise * level}
-    candidates = (
-        classes.withColumn("range_m", F.explode(F.lit(_CANDIDATE_RANGES_M)))
-        .groupBy(*by, "range_m")
-        .agg(*(weighted_mean(term, F.col("n_splits")).alias(name) for name, term in moments.items()))
-        .withColumn("slope", F.expr("greatest(try_divide(xy - x * y, xx - x * x + 1e-9), 0)"))
-        .withColumn("sill", F.expr("IF(slope * x > y, xy / xx, slope)"))
-        .withColumn("nugget", F.expr("greatest(y - slope * x, 0)"))
-    )
-    misfit = F.expr("nugget * (nugget + 2 * sill * x - 2 * y) + sill * (sill * xx - 2 * xy)")
-    best = F.min(F.struct(misfit.cast("float"), "range_m", "nugget", "sill"))
-    return candidates.groupBy(*by).agg(
-        *(best[name].alias(name) for name in ("nugget", "sill", "range_m"))
-    )
-
-
 def krige(neighbours: DataFrame, keys: Sequence[str], variograms: DataFrame) -> DataFrame:
     """Ordinary kriging of `error` at each node from its neighbours.
 

@@ -1,14 +1,15 @@
 """Jobs that fit, check and backfill surfaces, and alternatives to the spline."""
 
 from collections.abc import Sequence
+from dataclasses import astuple, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import run_literal
-from verigrid.operators import interpolation
+from verigrid.operators import interpolation, variogram
 from verigrid.operators.grid import Grid
 from verigrid.operators.neighbours import node_neighbours
 from verigrid.operators.splines import Splines
@@ -17,19 +18,27 @@ from verigrid.operators.surfaces import damping_scores, fit_surfaces, grid_error
 from verigrid.plans import study
 from verigrid.plans.pairing import Pairing, run_support, with_mask
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize, materialize_measured
+from verigrid.runtime import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    releasing_stages,
+)
 from verigrid.settings import HORIZONS, MAPPED_VARIABLES, MODELS, RUN
 from verigrid.sources import files
+from verigrid.sources.folders import BY_RUN_MONTH
 from verigrid.sources.locations import DataSource
 
 _ERROR_FIELDS = {"model": MODELS, "variable": MAPPED_VARIABLES}
 _ERROR_FIELD = tuple(_ERROR_FIELDS)
 _ERROR_SURFACES = (
     "model string, run_datetime timestamp_ntz, variable string, iy int, ix int, "
-    "n_stations bigint, gridded_error double"
+    "n_stations bigint, gridded_error double, horizon int, grid string"
 )
 
 
+@releasing_stages
 def spline_station_fit(
     spark: SparkSession,
     data: DataSource,
@@ -57,6 +66,7 @@ def grid_stored_surfaces(
     return grid_fitted(splines, grid, Inputs(spark, data).mask(grid))
 
 
+@releasing_stages
 def spline_damping_validation(
     spark: SparkSession,
     data: DataSource,
@@ -72,6 +82,7 @@ def spline_damping_validation(
     return damping_scores(support, exponents, n_folds)
 
 
+@releasing_stages
 def backfill_error_surfaces(
     spark: SparkSession,
     data: DataSource,
@@ -86,38 +97,56 @@ def backfill_error_surfaces(
 ) -> DataFrame:
     """Grid the errors of a range of runs, by default all, on every `stride`-th node.
 
-    Surfaces go to `error_surfaces`, partitioned by model and run, a number of runs at a time. Each
-    step then enters its runs in `finished_runs`, and a restart does only those that are not there.
-    An output folder therefore serves one horizon and grid.
+    Surfaces go to `error_surfaces`, partitioned by horizon, grid, model and run, a number of runs at a
+    time. Each step then enters the runs that gave surfaces in `finished_runs`, with the number and a
+    checksum of their station errors. A later call fits only the runs whose errors are not those.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    path, finished = outputs.path("error_surfaces"), outputs.table("finished_runs")
+    settings = {"horizon": F.lit(horizon), "grid": F.lit("_".join(str(float(n)) for n in (*astuple(grid), stride)))}
+    path, key = outputs.path("error_surfaces"), [*settings, *RUN]
+    finished = outputs.keyed("finished_runs", key, BY_RUN_MONTH)
     in_range = F.col("run_datetime").between(
         run_literal(first_run or datetime.min), run_literal(last_run or datetime.max)
     )
     forecasts = inputs.forecasts().where(in_range)
-    pending = forecasts.select(*RUN).distinct()
-    if finished.exists():
-        pending = pending.join(finished.read(), list(RUN), "left_anti")
-    place = F.row_number().over(Window.partitionBy("model").orderBy("run_datetime"))
-    pending, planned = materialize_measured(
-        pending.withColumn("step", F.ceil(place / runs_per_step)),
-        n_steps=F.zeroifnull(F.max("step")),
-    )
-    for step in range(1, planned["n_steps"] + 1):
-        runs = pending.where(F.col("step") == step).select(*RUN)
+
+    @releasing_stages
+    def complete(runs: DataFrame) -> DataFrame:
+        """Bring some runs up to date, and return those of them that have surfaces."""
         span = runs.agg(F.min("run_datetime"), F.max("run_datetime")).first()
         chosen = forecasts.where(F.col("run_datetime").between(*map(run_literal, span))).join(
             broadcast_if_small(runs, runs_per_step * len(MODELS)), list(RUN), "left_semi"
         )
         support = Support.of(Pairing.of(inputs, chosen).summary([horizon]))
-        surfaces = grid_errors(support, grid, inputs.mask(grid, stride)).drop("horizon")
-        files.replace_partitions(surfaces.hint("rebalance", *RUN), path, RUN)
-        finished.append(runs)
-    nothing = spark.createDataFrame([], _ERROR_SURFACES)
-    return files.read_like(nothing, path).where(in_range) if finished.exists() else nothing
+        checksum = F.bit_xor(F.xxhash64("variable", *POSITION, F.round("error", 6))).alias("checksum")
+        current = support.points.withColumns(settings).groupBy(key).agg(F.count("*").alias("n_points"), checksum)
+        current, n_due = materialize_counted(current)
+        due = current
+        if finished.exists():
+            due, n_due = materialize_counted(current.join(finished.read(current), current.columns, "left_anti"))
+        if n_due:
+            points = support.points.join(broadcast_if_small(due, n_due), list(RUN), "left_semi")
+            surfaces = grid_errors(replace(support, points=points), grid, inputs.mask(grid, stride))
+            files.replace_partitions(surfaces.withColumns(settings).hint("rebalance", *RUN), path, key)
+            finished.merge(due)
+        return current.select(*RUN)
+
+    place = F.row_number().over(Window.partitionBy("model").orderBy("run_datetime"))
+    steps, planned = materialize_measured(
+        forecasts.select(*RUN).distinct().withColumn("step", F.ceil(place / runs_per_step)),
+        n_steps=F.zeroifnull(F.max("step")),
+        n_runs=F.count("*"),
+    )
+    done = [complete(steps.where(F.col("step") == step + 1).select(*RUN)) for step in range(planned["n_steps"])]
+    surfaces = spark.createDataFrame([], _ERROR_SURFACES)
+    if done and finished.exists():
+        supported = broadcast_if_small(reduce(DataFrame.union, done), planned["n_runs"])
+        is_own = (F.col("horizon") == horizon) & (F.col("grid") == settings["grid"])
+        surfaces = files.read_like(surfaces, path).where(in_range & is_own).join(supported, list(RUN), "left_semi")
+    return surfaces.drop(*settings)
 
 
+@releasing_stages
 def inverse_distance_error_grid(
     spark: SparkSession,
     data: DataSource,
@@ -134,14 +163,16 @@ def inverse_distance_error_grid(
     return interpolation.inverse_distance(neighbours, [*_ERROR_FIELD, "iy", "ix"])
 
 
+@releasing_stages
 def error_variogram(
     spark: SparkSession, data: DataSource, *, run: datetime = study.RUN, horizon: int = study.HORIZON
 ) -> DataFrame:
     """How much the errors of two stations differ with their distance, over all pairs of stations."""
     errors = _station_errors(Inputs(spark, data), run, horizon)
-    return interpolation.empirical_variogram(errors, _ERROR_FIELD)
+    return variogram.empirical_variogram(errors, _ERROR_FIELD)
 
 
+@releasing_stages
 def surface_uncertainty(
     spark: SparkSession,
     data: DataSource,
@@ -158,9 +189,9 @@ def surface_uncertainty(
     """
     inputs = Inputs(spark, data)
     errors, mask = with_mask(inputs, grid, partial(_station_errors, inputs, run, horizon))
-    classes = interpolation.empirical_variogram(errors, _ERROR_FIELD)
+    classes = variogram.empirical_variogram(errors, _ERROR_FIELD)
     (variograms,) = Outputs(spark, output).publish(
-        variograms=interpolation.fit_variogram(classes, _ERROR_FIELD)
+        variograms=variogram.fit_variogram(classes, _ERROR_FIELD)
     )
     neighbours = node_neighbours(mask, grid, errors, k, _ERROR_FIELDS)
     kriged = interpolation.krige(neighbours, [*_ERROR_FIELD, "iy", "ix"], variograms)
