@@ -3,11 +3,13 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tests import brute_force
+from tests import brute_force, samples
 from tests.compare import assert_same, defined, rows
 from tests.samples import GRID, RUN
-from verigrid.plans import surfaces, verification
-from verigrid.settings import PRECIPITATION_LEVELS, TMAX_LEVELS
+from verigrid.operators.grid import Grid
+from verigrid.plans import countries, surfaces, verification
+from verigrid.settings import COUNTRY, PRECIPITATION_LEVELS, TMAX_LEVELS
+from verigrid.sources import schemas
 
 CASE = ["model", "run_datetime", "horizon"]
 
@@ -87,6 +89,11 @@ def test_a_case_without_stations_fails_before_anything_is_written(spark, odd_dat
         verification.grid_lead_window(
             spark, odd_data, first_day=20, last_day=30, grid=GRID, output=str(tmp_path)
         )
+    with pytest.raises(ValueError, match="no node of"):
+        abroad = Grid(0, 1, 0, 1)
+        verification.publish_fixed_run(spark, odd_data, run_date=RUN.date(), grid=abroad, output=str(tmp_path))
+    with pytest.raises(ValueError, match="Atlantis"):
+        countries.verify_by_country(spark, odd_data, countries=[COUNTRY.name, "Atlantis"], output=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
@@ -124,9 +131,9 @@ def test_backfill_keeps_finished_runs_and_completes_the_rest(spark, odd_data, tm
 
     assert backfill(last_run=datetime(2020, 1, 1)).count() == 0
     assert set(rows(backfill(last_run=RUN), "run_datetime")) == {(RUN,)}
-    first_files = set(tmp_path.glob("error_surfaces/*/*/*.parquet"))
+    first_files = set(tmp_path.glob("error_surfaces/**/*.parquet"))
     whole = backfill(runs_per_step=5).toArrow()
-    assert first_files < set(tmp_path.glob("error_surfaces/*/*/*.parquet"))
+    assert set() < first_files < set(tmp_path.glob("error_surfaces/**/*.parquet"))
     assert_same(backfill(), whole)
 
     surface = ["model", "run_datetime", "variable"]
@@ -141,3 +148,61 @@ def test_backfill_keeps_finished_runs_and_completes_the_rest(spark, odd_data, tm
         targets = brute_force.mercator(nodes.ix / 4 - 101, nodes.iy / 4 + 33, own.lat_ts.iloc[0])
         expected = brute_force.spline(own[["x", "y"]].values, own.forecast - own.observed, targets)
         np.testing.assert_allclose(nodes.gridded_error, expected, atol=1e-3)
+
+
+def test_backfill_redoes_runs_whose_reports_came_later_and_keeps_settings_apart(spark, odd_data, tmp_path):
+    def backfill(data, output=None, horizon=5):
+        return surfaces.backfill_error_surfaces(spark, data, grid=GRID, horizon=horizon, output=output)
+
+    data, output = str(tmp_path), f"{tmp_path}/out"
+    late = [row for row in samples.reports() if row[1] and row[1] > date(2024, 5, 29)]
+    for layout, table in samples.tables():
+        early = [row for row in table if layout is not schemas.REPORTS or not row[1] or row[1] <= date(2024, 5, 29)]
+        samples.deliver(data, layout, early)
+    backfill(data, output)
+    samples.deliver(data, schemas.REPORTS, late)
+    for horizon in (5, 1):
+        assert_same(backfill(data, output, horizon), backfill(odd_data, None, horizon))
+
+
+def test_legends_describe_the_stored_fields(spark, odd_data, tmp_path):
+    legends = verification.product_legends(spark, odd_data, horizons=[5], grid=GRID, output=str(tmp_path))
+    assert_same(spark.read.parquet(f"{tmp_path}/product_legends").select(legends.columns), legends)
+    product = ["model", "variable", "panel"]
+    fields = spark.read.parquet(f"{tmp_path}/product_fields").toPandas().groupby(product)
+    catalog = spark.read.parquet(f"{tmp_path}/product_catalog").toPandas().set_index(product)
+    assert set(zip(catalog.method, catalog.west)) == {("exact", -101)} and len(catalog) == 12
+    for key, bands in legends.toPandas().sort_values("band").groupby(product):
+        values, entry, is_tmax = fields.get_group(key).value, catalog.loc[key], key[1] == "tmax"
+        limit = 10 if is_tmax else max(round(values.abs().max(), -1), 10)
+        error_levels = np.arange(-limit, limit + 1, 1 if is_tmax else 10)
+        levels = list(error_levels if key[2] == "error" else TMAX_LEVELS if is_tmax else PRECIPITATION_LEVELS)
+        assert list(entry.levels) == list(bands.lower_level[1:]) == list(bands.upper_level[:-1]) == levels
+        assert list(bands.n_nodes) == list(np.histogram(values, [-np.inf, *levels, np.inf])[0])
+        assert set(bands.error_limit.fillna(0)) == {limit if key[2] == "error" else 0}
+        words = ("C", "Temperature [C]") if is_tmax else ("mm", "Precipitation [mm]")
+        assert set(zip(bands.product_name, bands.unit, bands.legend_label)) == {(entry.product_name, *words)}
+
+
+def test_each_country_is_verified_on_its_own_stations_and_nodes(spark, odd_data, tmp_path):
+    data, output = str(tmp_path), f"{tmp_path}/out"
+    enclave = (90, "Enclave", "Enclave", "Enclave", [[samples.box(-97.5, 34.5, -96.25, 37.5)]])
+    for layout, table in samples.tables():
+        samples.deliver(data, layout, table + [enclave] if layout is schemas.REGIONS else table)
+    nodes = countries.verify_by_country(spark, data, horizons=[5], spacing=0.25, output=output).toPandas()
+    assert (nodes.ix / 4 == nodes.longitude).all() and (nodes.iy / 4 == nodes.latitude).all()
+
+    summary = defined("station_window_summary", odd_data).to_pandas().query("horizon == 5 and model == 'GFS'")
+    summary = summary[summary.run_datetime == RUN]
+    inside = summary.query("-97.5 < longitude < -96.25 and 34.5 < latitude < 37.5")
+    mask = rows(verification.country_grid_mask(spark, odd_data, grid=GRID), "longitude", "latitude")
+    corner = [(x / 4, y / 4) for x in range(-390, -385) for y in range(138, 150)]
+    for name, stations, places in ((COUNTRY.name, summary, mask), ("Enclave", inside, corner)):
+        own = nodes[nodes.admin_name == name].query("model == 'GFS' and -101 <= longitude <= -91")
+        assert sorted(zip(own.longitude, own.latitude)) == places
+        assert_surfaces_follow(own, stations)
+
+    countries.verify_by_country(spark, data, countries=["Enclave"], horizons=[1], spacing=0.25, output=output)
+    catalog = spark.read.parquet(f"{output}/country_catalog")
+    assert set(rows(catalog.where("admin_name = 'Enclave'"), "horizon", "west", "north")) == {(1, -97.5, 37.5)}
+    assert (COUNTRY.name, 5) in rows(catalog, "admin_name", "horizon")

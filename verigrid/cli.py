@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from verigrid.operators.grid import Grid
 from verigrid.plans import (
     calibration,
+    countries,
     forecasts,
     observations,
     pairs,
     profiling,
+    refresh,
     replication,
     scores,
     stations,
@@ -33,6 +35,8 @@ from verigrid.streaming import observations as report_streams
 
 _JOB_MODULES = (
     verification,
+    countries,
+    refresh,
     observations,
     stations,
     forecasts,
@@ -47,11 +51,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -60,10 +64,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name, and save or print its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, save, n_rows = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(_parser(modules).parse_args(arguments))
+    job, save, n_rows = jobs(modules)[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("verigrid").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
@@ -74,10 +78,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_rows)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="verigrid", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

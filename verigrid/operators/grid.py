@@ -1,6 +1,7 @@
 """The regular verification grid and its clip to a country."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.geodesy import CRS
 from verigrid.functions.values import ColumnOrName, column
 from verigrid.operators.regions import join_regions
+from verigrid.runtime import spread
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,18 @@ class Grid:
     north: float = 50.0
     spacing: float = 0.1
 
+    @classmethod
+    def covering(cls, bounds: DataFrame, spacing: float = 0.1) -> "Grid":
+        """The multiples of `spacing`, poles excepted, over some boxes such as `country_bounds` gives."""
+        step = _exact(spacing)
+        ends = bounds.agg(F.min("west"), F.max("east"), F.min("south"), F.max("north")).first()
+        widest, highest = 360 // step, math.ceil(90 / step) - 1
+
+        def edge(end: float | None, limit: int, rounded: Callable[[float], int]) -> float:
+            return float(rounded(min(max((end or 0) / spacing, -limit), limit)) * step)
+
+        return cls(*map(edge, ends, (widest, widest, highest, highest), (math.floor, math.ceil) * 2), spacing)
+
     @property
     def x(self) -> GridAxis:
         return GridAxis(self.west, self.east, self.spacing)
@@ -86,5 +100,18 @@ def clip(nodes: DataFrame, states: DataFrame) -> DataFrame:
     return held.groupBy(*nodes.columns).agg(F.min("region_id").alias("region_id"))
 
 
+def nodes_by_country(grid: Grid, regions: DataFrame) -> DataFrame:
+    """Each `admin_name` with the nodes that its regions hold. Only the box of each ring is searched."""
+    nodes = regions.select(F.explode("polygons").alias("rings")).select(F.explode("rings").alias("ring"))
+    for index, name, axis in (("iy", "lat", grid.y), ("ix", "lon", grid.x)):
+        degrees = F.filter(f"ring.{name}", lambda value: F.abs(value) < math.inf)
+        ends = (axis.index_from(F.array_min(degrees) - axis.spacing), axis.index_from(F.array_max(degrees)))
+        nodes = nodes.withColumn(index, F.sequence(*(F.least(end, F.lit(axis.size - 1)) for end in ends)))
+    nodes = nodes.select(F.explode("iy").alias("iy"), "ix").withColumn("ix", F.explode("ix")).distinct()
+    held = join_regions(grid.with_coordinates(spread(nodes, "iy", "ix")), regions, keep_borders=True)
+    countries = regions.select("region_id", "admin_name")
+    return held.join(countries, "region_id").select("admin_name", "iy", "ix").distinct()
+
+
 def _exact(number: float) -> Fraction:
     return Fraction(str(number))

@@ -1,8 +1,10 @@
 """The verification jobs: from reports and model runs to gridded, banded and published maps."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,13 @@ from verigrid.operators.surfaces import grid_surfaces
 from verigrid.plans import study
 from verigrid.plans.pairing import end_date_summary, run_support, with_mask
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize, together
+from verigrid.runtime import broadcast_if_small, materialize, releasing_stages, together
 from verigrid.settings import CASE, COUNTRY, DAMPING, HORIZONS, MODELS, SETTLING_DAYS, Country
 from verigrid.sources import files
 from verigrid.sources.locations import DataSource
 
 
+@releasing_stages
 def publish_fixed_run(
     spark: SparkSession,
     data: DataSource,
@@ -33,21 +36,24 @@ def publish_fixed_run(
     country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
+    tile_above: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Verify one run of both models, by default that of three days ago, and publish its maps.
 
     Writes a forecast, an observed and an error product per model, variable and horizon to the
     tables `product_fields`, `product_stations` and `product_catalog`, replacing only this run's.
-    Returns the grid of every model and horizon. Fails if one of them has no station.
+    Returns the grid of every model and horizon. Fails if one of them has no station, or if no node
+    lies in the country. Surfaces are exact, unless they have more stations than a given `tile_above`.
     """
     inputs, run_date = Inputs(spark, data, country), run_date or days_ago(SETTLING_DAYS)
-    support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons))
-    banded = _banded(support.require(MODELS, horizons), grid, mask, damping)
-    _publish(Outputs(spark, output), "fixed_run", run_date, country, support, banded)
-    return banded
+    support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons), required=True)
+    maps = _Maps(support.require(MODELS, horizons), grid, mask, damping, tile_above)
+    maps.publish(_Edition(Outputs(spark, output), country, "fixed_run", run_date))
+    return maps.banded
 
 
+@releasing_stages
 def publish_fixed_end_date(
     spark: SparkSession,
     data: DataSource,
@@ -58,6 +64,7 @@ def publish_fixed_end_date(
     country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
+    tile_above: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Verify forecasts of several ages that all end on one date, by default three days ago.
@@ -66,12 +73,36 @@ def publish_fixed_end_date(
     labelled with the analysis date and replace only that date's.
     """
     inputs, analysis_date = Inputs(spark, data, country), analysis_date or days_ago(SETTLING_DAYS)
-    support, mask = with_mask(
-        inputs, grid, lambda: Support.of(end_date_summary(inputs, analysis_date, horizons, station_files))
-    )
-    banded = _banded(support.require(MODELS, horizons), grid, mask, damping)
-    _publish(Outputs(spark, output), "fixed_end_date", analysis_date, country, support, banded)
-    return banded
+    summarize = partial(end_date_summary, inputs, analysis_date, horizons, station_files)
+    support, mask = with_mask(inputs, grid, lambda: Support.of(summarize()), required=True)
+    maps = _Maps(support.require(MODELS, horizons), grid, mask, damping, tile_above)
+    maps.publish(_Edition(Outputs(spark, output), country, "fixed_end_date", analysis_date))
+    return maps.banded
+
+
+@releasing_stages
+def product_legends(
+    spark: SparkSession,
+    data: DataSource,
+    *,
+    run_date: date = study.RUN.date(),
+    horizons: Sequence[int] = HORIZONS,
+    country: Country = COUNTRY,
+    grid: Grid = Grid(),
+    output: str | None = None,
+) -> DataFrame:
+    """Publish a run's maps together with their legends: each band's limits, unit and number of nodes.
+
+    The legends are the table `product_legends`, beside those of `publish_fixed_run`, and a rerun
+    replaces only this run's. A model and horizon without stations has no products.
+    """
+    inputs, edition = Inputs(spark, data, country), _Edition(Outputs(spark, output), country, "fixed_run", run_date)
+    support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons))
+    maps = _Maps(support, grid, mask)
+    catalog = maps.publish(edition)
+    legends = materialize(products.legends(catalog, products.product_fields(maps.banded)))
+    edition.write("product_legends", legends)
+    return legends
 
 
 def verify_fixed_run(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -84,6 +115,7 @@ def verify_fixed_end_date(spark: SparkSession, data: DataSource) -> DataFrame:
     return publish_fixed_end_date(spark, data, analysis_date=study.ANALYSIS_DATE)
 
 
+@releasing_stages
 def grid_lead_window(
     spark: SparkSession,
     data: DataSource,
@@ -95,6 +127,7 @@ def grid_lead_window(
     country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
+    tile_above: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Observed and forecast surfaces of one model, run and lead window, clipped to the country.
@@ -103,10 +136,10 @@ def grid_lead_window(
     """
     inputs = Inputs(spark, data, country)
     find_support = partial(run_support, inputs, run, [last_day], [model], first_day)
-    support, mask = with_mask(inputs, grid, find_support)
+    support, mask = with_mask(inputs, grid, find_support, required=True)
     stations = support.require([model], [last_day]).points.select("variable", *POSITION)
     Outputs(spark, output).publish(support_stations=stations)
-    surfaces = grid_surfaces(support, grid, mask, damping)
+    surfaces = grid_surfaces(support, grid, mask, damping, tile_above)
     return surfaces.drop(*CASE, "tmax_error", "precipitation_error")
 
 
@@ -115,6 +148,7 @@ def country_grid_mask(spark: SparkSession, data: DataSource, *, grid: Grid = Gri
     return Inputs(spark, data).mask(grid)
 
 
+@releasing_stages
 def state_surface_errors(
     spark: SparkSession,
     data: DataSource,
@@ -130,6 +164,7 @@ def state_surface_errors(
     return area_scores(surfaces, broadcast_if_small(mask, grid.size))
 
 
+@releasing_stages
 def map_contour_polygons(
     spark: SparkSession,
     data: DataSource,
@@ -141,27 +176,44 @@ def map_contour_polygons(
     """Turn every verification surface of a run into filled contour polygons, as GeoJSON."""
     inputs = Inputs(spark, data)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
-    polygons = contour_polygons(_banded(support, grid, mask, DAMPING))
+    polygons = contour_polygons(_Maps(support, grid, mask).banded)
     return polygons.select(product_name(F.to_date("run_datetime")).alias("product_name"), "*")
 
 
-def _banded(support: Support, grid: Grid, mask: DataFrame, damping: float) -> DataFrame:
-    surfaces = materialize(grid_surfaces(support, grid, mask, damping))
-    return products.with_bands(products.with_error_limit(surfaces, support.n_cases))
-
-
-def _publish(
-    outputs: Outputs, sweep: str, day: date, country: Country, support: Support, banded: DataFrame
-) -> None:
-    """Replace one sweep's products of one date. The catalog goes last, once its data is in place."""
-    edition = {"country": F.lit(country.code), "sweep": F.lit(sweep), "product_date": F.lit(day)}
-
-    def write(name: str, frame: DataFrame) -> None:
-        files.replace_partitions(frame.withColumns(edition), outputs.path(name), list(edition))
-
-    together(
-        outputs.spark,
-        lambda: write("product_fields", products.product_fields(banded)),
-        lambda: write("product_stations", products.product_stations(support.points)),
-    )
-    write("product_catalog", products.catalog(support.points, F.lit(day), country))
+class _Edition(NamedTuple):
+    """One sweep's products of one date in one country: a partition of each product table."""
+
+    outputs: Outputs
+    country: Country
+    sweep: str
+    day: date
+
+    def write(self, name: str, frame: DataFrame) -> None:
+        keys = {"country": F.lit(self.country.code), "sweep": F.lit(self.sweep), "product_date": F.lit(self.day)}
+        files.replace_partitions(frame.withColumns(keys), self.outputs.path(name), list(keys))
+
+
+class _Maps:
+    """The gridded and banded surfaces of some support points, computed once for all their uses."""
+
+    def __init__(
+        self, support: Support, grid: Grid, mask: DataFrame, damping: float = DAMPING, tile_above: int | None = None
+    ):
+        surfaces = materialize(grid_surfaces(support, grid, mask, damping, tile_above))
+        self.points, self.limits = support.points, products.error_limits(surfaces)
+        self.banded = products.with_bands(surfaces, self.limits)
+        method = F.when(F.col("n_stations") > F.lit(tile_above), "tiled").otherwise("exact")
+        self.origin = {"method": method, "damping": F.lit(damping)}
+        self.origin |= {name: F.lit(float(value)) for name, value in asdict(grid).items()}
+
+    def publish(self, edition: _Edition) -> DataFrame:
+        """Replace an edition's products and return their catalog, which goes last."""
+        together(
+            edition.outputs.spark,
+            lambda: edition.write("product_fields", products.product_fields(self.banded)),
+            lambda: edition.write("product_stations", products.product_stations(self.points)),
+        )
+        catalog = products.catalog(self.points, F.lit(edition.day), edition.country)
+        catalog = products.with_scales(catalog, self.limits).withColumns(self.origin)
+        edition.write("product_catalog", catalog)
+        return catalog
