@@ -66,6 +66,11 @@ def test_band_counts_levels_at_or_below_the_value(apply, levels):
     assert apply(bands.band("v", levels), "double", [*probes, None]) == [*expected, None]
 
 
+def test_band_takes_any_levels(apply):
+    probes = [0.0, nextafter(0.1, 0), 0.1, 0.3, 1e9, None]
+    assert apply(bands.band("v", [0.1, 0.3, 1e9]), "double", probes) == [0, 0, 1, 2, 3, None]
+
+
 def test_symmetric_bands_and_their_limit(apply):
     probes = [-1e300, -20.000001, -20.0, -1e-17, 0.0, nextafter(20, 0), 20.0, 1e300, None]
     assert apply(bands.symmetric_band("v", 20, 10), "double", probes) == [0, 0, 1, 2, 3, 4, 5, 5, None]

@@ -62,3 +62,14 @@ def test_profile_of_stored_tables_comes_with_their_ends(spark, tiny_data, tmp_pa
         ends = rows(read_table(spark, f"{tmp_path}/{name}_ends"), "side", "row_no", "station")
         assert [row[2] for row in ends] == stations[:5] + stations[-10:]
     assert rows(profile, "table_name", "column_name", "n_rows", "n_missing") == sorted(expected)
+
+
+def test_each_table_can_have_an_order_of_its_own(spark, tiny_data, tmp_path):
+    tables, order_by = ["obs_replica", "stations"], ["obs_date", "stations.latitude"]
+    profile_tables(spark, tiny_data, tables=tables, order_by=order_by, output=str(tmp_path))
+    for name, column in zip(tables, ("obs_date", "latitude")):
+        head = read_table(spark, f"{tmp_path}/{name}_ends").where("side = 'head'")
+        stored = read_table(spark, f"{tiny_data}/{name}.parquet")
+        assert rows(head, column) == rows(stored.sort(column).limit(5), column)
+    with pytest.raises(ValueError, match="stations.id"):
+        profile_tables(spark, tiny_data, tables=tables, order_by=["stations.id"])

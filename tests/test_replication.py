@@ -76,6 +76,13 @@ def test_database_tasks_that_commit_twice_add_their_rows_once(spark, target, mon
     assert rows(replica.read().drop("imported_at")) == reports
 
 
+@pytest.mark.parametrize("target", ["database"], indirect=True)
+def test_a_database_table_is_read_in_parallel_without_naming_a_column(spark, target):
+    replica = open_table(spark, {**target, "split_column": None})
+    append_new(spark.createDataFrame([report(n, TENTH) for n in range(9)], schemas.REPORTS.ddl), replica)
+    assert replica.read().select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_a_stream_that_stops_after_its_append_does_not_repeat_it(spark, tmp_path, target, monkeypatch):
     def load():
         return replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out", target=target)

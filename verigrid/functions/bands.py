@@ -12,13 +12,14 @@ from verigrid.settings import PRECIPITATION_ERROR_STEP
 
 
 def band(value: ColumnOrName, levels: Sequence[float]) -> Column:
-    """The band among ascending levels, which are whole numbers of quarters; null for null.
+    """The band among ascending levels; null for null.
 
-    This is one table lookup. Chains of comparisons, several to a row, would grow Spark's generated
-    code past the size that the JVM compiles.
+    For the usual levels, small multiples of a quarter, this is one table lookup. Chains of comparisons,
+    several to a row, would grow Spark's generated code past the size that the JVM compiles.
     """
-    if any(level % 0.25 for level in levels):
-        raise ValueError(f"levels must be multiples of 0.25: {levels}")
+    if any(level % 0.25 or abs(level) > 1000 for level in levels):
+        reached = F.filter(F.lit(list(map(float, levels))), lambda level: level <= column(value))
+        return F.when(column(value).isNotNull(), F.size(reached))
     step = math.gcd(*(int(level * 4) for level in levels)) / 4 or 1.0
     steps = range(int(levels[0] / step) - 1, int(levels[-1] / step) + 1)
     table = ", ".join(str(bisect_right(levels, number * step)) for number in steps)

@@ -31,8 +31,8 @@ def merge_history(reports: DataFrame, legacy_reports: DataFrame) -> tuple[DataFr
     unusable = current.unionByName(legacy).where(~is_identified()).withColumn("reason", reason)
 
     current, legacy = current.where(is_identified()), legacy.where(is_identified())
-    # The calendar bounds the distinct dates, and only the overlap of the layouts is shuffled.
-    legacy_dates = F.broadcast(legacy.select("obs_date").distinct())
+    # Only the overlap of the layouts is shuffled.
+    legacy_dates = broadcast_if_small(*materialize_counted(legacy.select("obs_date").distinct()))
     overlap = current.join(legacy_dates, "obs_date", "left_semi").select(*STATION_DAY).distinct()
     taken = broadcast_if_small(*materialize_counted(overlap))
     merged = current.unionByName(legacy.join(taken, list(STATION_DAY), "left_anti"))

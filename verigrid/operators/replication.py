@@ -39,7 +39,7 @@ def append_new(
     lookback_days: int | None = None,
     key: str = "id",
 ) -> None:
-    """Append the source rows dated after the target's mark, in one atomic write.
+    """Append the source rows dated after the target's mark, in one write.
 
     With a look-back, rows dated up to that many days earlier qualify too, and any row whose `key`
     the target already has is left out.
@@ -100,8 +100,8 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
 
     On a date that the target does not have, source rows are only counted, not shuffled one by one.
     """
-    # The calendar bounds the distinct dates.
-    dates = F.broadcast(target.selectExpr("obs_date AS target_date", "true AS comparable").distinct())
+    dates = target.selectExpr("obs_date AS target_date", "true AS comparable").distinct()
+    dates = broadcast_if_small(*materialize_counted(dates))
     contents = {name: F.when(F.col("comparable"), F.col(name)) for name in SHARED if name != "obs_date"}
     source = source.join(dates, F.expr("obs_date <=> target_date"), "left").withColumns(contents)
     both = source.select(*SHARED, F.lit(True).alias("in_source")).unionByName(

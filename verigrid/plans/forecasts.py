@@ -11,6 +11,7 @@ from verigrid.operators.gap_fill import fill_gaps
 from verigrid.operators.rain_areas import rain_areas
 from verigrid.plans import study
 from verigrid.plans.workspace import Inputs, Outputs
+from verigrid.runtime import releasing_stages
 from verigrid.settings import HORIZONS, MODELS, RUN
 from verigrid.sources import files
 from verigrid.sources.locations import DataSource
@@ -26,6 +27,7 @@ def load_ecmwf_run(spark: SparkSession, data: DataSource, *, run: datetime = stu
     return forecasts.complete_cube(Inputs(spark, data).forecasts(["ECMWF"], [run])).drop("model")
 
 
+@releasing_stages
 def forecast_archive(
     spark: SparkSession,
     data: DataSource,
@@ -79,6 +81,7 @@ def state_forecast_means(spark: SparkSession, data: DataSource) -> DataFrame:
     return forecasts.state_means(inputs.forecasts(), inputs.states)
 
 
+@releasing_stages
 def forecast_rain_areas(
     spark: SparkSession, data: DataSource, *, threshold_mm: float = 10.0
 ) -> DataFrame:

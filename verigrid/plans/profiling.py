@@ -24,12 +24,19 @@ def profile_tables(
     """Profile any tables of the data source: their columns, types and missing values.
 
     Each table's first 5 and last 10 rows by `order_by`, then by its other columns, are stored as
-    `<table>_ends`.
+    `<table>_ends`. An entry `table.column` orders that table, and a bare column every table that has it.
     """
     inputs = Inputs(spark, data)
     stored = {name: inputs.stored(name) for name in tables}
+    names = {
+        name: {prefix + column: column for column in table.columns for prefix in ("", f"{name}.")}
+        for name, table in stored.items()
+    }
+    if unknown := set(order_by).difference(*names.values()):
+        raise ValueError(f"no table has the columns {sorted(unknown)}")
+    orders = {name: [own[entry] for entry in order_by if entry in own] for name, own in names.items()}
     ends = {
-        f"{name}_ends": profiling.head_and_tail(table, 5, 10, order_by)
+        f"{name}_ends": profiling.head_and_tail(table, 5, 10, orders[name])
         for name, table in stored.items()
     }
     Outputs(spark, output).publish(**ends)

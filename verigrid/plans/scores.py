@@ -1,4 +1,7 @@
-"""Jobs that score the models over the whole archive."""
+"""Jobs that score the models over the whole archive.
+
+Those that need nothing but pairs can start from `pairs`, a saved result of `forecast_obs_pairs`.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -14,16 +17,17 @@ from verigrid.plans import study
 from verigrid.plans.pairing import Pairing
 from verigrid.plans.pairs import forecast_obs_pairs
 from verigrid.plans.workspace import Inputs
-from verigrid.runtime import broadcast_if_small, materialize_counted, together
+from verigrid.runtime import broadcast_if_small, materialize_counted, releasing_stages, together
 from verigrid.settings import PRECIPITATION_LEVELS, SCORED_VARIABLES
-from verigrid.sources.locations import DataSource
+from verigrid.sources.locations import DataSource, Location, read_table
 
 
-def scores_by_lead(spark: SparkSession, data: DataSource) -> DataFrame:
+def scores_by_lead(spark: SparkSession, data: DataSource, *, pairs: Location | None = None) -> DataFrame:
     """Bias, mean absolute and root-mean-square error of each model by lead day."""
-    return scores.lead_scores(forecast_obs_pairs(spark, data))
+    return scores.lead_scores(_pairs(spark, data, pairs))
 
 
+@releasing_stages
 def site_weighted_scores(spark: SparkSession, data: DataSource, *, metres: float = 2000.0) -> DataFrame:
     """Score each model by lead day with every group of co-located stations counting as one."""
     inputs = Inputs(spark, data)
@@ -33,14 +37,18 @@ def site_weighted_scores(spark: SparkSession, data: DataSource, *, metres: float
     return scores.site_scores(pairing.pairs(), broadcast_if_small(*materialize_counted(groups)))
 
 
-def lagged_ensemble_scores(spark: SparkSession, data: DataSource, *, lag_hours: int = 48) -> DataFrame:
+def lagged_ensemble_scores(
+    spark: SparkSession, data: DataSource, *, lag_hours: int = 48, pairs: Location | None = None
+) -> DataFrame:
     """Whether the lagged ensemble beats the newest run at the stations, and if its spread is honest."""
-    return scores.ensemble_scores(forecast_obs_pairs(spark, data), lag_hours)
+    return scores.ensemble_scores(_pairs(spark, data, pairs), lag_hours)
 
 
-def error_quantiles_approx(spark: SparkSession, data: DataSource) -> DataFrame:
+def error_quantiles_approx(
+    spark: SparkSession, data: DataSource, *, pairs: Location | None = None
+) -> DataFrame:
     """Estimate the median and the tails of the errors by model and lead day."""
-    return scores.error_quantiles(forecast_obs_pairs(spark, data))
+    return scores.error_quantiles(_pairs(spark, data, pairs))
 
 
 def state_scorecard(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -62,9 +70,9 @@ def worst_stations(
     return scores.worst_stations(pairs, n_places, least_pairs)
 
 
-def rolling_score_trend(spark: SparkSession, data: DataSource) -> DataFrame:
+def rolling_score_trend(spark: SparkSession, data: DataSource, *, pairs: Location | None = None) -> DataFrame:
     """Track each model's temperature error day by day, with a trailing week, to spot decline."""
-    return scores.rolling_trend(forecast_obs_pairs(spark, data))
+    return scores.rolling_trend(_pairs(spark, data, pairs))
 
 
 def skill_against_climatology(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -85,35 +93,47 @@ def skill_against_persistence(spark: SparkSession, data: DataSource) -> DataFram
 
 
 def precipitation_contingency(
-    spark: SparkSession, data: DataSource, *, thresholds: Sequence[int] = PRECIPITATION_LEVELS[1:]
+    spark: SparkSession,
+    data: DataSource,
+    *,
+    thresholds: Sequence[int] = PRECIPITATION_LEVELS[1:],
+    pairs: Location | None = None,
 ) -> DataFrame:
     """Count hits, misses and false alarms of daily rain at each of the map's levels."""
-    return scores.rain_contingency(forecast_obs_pairs(spark, data), sorted(thresholds))
+    return scores.rain_contingency(_pairs(spark, data, pairs), sorted(thresholds))
 
 
 def rain_fractions_skill(
-    spark: SparkSession, data: DataSource, *, box_degrees: Sequence[int] = (1, 2, 4)
+    spark: SparkSession,
+    data: DataSource,
+    *,
+    box_degrees: Sequence[int] = (1, 2, 4),
+    pairs: Location | None = None,
 ) -> DataFrame:
     """The spatial scale at which rain forecasts become useful, forgiving small displacements."""
-    return scores.fractions_skill(forecast_obs_pairs(spark, data), box_degrees)
+    return scores.fractions_skill(_pairs(spark, data, pairs), box_degrees)
 
 
-def model_head_to_head(spark: SparkSession, data: DataSource) -> DataFrame:
+def model_head_to_head(spark: SparkSession, data: DataSource, *, pairs: Location | None = None) -> DataFrame:
     """Compare the two models fairly, on exactly the same runs, stations and days."""
-    matched = comparison.matches(forecast_obs_pairs(spark, data), SCORED_VARIABLES)
+    matched = comparison.matches(_pairs(spark, data, pairs), SCORED_VARIABLES)
     return comparison.head_to_head(matched)
 
 
 def model_gap_bootstrap(
-    spark: SparkSession, data: DataSource, *, n_resamples: int = 4000
+    spark: SparkSession, data: DataSource, *, n_resamples: int = 4000, pairs: Location | None = None
 ) -> DataFrame:
     """Tell whether one model's advantage in temperature is more than chance."""
-    matched = comparison.matches(forecast_obs_pairs(spark, data), ["tmax"])
+    matched = comparison.matches(_pairs(spark, data, pairs), ["tmax"])
     return comparison.bootstrap_gap(matched, n_resamples)
 
 
 def tmax_model_blend(
-    spark: SparkSession, data: DataSource, *, test_from: date = study.TEST_FROM
+    spark: SparkSession, data: DataSource, *, test_from: date = study.TEST_FROM, pairs: Location | None = None
 ) -> DataFrame:
     """Learn for each lead day how to weight the two models, and test the blend on later days."""
-    return comparison.blend(comparison.matches(forecast_obs_pairs(spark, data), ["tmax"]), test_from)
+    return comparison.blend(comparison.matches(_pairs(spark, data, pairs), ["tmax"]), test_from)
+
+
+def _pairs(spark: SparkSession, data: DataSource, stored: Location | None) -> DataFrame:
+    return read_table(spark, stored) if stored else forecast_obs_pairs(spark, data)

@@ -18,8 +18,9 @@ _TRANSFER_SIZES = {"fetchsize": "10000", "batchsize": "10000"}
 class JdbcTable:
     """One table, read in parallel ranges and appended to in a single transaction.
 
-    `options` go to Spark's JDBC source unchanged (`user`, `password`, ...). With a numeric or date
-    `split_column`, reads use `n_splits` connections. Names are always quoted, so case matters.
+    `options` go to Spark's JDBC source unchanged (`user`, `password`, ...). Reads use `n_splits`
+    connections, by ranges of `split_column`, which defaults to the first integer or date column.
+    Names are always quoted, so case matters.
     """
 
     def __init__(
@@ -46,11 +47,12 @@ class JdbcTable:
     def read(self) -> DataFrame:
         """The table; Spark pushes filters and column choices down to the database."""
         reader = self._reader().option("dbtable", self._name(self.schema, self.table))
-        if self.split_column:
-            low, high = self._range(self.split_column)
+        splittable = (name for name, kind in reader.load().dtypes if kind in ("int", "bigint", "date"))
+        if split_column := self.split_column or next(splittable, None):
+            low, high = self._range(split_column)
             if low is not None:
                 reader = reader.options(
-                    partitionColumn=self.split_column,
+                    partitionColumn=split_column,
                     lowerBound=str(low),
                     upperBound=str(high),
                     numPartitions=self.n_splits,
