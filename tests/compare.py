@@ -12,11 +12,15 @@ from verigrid import definitions
 
 def defined(name: str, data: str) -> pa.Table:
     """Run a SQL definition over a folder of tables."""
+    return evaluated(definitions.statement(name), data)
+
+
+def evaluated(statement: str, data: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(database.sql(definitions.statement(name)))
+        return pa.table(database.sql(statement))
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
