@@ -58,7 +58,8 @@ def test_spans_are_cut_and_mostly_contaminated_documents_go(spark):
     kept = decontamination.decontaminate(docs, benchmark)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "text") == [(0, f"{filler} () end"), (3, texts[3]), (4, None)]
-    found = rows(decontamination.find_contamination(docs, benchmark), "doc_id", "hits", "longest_match", "item_coverage")
+    matches = decontamination.find_contamination(docs, benchmark)
+    found = rows(matches, "doc_id", "hits", "longest_match", "item_coverage")
     assert found[:2] == [(0, [(60, 72)], 12, 3 / 31), (1, [(60, 100)], 40, 1.0)]
 
 
@@ -74,7 +75,8 @@ def test_automaton_tracks_the_longest_match_across_lanes(items, noise):
     items = ["a", "b", *items, *(item * 9 for item in items[:1])]
     stream = noise + items[-1] + noise
     automaton = suffix_automaton.build(item.encode() for item in items)
-    lengths, _ = suffix_automaton.longest_matches(automaton, np.array(list(stream.encode())), np.array([0, len(stream)]))
+    tokens = np.array(list(stream.encode()), int)
+    lengths, _ = suffix_automaton.longest_matches(automaton, tokens, np.array([0, len(stream)]))
     for end, length in enumerate(lengths, 1):
         assert any(stream[end - length : end] in item for item in items)
         assert length == end or not any(stream[end - length - 1 : end] in item for item in items)

@@ -76,7 +76,9 @@ def test_broken_markup_is_tolerated(html, expected):
 def test_alignment_is_a_longest_common_subsequence(one, other):
     @cache
     def longest(i, j):
-        return i and j and max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (one[i - 1] == other[j - 1]))
+        if not i or not j:
+            return 0
+        return max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (one[i - 1] == other[j - 1]))
 
     places, remaining = extraction.common_subsequence(one, other), iter(other)
     assert places == sorted(set(places)) and all(one[place] in remaining for place in places)

@@ -55,6 +55,16 @@ def test_dense_small_sets_at_another_threshold(spark):
     assert rows(found) == brute_force(docs, 1, 60)
 
 
+def test_the_join_has_every_link_between_classes_once(spark):
+    draw = random.Random(2)
+    sets = [set(draw.sample("abcdefghijkl", draw.randint(1, 11))) for _ in range(200)]
+    joined = jaccard.jaccard_join(documents(spark, list(enumerate(map(" ".join, sets)))), n_words=1)
+    assert rows(joined.members) == [(n, len(own), sets.index(own)) for n, own in enumerate(sets)]
+    pairs = combinations(sorted(set(map(sets.index, sets))), 2)
+    scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert rows(joined.pairs) == [pair for pair in scored if pair[3] >= 0.75]
+
+
 def test_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     texts = ["a b c d e f g h", "a b c d e f g", "k l m n o p q", "k l m n o p", None, None]
     docs = documents(spark, [*enumerate(texts), (2, texts[2])])

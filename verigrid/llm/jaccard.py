@@ -12,6 +12,7 @@ can be in no intersection, so they are counted but never stored.
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,37 @@ PAIRS_PER_POSTING = 256
 _WHITE_SPACE = b" \t\n\v\f\r"
 
 
+class JaccardJoin(NamedTuple):
+    """`members` has each row's `doc_id`, `n_shingles` and `class_id`, the smallest id with the same set.
+
+    `pairs` has each link between two classes once: `class_a`, `class_b`, `n_common` and `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, n_orders: int = N_ORDERS
+) -> JaccardJoin:
+    """Every link between different sets, under the rules of `near_duplicate_groups`.
+
+    Copies are one class, but n different near copies can have n^2 / 2 links. To deduplicate, use the
+    groups, which are found without most of those.
+    """
+    digests, classes, sets = _prepared(keyed(docs.select("doc_id", "text")), n_words, percent)
+    holders = _prefix_postings(sets, percent)
+    # The smaller set of a pair reaches at least its own size.
+    pairs = _verified(_candidates(holders.where("reach >= size"), holders), sets, percent, n_orders, every_link=True)
+    for side in "ab":
+        pairs = pairs.join(classes.selectExpr(f"key AS {side}", f"doc_id AS class_{side}", f"size AS n_{side}"), side)
+    members = digests.join(classes.select("digest", F.col("doc_id").alias("class_id")), "digest", "left")
+    return JaccardJoin(
+        members.selectExpr("doc_id", "size AS n_shingles", "coalesce(class_id, doc_id) AS class_id"),
+        pairs.selectExpr("class_a", "class_b", "n_common", "n_common / (n_a + n_b - n_common) AS jaccard"),
+    )
+
+
 @releasing_stages
 def near_duplicate_groups(
     docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, n_orders: int = N_ORDERS
@@ -62,17 +94,22 @@ def drop_near_duplicates(
     return restored(rows.join(later, "key", "left_anti"), docs)
 
 
-def _members(rows: DataFrame, n_words: int, percent: int, n_orders: int) -> DataFrame:
-    """Each row's `key`, `doc_id` and `size`, and the key (`component`) and id of its group's first row."""
-    if n_words < 1 or n_orders < 1 or not 0 < percent <= 100:
-        raise ValueError("n_words and n_orders must be positive, and percent from 1 to 100")
+def _prepared(rows: DataFrame, n_words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `_digests` of all rows, the first row of each class of equal sets, and their `_shared_sets`."""
+    if n_words < 1 or not 0 < percent <= 100:
+        raise ValueError("n_words must be positive, and percent from 1 to 100")
     texts = rows.select("key", F.col("doc_id").cast("long").alias("doc_id"), utf8())
     digests, measured = materialize_measured(_digests(texts, n_words), n_shingles=F.sum("size"))
 
     # Equal sets are one node of the join, however many copies there are.
     classes = digests.where("size > 0").groupBy("digest", "size")
     classes = materialize(classes.agg(F.min("key").alias("key"), F.min("doc_id").alias("doc_id")))
-    sets = materialize(_shared_sets(texts, classes, measured["n_shingles"] or 0, n_words, percent))
+    return digests, classes, materialize(_shared_sets(texts, classes, measured["n_shingles"] or 0, n_words, percent))
+
+
+def _members(rows: DataFrame, n_words: int, percent: int, n_orders: int) -> DataFrame:
+    """Each row's `key`, `doc_id` and `size`, and the key (`component`) and id of its group's first row."""
+    digests, classes, sets = _prepared(rows, n_words, percent)
     labelled = with_labels(classes.select("key", "digest"), "key", _labels(sets, percent, n_orders))
     firsts = classes.select(F.col("key").alias("component"), F.col("doc_id").alias("component_id"))
     labelled = materialize(labelled.drop("key").join(firsts, "component"))
@@ -246,24 +283,28 @@ def _candidates(pivots: DataFrame, holders: DataFrame) -> DataFrame:
     return met.groupBy(a.alias("a"), b.alias("b")).agg(F.min(batch).alias("batch"))
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, percent: int, n_orders: int) -> DataFrame:
-    """Enough true links among the candidates to connect all that they connect.
+def _verified(
+    candidates: DataFrame, sets: DataFrame, percent: int, n_orders: int, every_link: bool = False
+) -> DataFrame:
+    """The true links among the candidates: every one, or enough to connect all that they connect.
 
     A set travels once for each batch that needs it, not once for each pair.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(arrays.slices(batches, "shared", 4 << 20), "batch"):
-            a, b = np.array(list(_spanning_links(batch, percent, n_orders)), np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"a": a.copy(), "b": b.copy()})
+            links = np.array(list(_links(batch, percent, n_orders, every_link)), np.int64).reshape(-1, 3)
+            yield pa.record_batch(list(links.T.copy()), ["a", "b", "n_common"])
 
     ends = candidates.selectExpr("batch", "stack(2, a, b, b, NULL) AS (key, partner)")
     wanted = materialize(ends.groupBy("batch", "key").agg(F.collect_list("partner").alias("partners")))
     loaded = wanted.join(sets.select("key", "size", "shared").hint("merge"), "key")
-    return loaded.repartition("batch").sortWithinPartitions("batch", "key").mapInArrow(verify, "a long, b long")
+    batched = loaded.repartition("batch").sortWithinPartitions("batch", "key")
+    return batched.mapInArrow(verify, "a long, b long, n_common long")
 
 
-def _spanning_links(batch: pa.RecordBatch, percent: int, n_orders: int) -> Iterator[tuple[int, int]]:
+def _links(batch: pa.RecordBatch, percent: int, n_orders: int, every_link: bool) -> Iterator[tuple[int, int, int]]:
+    """Compare the sets of the pairs whose prefixes meet under all further orders too."""
     shingles, offsets = arrays.flat(batch["shared"], np.int64)
     keys = batch["key"].to_pylist()
     sizes, shared = dict(zip(keys, batch["size"].to_pylist())), dict(zip(keys, np.split(shingles, offsets[1:-1])))
@@ -281,11 +322,11 @@ def _spanning_links(batch: pa.RecordBatch, percent: int, n_orders: int) -> Itera
 
     for a, partners in zip(keys, batch["partners"].to_pylist()):
         for b in partners:
-            if root(a) != root(b) and all(map(_n_common, prefixes[a], prefixes[b])):
+            if (every_link or root(a) != root(b)) and all(map(_n_common, prefixes[a], prefixes[b])):
                 common = _n_common(shared[a], shared[b])
                 if 100 * common >= percent * (sizes[a] + sizes[b] - common):
                     parents[root(a)] = root(b)
-                    yield a, b
+                    yield a, b, common
 
 
 def _n_common(one: np.ndarray, other: np.ndarray) -> int:
