@@ -66,6 +66,7 @@ def longest_matches(automaton: Automaton, tokens: np.ndarray, offsets: np.ndarra
 
     Every token must occur in the automaton. A lane runs on into the next for as long as its match
     reaches back beyond that lane's start, and overwrites what was found there, so lengths are exact.
+    Lanes that it passes entirely stop and leave their work to it, so a long match is followed once.
     """
     n_lanes = -(-np.diff(offsets) // _LANE)
     at = np.repeat(offsets[:-1], n_lanes) + arrays.ranges(np.zeros_like(n_lanes), n_lanes) * _LANE
@@ -85,7 +86,9 @@ def longest_matches(automaton: Automaton, tokens: np.ndarray, offsets: np.ndarra
             length[waiting] = automaton.longest[state[waiting]]
         lengths[at], states[at] = length, state
         at += 1
-        going = (at < end) & (at - length < next_lane)
+        leading = np.append(True, at[:-1] < next_lane[1:])
+        next_lane[leading] = next_lane[np.roll(leading, -1)]
+        going = leading & (at < end) & (at - length < next_lane)
         at, next_lane, end, state, length = (lanes[going] for lanes in (at, next_lane, end, state, length))
     return lengths, states
 
