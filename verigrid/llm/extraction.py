@@ -42,7 +42,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = keyed(pages.select("page_id", "url", utf8("html")), "page_id", "html")
     outlines = materialize(_outlines(rows))
     paired = outlines.join(materialize(_neighbours(outlines)), ["host", "path"])
-    shared = materialize(paired.mapInArrow(_aligned, "key long, shared array<int>"))
+    aligned = paired.mapInArrow(_aligned, "key long, shared array<int>")
+    # These lists grow with the pages and compress too well to be judged by their files, so never broadcast.
+    shared = materialize(aligned.where("size(shared) > 0")).hint("merge")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "html"):
