@@ -10,7 +10,7 @@ from tests.compare import assert_same, rows
 from tests.samples import report
 from verigrid.operators.replication import append_new, high_water_mark
 from verigrid.plans import replication
-from verigrid.plans.observations import obs_daily
+from verigrid.plans.observations import obs_daily, obs_daily_in_database
 from verigrid.sources import schemas
 from verigrid.sources.jdbc import JdbcTable
 from verigrid.sources.locations import open_table, read_table
@@ -83,6 +83,17 @@ def test_a_database_table_is_read_in_parallel_without_naming_a_column(spark, tar
     assert replica.read().select(F.spark_partition_id()).distinct().count() == 3
 
 
+@pytest.mark.parametrize("target", ["database"], indirect=True)
+def test_a_database_rolls_days_up_as_spark_does(spark, target):
+    reports = [report(1, TENTH), report(2, TENTH, "1", 95.0, 9999.9), report(3, TENTH, rain=99.9), report(4, None)]
+    reports += [report(5, ELEVENTH, tmin=None), report(6, ELEVENTH, tmax=9999.9)]
+    source = open_table(spark, {**target, "options": {"createTableColumnTypes": "station VARCHAR(11)"}})
+    source.append(spark.createDataFrame(reports, schemas.REPORTS.ddl))
+    days = obs_daily_in_database(spark, source=target)
+    assert rows(days, "obs_date", "n_reports") == [(TENTH, 2), (ELEVENTH, 1)]
+    assert_same(days, obs_daily(spark, {"obs_raw": target}))
+
+
 def test_a_stream_that_stops_after_its_append_does_not_repeat_it(spark, tmp_path, target, monkeypatch):
     def load():
         return replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out", target=target)

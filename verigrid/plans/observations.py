@@ -14,7 +14,8 @@ from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
 from verigrid.sources import schemas
 from verigrid.sources.folders import BY_OBSERVED_MONTH, KeyedTable
-from verigrid.sources.locations import DataSource
+from verigrid.sources.jdbc import JdbcTable
+from verigrid.sources.locations import DataSource, Location
 
 
 def obs_daily(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -22,6 +23,11 @@ def obs_daily(spark: SparkSession, data: DataSource) -> DataFrame:
     return Inputs(spark, data).days
 
 
+def obs_daily_in_database(spark: SparkSession, *, source: Location) -> DataFrame:
+    """The rows of `obs_daily`, rolled up inside the database that holds the reports."""
+    return observations.daily_in_database(JdbcTable(spark, **source))
+
+
 def validate_observations(
     spark: SparkSession, data: DataSource, *, output: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Database tables over JDBC. The caller supplies the address and the credentials."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from functools import cached_property
 from typing import Any
@@ -46,18 +46,21 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The table; Spark pushes filters and column choices down to the database."""
-        reader = self._reader().option("dbtable", self._name(self.schema, self.table))
-        splittable = (name for name, kind in reader.load().dtypes if kind in ("int", "bigint", "date"))
-        if split_column := self.split_column or next(splittable, None):
-            low, high = self._range(split_column)
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_column,
-                    lowerBound=str(low),
-                    upperBound=str(high),
-                    numPartitions=self.n_splits,
-                )
-        return reader.load()
+        splittable = (name for name, kind in self._types() if kind in ("int", "bigint", "date"))
+        return self._read(self._name(self.schema, self.table), self.split_column or next(splittable, None))
+
+    def aggregate(self, by: Sequence[str], measures: Mapping[str, str], condition: str) -> DataFrame:
+        """Have the database group the rows that meet a condition, in ranges of the last column of `by`.
+
+        `measures` and `condition` are SQL, in which `{name}` stands for that column in any letter case.
+        """
+        stored = {name.lower(): name for name, _ in self._types()}
+        quoted = {name: self._name(own) for name, own in stored.items()}
+        keys = ", ".join(quoted[name] for name in by)
+        values = ", ".join(f"{sql.format_map(quoted)} AS {self._name(name)}" for name, sql in measures.items())
+        rows = f"{self._name(self.schema, self.table)} WHERE {condition.format_map(quoted)}"
+        groups = self._read(f"(SELECT {keys}, {values} FROM {rows} GROUP BY {keys}) grouped", stored[by[-1]])
+        return groups.toDF(*by, *measures)
 
     def latest(self, column: str) -> Any:
         """The greatest value of a column, computed by the database; None if it has none."""
@@ -91,6 +94,17 @@ class JdbcTable:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _types(self) -> list[tuple[str, str]]:
+        return self._read(self._name(self.schema, self.table), None).dtypes
+
+    def _read(self, source: str, split_column: str | None) -> DataFrame:
+        reader = self._reader().option("dbtable", source)
+        low, high = self._range(split_column) if split_column else (None, None)
+        if low is not None:
+            reader = reader.options(partitionColumn=split_column, numPartitions=self.n_splits)
+            reader = reader.options(lowerBound=str(low), upperBound=str(high))
+        return reader.load()
+
     def _fill(self, table: str, frame: DataFrame) -> None:
         self._writer(frame, table).mode("append").save()
 
