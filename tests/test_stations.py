@@ -9,6 +9,7 @@ from verigrid.operators import colocation, neighbours, proximity
 from verigrid.operators.grid import Grid, clip
 from verigrid.operators.regions import join_regions
 from verigrid.plans import stations as jobs
+from verigrid.runtime import materialize
 from verigrid.sources import schemas
 
 
@@ -54,7 +55,7 @@ def test_positions_carry_their_coordinate_system(spark, odd_data):
 
 
 def test_merging_an_export_again_adds_and_moves_nothing(spark, odd_data, tmp_path):
-    first, second = (jobs.station_registry_merge(spark, odd_data, output=str(tmp_path)) for _ in "12")
+    first, second = (materialize(jobs.station_registry_merge(spark, odd_data, output=str(tmp_path))) for _ in "12")
     assert {("added",), ("moved",)} < set(rows(first, "change"))
     assert set(rows(second, "change")) == {("registry_only",), ("unchanged",)}
     assert rows(first, *schemas.STATIONS.columns) == rows(second, *schemas.STATIONS.columns)
@@ -94,10 +95,11 @@ def test_nearest_stations_match_all_pairs(crowded, monkeypatch, crowded_candidat
 
 
 def test_candidates_in_a_crowd_of_a_few_metres_grow_linearly(spark, monkeypatch):
-    candidates, n_met = proximity.PointIndex.candidates, []
+    candidates, n_candidates = proximity.PointIndex.candidates, []
 
     def counting(index, frontier):
-        n_met.append(frontier.cells.agg(F.sum("n_points")).first()[0])
+        assert frontier.cells.agg(F.sum("n_points")).first()[0] < 500 * index.n_points
+        n_candidates.append(candidates(index, frontier).count())
         return candidates(index, frontier)
 
     monkeypatch.setattr(proximity.PointIndex, "candidates", counting)
@@ -109,7 +111,7 @@ def test_candidates_in_a_crowd_of_a_few_metres_grow_linearly(spark, monkeypatch)
         metres[range(len(metres)), range(0, n_stations, 20)] = np.inf
         nearest = np.reshape([int(row[2]) for row in found], (n_stations, 5))[::20]
         assert nearest.tolist() == np.argsort(metres.round(), axis=1, kind="stable")[:, :5].tolist()
-    assert n_met[1] < min(6 * n_met[0], 8000**2 / 20)
+    assert n_candidates[1] < 6 * n_candidates[0]
 
 
 def test_node_neighbours_match_all_pairs(spark, crowded):
