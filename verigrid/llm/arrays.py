@@ -25,10 +25,16 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about `n_bytes` in one column."""
     for batch in batches:
+        release_memory()
         for start, end in spans_of_weight(pc.binary_length(batch[column]).fill_null(0).to_numpy(), n_bytes):
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Return what Arrow's allocator has kept from earlier work, which NumPy cannot reuse."""
+    pa.default_memory_pool().release_unused()
+
+
 def spans_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into spans that weigh no more than `limit` without their last element."""
     cuts = run_starts((np.cumsum(weights) - weights) // limit).tolist()

@@ -18,8 +18,11 @@ from verigrid.llm import arrays
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A worker remembers the ids of words up to this many bytes of words and ids.
-_MEMORY_BYTES = 48 << 20
-_SLICE_BYTES = 4 << 20
+_MEMORY_BYTES = 40 << 20
+_IDS = pa.list_(pa.int32())
+_MEMORY = pa.schema({"piece": pa.binary(), "ids": _IDS})
+
+_SLICE_BYTES = 2 << 20
 _CALL_BYTES = 32 << 10
 
 # What a byte says about the character that it starts. The four lead bytes left out of the last
@@ -56,11 +59,14 @@ class Encoder:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of batches with a binary `text`, each with its ids and the offsets of its rows in them."""
         for batch in arrays.slices(batches, n_bytes=_SLICE_BYTES):
-            data, offsets = arrays.flat(batch["text"])
-            cuts = self._cuts(data, offsets)
-            pieces = arrays.binary(data, cuts).dictionary_encode()
-            ids = self._ids(pieces.dictionary).take(pieces.indices)
-            yield batch, ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+            yield batch, *self._encode(*arrays.flat(batch["text"]))
+            arrays.release_memory()
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cuts = self._cuts(data, offsets)
+        pieces = arrays.binary(data, cuts).dictionary_encode()
+        ids = self._ids(pieces.dictionary).take(pieces.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The places at which texts can be cut without changing their tokens."""
@@ -81,27 +87,24 @@ class Encoder:
 
     def _ids(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces, from memory or else from the library."""
-        state = self._worker_state()
-        wanted = pc.index_in(state["pieces"], pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(wanted) + np.arange(len(new))
-        known = pa.concat_arrays([state["pieces"], new])
-        ids = pa.concat_arrays([state["ids"], *_library_ids(state["tokenizer"], new)])
-        # The words met first are the frequent ones, so a full memory keeps those.
-        n_kept = len(known) if known.nbytes + ids.nbytes <= _MEMORY_BYTES else len(wanted) // 2
-        state.update(pieces=known[:n_kept], ids=ids[:n_kept])
-        return ids.take(places)
-
-    def _worker_state(self) -> dict:
+        tokenizer, memory = self._worker_state()
+        known = pa.Table.from_batches(memory, _MEMORY)
+        places = pc.index_in(known["piece"], pieces)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), found)
+        learnt = list(_library_ids(tokenizer, pieces.take(missing)))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *learnt, pa.array([], _IDS)])
+        if known.nbytes > _MEMORY_BYTES:
+            # The words met first are the frequent ones, so a full memory keeps those.
+            del memory[len(memory) // 2 :]
+        if learnt:
+            memory.append(pa.record_batch([pieces.take(missing), pa.concat_arrays(learnt)], _MEMORY))
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _worker_state(self) -> tuple[Tokenizer, list[pa.RecordBatch]]:
         shared, worker = self.shared.value, threading.get_ident()
         if worker not in shared:
-            shared[worker] = {
-                "tokenizer": Tokenizer.from_str(shared["definition"]),
-                "pieces": pa.array([], pa.binary()),
-                "ids": pa.array([], pa.list_(pa.int32())),
-            }
+            shared[worker] = Tokenizer.from_str(shared["definition"]), []
         return shared[worker]
 
 
