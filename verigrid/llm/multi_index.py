@@ -192,11 +192,14 @@ def _each_of(count: Column | int, name: str) -> Column:
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "key"))
     best = scores.withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", *scores.columns[3:])
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _needed_depth(entries: DataFrame, cells: Cells, trial: pa.Table, k: int, recall: float) -> int:
-    """The depth at which the `trial` queries reach that share of their true neighbours."""
+    """The depth at which the `trial` queries reach that share of their true neighbours.
+
+    The brute-force search is given each query's place in `trial`, and each entry's cell, as its id.
+    """
     probes = trial.select(["key", "vector"]).append_column("indexed", pa.repeat(True, len(trial)))
     probes = probes.append_column("vec_id", pa.array(np.arange(len(trial))))
     every_code = np.arange(cells.sizes.shape[1], dtype=np.uint16).tobytes()

@@ -1,7 +1,7 @@
 """A tokenised corpus as ordinary Parquet, laid out for selective reads.
 
     PATH/documents   shard, doc_id, shard_start, n_tokens, token_ids array<int>
-    PATH/shards      shard, first_token, n_tokens, n_documents
+    PATH/shards      shard, first_token, n_tokens, n_documents, longest
 
 A shard is one file and one range of ids, sorted by `doc_id`. Token ids are dictionary-encoded and the
 rising columns delta-encoded. Row groups and pages have set sizes, and the page indexes let a reader
@@ -80,11 +80,10 @@ def write_tokens(
     encoded = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _DOCUMENTS)
     encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
 
-    sizes = _documents(spark, path).groupBy("shard")
-    sizes = sizes.agg(F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_documents"))
+    sizes = (F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_documents"), F.max("n_tokens").alias("longest"))
+    shards = _documents(spark, path).groupBy("shard").agg(*sizes)
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards = sizes.select("shard", first_token.alias("first_token"), "n_tokens", "n_documents")
-    shards.write.parquet(f"{path}/shards")
+    shards.select("shard", first_token.alias("first_token"), *shards.columns[1:]).write.parquet(f"{path}/shards")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -99,10 +98,11 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
     """The tokens from `start` up to `end` of the whole stream, as pieces in the form of `read_tokens`."""
     first_token = F.col("first_token")
     shards = _shards(spark, path).where((first_token < end) & (first_token + F.col("n_tokens") > start))
-    ends = (F.zeroifnull(extreme(name)) for extreme in (F.min, F.max) for name in ("shard", "first_token"))
-    first, _, last, last_token = shards.agg(*ends).first()
-    shard = F.col("shard")
-    pages = shard.between(first, last) & ((shard < last) | (F.col("shard_start") < end - last_token))
+    # Only the first and the last shard of the range are cut, each by a bound on `shard_start`.
+    earliest, latest = F.min_by(start - first_token - F.col("longest"), "shard"), F.max_by(end - first_token, "shard")
+    first, last, earliest, latest = map(F.lit, shards.agg(F.min("shard"), F.max("shard"), earliest, latest).first())
+    shard, offset = F.col("shard"), F.col("shard_start")
+    pages = shard.between(first, last) & ((shard > first) | (offset > earliest)) & ((shard < last) | (offset < latest))
     documents = _located(_documents(spark, path).where(pages), shards)
     begin = F.greatest("start", F.lit(start))
     length = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - begin
