@@ -5,16 +5,24 @@ import numpy as np
 
 def spline(knots: np.ndarray, values: np.ndarray, targets: np.ndarray, damping=1e-9) -> np.ndarray:
     """The damped biharmonic spline through one column of values, by a full SVD."""
-
-    def green(points):
-        r = np.hypot(*(points[:, None, axis] - knots[:, axis] for axis in (0, 1)))
-        return r**2 * (np.log(np.where(r > 0, r, 1)) - 1)
-
-    deviation = green(knots).std(axis=0)
+    deviation = _green(knots, knots).std(axis=0)
     deviation[deviation == 0] = 1
-    left, strength, right = np.linalg.svd(green(knots) / deviation)
+    left, strength, right = np.linalg.svd(_green(knots, knots) / deviation)
     weights = right.T @ (strength / (strength**2 + damping) * (left.T @ np.asarray(values)))
-    return green(targets) @ (weights / deviation)
+    return _green(targets, knots) @ (weights / deviation)
+
+
+def spline_by_qr(knots: np.ndarray, values: np.ndarray, targets: np.ndarray, damping: float) -> np.ndarray:
+    """The same spline as least squares with a row of damping per knot, which is quicker for thousands."""
+    n, system = len(knots), _green(knots, knots)
+    deviation = system.std(axis=0)
+    upper = np.linalg.qr(np.vstack([np.c_[system / deviation, values], np.eye(n, n + 1) * np.sqrt(damping)]), "r")
+    return _green(targets, knots) @ (np.linalg.solve(upper[:n, :n], upper[:n, n]) / deviation)
+
+
+def _green(points: np.ndarray, knots: np.ndarray) -> np.ndarray:
+    r = np.hypot(*(points[:, None, axis] - knots[:, axis] for axis in (0, 1)))
+    return r**2 * (np.log(np.where(r > 0, r, 1)) - 1)
 
 
 def mercator(longitude, latitude, lat_ts: float) -> np.ndarray:

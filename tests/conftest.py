@@ -5,6 +5,9 @@ import pytest
 from tests import samples
 from verigrid import runtime
 
+# Tests run thousands of tiny queries, which never repay the optimising compiler.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,9 +15,10 @@ def spark(tmp_path_factory):
     session = runtime.build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

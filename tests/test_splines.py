@@ -10,7 +10,10 @@ from tests.compare import defined, rows
 from verigrid.operators import spline_system, splines
 from verigrid.operators.splines import Splines
 from verigrid.plans import surfaces
+from verigrid.plans.verification import grid_lead_window
 from verigrid.runtime import materialize
+from verigrid.settings import COUNTRY
+from verigrid.sources import schemas
 from verigrid.sources.locations import read_table
 
 XY = ["x", "y"]
@@ -71,20 +74,41 @@ def test_tiles_stay_small_and_close_to_the_exact_surface_under_crowding(spark, n
             assert np.sqrt(np.mean(part**2)) < share * own.value.std()
 
 
-def test_surfaces_of_many_blocks_equal_the_fit_in_one_piece(spark):
+@pytest.mark.parametrize("damping", [1e-9, 1.0])
+def test_a_grid_from_5001_stations_is_the_exact_spline(spark, tmp_path, damping):
     random = np.random.default_rng(10)
-    knots, targets = random.uniform(-1.2e7, -0.8e7, (5001, 2)), random.uniform(-1.2e7, -0.8e7, (500, 2))
-    knots[::3] = knots[0] + random.normal(0, 1e4, (1667, 2))
+    places, inches = random.uniform([-101, 33], [-91, 41], (5001, 2)), random.uniform(0, 2, 5001)
+    places[::3] = random.normal([-96, 36], 0.05, (1667, 2))
+    day = samples.RUN.date()
+    for layout, table in [
+        (schemas.STATIONS, [(str(n), *place) for n, place in enumerate(places)]),
+        (schemas.REPORTS, [samples.report(n, day, str(n), rain=rain) for n, rain in enumerate(inches)]),
+        (schemas.GFS, [(samples.RUN, day, 35, -97, 1, None, None)]),
+        (schemas.REGIONS, [(1, COUNTRY.name, None, None, [[samples.box(-102, 32, -90, 42)]])]),
+    ]:
+        samples.deliver(tmp_path, layout, table)
+    nodes = grid_lead_window(spark, str(tmp_path), grid=samples.GRID, damping=damping).toPandas()
+    knots, targets = (
+        brute_force.mercator(*own.T, places[:, 1].mean()) for own in (places, nodes[["longitude", "latitude"]].values)
+    )
+    assert set(nodes.n_stations) == {5001}
+    exact = brute_force.spline_by_qr(knots, inches * 25.4, targets, damping)
+    np.testing.assert_allclose(nodes.precipitation, exact, atol=1e-3)
+
+
+def test_surfaces_of_different_numbers_of_blocks_are_fitted_together(spark, monkeypatch):
+    monkeypatch.setattr(splines, "BLOCK_STATIONS", 100)
+    random = np.random.default_rng(11)
+    knots, targets = random.uniform(-1.2e7, -0.8e7, (2, 350, 2))
     points = pd.DataFrame(knots, columns=XY).assign(value=random.normal(20, 10, len(knots)), lat_ts=37.0)
-    sizes = {1e-9: 5001, 1.0: 2001, 1e-3: 50}
+    sizes = {1e-9: 350, 1.0: 101, 1e-3: 50}
     frame = spark.createDataFrame(pd.concat(points[:n].assign(own=damping) for damping, n in sizes.items()))
     patches = Splines.fit(frame, ["own"], ["value"], damping=F.col("own")).patches.collect()
     assert {patch.own: len(patch.x) for patch in patches} == sizes
     for patch in patches:
         own = points[: len(patch.x)]
-        weights = spline_system.solve(own[XY].values, own[["value"]].values, np.ones(len(own)), patch.own)
-        fitted = spline_system.evaluate(np.column_stack([patch.x, patch.y]), np.c_[patch.value], targets)
-        np.testing.assert_allclose(fitted, spline_system.evaluate(own[XY].values, weights, targets), atol=1e-3)
+        fitted = spline_system.evaluate(np.column_stack([patch.x, patch.y]), np.c_[patch.value], targets)[:, 0]
+        np.testing.assert_allclose(fitted, brute_force.spline(own[XY].values, own.value, targets, patch.own), atol=1e-4)
 
 
 @pytest.fixture(scope="module")
