@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.runtime import materialize, releasing_stages
 from verigrid.sources.locations import DataSource, locate, read_table
 
+# Beyond this many groups, a task works through several, one after another.
+_STAGE_TASKS = 100_000
+
 
 def table(spark: SparkSession, data: DataSource, name: str) -> DataFrame:
     return read_table(spark, locate(data, name))
@@ -58,6 +61,11 @@ def n_parts(total: int | None, per_part: int) -> int:
     return max(1, -(-(total or 0) // per_part))
 
 
+def evenly_grouped(rows: DataFrame, part: str, count: int) -> GroupedData:
+    """Group rows by an int from 0 below `count`, dealt evenly to as many tasks as a stage can bear."""
+    return rows.repartitionById(min(count, _STAGE_TASKS), part).groupBy(part)
+
+
 def _carried_names(docs: DataFrame) -> list[str]:
     names = (name.lower() for name in docs.columns)
     return [name if name in ("doc_id", "text") else f"carried_{place}" for place, name in enumerate(names)]

@@ -10,7 +10,7 @@ can be in no intersection, so they are counted but never stored.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -186,11 +186,10 @@ def _shared_sets(texts: DataFrame, classes: DataFrame, n_shingles: int, n_words:
             }
         )
 
-    n_blocks = n_parts(n_shingles, postings.BUCKET_POSTINGS)
-    found = postings.shared_postings(texts, lambda column: _shingle_sets(column, n_words), n_shingles, n_blocks)
-    blocks = classes.select("key", "size", postings.block_of(F.col("key"), n_blocks).alias("block"))
+    n_blocks, extract = n_parts(n_shingles, postings.BUCKET_POSTINGS), partial(_shingle_sets, n_words=n_words)
+    blocks = postings.with_shared_postings(classes.select("key", "size"), texts, extract, n_shingles, n_blocks)
     result = "key long, size long, n_shared long, shared binary, prefix array<long>, counts array<long>"
-    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(ordered, result)
+    return blocks.applyInArrow(ordered, result)
 
 
 def _prefix_length(n_shared: np.ndarray | int, size: np.ndarray | int, percent: int) -> np.ndarray | int:

@@ -9,11 +9,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from verigrid.llm import arrays
-from verigrid.llm.corpus import n_parts
+from verigrid.llm.corpus import evenly_grouped, n_parts
 from verigrid.operators.arrow import portions_of
 
 BUCKET_POSTINGS = 1 << 20
@@ -27,12 +27,14 @@ _MOST_CROWDED = 1 << 21
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def shared_postings(texts: DataFrame, extract: Extractor, n_postings: int, n_blocks: int) -> DataFrame:
-    """The postings of `texts` (`key`, binary `text`) whose fingerprint occurs more than once.
+def with_shared_postings(
+    rows: DataFrame, texts: DataFrame, extract: Extractor, n_postings: int, n_blocks: int
+) -> PandasCogroupedOps:
+    """Blocks of `rows`, each with the postings of its keys whose fingerprint occurs more than once.
 
-    Returns rows for each `block_of` a key, which `unpacked` turns into fingerprints, keys and
-    counts. A fingerprint has the same count wherever it occurs, which is exact below `CROWD`.
-    `n_postings`, a rough total, sets the number of buckets.
+    Postings come from `texts` (`key`, binary `text`), and `unpacked` turns a block's into fingerprints,
+    keys and counts. A fingerprint has the same count wherever it occurs, which is exact unless it is
+    crowded. `n_postings`, a rough total, sets the number of buckets.
     """
     n_buckets = n_parts(n_postings, BUCKET_POSTINGS)
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_fingerprints(texts, extract))
@@ -46,6 +48,7 @@ def shared_postings(texts: DataFrame, extract: Extractor, n_postings: int, n_blo
             yield _packed("bucket", (spots >> 32) * n_buckets >> 32, fingerprints=fingerprints, keys=keys)
 
     def count(bucket: pa.Table) -> pa.Table:
+        arrays.release_memory()
         fingerprints, keys = (arrays.flat(bucket[name], np.int64)[0] for name in ("fingerprints", "keys"))
         order = np.argsort(fingerprints)
         fingerprints = fingerprints[order]
@@ -55,19 +58,21 @@ def shared_postings(texts: DataFrame, extract: Extractor, n_postings: int, n_blo
         shared = counts > 1
         keys = keys[order[shared]]
         found = {"fingerprints": fingerprints[shared], "keys": keys, "counts": counts[shared]}
-        return pa.table(_packed("block", block_of(keys, n_blocks), **found))
+        return pa.table(_packed("block", _block_of(keys, n_blocks), **found))
 
-    dealt = texts.select("key", "text").mapInArrow(deal, "bucket long, fingerprints binary, keys binary")
-    packed = "block long, fingerprints binary, keys binary, counts binary"
-    return dealt.groupBy("bucket").applyInArrow(count, packed)
+    dealt = texts.select("key", "text").mapInArrow(deal, "bucket int, fingerprints binary, keys binary")
+    packed = "block int, fingerprints binary, keys binary, counts binary"
+    shared = evenly_grouped(dealt, "bucket", n_buckets).applyInArrow(count, packed)
+    blocks = rows.withColumn("block", _block_of(F.col("key"), n_blocks).cast("int"))
+    return evenly_grouped(blocks, "block", n_blocks).cogroup(evenly_grouped(shared, "block", n_blocks))
 
 
 def unpacked(block: pa.Table) -> tuple[np.ndarray, ...]:
-    """The fingerprints, keys and counts in some rows of `shared_postings`."""
+    """The fingerprints, keys and counts of a block's postings."""
     return tuple(arrays.flat(block[name], np.int64)[0] for name in ("fingerprints", "keys", "counts"))
 
 
-def block_of(key: Column | np.ndarray, n_blocks: int) -> Column | np.ndarray:
+def _block_of(key: Column | np.ndarray, n_blocks: int) -> Column | np.ndarray:
     """Deal keys into blocks by one step of Lehmer's generator, alike in Spark and in NumPy."""
     prime = 2**31 - 1
     return (key % prime + prime) * 950_706_376 % prime % n_blocks
@@ -113,4 +118,4 @@ def _packed(name: str, targets: np.ndarray, **columns: np.ndarray) -> pa.RecordB
     targets = targets[order]
     offsets = arrays.run_offsets(targets)
     packed = {column: arrays.binary(values[order], offsets) for column, values in columns.items()}
-    return pa.record_batch({name: targets[offsets[:-1]].astype(np.int64), **packed})
+    return pa.record_batch({name: targets[offsets[:-1]].astype(np.int32), **packed})

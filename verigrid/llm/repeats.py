@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.llm import arrays, postings
-from verigrid.llm.corpus import keyed, n_parts, utf8
+from verigrid.llm.corpus import evenly_grouped, keyed, n_parts, utf8
 from verigrid.llm.suffix_sort import sort_suffixes
 from verigrid.operators.arrow import portions_of
 from verigrid.runtime import materialize, materialize_measured, releasing_stages
@@ -81,12 +81,13 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     def repeats_in(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _bucket_repeats(bucket, width)
 
-    shared = postings.shared_postings(texts, fingerprints, 3 * n_bytes // width, n_blocks)
-    blocks = texts.select("key", "text", postings.block_of(F.col("key"), n_blocks).alias("block"))
-    contexts = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(contexts_of, _CONTEXTS)
-    contexts, measured = materialize_measured(contexts, n_bytes=F.sum(F.octet_length("context")))
-    bucket = F.pmod(F.xxhash64("fingerprint"), n_parts(measured["n_bytes"], BUCKET_BYTES))
-    buckets = contexts.where(F.isnotnull("context")).withColumn("bucket", bucket).groupBy("bucket")
+    blocks = postings.with_shared_postings(texts.drop("doc_id"), texts, fingerprints, 3 * n_bytes // width, n_blocks)
+    contexts, measured = materialize_measured(
+        blocks.applyInArrow(contexts_of, _CONTEXTS), n_bytes=F.sum(F.octet_length("context"))
+    )
+    n_buckets = n_parts(measured["n_bytes"], BUCKET_BYTES)
+    bucket = F.pmod(F.xxhash64("fingerprint"), n_buckets).cast("int")
+    buckets = evenly_grouped(contexts.where(F.isnotnull("context")).withColumn("bucket", bucket), "bucket", n_buckets)
     settled = contexts.where(F.isnull("context")).select("key", "start", "end")
     return buckets.applyInArrow(repeats_in, _SPANS).union(settled)
 
