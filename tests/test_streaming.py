@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.compare import assert_same, defined
 from verigrid.sources import files, schemas
-from verigrid.sources.folders import KeyedTable
+from verigrid.sources.folders import FolderTable, KeyedTable
 from verigrid.streaming import forecasts, observations
 from verigrid.streaming.arrivals import commit_once
 
@@ -114,3 +114,17 @@ def test_replica_resumes_and_takes_late_rows_and_old_files(spark, tmp_path):
     dated = [row for row in reports if row[1] and row[1] > date(1970, 1, 1)]
     assert_same(replica.drop("imported_at"), samples.arrow_table(schemas.REPORTS, dated))
     assert replica.select("imported_at").dropna().distinct().count() == 3
+
+
+def test_replica_completes_a_batch_that_was_half_written(spark, tmp_path, monkeypatch):
+    def write_one_row_and_stop(table, batch, mode, again):
+        batch.limit(1).write.parquet(table.path, mode)
+        raise OSError("stopped for the test")
+
+    reports = [samples.report(number // 2, date(2024, 1, 1)) for number in range(4)]
+    samples.deliver(tmp_path, schemas.REPORTS, reports)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(FolderTable, "_write", write_one_row_and_stop)
+        observations.replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out")
+    replica = observations.replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out")
+    assert_same(replica.drop("imported_at"), samples.arrow_table(schemas.REPORTS, reports))

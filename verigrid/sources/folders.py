@@ -73,6 +73,12 @@ class FolderTable:
         """Add rows that the table does not have yet, as a load's stamp ensures."""
         self._staging.apply(self._marked(frame), "append")
 
+    def append_unstaged(self, frame: DataFrame, partly_there: bool) -> None:
+        """`append` for a stream, which offers the same rows again after a stop and so needs no copy."""
+        self._staging.settled_note()
+        was_stopped = partly_there or bool(files.matching(self.spark, f"{self.path}/_temporary"))
+        self._write(self._marked(frame), "append", was_stopped)
+
     def replace(self, frame: DataFrame) -> DataFrame:
         """Make `frame`, which may read this table, its whole contents. Returns it as stored."""
         self._staging.apply(self._marked(frame), "overwrite")

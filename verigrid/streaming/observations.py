@@ -48,7 +48,10 @@ def replicate_observations_stream(
 
     def append(batch: DataFrame, _: int) -> None:
         # Only the first batch after a start can be one that Spark replays.
-        if next(n_batches) or not _has_stamp(replica, batch):
+        is_replay = next(n_batches) == 0 and _has_stamp(replica, batch)
+        if not target:
+            replica.append_unstaged(batch, is_replay)
+        elif not is_replay:
             replica.append(batch)
 
     drain(stamped.writeStream.foreachBatch(append), f"{path}_checkpoint")
