@@ -83,7 +83,7 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
         common = command.add_argument_group("options of every job")

@@ -1,4 +1,4 @@
-"""Cutting a surface with too many stations for one task into tiles that are fitted on their own.
+"""Approximating a surface with very many stations by tiles that are fitted on their own.
 
 Tiles are the leaves of a quadtree over longitude and latitude, so crowded towns get small ones.
 Every station takes part in the fit of every tile, but with distance more and more of them are

@@ -30,8 +30,8 @@ def load_replica(
     """Append the reports newer than the target's latest date, and return the whole target.
 
     Either end may be a folder, a catalog table or a database table; an absent target is created.
-    Rows are stamped with `load_time`, by default now. A load is all or nothing, so after a failure
-    it is simply run again. A look-back also recovers late rows whose `key` the target lacks.
+    Rows are stamped with `load_time`, by default now. A load that failed is simply run again, which
+    neither loses nor doubles rows. A look-back also recovers late rows whose `key` the target lacks.
     """
     replica, reports = open_table(spark, target), schemas.REPORTS.conform(read_table(spark, source))
     replication.append_new(reports, replica, load_time, lookback_days, key)
