@@ -30,7 +30,7 @@ def test_stored_ids_are_those_of_the_library_on_whole_texts(spark, tmp_path, mon
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 20_000)
     monkeypatch.setattr(tokens, "_SLICE_BYTES", 5000)
     draw = random.Random(0)
-    parts = [*"   \n\n\t\r\x1c\x85\xa0 　'.!<é日😀_7", "the", "s", "ll", "'re", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x1c\x85\xa0 　'.!<éíà×ж日😀_7", "the", "s", "ll", "'re", "<|endoftext|>"]
     docs = [(n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(3000)] + odd_rows()
     token_store.write_tokens(documents(spark, docs), f"{tmp_path}/store", 2, vocabulary(name))
     stored = rows(token_store.read_tokens(spark, f"{tmp_path}/store"), "start", "doc_id", "token_ids", "n_tokens")

@@ -45,6 +45,8 @@ class Layout(NamedTuple):
             # Without a dictionary, this version of the format delta-encodes integers.
             "parquet.enable.dictionary": "false",
             "parquet.enable.dictionary#token_ids.list.element": "true",
+            "parquet.column.statistics.enabled#token_ids.list.element": "false",
+            "parquet.size.statistics.enabled": "false",
             "parquet.dictionary.page.size": str(4 << 20),
         }
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 import threading
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ _IDS = pa.list_(pa.int32())
 _MEMORY = pa.schema({"piece": pa.binary(), "ids": _IDS})
 
 _SLICE_BYTES = 2 << 20
-_CALL_BYTES = 32 << 10
+_CALL_BYTES = 8 << 10
 
 # What a byte says about the character that it starts. The four lead bytes left out of the last
 # class start characters among which there is white space.
@@ -36,6 +37,13 @@ _BYTE_CLASSES = bytes(
     for byte in range(256)
 )
 
+# Latin and Cyrillic letters after an optional blank are one word to the byte-level pattern.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]*$"
+
+# In a byte-level vocabulary a printable byte stands for itself, and the others count up from 256.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = np.array([256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)], "<u2")
+
 
 class Encoder:
     """Encodes texts inside tasks, exactly as `Tokenizer.encode` does without special tokens.
@@ -92,7 +100,10 @@ class Encoder:
         places = pc.index_in(known["piece"], pieces)
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(pieces)), found)
-        learnt = list(_library_ids(tokenizer, pieces.take(missing)))
+        is_plain = _are_plain_words(pieces.take(missing)) & self.by_word
+        plain, others = missing[is_plain], missing[~is_plain]
+        learnt = [*_word_ids(tokenizer, pieces.take(plain)), *_library_ids(tokenizer, pieces.take(others))]
+        missing = np.concatenate([plain, others])
         ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *learnt, pa.array([], _IDS)])
         if known.nbytes > _MEMORY_BYTES:
             # The words met first are the frequent ones, so a full memory keeps those.
@@ -113,6 +124,20 @@ def with_end_ids(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+def _are_plain_words(pieces: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(pieces.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
+    """The ids of plain words straight from the library's model, as there is nothing to split."""
+    for start, end in arrays.spans_of_weight(pc.binary_length(words).to_numpy(), _CALL_BYTES):
+        data, offsets = arrays.flat(words[start:end])
+        spelled = np.insert(_BYTE_SYMBOLS[data], offsets[1:-1], ord(" ")).tobytes().decode("utf-16-le")
+        tokens = list(map(tokenizer.model.tokenize, spelled.split(" ")))
+        ids = np.array([token.id for own in tokens for token in own], np.int32)
+        yield arrays.lists(ids, arrays.offsets_of(list(map(len, tokens))))
+
+
 def _library_ids(tokenizer: Tokenizer, pieces: pa.Array) -> Iterator[pa.ListArray]:
     for start, end in arrays.spans_of_weight(pc.binary_length(pieces).to_numpy(), _CALL_BYTES):
         texts = [piece.decode(errors="replace") for piece in pieces[start:end].to_numpy(zero_copy_only=False)]
@@ -131,4 +156,5 @@ def _splits_into_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token[flag] for token in definition["added_tokens"] for flag in flags)
+        and not any(re.match(_PLAIN_WORD, token["content"]) for token in definition["added_tokens"])
     )
