@@ -51,14 +51,13 @@ def with_shared_postings(
         arrays.release_memory()
         fingerprints, keys = (arrays.flat(bucket[name], np.int64)[0] for name in ("fingerprints", "keys"))
         order = np.argsort(fingerprints)
-        fingerprints = fingerprints[order]
-        runs = np.diff(arrays.run_offsets(fingerprints))
-        known = _known_counts(fingerprints, *crowded.value)
-        counts = np.where(known > 0, known, np.repeat(runs, runs))
+        runs = np.diff(arrays.run_offsets(fingerprints[order]))
+        counts = _known_counts(fingerprints, *crowded.value)
+        counts[order] = np.where(counts[order] > 0, counts[order], np.repeat(runs, runs))
+        # Postings stay in the order of their arrival, in which their keys compress well.
         shared = counts > 1
-        keys = keys[order[shared]]
-        found = {"fingerprints": fingerprints[shared], "keys": keys, "counts": counts[shared]}
-        return pa.table(_packed("block", _block_of(keys, n_blocks), **found))
+        found = {"fingerprints": fingerprints[shared], "keys": keys[shared], "counts": counts[shared]}
+        return pa.table(_packed("block", _block_of(keys[shared], n_blocks), **found))
 
     dealt = texts.select("key", "text").mapInArrow(deal, "bucket int, fingerprints binary, keys binary")
     packed = "block int, fingerprints binary, keys binary, counts binary"
