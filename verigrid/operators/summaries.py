@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.functions.geodesy import mercator, mercator_scale
-from verigrid.runtime import broadcast_if_small, materialize, materialize_measured
+from verigrid.operators.totals import Groups, Totals
 from verigrid.settings import CASE, MAPPED_VARIABLES, RUN
 
 POSITION = ("station", "longitude", "latitude")
@@ -62,43 +62,46 @@ def with_errors(frame: DataFrame) -> DataFrame:
     )
 
 
+def sweep(models: Sequence[str], horizons: Sequence[int]) -> Groups:
+    """The cases of some models and horizons, with one run per horizon."""
+    return Groups(CASE, {"model": models, "horizon": horizons})
+
+
 @dataclass(frozen=True)
 class Support:
     """The projected station values behind each surface.
 
-    A `case` is usually a model, run and horizon, and has one surface per variable. `cases` holds each
-    case's `n_stations` and `lat_ts`, the mean latitude at which its projection is true to scale.
+    One of the `cases` is usually a model, run and horizon, and has one surface per variable. `totals` holds
+    each case's `n_stations` and `lat_ts`, the mean latitude at which its projection is true to scale.
     """
 
     points: DataFrame
-    cases: DataFrame
-    case: Sequence[str]
-    n_cases: int
-    most_stations: int
+    cases: Groups
+    totals: Totals
 
     @classmethod
-    def of(cls, summary: DataFrame, case: Sequence[str] = CASE) -> "Support":
+    def of(cls, summary: DataFrame, cases: Groups = Groups(CASE)) -> "Support":
         """Store window summaries, count their cases and project their stations."""
         values = [side + name for name in MAPPED_VARIABLES for side in ("", "model_")]
-        stations = materialize(summary.select(*case, *POSITION, *values))
-        cases, measured = materialize_measured(
-            stations.groupBy(*case).agg(
-                F.avg("latitude").alias("lat_ts"), F.count("*").alias("n_stations")
-            ),
-            n_cases=F.count("*"),
-            most_stations=F.zeroifnull(F.max("n_stations")),
+        totals = cases.store(
+            summary.select(*cases.keys, *POSITION, *values),
+            lat_ts=(F.avg, F.col("latitude")),
+            n_stations=(F.count, F.lit(1)),
         )
         x, y = mercator("longitude", "latitude", mercator_scale("lat_ts"))
-        projected = stations.join(broadcast_if_small(cases, measured["n_cases"]), list(case))
-        points = by_variable(projected.withColumns({"x": x, "y": y}), MAPPED_VARIABLES).select(
-            *case, "variable", *POSITION, "lat_ts", "x", "y", "observed", "forecast", "error"
+        points = by_variable(totals.attach(totals.rows).withColumns({"x": x, "y": y}), MAPPED_VARIABLES).select(
+            *cases.keys, "variable", *POSITION, "lat_ts", "x", "y", "observed", "forecast", "error"
         )
-        return cls(points, cases, case, **measured)
+        return cls(points, cases, totals)
+
+    @property
+    def most_stations(self) -> int:
+        return self.totals.largest["n_stations"] or 0
 
     def require(self, models: Sequence[str], horizons: Sequence[int]) -> "Support":
         """Fail unless every model has stations at every horizon, given one run per horizon."""
         wanted = {(model, horizon) for model in models for horizon in horizons}
-        if self.n_cases < len(wanted):
-            found = {tuple(case) for case in self.cases.select("model", "horizon").collect()}
+        if self.totals.n_groups < len(wanted):
+            found = {tuple(case) for case in self.totals.rows.select("model", "horizon").distinct().collect()}
             raise ValueError(f"no station has a pair for (model, horizon) {sorted(wanted - found)}")
         return self

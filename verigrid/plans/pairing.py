@@ -15,7 +15,7 @@ from verigrid.operators.forecasts import MODEL_VALUES
 from verigrid.operators.grid import Grid
 from verigrid.operators.observations import daily_with_climatology
 from verigrid.operators.registry import station_positions
-from verigrid.operators.summaries import Support, summarize_windows
+from verigrid.operators.summaries import Support, summarize_windows, sweep
 from verigrid.plans.workspace import Inputs
 from verigrid.runtime import materialize_counted, together
 from verigrid.settings import HORIZONS, MODELS, PAIR
@@ -95,7 +95,7 @@ def run_support(
 ) -> Support:
     """The support points of one run's surfaces."""
     pairing = Pairing.of(inputs, inputs.forecasts(models, [run]))
-    return Support.of(pairing.summary(horizons, first_day))
+    return Support.of(pairing.summary(horizons, first_day), sweep(models, horizons))
 
 
 def end_date_summary(

@@ -15,7 +15,7 @@ from verigrid.operators import products
 from verigrid.operators.contours import contour_polygons
 from verigrid.operators.grid import Grid
 from verigrid.operators.scores import area_scores
-from verigrid.operators.summaries import POSITION, Support
+from verigrid.operators.summaries import POSITION, Support, sweep
 from verigrid.operators.surfaces import grid_surfaces
 from verigrid.plans import study
 from verigrid.plans.pairing import end_date_summary, run_support, with_mask
@@ -74,7 +74,7 @@ def publish_fixed_end_date(
     """
     inputs, analysis_date = Inputs(spark, data, country), analysis_date or days_ago(SETTLING_DAYS)
     summarize = partial(end_date_summary, inputs, analysis_date, horizons, station_files)
-    support, mask = with_mask(inputs, grid, lambda: Support.of(summarize()), required=True)
+    support, mask = with_mask(inputs, grid, lambda: Support.of(summarize(), sweep(MODELS, horizons)), required=True)
     maps = _Maps(support.require(MODELS, horizons), grid, mask, damping, tile_above)
     maps.publish(_Edition(Outputs(spark, output), country, "fixed_end_date", analysis_date))
     return maps.banded
@@ -199,9 +199,8 @@ class _Maps:
     def __init__(
         self, support: Support, grid: Grid, mask: DataFrame, damping: float = DAMPING, tile_above: int | None = None
     ):
-        surfaces = materialize(grid_surfaces(support, grid, mask, damping, tile_above))
-        self.points, self.limits = support.points, products.error_limits(surfaces)
-        self.banded = products.with_bands(surfaces, self.limits)
+        self.surfaces = products.store_surfaces(grid_surfaces(support, grid, mask, damping, tile_above), support.cases)
+        self.points, self.banded = support.points, products.with_bands(self.surfaces)
         method = F.when(F.col("n_stations") > F.lit(tile_above), "tiled").otherwise("exact")
         self.origin = {"method": method, "damping": F.lit(damping)}
         self.origin |= {name: F.lit(float(value)) for name, value in asdict(grid).items()}
@@ -214,6 +213,6 @@ class _Maps:
             lambda: edition.write("product_stations", products.product_stations(self.points)),
         )
         catalog = products.catalog(self.points, F.lit(edition.day), edition.country)
-        catalog = products.with_scales(catalog, self.limits).withColumns(self.origin)
+        catalog = products.with_scales(catalog, self.surfaces).withColumns(self.origin)
         edition.write("product_catalog", catalog)
         return catalog
