@@ -36,6 +36,30 @@ def test_head_and_tail_follow_the_given_order_and_may_overlap(table):
     ]
 
 
+@pytest.mark.parametrize(
+    ("key", "n_rows"),
+    [
+        ("hash(id)", 3000),
+        ("IF(id % 1000 = 7, NULL, date_add(DATE '9999-12-01', int(id % 97)))", 3000),
+        ("TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id / 1e6)", 3000),
+        ("IF(id < 6, id, NULL)", 3000),
+        ("id", 0),
+    ],
+)
+def test_bounds_from_the_counting_scan_lose_no_first_or_last_row(spark, key, n_rows):
+    table = spark.range(n_rows).selectExpr("id", f"{key} AS `the.key`")
+    profile = profiling.profile(table, "t", 5, 10, ["the.key"])
+    as_text = ("side", "row_no", "id", "string(`the.key`)")
+    expected = profiling.head_and_tail(table, 5, 10, ["the.key"])
+    assert rows(profile.ends.selectExpr(*as_text)) == rows(expected.selectExpr(*as_text))
+    assert rows(profile.columns) == rows(profiling.column_profile(table, "t"))
+
+
+def test_the_search_for_the_ends_pushes_its_bounds_into_the_scan(spark, tiny_data, capsys):
+    profiling.profile(read_table(spark, f"{tiny_data}/obs_raw.parquet"), "t", 5, 10).ends.explain("formatted")
+    assert capsys.readouterr().out.count("PushedFilters: [Or(Or(IsNull(id),LessThanOrEqual(id,") == 2
+
+
 def test_distinct_estimates(spark):
     table = spark.range(300_000).selectExpr(
         "id",

@@ -1,31 +1,68 @@
 """Profiles of any table: columns, missing and distinct values, first and last rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField, VariantType
+from pyspark.sql.types import (
+    AtomicType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    StructField,
+    TimestampNTZType,
+    VariantType,
+)
 
 from verigrid.functions.values import verbatim
+from verigrid.runtime import materialize_measured
 
 # 2^15 registers give distinct counts a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+# Types that files and databases order as Spark does, and whose values survive a cast to text.
+_PLAINLY_ORDERED = (IntegralType, DateType, TimestampNTZType)
+
+
+class Profile(NamedTuple):
+    """A table's `column_profile` and its `head_and_tail`."""
+
+    columns: DataFrame
+    ends: DataFrame
+
+
+def profile(table: DataFrame, name: str, n_head: int, n_tail: int, order: Sequence[str] = ()) -> Profile:
+    """A table's columns and ends, from one full scan if an integer, a date or a local time leads the order.
+
+    That scan deals the rows into as many lanes as an end has rows. Every lane has a row at or below the
+    greatest of the lanes' least values, so the first rows lie there too, and likewise the last. These two
+    bounds let the search for the ends skip the files and pages between them.
+    """
+    leading = table.select(_sort_keys(table, order)[:1]).schema
+    if not leading or not isinstance(leading[0].dataType, _PLAINLY_ORDERED):
+        return Profile(column_profile(table, name), head_and_tail(table, n_head, n_tail, order))
+    key, n_lanes = verbatim(leading[0].name), max(n_head, n_tail, 1)
+    # A name longer than any of the table's own cannot clash with them.
+    lane = "_" * (1 + max(map(len, table.columns)))
+
+    def bound(in_lane: Callable[[Column], Column], over_lanes: Callable[[Column], Column]) -> Column:
+        extremes = F.array_compact(F.array(*(in_lane(F.when(F.col(lane) == n, key)) for n in range(n_lanes))))
+        return F.when(F.size(extremes) == n_lanes, over_lanes(extremes)).cast("string")
+
+    summary = table.withColumn(lane, F.monotonically_increasing_id() % n_lanes).agg(
+        _described(table, name), bound(F.min, F.array_max).alias("low"), bound(F.max, F.array_min).alias("high")
+    )
+    summary, bounds = materialize_measured(summary, low=F.max("low"), high=F.max("high"))
+    low, high = (F.lit(bounds[end]).cast(leading[0].dataType) for end in ("low", "high"))
+    outer = table if bounds["low"] is None else table.where(key.isNull() | (key <= low) | (key >= high))
+    return Profile(summary.select(F.inline("columns")), head_and_tail(outer, n_head, n_tail, order))
+
 
 def column_profile(table: DataFrame, name: str) -> DataFrame:
     """One row per column with its position, type and count of nulls and NaN, from one scan."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(_is_missing(field)).alias("n_missing"),
-        )
-        for position, field in enumerate(table.schema, start=1)
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return table.agg(_described(table, name)).select(F.inline("columns"))
 
 
 def distinct_profile(table: DataFrame, name: str) -> DataFrame:
@@ -49,12 +86,7 @@ def head_and_tail(table: DataFrame, n_head: int, n_tail: int, order: Sequence[st
 
     Each task keeps only its own first and last rows, so the table is never sorted.
     """
-    ties = [
-        field.name
-        for field in table.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    keys = [verbatim(name) for name in dict.fromkeys([*order, *ties])]
+    keys = _sort_keys(table, order)
     entry = F.struct(F.struct(*keys).alias("key"), F.struct(*map(verbatim, table.columns)).alias("row"))
     ascending = F.array_sort(
         F.collect_list(entry), lambda a, b: (a.key > b.key).cast("int") - (a.key < b.key).cast("int")
@@ -69,6 +101,30 @@ def head_and_tail(table: DataFrame, n_head: int, n_tail: int, order: Sequence[st
     return numbered(head, "head").unionByName(numbered(tail, "tail"))
 
 
+def _sort_keys(table: DataFrame, order: Sequence[str]) -> list[Column]:
+    ties = [
+        field.name
+        for field in table.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    return [verbatim(name) for name in dict.fromkeys([*order, *ties])]
+
+
+def _described(table: DataFrame, name: str) -> Column:
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("column_position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(_is_missing(field)).alias("n_missing"),
+        )
+        for position, field in enumerate(table.schema, start=1)
+    ]
+    return F.array(*columns).alias("columns")
+
+
 def _is_missing(field: StructField) -> Column:
     value = verbatim(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):

@@ -1,12 +1,13 @@
 """Jobs that describe tables as they are stored."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from verigrid.operators import profiling
 from verigrid.plans.workspace import Inputs, Outputs
+from verigrid.runtime import together
 from verigrid.sources.locations import DataSource
 
 _LARGE_TABLES = ("obs_raw", "gfs_forecast", "ecmwf_forecast")
@@ -35,13 +36,10 @@ def profile_tables(
     if unknown := set(order_by).difference(*names.values()):
         raise ValueError(f"no table has the columns {sorted(unknown)}")
     orders = {name: [own[entry] for entry in order_by if entry in own] for name, own in names.items()}
-    ends = {
-        f"{name}_ends": profiling.head_and_tail(table, 5, 10, orders[name])
-        for name, table in stored.items()
-    }
-    Outputs(spark, output).publish(**ends)
-    profiles = (profiling.column_profile(table, name) for name, table in stored.items())
-    return reduce(DataFrame.unionByName, profiles)
+    scans = (partial(profiling.profile, table, name, 5, 10, orders[name]) for name, table in stored.items())
+    profiles = together(spark, *scans)
+    Outputs(spark, output).publish(**{f"{name}_ends": profile.ends for name, profile in zip(stored, profiles)})
+    return reduce(DataFrame.unionByName, (profile.columns for profile in profiles))
 
 
 def profile_distinct_approx(
