@@ -82,6 +82,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/verigrid-{purpose}-{uuid.uuid4().hex}"
 
 
+def write_stage(frame: DataFrame, path: str) -> None:
+    """Write a frame to a new Parquet folder, and free the shuffle files that it took."""
+    with _freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
@@ -89,8 +95,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    with _freeing_shuffles(spark):
-        frame.write.parquet(path)
+    write_stage(frame, path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _note(_Stage(path, stored))
     return stored
