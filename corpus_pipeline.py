@@ -4,11 +4,16 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 but the last return the columns that they were given.
 """
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from verigrid.llm import decontamination, jaccard, language, lines, packing
 from verigrid.llm.corpus import table
-from verigrid.runtime import materialize, releasing_stages
+from verigrid.llm.stage_tables import claim, stored_once
+from verigrid.runtime import build_session, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +50,26 @@ STAGES = [
 ]
 
 
-@releasing_stages
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder and reading it back."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result as Parquet and reading it back.
+
+    The results stay in `output`, by default a new folder in the shared one, as `1_language_id` and so on.
+    The batches that are returned point into the texts of `4_decontamination`. Given the same `output` again,
+    a run goes on after its last whole stage; it fails if the input files have changed since.
+    """
+    docs, folder = table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    if output:
+        claim(spark, output, docs, table(spark, sf_dir, "benchmark"))
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        docs = stored_once(spark, f"{folder}/{number}_{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("verigrid").setLevel(logging.INFO)
+    run(build_session(), options.data, options.output)

@@ -43,6 +43,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data):
     assert set(rows(corpus_pipeline.pack_into_batches(spark, docs, data), "doc_id")) == set(rows(docs, "doc_id"))
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage_and_keeps_the_texts(spark, data, tmp_path, monkeypatch):
+    folder, output, started = str(tmp_path), str(tmp_path / "output"), []
+    spark.read.parquet(f"{data}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(n, prose(n, 30), "aa", None, None) for n in (1, 50)], DOCUMENTS)
+    docs.write.parquet(f"{folder}/documents.parquet")
+
+    def clean(*arguments):
+        started.append("clean")
+        return corpus_pipeline.remove_benchmark_passages(*arguments)
+
+    def pack(*arguments):
+        started.append("pack")
+        batches = corpus_pipeline.pack_into_batches(*arguments)
+        return batches if started.count("pack") > 1 else batches.where("isnull(assert_true(doc_id < 0, 'stopped'))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", clean), ("pack", pack)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, output)
+    assert rows(corpus_pipeline.run(spark, folder, output), "doc_id") == [(1,)]
+    assert started == ["clean", "pack", "pack"]
+    assert rows(spark.read.parquet(f"{output}/1_clean"), "text") == [(prose(1, 30),)]
+    docs.write.parquet(f"{folder}/documents.parquet", "append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, folder, output)
+
+
 def test_an_empty_corpus_gives_no_batches(spark, data):
     assert rows(corpus_pipeline.run(spark, data)) == []
 
