@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from verigrid.llm import arrays
 from verigrid.llm.corpus import keyed, n_parts
-from verigrid.runtime import materialize, materialize_counted, spread
+from verigrid.runtime import materialize, spread
 
 # The samples that fit the codebooks and that measure the depth. Every row is indexed.
 TRAINING_ROWS = 16_384
@@ -98,31 +98,24 @@ def search(index: MultiIndex, queries: DataFrame | Column, k: int = 5) -> DataFr
     spark = index.entries.sparkSession
     if index.cells is None:
         return _ranked(spark.createDataFrame([], _SCORES), k)
-    queries, n_queries = materialize_counted(_query_rows(index, queries))
-    n_tiles, depth = n_parts(n_queries, BLOCK_QUERIES), max(index.depth, k + 1)
-    shared = spark.sparkContext.broadcast(tuple(index.cells))
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebooks, sizes = shared.value[0], shared.value[1].tolist()
-        for batch in batches:
-            for start in range(0, len(batch), _QUERY_CHUNK):
-                part = batch.slice(start, _QUERY_CHUNK)
-                visits = [np.array(traverse(*own, sizes, depth)) for own in zip(*_distances(_matrix(part), codebooks))]
-                rows = np.repeat(np.arange(len(visits)), list(map(len, visits)))
-                first, second = np.concatenate([own[np.argsort(own[:, 0])] for own in visits]).T
-                runs = arrays.run_offsets(rows, first)
-                probes = part.take(rows[runs[:-1]]).append_column("first_code", pa.array(first[runs[:-1]]))
-                yield probes.append_column("second_codes", arrays.binary(second.astype(np.uint16), runs))
+    visits = materialize(_visits(_query_rows(index, queries), index.cells, max(index.depth, k + 1)))
+    probes = visits.select("*", F.inline("visits")).drop("visits")
+    n_probes = np.zeros(len(index.cells.sizes), np.int64)
+    counted = probes.groupBy("first_code").count().toArrow()
+    n_probes[counted["first_code"].to_numpy()] = counted["count"].to_numpy()
 
     def rerank(entries: pa.Table, probes: pa.Table) -> pa.Table:
         return _rerank(entries, probes, k)
 
-    # A block is a first code's entries, split by hash if they are many, and a tile of the queries.
-    n_splits = F.lit(-(-index.cells.sizes.sum(axis=1) // BLOCK_ENTRIES))[F.col("first_code").cast("int")]
-    probed = queries.selectExpr("*", "bigint(NULL) AS first_code", "binary(NULL) AS second_codes")
-    probes = spread(queries, "key").mapInArrow(probe, probed.schema)
+    # A block is a split of a first code's entries and a tile of the queries that visit that code. So entries
+    # are repeated only as often as their own visitors need, and those without visitors are not read.
+    n_splits, n_tiles = (
+        F.lit(-(-counts // most))[F.col("first_code").cast("int")]
+        for counts, most in ((index.cells.sizes.sum(axis=1), BLOCK_ENTRIES), (n_probes, BLOCK_QUERIES))
+    )
+    entries = index.entries.where(F.col("first_code").isin(np.flatnonzero(n_probes).tolist()))
     probes = probes.select("*", _one_of(n_tiles, "tile"), _each_of(n_splits, "split"))
-    entries = index.entries.select("*", _one_of(n_splits, "split"), _each_of(n_tiles, "tile"))
+    entries = entries.select("*", _one_of(n_splits, "split"), _each_of(n_tiles, "tile"))
     block = ("first_code", "split", "tile")
     blocks = spread(entries, *block).groupBy(*block).cogroup(spread(probes, *block).groupBy(*block))
     return _ranked(blocks.applyInArrow(rerank, _SCORES), k)
@@ -176,6 +169,28 @@ def _query_rows(index: MultiIndex, queries: DataFrame | Column) -> DataFrame:
     return rows.withColumn("indexed", F.lit(False))
 
 
+def _visits(queries: DataFrame, cells: Cells, depth: int) -> DataFrame:
+    """Add the cells that each query `visits`: each `first_code` with its `second_codes`."""
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(cells))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codebooks, sizes = shared.value[0], shared.value[1].tolist()
+        for batch in batches:
+            for start in range(0, len(batch), _QUERY_CHUNK):
+                part = batch.slice(start, _QUERY_CHUNK)
+                visits = [np.array(traverse(*own, sizes, depth)) for own in zip(*_distances(_matrix(part), codebooks))]
+                rows = np.repeat(np.arange(len(visits)), list(map(len, visits)))
+                first, second = np.concatenate([own[np.argsort(own[:, 0])] for own in visits]).T
+                runs = arrays.run_offsets(rows, first)
+                codes = [pa.array(first[runs[:-1]]), arrays.binary(second.astype(np.uint16), runs)]
+                by_code = pa.StructArray.from_arrays(codes, ["first_code", "second_codes"])
+                by_query = np.searchsorted(rows[runs[:-1]], np.arange(len(part) + 1))
+                yield part.append_column("visits", arrays.lists(by_code, by_query))
+
+    typed = F.lit(None).cast("array<struct<first_code long, second_codes binary>>")
+    return spread(queries, "key").mapInArrow(visit, queries.withColumn("visits", typed).schema)
+
+
 def _sample(vectors: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
     draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12)
     return vectors.where(draw < 2**52 * (1.25 * size + 64) / n_rows).orderBy(draw, "key").limit(size).toArrow()
