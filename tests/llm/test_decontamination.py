@@ -35,7 +35,7 @@ def brute_force(docs, items, window):
     return canonical(result)
 
 
-@pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 800])
+@pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 800, 120])
 def test_hits_and_items_equal_brute_force(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     draw = random.Random(0)

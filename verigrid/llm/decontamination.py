@@ -24,6 +24,9 @@ WINDOW = 10
 # One automaton holds about this much text, which makes some 40 MB to broadcast.
 SHARD_BYTES = 2 << 20
 
+# A worker holds this many automata at once.
+SHARDS_PER_PASS = 6
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _MATCHES = (
     "n_words long, longest_match long, hits array<struct<start long, end long>>, "
@@ -63,36 +66,37 @@ def decontaminate(
 def _with_matches(rows: DataFrame, benchmark: DataFrame, window: int, kept: list[str]) -> DataFrame:
     """The `kept` columns with the matches; `text`, if among them, comes without its hits.
 
-    Texts are read once for each shard of the benchmark. Only the rows with hits are stored between
-    passes, and a benchmark of one shard needs no shuffle at all.
+    Texts are read and split into words once for each `SHARDS_PER_PASS` shards of the benchmark. Only the
+    rows with hits are stored between passes, and a benchmark of one pass needs no shuffle at all.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8()).distinct()
     n_shards = n_parts(items.agg(F.sum(F.octet_length("text") + 16)).first()[0], SHARD_BYTES)
-    shard = F.pmod(F.xxhash64("item_id", "text"), n_shards)
-    if n_shards > 1:
+    shards = [items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == n) for n in range(n_shards)]
+    last, *others = (shards[start : start + SHARDS_PER_PASS] for start in range(0, n_shards, SHARDS_PER_PASS))
+    if others:
         rows = keyed(rows)
-        texts = rows.select("key", "text")
-        passes = (_scanned(texts, items.where(shard == n), window, ["key"]) for n in range(1, n_shards))
+        passes = (_scanned(rows.select("key", "text"), own, window, ["key"]) for own in others)
         found = reduce(DataFrame.union, (materialize(scan.where("longest_match > 0")) for scan in passes))
         earlier = found.groupBy("key").agg(F.collect_list(F.struct(*found.columns)).alias("earlier"))
         rows = rows.join(earlier, "key", "left")
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
-    matched = _scanned(rows, items.where(shard == 0), window, kept)
+    matched = _scanned(rows, last, window, kept)
     return matched.withColumns({"n_hit": n_hit, "item_ids": F.array_sort(F.array_distinct("item_ids"))})
 
 
-def _scanned(rows: DataFrame, items: DataFrame, window: int, kept: list[str]) -> DataFrame:
-    """One pass with one shard's automaton, which takes in what `earlier` passes found, if any."""
-    shared = rows.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window))
+def _scanned(rows: DataFrame, shards: list[DataFrame], window: int, kept: list[str]) -> DataFrame:
+    """One pass with the automata of some shards, which takes in what `earlier` passes found, if any."""
+    indexes = [rows.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window)) for items in shards]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, n_bytes=2 << 20):
             data, offsets = arrays.flat(batch["text"].cast(pa.large_binary()).fill_null(b""))
             words = arrays.split_words(data, offsets, _SEPARATORS)
             found = _Findings(len(batch))
-            found.add_matches(shared.value, words)
+            for index in indexes:
+                found.add_matches(index.value, words)
             if "earlier" in batch.schema.names:
                 found.add_earlier(batch["earlier"])
             columns = {name: batch[name] for name in kept} | found.columns(np.diff(words.offsets))
