@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tests.compare import defined, rows
-from verigrid.operators import spline_system, splines
+from verigrid.operators import far_field, spline_iteration, spline_system, splines, station_tree
+from verigrid.operators.grid import Grid
+from verigrid.operators.spline_outline import Outline
 from verigrid.operators.splines import Splines
 from verigrid.plans import surfaces
 from verigrid.plans.verification import grid_lead_window
@@ -27,51 +29,82 @@ def test_solver_matches_a_full_decomposition(n_places, n_repeats, damping):
     knots[: n_places // 3] = knots[-1] + random.normal(0, 5e3, (n_places // 3, 2))
     knots = np.vstack([knots, np.repeat(knots[:1], n_repeats, axis=0)])
     values, targets = random.normal(20, 10, len(knots)), random.uniform(-1.2e7, -0.8e7, (50, 2))
-    weights = spline_system.solve(knots, values[:, None], np.ones(len(knots)), damping)
+    weights = spline_system.solve(knots, values[:, None], damping)
     expected = brute_force.spline(knots, values, targets, damping)
     np.testing.assert_allclose(spline_system.evaluate(knots, weights, targets)[:, 0], expected, atol=1e-4)
 
 
-def test_a_weighted_knot_equals_that_many_stations_at_one_place():
+def test_a_run_of_an_outline_equals_that_many_stations_at_one_place():
     random = np.random.default_rng(8)
-    knots, values = random.uniform(0, 1e6, (40, 2)), random.normal(size=40)
-    counts, targets = random.integers(1, 6, 40), random.uniform(0, 1e6, (20, 2))
-    weights = spline_system.solve(knots, values[:, None], counts, 1e-4)
-    expected = brute_force.spline(knots.repeat(counts, axis=0), values.repeat(counts), targets, 1e-4)
-    np.testing.assert_allclose(spline_system.evaluate(knots, weights, targets)[:, 0], expected, atol=1e-7)
-
-
-@pytest.mark.parametrize("n_in_town", [0, 350, 1250])
-def test_tiles_stay_small_and_close_to_the_exact_surface_under_crowding(spark, n_in_town):
-    random = np.random.default_rng(9)
-    places = random.uniform([-101, 33], [-91, 41], (1800, 2))
-    places[:450] = places[0]
-    places[450 : 450 + n_in_town] = random.normal([-96, 36], 0.05, (n_in_town, 2))
-    points = pd.DataFrame(places, columns=["longitude", "latitude"]).assign(lat_ts=37.0)
-    points[XY] = brute_force.mercator(*places.T, 37.0)
-    points["value"] = 3 * np.sin(places[:, 0]) + places[:, 1] + random.normal(0, 2, len(places))
-    points["station"] = points.index.astype(str)
-    points = pd.concat([points.assign(variable="many"), points[-100:].assign(variable="few")])
-
-    frame = spark.createDataFrame(points)
-    fitted = Splines.fit(frame, ["variable"], ["value"], tile_above=100)
-    fitted = Splines.from_patches(materialize(fitted.patches))
-    assert fitted.patches.where("variable = 'few'").count() == 1
-    assert fitted.patches.agg(F.max(F.size("x"))).first()[0] < 700
+    places, counts = random.uniform(0, 1e6, (40, 2)), np.r_[np.ones(10, int), random.integers(1, 6, 30)]
+    knots, targets, given = places.repeat(counts, axis=0), random.uniform(0, 1e6, (20, 2)), random.normal(size=10)
+    penalty, zeros = 1e-2 * spline_system.kernel(knots, knots).std(axis=0), np.zeros((4, len(knots)))
+    stations = Outline(np.arange(len(knots)), np.ones(len(knots), int), *knots.T, *zeros, penalty)
+    weights, _ = stations.merged(counts.cumsum() - counts).corrections(0, np.array([[given], [0 * given]]))
+    expected = brute_force.spline(knots, np.pad(given, (0, len(knots) - 10)), targets, 1e-4)
+    fitted = spline_system.evaluate(places, np.c_[weights * counts], targets)[:, 0]
+    np.testing.assert_allclose(fitted, expected, atol=1e-7)
+
+
+def crowded_points(n_stations, n_in_town):
+    """A quarter of the stations at one place, some in a town, a chain of a hundred, and the rest spread out."""
+    random, n_alike = np.random.default_rng(9), n_stations // 4
+    places = random.uniform([-101, 33], [-91, 41], (n_stations, 2))
+    places[-200:-100] = places[-1] + np.outer(np.arange(100), [0.01, 0])
+    places[:n_alike] = places[0]
+    places[n_alike : n_alike + n_in_town] = random.normal([-96, 36], 0.05, (n_in_town, 2))
+    points = pd.DataFrame(brute_force.mercator(*places.T, 37.0), columns=XY).assign(lat_ts=37.0)
+    values = 3 * np.sin(places[:, 0]) + places[:, 1] + random.normal(0, 2, len(places))
+    return points.assign(value=values, station=points.index.astype(str))
+
+
+def test_the_iteration_reaches_the_exact_surface_in_a_few_passes_under_crowding(spark, monkeypatch):
+    monkeypatch.setattr(splines, "BLOCK_STATIONS", 100)
+    monkeypatch.setattr(station_tree, "LEAF_STATIONS", 128)
+    monkeypatch.setattr(spline_iteration, "MOST_PASSES", 9)
+    networks = {f"town_{n}": crowded_points(1800, n) for n in (0, 350, 1250)}
+    networks["few"] = networks["town_0"][-100:]
+    frame = spark.createDataFrame(pd.concat(own.assign(variable=name) for name, own in networks.items()))
+    fitted = Splines.from_patches(materialize(Splines.fit(frame, ["variable"], ["value"]).patches))
+    assert fitted.depth == 2 and fitted.patches.where("variable = 'few'").count() == 1
+    assert fitted.patches.agg(F.max(F.size("x"))).first()[0] == 128
 
     nodes = samples.GRID.nodes(spark)
-    gridded = fitted.on_grid(samples.GRID, nodes, {"many": ["many"], "few": ["few"], "none": ["none"]})
+    gridded = fitted.on_grid(samples.GRID, nodes, {name: [name] for name in (*networks, "none")})
     gridded = gridded.join(nodes, ["iy", "ix"]).toPandas()
     assert len(gridded) == samples.GRID.size and gridded["none"].isna().all()
     targets = brute_force.mercator(gridded.longitude, gridded.latitude, 37.0)
     at_stations = fitted.at_stations(frame).toPandas()
-    assert len(at_stations) == len(points)
-    for variable, share in (("many", 0.05), ("few", 1e-6)):
-        own = at_stations[at_stations.variable == variable]
-        exact = brute_force.spline(own[XY].values, own.value, np.vstack([targets, own[XY]]))
-        misfit = np.concatenate([gridded[variable], own.value_fit]) - exact
-        for part in np.split(misfit, [len(targets)]):
-            assert np.sqrt(np.mean(part**2)) < share * own.value.std()
+    assert len(at_stations) == frame.count()
+    for variable, own in at_stations.groupby("variable"):
+        exact = brute_force.spline_by_qr(own[XY].values, own.value, np.vstack([targets, own[XY]]), 1e-9)
+        np.testing.assert_allclose(np.concatenate([gridded[variable], own.value_fit]), exact, atol=1e-3)
+
+
+def test_a_block_of_nodes_gets_near_stations_and_summaries_that_add_up_to_the_direct_sum(spark, monkeypatch):
+    monkeypatch.setattr(station_tree, "LEAF_STATIONS", 32)
+    # No fit would leave weights this large, and none would cancel this little.
+    points = crowded_points(12_000, 4000).assign(variable="v", value=np.random.default_rng(3).normal(0, 1e-7, 12_000))
+    keys, grid = ["variable", "lat_ts"], Grid(-101, -91, 33, 41, 0.025)
+    placed = station_tree.along_curve(spark.createDataFrame(points), keys, ["station"])
+    leaves = materialize(station_tree.packed(placed, [*keys, "leaf", "top", "n_places"], [*XY, "value"]))
+    cells = far_field.with_moments(leaves, far_field.bounded_cells(leaves, keys, ["value"]), keys, ["value"])
+    tree, nodes = Splines(materialize(cells), keys, ["value"], station_tree.depth_of(12_000)), grid.nodes(spark, 5)
+
+    sent = tree.cells_by_block(grid, nodes).groupBy("block_y", "block_x")
+    sent = sent.agg(F.sum(F.size("x")).alias("n_stations"), F.count_if(F.isnull("x")).alias("n_summaries")).toPandas()
+    assert sent.n_stations.median() < 12_000 / 15 and sent.n_summaries.max() < 200
+    gridded = tree.on_grid(grid, nodes, {"v": ["v"]}).join(nodes, ["iy", "ix"]).toPandas()
+    targets = brute_force.mercator(gridded.longitude, gridded.latitude, 37.0)
+    direct = spline_system.evaluate(points[XY].values, points[["value"]].values, targets)[:, 0]
+    np.testing.assert_allclose(gridded.v, direct, rtol=0, atol=far_field.TOLERANCE)
+
+
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(splines, "BLOCK_STATIONS", 100)
+    monkeypatch.setattr(spline_iteration, "MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="after 1 passes"):
+        Splines.fit(spark.createDataFrame(crowded_points(900, 0)), [], ["value"])
 
 
 @pytest.mark.parametrize("damping", [1e-9, 1.0])
@@ -96,19 +129,21 @@ def test_a_grid_from_5001_stations_is_the_exact_spline(spark, tmp_path, damping)
     np.testing.assert_allclose(nodes.precipitation, exact, atol=1e-3)
 
 
-def test_surfaces_of_different_numbers_of_blocks_are_fitted_together(spark, monkeypatch):
+def test_surfaces_of_different_depths_and_dampings_are_fitted_together(spark, monkeypatch, nothing_is_small):
     monkeypatch.setattr(splines, "BLOCK_STATIONS", 100)
+    monkeypatch.setattr(station_tree, "LEAF_STATIONS", 32)
     random = np.random.default_rng(11)
     knots, targets = random.uniform(-1.2e7, -0.8e7, (2, 350, 2))
-    points = pd.DataFrame(knots, columns=XY).assign(value=random.normal(20, 10, len(knots)), lat_ts=37.0)
-    sizes = {1e-9: 350, 1.0: 101, 1e-3: 50}
-    frame = spark.createDataFrame(pd.concat(points[:n].assign(own=damping) for damping, n in sizes.items()))
-    patches = Splines.fit(frame, ["own"], ["value"], damping=F.col("own")).patches.collect()
-    assert {patch.own: len(patch.x) for patch in patches} == sizes
-    for patch in patches:
-        own = points[: len(patch.x)]
-        fitted = spline_system.evaluate(np.column_stack([patch.x, patch.y]), np.c_[patch.value], targets)[:, 0]
-        np.testing.assert_allclose(fitted, brute_force.spline(own[XY].values, own.value, targets, patch.own), atol=1e-4)
+    points = pd.DataFrame(knots, columns=XY).assign(value=random.normal(20, 10, len(knots)), dry=0.0, lat_ts=37.0)
+    networks = {1e-9: points, 1.0: points[:101], 1e-3: points[:50], 1e-6: points[:120].assign(value=0.0)}
+    networks[1e-8] = points[:110].assign(x=1e6, y=2e6)
+    frame = spark.createDataFrame(pd.concat(own.assign(own=damping) for damping, own in networks.items()))
+    leaves = Splines.fit(frame, ["own"], ["value", "dry"], damping=F.col("own")).patches.where("level = 0").toPandas()
+    for damping, own in networks.items():
+        x, y, weights, dry = (np.concatenate(list(leaves[leaves.own == damping][c])) for c in (*XY, "value", "dry"))
+        assert len(x) == len(own) and not dry.any()
+        fitted = spline_system.evaluate(np.c_[x, y], np.c_[weights], targets)[:, 0]
+        np.testing.assert_allclose(fitted, brute_force.spline(own[XY].values, own.value, targets, damping), atol=1e-4)
 
 
 @pytest.fixture(scope="module")

@@ -171,7 +171,7 @@ def test_legends_describe_the_stored_fields(spark, odd_data, tmp_path):
     product = ["model", "variable", "panel"]
     fields = spark.read.parquet(f"{tmp_path}/product_fields").toPandas().groupby(product)
     catalog = spark.read.parquet(f"{tmp_path}/product_catalog").toPandas().set_index(product)
-    assert set(zip(catalog.method, catalog.west)) == {("exact", -101)} and len(catalog) == 12
+    assert set(zip(catalog.damping, catalog.west)) == {(1e-9, -101)} and len(catalog) == 12
     for key, bands in legends.toPandas().sort_values("band").groupby(product):
         values, entry, is_tmax = fields.get_group(key).value, catalog.loc[key], key[1] == "tmax"
         limit = 10 if is_tmax else max(round(values.abs().max(), -1), 10)

@@ -6,11 +6,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from verigrid.runtime import spread
 
+Record = dict[str, Any]
+
+_BLOCKS_AT_ONCE = 256
+
 
 def map_groups(
     frame: DataFrame,
@@ -22,16 +27,42 @@ def map_groups(
 
     A group is held in one task's memory, so callers group by tiles of a bounded size.
     """
-    keys, computed = list(keys), StructType.fromDDL(columns)
-    schema = StructType([*frame.select(keys).schema, *computed])
-    computed_in_arrow, schema_in_arrow = to_arrow_schema(computed), to_arrow_schema(schema)
+    with_keys, schema = _keyed(frame, keys, columns)
+    return spread(frame, *keys).groupBy(*keys).applyInArrow(lambda group: with_keys(group, compute(group)), schema)
 
-    def with_keys(group: pa.Table) -> pa.Table:
-        result = pa.table(compute(group), schema=computed_in_arrow)
-        repeated = group.select(keys).slice(0, 1).take(np.zeros(result.num_rows, np.int32))
-        return pa.table(repeated.columns + result.columns, schema=schema_in_arrow)
 
-    return spread(frame, *keys).groupBy(keys).applyInArrow(with_keys, schema)
+def map_cogroups(
+    frame: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], Mapping[str, Any]],
+    columns: str,
+) -> DataFrame:
+    """`map_groups` for two frames that have the same groups."""
+    with_keys, schema = _keyed(frame, keys, columns)
+    # Fresh aliases keep Spark from taking two sides of one origin for an ambiguous self-join.
+    other = other.select(*(F.col(name).alias(name) for name in other.columns))
+    left, right = (spread(side, *keys).groupBy(*keys) for side in (frame, other))
+    return left.cogroup(right).applyInArrow(lambda group, others: with_keys(group, compute(group, others)), schema)
+
+
+def with_array(frame: DataFrame, name: str, compute: Callable[[Record], np.ndarray]) -> DataFrame:
+    """Add what `compute` makes of each row as a flat array of doubles. For rows that hold a block of data each."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCKS_AT_ONCE):
+                rows = batch.slice(start, _BLOCKS_AT_ONCE)
+                yield rows.append_column(name, pa.array([compute(row).ravel() for row in records(rows)]))
+
+    return frame.mapInArrow(extend, StructType([*frame.schema, *StructType.fromDDL(f"{name} array<double>")]))
+
+
+def summed_arrays(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The element-wise sum of each group's arrays. Tasks add theirs up first, so a group may have any size."""
+    elements = frame.select(*keys, F.posexplode(name).alias("place", "element"))
+    sums = elements.groupBy(*keys, "place").agg(F.sum("element").alias("total"))
+    return sums.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias(name))
 
 
 def portions_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
@@ -52,11 +83,36 @@ def matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names])
 
 
-def row_matrix(table: pa.Table, row: int, names: Sequence[str]) -> np.ndarray:
-    """The equally long arrays in one row, side by side."""
-    return np.column_stack([table[name][row].values.to_numpy() for name in names])
+def records(table: pa.Table | pa.RecordBatch) -> Iterator[Record]:
+    """Each row by column name, with its arrays as NumPy arrays."""
+
+    def value(scalar: pa.Scalar) -> Any:
+        return scalar.values.to_numpy() if scalar.is_valid and isinstance(scalar, pa.ListScalar) else scalar.as_py()
+
+    return (dict(zip(table.column_names, map(value, row))) for row in zip(*table.columns))
+
+
+def side_by_side(record: Record, names: Sequence[str]) -> np.ndarray:
+    """Equally long arrays of a row as the columns of a matrix."""
+    return np.column_stack([record[name] for name in names])
 
 
 def first(table: pa.Table, name: str) -> Any:
     """The value of a column that is the same throughout a group."""
     return table[name][0].as_py()
+
+
+def _keyed(
+    frame: DataFrame, keys: Sequence[str], columns: str
+) -> tuple[Callable[[pa.Table, Mapping[str, Any]], pa.Table], StructType]:
+    """A function that puts a group's keys before the `columns` computed from it, and the schema of its results."""
+    keys, computed = list(keys), StructType.fromDDL(columns)
+    schema = StructType([*frame.select(keys).schema, *computed])
+    computed_in_arrow, schema_in_arrow = to_arrow_schema(computed), to_arrow_schema(schema)
+
+    def with_keys(group: pa.Table, values: Mapping[str, Any]) -> pa.Table:
+        result = pa.table(values, schema=computed_in_arrow)
+        repeated = group.select(keys).slice(0, 1).take(np.zeros(result.num_rows, np.int32))
+        return pa.table(repeated.columns + result.columns, schema=schema_in_arrow)
+
+    return with_keys, schema

@@ -1,171 +1,60 @@
-"""The linear system behind a damped biharmonic spline, solved in one task or spread over many.
+"""The kernel of the biharmonic spline, and the direct solution of a system that is small enough for one task.
 
-Either way it is the same system, with every station as itself, and the same method: the normal
-equations, a third of the work of a QR factorisation. On their own these would lose every digit, since
-a few broad modes outweigh the damping by a factor of 1e15. Those modes are found from a sketch (Halko,
+The method is the normal equations, a third of the work of a QR factorisation. On their own these would lose every
+digit, since a few broad modes outweigh the damping by a factor of 1e15. Those modes are found from a sketch (Halko,
 Martinsson and Tropp 2011) and shrunk by a change of variables, which leaves the solution as it is.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from verigrid.operators.arrow import first, map_groups
-from verigrid.operators.cholesky import TILE_KEY, TILE_ROWS, solve_tiled, tile_of, tile_rows
-from verigrid.runtime import materialize
 
 _CACHED_TERMS = 32_768
 _BROAD_MODES = 32
-_SYSTEM = ("surface", "n_blocks", "damping")
 
 
-def solve(knots: np.ndarray, values: np.ndarray, counts: np.ndarray, damping: float) -> np.ndarray:
-    """The weights for each column of `values`; a knot counts as `counts` stations at one place."""
-    system = _green(knots, knots)
-    root_counts, shares = np.sqrt(counts), counts / counts.sum()
-    deviation = np.sqrt(np.einsum("i,ij,ij->j", shares, system, system) - (shares @ system) ** 2)
-    scale = np.where(deviation > 0, deviation, 1.0) / root_counts
+def solve(knots: np.ndarray, values: np.ndarray, damping: float) -> np.ndarray:
+    """The weights for each column of `values`."""
+    system = kernel(knots, knots)
+    variance = np.einsum("ij,ij->j", system, system) / len(system) - system.mean(axis=0) ** 2
+    scale = np.sqrt(np.where(variance > 0, variance, 1.0))
     system /= scale
-    system *= root_counts[:, None]
 
-    modes, shrink = _broad_modes(np.linalg.qr(system @ _probes(len(system))).Q.T @ system, damping)
+    modes, shrink = _broad_modes(system, damping)
     change = modes.T * (shrink - 1)
     _add_product(system, system @ change, modes)
     normal = system.T @ system
     _add_product(normal, modes.T * (damping * (shrink**2 - 1)), modes)
     normal[np.diag_indices_from(normal)] += damping
-    solution = np.linalg.solve(normal, system.T @ (values * root_counts[:, None]))
+    solution = np.linalg.solve(normal, system.T @ values)
     return (solution + change @ (modes @ solution)) / scale[:, None]
 
 
-def solve_in_blocks(points: DataFrame, values: Sequence[str], most_blocks: int) -> DataFrame:
-    """For each `surface`, the arrays `x` and `y` and the weights for each of `values`.
-
-    A surface's stations are cut into its `n_blocks`. A task builds the matrix of two blocks at most,
-    and otherwise holds a few vectors for each station.
-    """
-
-    def weights_of(rows: pa.Table) -> dict[str, list]:
-        stations = rows.filter(rows["entries"].is_null()).sort_by("place")
-        solution, modes = tile_of(rows.filter(rows["entries"].is_valid())), _vectors(stations, "modes")
-        solution = solution + modes * (_vectors(stations, "shrink") - 1) @ (modes.T @ solution)
-        columns = np.hstack([_vectors(stations, "knot"), solution / _vectors(stations, "scale")]).T
-        return {name: [column] for name, column in zip(("x", "y", *values), columns)}
-
-    def stage(stations: DataFrame, parts: Sequence[str], compute, *vectors: str) -> DataFrame:
-        columns = ", ".join(["place long", *(f"{name} array<double>" for name in ("knot", "values", *vectors))])
-        return materialize(map_groups(stations, [*_SYSTEM, *parts], compute, columns).drop(*parts))
-
-    def for_each_block(stations: DataFrame) -> DataFrame:
-        return stations.withColumn("i", F.explode(F.expr("sequence(0, n_blocks - 1)")))
-
-    stations = points.select(*_SYSTEM, F.array("x", "y").alias("knot"), F.array(*values).alias("values"))
-    stations = stage(for_each_block(stations), ["i"], _sketched, "scale", "sketch")
-    stations = stage(stations, [], _with_modes, "scale", "modes", "shrink")
-    stations = stage(for_each_block(stations), ["i"], _with_images, "scale", "modes", "shrink", "image")
-    for_each_tile = for_each_block(stations).withColumn("j", F.explode(F.sequence("i", "n_blocks")))
-    tiles = map_groups(for_each_tile, TILE_KEY, _normal_tile, TILE_ROWS)
-    solved = stations.unionByName(solve_tiled(tiles, most_blocks), allowMissingColumns=True)
-    arrays = ", ".join(f"{name} array<double>" for name in ("x", "y", *values))
-    return map_groups(solved, ["surface"], weights_of, arrays)
-
-
 def evaluate(knots: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The surfaces with these columns of weights at the targets."""
     fits = np.empty((len(targets), weights.shape[1]))
-    for rows, terms in _green_rows(targets, knots):
+    for rows, terms in _kernel_rows(targets, knots):
         fits[rows] = terms @ weights
     return fits
 
 
-def _sketched(stations: pa.Table) -> dict:
-    """Number one block's stations, and give each its column's `scale` and a `sketch` of that column."""
-    knots, values = _vectors(stations, "knot"), _vectors(stations, "values")
-    order = np.lexsort(np.hstack([values, knots]).T)
-    knots, values, own = knots[order], values[order], _blocks(stations)[first(stations, "i")]
-    probes, sums, squares, sketch = _probes(len(knots)) / math.sqrt(_BROAD_MODES), 0.0, 0.0, 0.0
-    for rows, terms in _green_rows(knots, knots[own]):
-        sums, squares = sums + terms.sum(axis=0), squares + (terms**2).sum(axis=0)
-        sketch += terms.T @ probes[rows]
-    variance = squares / len(knots) - (sums / len(knots)) ** 2
-    scale = np.sqrt(np.where(variance > 0, variance, 1.0))[:, None]
-    return {"place": own, **_listed(knot=knots[own], values=values[own], scale=scale, sketch=sketch / scale)}
-
-
-def _with_modes(stations: pa.Table) -> dict:
-    stations = stations.sort_by("place")
-    modes, shrink = _broad_modes(_vectors(stations, "sketch").T, first(stations, "damping"))
-    kept = {name: stations[name] for name in ("place", "knot", "values", "scale")}
-    return kept | _listed(modes=modes.T, shrink=np.tile(shrink, (len(stations), 1)))
-
-
-def _with_images(stations: pa.Table) -> dict:
-    """Give one block's stations the `image`, in their rows of the system, of the change of variables."""
-    stations = stations.sort_by("place")
-    own = stations.take(_blocks(stations)[first(stations, "i")])
-    change = _vectors(stations, "modes") * (_vectors(stations, "shrink") - 1) / _vectors(stations, "scale")
-    image = evaluate(_vectors(stations, "knot"), change, _vectors(own, "knot"))
-    return {name: own[name] for name in own.column_names} | _listed(image=image)
-
-
-def _normal_tile(stations: pa.Table) -> dict[str, list]:
-    """One tile of the normal equations, summed over the block rows of the system."""
-
-    def changed_system(rows: pa.Table, columns: pa.Table) -> np.ndarray:
-        system = _green(_vectors(rows, "knot"), _vectors(columns, "knot"))
-        system /= _vectors(columns, "scale").T
-        _add_product(system, _vectors(rows, "image"), _vectors(columns, "modes").T)
-        return system
-
-    i, j, damping = (first(stations, name) for name in ("i", "j", "damping"))
-    blocks, tile = list(map(stations.sort_by("place").take, _blocks(stations))), 0.0
-    for rows in blocks:
-        left = changed_system(rows, blocks[i])
-        right = _vectors(rows, "values") if j == len(blocks) else left if j == i else changed_system(rows, blocks[j])
-        tile += left.T @ right
-    if j < len(blocks):
-        shrunk = _vectors(blocks[i], "modes") * damping * (_vectors(blocks[i], "shrink") ** 2 - 1)
-        _add_product(tile, shrunk, _vectors(blocks[j], "modes").T)
-    if j == i:
-        tile[np.diag_indices_from(tile)] += damping
-    return tile_rows(tile)
-
-
-def _blocks(stations: pa.Table) -> list[np.ndarray]:
-    return np.array_split(np.arange(len(stations)), first(stations, "n_blocks"))
-
-
-def _vectors(stations: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(stations[name]).to_numpy().reshape(len(stations), -1)
-
-
-def _listed(**matrices: np.ndarray) -> dict[str, list]:
-    return {name: list(matrix) for name, matrix in matrices.items()}
-
-
-def _probes(n_stations: int) -> np.ndarray:
-    return np.random.default_rng(0).standard_normal((n_stations, _BROAD_MODES))
+def kernel(targets: np.ndarray, knots: np.ndarray) -> np.ndarray:
+    """The term of each knot at each target, for a weight of one."""
+    system = np.empty((len(targets), len(knots)))
+    for rows, terms in _kernel_rows(targets, knots):
+        system[rows] = terms
+    return system
 
 
-def _broad_modes(sketch: np.ndarray, damping: float) -> tuple[np.ndarray, np.ndarray]:
+def _broad_modes(system: np.ndarray, damping: float) -> tuple[np.ndarray, np.ndarray]:
     """Orthonormal modes, and the factors that shrink each to the strength of the weakest."""
-    _, strength, modes = np.linalg.svd(sketch, full_matrices=False)
+    probes = np.random.default_rng(0).standard_normal((len(system), _BROAD_MODES))
+    _, strength, modes = np.linalg.svd(np.linalg.qr(system @ probes).Q.T @ system, full_matrices=False)
     return modes, np.sqrt((strength[-1] ** 2 + damping) / (strength**2 + damping))
 
 
-def _green(targets: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    system = np.empty((len(targets), len(knots)))
-    for rows, terms in _green_rows(targets, knots):
-        system[rows] = terms
-    return system
-
-
-def _green_rows(targets: np.ndarray, knots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def _kernel_rows(targets: np.ndarray, knots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """g(r) / (e^2 / 2) from the targets to the knots, in pieces that stay in the processor's cache.
 
     With q = (r / e)^2 that is just q ln q, and the constant factor ends up in the weights. All q of

@@ -4,10 +4,9 @@ A surface is the sum over stations j of w_j g(r_j), with g(r) = r^2 (ln r - 1) a
 distance to station j. The weights minimise the squared misfit plus `damping` times the sum of
 (s_j w_j)^2, where s_j is the standard deviation of g(r_j) over the stations.
 
-A fit is exact at every size: a system that is too large for one task is spread over many. Its work
-grows with the cube of the stations, so for very large networks a caller may choose an approximation in
-spatial tiles (see `tiling`). Either way a fitted surface is a set of rows, one patch per tile, that can
-be stored and evaluated later.
+It is this surface at every size, and the work grows about as the stations do. A fitted surface is a
+`station_tree`, one row for each cell, that can be stored and evaluated later. The weights come from
+`spline_iteration`, unless the tree is a single leaf, which one task solves outright.
 """
 
 import math
@@ -20,20 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verigrid.functions.geodesy import mercator, mercator_scale
-from verigrid.operators import tiling
-from verigrid.operators.arrow import first, map_groups, matrix, row_matrix
+from verigrid.operators import far_field, station_tree
+from verigrid.operators.arrow import first, map_cogroups, map_groups, matrix, records
+from verigrid.operators.far_field import SUMMARY, kernel_sums
 from verigrid.operators.grid import Grid
-from verigrid.operators.spline_system import evaluate, solve, solve_in_blocks
-from verigrid.operators.tiling import TILE
-from verigrid.runtime import broadcast_if_small, materialize_measured, spread
+from verigrid.operators.spline_iteration import solve_iteratively
+from verigrid.operators.spline_system import solve
+from verigrid.operators.station_tree import CELL, CIRCLE
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, materialize_measured
 from verigrid.settings import DAMPING
 
-# A task works on a matrix of up to this many stations a side, which takes 32 MB.
+# Up to this many stations are a single leaf. Their matrix takes 32 MB.
 BLOCK_STATIONS = 2000
 
-# Units of evaluation: the side of a block of grid nodes, and a share of a tile's stations.
+# The side of a block of grid nodes that one task evaluates.
 _BLOCK_NODES = 64
-_STATIONS_PER_TASK = 5000
 
 _XY = ("x", "y")
 
@@ -42,13 +42,14 @@ _XY = ("x", "y")
 class Splines:
     """Fitted surfaces, told apart by `keys`, which include `lat_ts`.
 
-    Each row of `patches` has a tile, the arrays `x` and `y`, and an array of weights for each name
-    in `values`. `n_near` counts the stations in and around the tile.
+    Each row of `patches` is a cell with its summary. A leaf also has the arrays `x` and `y`, and an array of
+    weights for each name in `values`. `depth` is the highest level of any root.
     """
 
     patches: DataFrame
     keys: Sequence[str]
     values: Sequence[str]
+    depth: int = 0
 
     @classmethod
     def fit(
@@ -59,73 +60,58 @@ class Splines:
         *,
         most_stations: float = math.inf,
         damping: Column | float = DAMPING,
-        tile_above: int | None = None,
     ) -> "Splines":
         """Fit the columns `values` of support points, which share one solution of the system.
 
         `most_stations` bounds the points of a surface if known, which can spare counting them.
-        `damping` may be an expression over the keys. Only if `tile_above` is given, surfaces with
-        more stations than that are approximated in tiles.
+        `damping` may be an expression over the keys.
         """
-        keys, damping = [*keys, "lat_ts"], F.lit(damping).alias("damping")
-        tile_above = math.inf if tile_above is None else tile_above
-        if most_stations <= min(BLOCK_STATIONS, tile_above):
-            whole = tiling.with_root_tile(points).select("*", damping)
-            return cls(_fit_tiles(whole, keys, values), keys, values)
-
-        n_blocks = F.when(F.count("*") <= tile_above, F.ceil(F.count("*") / BLOCK_STATIONS).cast("int"))
-        surfaces = points.groupBy(keys).agg(n_blocks.alias("n_blocks"))
+        keys, points = [*keys, "lat_ts"], points.withColumn("damping", F.lit(damping).cast("double"))
+        if most_stations <= BLOCK_STATIONS:
+            return cls(_single_leaves(points, keys, values), keys, values)
+
         surfaces, sizes = materialize_measured(
-            surfaces.select("*", damping, F.monotonically_increasing_id().alias("surface")),
+            points.groupBy(keys).count().withColumn("surface", F.monotonically_increasing_id()),
             n_surfaces=F.count("*"),
-            n_exact=F.count("n_blocks"),
-            most_blocks=F.zeroifnull(F.max("n_blocks")),
+            most_stations=F.zeroifnull(F.max("count")),
         )
         surfaces = broadcast_if_small(surfaces, sizes["n_surfaces"])
-        numbered = points.join(surfaces, keys)
-        patches = _fit_tiles(tiling.with_root_tile(numbered.where("n_blocks = 1")), ["surface"], values)
-        if sizes["most_blocks"] > 1:
-            solved = solve_in_blocks(numbered.where("n_blocks > 1"), values, sizes["most_blocks"])
-            whole = tiling.with_root_tile(solved).withColumn("n_near", F.size("x"))
-            patches = patches.union(whole.select(patches.columns))
-        if sizes["n_exact"] < sizes["n_surfaces"]:
-            tiled = tiling.tile_problems(numbered.where("n_blocks IS NULL"), [*_XY, *values])
-            patches = patches.union(_fit_tiles(tiled.join(surfaces, "surface"), ["surface"], values))
-        return cls(patches.join(surfaces, "surface").select(*keys, *patches.columns[1:]), keys, values)
+        numbered, is_small = points.join(surfaces, keys), F.col("count") <= BLOCK_STATIONS
+        patches = _single_leaves(numbered.where(is_small), keys, values)
+        if sizes["most_stations"] <= BLOCK_STATIONS:
+            return cls(patches, keys, values)
+        depth = station_tree.depth_of(sizes["most_stations"])
+        leaves = solve_iteratively(numbered.where(~is_small), values, depth)
+        cells = broadcast_if_small(*materialize_counted(far_field.bounded_cells(leaves, ["surface"], values)))
+        trees = far_field.with_moments(leaves, cells, ["surface"], values).join(surfaces, "surface")
+        return cls(materialize(patches.union(trees.select(patches.columns))), keys, values, depth)
 
     @classmethod
     def from_patches(cls, patches: DataFrame) -> "Splines":
         """Surfaces whose patches were stored earlier."""
-        names = patches.columns
-        return cls(patches, names[: names.index(TILE[0])], names[names.index("y") + 1 :])
+        names, (depth,) = patches.columns, patches.agg(F.zeroifnull(F.max("top"))).first()
+        return cls(patches, names[: names.index(CELL[0])], names[names.index("y") + 1 :], depth)
 
     def at_stations(self, points: DataFrame) -> DataFrame:
-        """Add `<value>_fit` to support points, fitted or held out. The patches should be stored.
+        """Add `<value>_fit` to the support points, fitted or held out, that have a surface.
 
-        The stations of a crowded tile are dealt out to as many tasks as its `n_near` calls for.
+        The patches should be stored. Points are evaluated in blocks of neighbours along the curve.
         """
-        tile, values = [*self.keys, *TILE], self.values
-        n_shares = F.floor(F.col("n_near") / _STATIONS_PER_TASK) + 1
-        patches = self.patches.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-        # Fresh aliases keep Spark from taking the two sides for an ambiguous self-join.
-        patches = patches.select(*(F.col(name).alias(name) for name in patches.columns))
-        located = (
-            tiling.with_enclosing_cells(points)
-            .join(broadcast_if_small(self.patches.select(*tile, "n_near"), self.patches.count()), tile)
-            .withColumn("share", F.pmod(F.xxhash64("station"), n_shares))
-        )
-        kept = points.columns
-
-        def evaluate_share(stations: pa.Table, patch: pa.Table) -> pa.Table:
-            knots, weights = row_matrix(patch, 0, _XY), row_matrix(patch, 0, values)
-            result = stations.select(kept)
-            for name, fit in zip(values, evaluate(knots, weights, matrix(stations, _XY)).T):
-                result = result.append_column(f"{name}_fit", pa.array(fit))
-            return result
-
-        fitted = points.withColumns({f"{name}_fit": F.lit(None).cast("double") for name in values})
-        left, right = (spread(f, *tile, "share").groupBy(*tile, "share") for f in (located, patches))
-        return left.cogroup(right).applyInArrow(evaluate_share, fitted.schema)
+        keys, values = list(self.keys), self.values
+        carried = points.drop(*keys).schema.toNullable()
+
+        def evaluate_block(stations: pa.Table, cells: pa.Table) -> dict[str, np.ndarray]:
+            fits = kernel_sums(cells, values, matrix(stations, _XY))[:, 0]
+            own = {name: stations[name] for name in carried.names}
+            return own | {f"{name}_fit": fit for name, fit in zip(values, fits.T)}
+
+        roots = broadcast_if_small(self._roots(), self.patches.count())
+        placed = materialize(station_tree.along_curve(points, keys, ["station"]).drop("top").join(roots, keys))
+        blocks = station_tree.packed(placed, [*keys, "leaf", "top"], _XY)
+        linked = self._with_cells(blocks, station_tree.distance_to_points(), ["leaf"])
+        columns = ", ".join([carried.toDDL(), *(f"{name}_fit double" for name in values)])
+        fitted = map_cogroups(placed, linked, [*keys, "leaf"], evaluate_block, columns)
+        return fitted.select(*points.columns, *(f"{name}_fit" for name in values))
 
     def on_grid(
         self, grid: Grid, nodes: DataFrame, layers: Mapping[str, Sequence[str]], n_nodes: int | None = None
@@ -133,79 +119,86 @@ class Splines:
         """The surfaces of each case side by side at some `nodes` of a grid, keyed by `iy` and `ix`.
 
         `layers` names, for each `variable`, one output column per fitted value. A variable without
-        a surface is null. Work is split by case and block of nodes: patches are sent to the blocks
-        that their tile overlaps, and station-node terms never become rows. If the nodes have key
-        columns of their own, a case takes only its nodes, and `n_nodes` must count them all.
+        a surface is null. Work is split by case and block of nodes, and station-node terms never
+        become rows. If the nodes have key columns of their own, a case takes only its nodes, and
+        `n_nodes` must count them all.
         """
         case = [key for key in self.keys if key not in ("variable", "lat_ts")]
         names, values = [name for layer in layers.values() for name in layer], self.values
 
-        def evaluate_block(patches: pa.Table) -> dict[str, np.ndarray]:
-            row, column = np.divmod(row_matrix(patches, 0, ["offsets"])[:, 0], _BLOCK_NODES)
-            node_x, node_y = row_matrix(patches, 0, ["node_x", "node_y"]).T
-            targets = np.column_stack([node_x[column], node_y[row]])
-            iy = row + first(patches, "block_y") * _BLOCK_NODES
-            ix = column + first(patches, "block_x") * _BLOCK_NODES
-            surfaces = {name: np.full(len(targets), np.nan) for name in names}
-            ranges = matrix(patches, ["from_x", "until_x", "from_y", "until_y"])
-            for tile in np.unique(ranges, axis=0):
-                own = (tile[0] <= ix) & (ix < tile[1]) & (tile[2] <= iy) & (iy < tile[3])
-                of_tile = patches.filter((ranges == tile).all(axis=1))
-                columns = [name for variable in of_tile["variable"].to_pylist() for name in layers[variable]]
-                for name, fit in zip(columns, evaluate(*_on_common_knots(of_tile, values), targets[own]).T):
-                    surfaces[name][own] = fit
-            nullable = {name: pa.array(fit, from_pandas=True) for name, fit in surfaces.items()}
-            return {"iy": iy, "ix": ix, **nullable}
-
-        owner = [key for key in case if key in nodes.columns]
-        packed = _packed_blocks(nodes, owner, grid.size if n_nodes is None else n_nodes)
-        blocks = _patches_by_block(self.patches, grid).join(packed, [*owner, "block_y", "block_x"])
-        columns = ", ".join(["iy int", "ix int", *(f"{name} double" for name in names)])
-        gridded = map_groups(blocks, [*case, "block_y", "block_x"], evaluate_block, columns)
-        return gridded.drop("block_y", "block_x")
+        def evaluate_block(cells: pa.Table) -> dict[str, np.ndarray]:
+            block = next(records(cells))
+            row, column = np.divmod(block["offsets"], _BLOCK_NODES)
+            targets = np.column_stack([block["node_x"][column], block["node_y"][row]])
+            variables, layer = np.unique(cells["variable"].to_pylist(), return_inverse=True)
+            fits = kernel_sums(cells.select([*SUMMARY, *_XY, *values]), values, targets, layer)
+            fitted = [name for variable in variables for name in layers[variable]]
+            return {
+                "iy": row + block["block_y"] * _BLOCK_NODES,
+                "ix": column + block["block_x"] * _BLOCK_NODES,
+                **{name: pa.nulls(len(targets), pa.float64()) for name in names},
+                **dict(zip(fitted, fits.reshape(len(targets), -1).T)),
+            }
 
+        columns = ", ".join(["iy int", "ix int", *(f"{name} double" for name in names)])
+        blocks = self.cells_by_block(grid, nodes, n_nodes)
+        return map_groups(blocks, [*case, "block_y", "block_x"], evaluate_block, columns).drop("block_y", "block_x")
 
-def _fit_tiles(problems: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One patch for each surface and tile, from its weighted points."""
+    def cells_by_block(self, grid: Grid, nodes: DataFrame, n_nodes: int | None = None) -> DataFrame:
+        """What each block of nodes receives: the stations of near leaves, and summaries of all other cells."""
+        owner = [key for key in self.keys if key in nodes.columns]
+        packed = _packed_blocks(nodes, owner, grid.size if n_nodes is None else n_nodes)
+        blocks = _for_each_block(self._roots() if self.depth else self.patches, grid)
+        blocks = blocks.join(packed, [*owner, "block_y", "block_x"])
+        if not self.depth:
+            return blocks
+        kept = ["block_y", "block_x", "node_y", "node_x", "offsets"]
+        return self._with_cells(blocks, station_tree.distance_to_nodes(), kept)
 
-    def fit_patch(problem: pa.Table) -> dict[str, list]:
-        problem = problem.sort_by([(name, "ascending") for name in (*_XY, *values)])
-        positions, counts = matrix(problem, _XY), problem["n_stations"].to_numpy()
-        weights = solve(positions, matrix(problem, values), counts, first(problem, "damping"))
-        arrays = zip((*_XY, *values), np.hstack([positions, weights]).T)
-        n_near = counts[problem["near"].to_numpy()].sum()
-        return {"n_near": [n_near], **{name: [array] for name, array in arrays}}
+    def _roots(self) -> DataFrame:
+        return self.patches.where("level = top").select(*self.keys, "top")
 
-    problems = problems.select(*keys, *TILE, *_XY, *values, "n_stations", "near", "damping")
-    arrays = ", ".join(f"{name} array<double>" for name in (*_XY, *values))
-    return map_groups(problems, [*keys, *TILE], fit_patch, f"n_near bigint, {arrays}")
+    def _with_cells(self, blocks: DataFrame, distance: Column, kept: Sequence[str]) -> DataFrame:
+        cell = [*self.keys, *CELL]
+        circles = broadcast_if_small(self.patches.select(*cell, *CIRCLE, "reach"), self.patches.count())
+        links = station_tree.descend(blocks, circles, self.keys, self.depth, distance).select(*cell, *kept, "near")
+        linked = links.join(self.patches.hint("merge"), cell)
+        return linked.select(*self.keys, *kept, *SUMMARY, *far_field.only_if_near(*self.values))
 
 
-def _on_common_knots(patches: pa.Table, values: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct knots of some patches and all their weights side by side, for one pass over the kernel."""
-    knots = [row_matrix(patches, patch, _XY) @ [1, 1j] for patch in range(len(patches))]
-    common = np.unique(np.concatenate(knots))
-    weights = np.zeros((len(common), len(patches), len(values)))
-    for patch, own in enumerate(knots):
-        np.add.at(weights[:, patch], np.searchsorted(common, own), row_matrix(patches, patch, values))
-    return np.column_stack([common.real, common.imag]), weights.reshape(len(common), -1)
+def _single_leaves(points: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One patch for each surface. Every target is within its reach, so it needs no moments."""
 
+    def fit_leaf(stations: pa.Table) -> dict[str, list]:
+        stations = stations.sort_by([(name, "ascending") for name in (*_XY, *values)])
+        positions = matrix(stations, _XY)
+        weights = solve(positions, matrix(stations, values), first(stations, "damping"))
+        return {name: [array] for name, array in zip((*_XY, *values), np.hstack([positions, weights]).T)}
 
-def _patches_by_block(patches: DataFrame, grid: Grid) -> DataFrame:
-    """Repeat patches for the blocks in which they own nodes, with the block's projected axes."""
+    arrays = ", ".join(f"{name} array<double>" for name in (*_XY, *values))
+    return map_groups(points.select(*keys, *_XY, *values, "damping"), keys, fit_leaf, arrays).selectExpr(
+        *keys,
+        "0 AS level",
+        "0L AS cell",
+        "0 AS top",
+        *(f"0D AS {name}" for name in CIRCLE),
+        "double('inf') AS reach",
+        "CAST(NULL AS array<double>) AS moments",
+        *_XY,
+        *values,
+    )
+
+
+def _for_each_block(surfaces: DataFrame, grid: Grid) -> DataFrame:
+    """Repeat rows for every block of a grid, with the block's projected axes."""
     scale = mercator_scale("lat_ts")
     for part, (name, axis) in enumerate((("x", grid.x), ("y", grid.y))):
-        start, stop = (axis.index_from(edge) for edge in tiling.tile_edges(f"tile_{name}"))
-        blocks = F.sequence(_block(start), _block(stop - 1))
         origin = F.col(f"block_{name}") * _BLOCK_NODES
         degrees = F.transform(F.sequence(origin, origin + _BLOCK_NODES - 1), axis.coordinate)
-        patches = (
-            patches.where(start < stop)
-            .withColumns({f"from_{name}": start, f"until_{name}": stop})
-            .withColumn(f"block_{name}", F.explode(blocks))
-            .withColumn(f"node_{name}", _projected(degrees, scale, part))
-        )
-    return patches
+        blocks = F.explode(F.sequence(F.lit(0), F.lit((axis.size - 1) // _BLOCK_NODES)))
+        surfaces = surfaces.withColumn(f"block_{name}", blocks)
+        surfaces = surfaces.withColumn(f"node_{name}", _projected(degrees, scale, part))
+    return surfaces
 
 
 def _projected(degrees: Column, scale: Column, part: int) -> Column:

@@ -36,7 +36,6 @@ def publish_fixed_run(
     country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
-    tile_above: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Verify one run of both models, by default that of three days ago, and publish its maps.
@@ -44,11 +43,11 @@ def publish_fixed_run(
     Writes a forecast, an observed and an error product per model, variable and horizon to the
     tables `product_fields`, `product_stations` and `product_catalog`, replacing only this run's.
     Returns the grid of every model and horizon. Fails if one of them has no station, or if no node
-    lies in the country. Surfaces are exact, unless they have more stations than a given `tile_above`.
+    lies in the country.
     """
     inputs, run_date = Inputs(spark, data, country), run_date or days_ago(SETTLING_DAYS)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons), required=True)
-    maps = _Maps(support.require(MODELS, horizons), grid, mask, damping, tile_above)
+    maps = _Maps(support.require(MODELS, horizons), grid, mask, damping)
     maps.publish(_Edition(Outputs(spark, output), country, "fixed_run", run_date))
     return maps.banded
 
@@ -64,7 +63,6 @@ def publish_fixed_end_date(
     country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
-    tile_above: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Verify forecasts of several ages that all end on one date, by default three days ago.
@@ -75,7 +73,7 @@ def publish_fixed_end_date(
     inputs, analysis_date = Inputs(spark, data, country), analysis_date or days_ago(SETTLING_DAYS)
     summarize = partial(end_date_summary, inputs, analysis_date, horizons, station_files)
     support, mask = with_mask(inputs, grid, lambda: Support.of(summarize(), sweep(MODELS, horizons)), required=True)
-    maps = _Maps(support.require(MODELS, horizons), grid, mask, damping, tile_above)
+    maps = _Maps(support.require(MODELS, horizons), grid, mask, damping)
     maps.publish(_Edition(Outputs(spark, output), country, "fixed_end_date", analysis_date))
     return maps.banded
 
@@ -127,7 +125,6 @@ def grid_lead_window(
     country: Country = COUNTRY,
     grid: Grid = Grid(),
     damping: float = DAMPING,
-    tile_above: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Observed and forecast surfaces of one model, run and lead window, clipped to the country.
@@ -139,7 +136,7 @@ def grid_lead_window(
     support, mask = with_mask(inputs, grid, find_support, required=True)
     stations = support.require([model], [last_day]).points.select("variable", *POSITION)
     Outputs(spark, output).publish(support_stations=stations)
-    surfaces = grid_surfaces(support, grid, mask, damping, tile_above)
+    surfaces = grid_surfaces(support, grid, mask, damping)
     return surfaces.drop(*CASE, "tmax_error", "precipitation_error")
 
 
@@ -196,14 +193,10 @@ class _Edition(NamedTuple):
 class _Maps:
     """The gridded and banded surfaces of some support points, computed once for all their uses."""
 
-    def __init__(
-        self, support: Support, grid: Grid, mask: DataFrame, damping: float = DAMPING, tile_above: int | None = None
-    ):
-        self.surfaces = products.store_surfaces(grid_surfaces(support, grid, mask, damping, tile_above), support.cases)
+    def __init__(self, support: Support, grid: Grid, mask: DataFrame, damping: float = DAMPING):
+        self.surfaces = products.store_surfaces(grid_surfaces(support, grid, mask, damping), support.cases)
         self.points, self.banded = support.points, products.with_bands(self.surfaces)
-        method = F.when(F.col("n_stations") > F.lit(tile_above), "tiled").otherwise("exact")
-        self.origin = {"method": method, "damping": F.lit(damping)}
-        self.origin |= {name: F.lit(float(value)) for name, value in asdict(grid).items()}
+        self.origin = {name: F.lit(float(value)) for name, value in {"damping": damping, **asdict(grid)}.items()}
 
     def publish(self, edition: _Edition) -> DataFrame:
         """Replace an edition's products and return their catalog, which goes last."""
