@@ -1,6 +1,10 @@
 """All pages and addresses here are made up for the tests."""
 
+import random
+import re
 from functools import cache
+from html import unescape
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -8,8 +12,8 @@ from hypothesis import strategies as st
 
 from tests.compare import rows
 from tests.llm.samples import canonical, documents, prose
-from verigrid.llm import extraction
-from verigrid.llm.html_lines import text_lines
+from verigrid.llm import extraction, queries
+from verigrid.llm.html_lines import parse_page
 
 PAGES = "page_id long, url string, html string"
 
@@ -49,6 +53,56 @@ def test_markup_removes_changing_furniture_and_protects_shared_paragraphs(spark)
     ]
 
 
+# Pages with their story as {0} and other text of their own as {1}, and what must come out if not just the story.
+LAYOUTS = {
+    '<div class="content-sidebar-wrap"><article><p>{0}</article><div class="sidebar">{1}</div></div>': "{0}",
+    '<p>Welcome<article class="post comments-open"><p>{0}</article><div id="comments"><p>{1}<p>{0}!</div>': "{0}",
+    "<form><nav>Home</nav><article><p>{0}</article><label>{1}</label></form>": "{0}",
+    '<article><p>{0}<section id="related-work"><p>See <a id="social-history">{1}</a> too.': "{0} See {1} too.",
+    "<div><p>{0}</div><article><h2>Read next</h2><p>A teaser.</article>": "{0}",
+    "<div><p>{0}</div><article><h2>Read next</h2><p>{1}</article>": "{0}",
+    "<main><ul><li>Home<li>News</ul><p>{0}<p>We use cookies.</main>": "{0}",
+    "<div>Menu</div><p>{1}<p>" + "A long legal notice. " * 200: "{1}",
+    '<article><h1>{1}</h1><div class="ad">{0}</div><form><p>{0}!</form></article>': "{1}",
+    '<div id="page-header"><h1>{1}</h1><p>{0}</div>': "{1} {0}",
+    '<p>{0}, please <a class="share" href=x>share</a> it.<div class="ad-gpt">{1}</div>': "{0}, please share it.",
+}
+
+
+def test_names_never_condemn_the_story_and_differencing_decides_where_markup_misleads(spark):
+    pages, expected = [], []
+    for host, (layout, wanted) in enumerate(LAYOUTS.items()):
+        for n in range(3):
+            pages.append((len(pages), f"https://site{host}.example/{n}", layout.format(prose(n, 40), prose(9 + n, 5))))
+            expected.append((len(expected), wanted.format(prose(n, 40), prose(9 + n, 5))))
+    assert texts(spark, pages) == expected
+
+
+def test_pages_without_markup_equal_a_brute_force_pairing(spark, tmp_path):
+    # Lines are in one order on every page, so the longest common subsequence is the lines in common.
+    draw, expected = random.Random(0), []
+    sites = [("ab"[n % 2], "/" + "".join(draw.choices("xy/", k=4)), sorted(draw.sample("cdefg", 3))) for n in range(99)]
+    for page_id, (host, path, lines) in enumerate(sites):
+        first = {other: own for site, other, own in reversed(sites) if site == host}
+        beside = sorted(filter(path.__gt__, first))[-1:] + sorted(filter(path.__lt__, first))[:1]
+        nearest = sorted(beside, key=lambda other: (-len(commonprefix([other, path])), other))
+        rests = [[line for line in lines if line not in first[other]] for other in nearest]
+        text = " ".join(next(filter(None, rests), lines)).replace("c", "😀")
+        expected.append((page_id, f"https://{host}.example{path}", text, len(text)))
+    pages = [(*row[:2], "<p>".join(lines).replace("c", "😀")) for row, (_, _, lines) in zip(expected, sites)]
+    spark.createDataFrame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows(queries.page_texts(spark, str(tmp_path)), "page_id", "url", "text", "n_chars") == expected
+
+
+def test_a_whole_table_gives_the_text_of_each_article(spark, small_data):
+    def article(html):
+        inside = re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", html)[1])
+        return " ".join(unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+    pages = rows(spark.read.parquet(f"{small_data}/pages.parquet"), "page_id", "html")
+    assert rows(queries.page_texts(spark, small_data), "page_id", "text") == [(n, article(html)) for n, html in pages]
+
+
 def test_odd_rows_and_empty_table(spark):
     long = [f"line {n}" for n in range(50_000)]
     pages = [(1, None, "<p>a"), (2, "", "b"), (3, "https://a.example/", None), (None, "::", ""), (None, None, None)]
@@ -69,7 +123,7 @@ def test_odd_rows_and_empty_table(spark):
     ],
 )
 def test_broken_markup_is_tolerated(html, expected):
-    assert [line.text for line in text_lines(html)] == expected
+    assert [line.text for line in parse_page(html).lines] == expected
 
 
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 4), max_size=14))

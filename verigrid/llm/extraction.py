@@ -1,9 +1,7 @@
 """The main text of web pages, by differencing each page with the nearest URL of its host.
 
 Pages next to each other in a site tend to share a template, so the lines in a longest common
-subsequence of the two are boilerplate. Differencing cannot see furniture that changes from page to
-page, such as adverts and comments, nor that two articles may truly share a paragraph. So where a page's
-markup declares a line to be either, that corrects the result afterwards.
+subsequence of the two are boilerplate. `main_text` says what markup adds to that.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,13 +15,11 @@ from pyspark.sql import functions as F
 
 from verigrid.llm import arrays
 from verigrid.llm.corpus import keyed, utf8
-from verigrid.llm.html_lines import ARTICLE, FURNITURE, LINK, PROSE, Line, text_lines
+from verigrid.llm.html_lines import LINK, Page, parse_page
+from verigrid.llm.main_text import main_lines, unfurnished
 from verigrid.operators.ranking import with_places
 from verigrid.runtime import materialize, releasing_stages
 
-# A neighbour that has a page's longest line and this share of its text is a copy, not a template.
-COPY_SHARE = 0.8
-
 _URL = r"(?s)^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 # Query parameters that track visitors and do not choose a page.
 _TRACKING = r"[?&](?:utm_\w+|ref|fbclid|gclid)=[^&]*"
@@ -35,9 +31,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is the remaining lines in page order, joined by blanks; `n_shared` lines were deleted by
     differencing. A page's partner is the address before or after its own in its host's sorted paths,
-    whichever has the longer common prefix and is no copy. Pages with one address have the same
+    whichever has the longer common prefix, and on a tie the one before. An address that shares all of
+    the page's possible content is a copy and is passed over. Pages with one address have the same
     partners, and the first of them by id stands for it. A page without a host or a partner is judged
-    by its markup alone. Null html gives an empty text, and ids may be null or repeated.
+    by its markup alone. Null html gives an empty text, ids may be null or repeated, and an empty table
+    gives no rows.
     """
     rows = keyed(pages.select("page_id", "url", utf8("html")), "page_id", "html")
     outlines = materialize(_outlines(rows))
@@ -78,26 +76,27 @@ def _lengths(lines: Sequence[int], others: Sequence[int]) -> np.ndarray:
     return row
 
 
-def _parsed(batch: pa.RecordBatch) -> list[list[Line]]:
-    return [text_lines(html.decode(errors="replace")) for html in batch["html"].to_pylist()]
+def _parsed(batch: pa.RecordBatch) -> list[Page]:
+    return [parse_page(html.decode(errors="replace")) for html in batch["html"].to_pylist()]
 
 
 def _outlines(rows: DataFrame) -> DataFrame:
-    """Each page's address and, in place of its lines, their `hashes` and `weights` as possible content."""
+    """Each page's address and, in place of its lines, their `hashes` and the places of its possible `content`."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "html"):
             pages = _parsed(batch)
-            offsets, lines = arrays.offsets_of(list(map(len, pages))), [line for page in pages for line in page]
-            hashes = np.array([xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines], np.uint64)
-            weights = np.array([0 if line.flags & FURNITURE else len(line.text) for line in lines], np.int32)
-            added = [arrays.lists(hashes.view(np.int64), offsets), arrays.lists(weights, offsets)]
-            yield pa.record_batch([*batch.columns[:3], *added], ["key", "host", "path", "hashes", "weights"])
+            texts = [line.text.encode() for page in pages for line in page.lines]
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64)
+            offsets = arrays.offsets_of([len(page.lines) for page in pages])
+            content = [[place for place in unfurnished(page) if not page.lines[place].flags & LINK] for page in pages]
+            added = [arrays.lists(hashes, offsets), pa.array(content, pa.list_(pa.int32()))]
+            yield pa.record_batch([*batch.columns[:3], *added], ["key", "host", "path", "hashes", "content"])
 
     host = F.lower(F.regexp_extract("url", _URL, 1)).alias("host")
     path = F.regexp_replace(F.regexp_extract("url", _URL, 2), _TRACKING, "").alias("path")
     addressed = rows.select("key", host, path, "html").where("host <> ''")
-    return addressed.mapInArrow(outline, "key long, host string, path string, hashes array<long>, weights array<int>")
+    return addressed.mapInArrow(outline, "key long, host string, path string, hashes array<long>, content array<int>")
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
@@ -122,20 +121,14 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared_lines(page: dict) -> list[int]:
     """The places of the lines that a page shares with its nearest partner that is no copy of it."""
-    weights = page["weights"]
     for partner in sorted(page["partners"], key=lambda other: -len(commonprefix([other["path"], page["path"]]))):
         shared = common_subsequence(page["hashes"], partner["hashes"])
-        lost = [weights[place] for place in shared]
-        if not (shared and max(lost) == max(weights) and sum(lost) >= COPY_SHARE * sum(weights)):
+        if not set(shared).issuperset(page["content"]):
             return shared
     return []
 
 
-def _main_text(lines: list[Line], shared: list[int] | None) -> tuple[str, int, int]:
-    def is_article(line: Line, *more: int) -> bool:
-        return not line.flags & FURNITURE and all(line.flags & flag for flag in (ARTICLE, *more))
-
-    deleted = {place for place in shared or () if not is_article(lines[place], PROSE)}
-    left = [line for place, line in enumerate(lines) if place not in deleted]
-    article = list(filter(is_article, left)) or [line for line in left if not line.flags & (FURNITURE | LINK)]
-    return " ".join(line.text for line in article), len(lines), len(deleted)
+def _main_text(page: Page, shared: list[int] | None) -> tuple[str, int, int]:
+    shared = set(shared or ())
+    kept = main_lines(page, shared)
+    return " ".join(page.lines[place].text for place in kept), len(page.lines), len(shared.difference(kept))

@@ -3,27 +3,33 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count, groupby
 from typing import NamedTuple
 
 # What enclosing elements declare about a line, as bits.
-FURNITURE, ARTICLE, PROSE, LINK, _UNSEEN = 1, 2, 4, 8, 16
+FURNITURE, MAIN, PROSE, LINK, HEADLINE, _UNSEEN, _INSERT = (1 << bit for bit in range(7))
 
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTROLS = frozenset("audio button canvas datalist object select svg template video".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
+_CONTROLS = frozenset("audio button canvas datalist label object select svg template video".split())
 _SIBLINGS_END = frozenset("dd dt li td th tr".split())
-_CONTAINERS = "address article body br center details div dl fieldset figure hr html main ol section summary"
+_CONTAINERS = "address article body br center details div dl fieldset figure form hr html main ol section summary"
 _BLOCKS = _PROSE | _FURNITURE | frozenset(f"{_CONTAINERS} table tbody tfoot thead tr ul".split())
 
-# Words in a class, id or role that mark page furniture, and first words that only describe a layout.
+# Words in a class, id or role that name page furniture; words that add nothing to such a name; and first words
+# that only describe a layout.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
     notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+_FILLER_WORDS = frozenset(
+    """area articles bar block bottom box buttons container form global icons item items left links list main
+    page posts primary reader right secondary section site slot thread top unit user wrapper""".split()
+)
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
@@ -35,26 +41,47 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LETTERS = re.compile("[a-z]+")
 
 
 class Line(NamedTuple):
+    """`article` numbers the outermost article around a line from 1, and `suspect` the innermost suspect."""
+
     text: str
     flags: int
+    article: int
+    suspect: int
+
+
+class Suspect(NamedTuple):
+    """A block whose name speaks of furniture. It `is_plain` if the name says nothing else, as `cookie-notice`."""
+
+    parent: int
+    is_plain: bool
+
+
+class Page(NamedTuple):
+    """Suspect 0 stands for the page itself, and every other comes after its parent."""
+
+    lines: list[Line]
+    suspects: list[Suspect]
 
 
 class _Element(NamedTuple):
-    tag: str
-    flags: int
-    block: str
+    tag: str = ""
+    block: str = ""
+    flags: int = 0
+    article: int = 0
+    suspect: int = 0
 
 
-def text_lines(html: str) -> list[Line]:
+def parse_page(html: str) -> Page:
     """The visible lines in page order, with references decoded and white space made single blanks.
 
     A line has a flag if all its text has. Unclosed and stray tags are tolerated, in linear time.
     """
-    lines, pieces, flags = [], [], ~0
-    stack, n_open = [_Element("", 0, "")], Counter()
+    page, pieces = Page([], [Suspect(0, False)]), []
+    stack, n_open = [_Element()], Counter()
 
     def close(tag: str) -> None:
         while (closed := stack.pop().tag) != tag:
@@ -62,17 +89,15 @@ def text_lines(html: str) -> list[Line]:
         n_open[tag] -= 1
 
     parts = [*_MARKUP.split(html), None, "/", "html", ""]
-    for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+    for number, text, closing, tag, attributes in zip(count(1), parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text and not stack[-1].flags & _UNSEEN:
-            pieces.append(unescape(text))
-            flags &= ~0 if text.isspace() else stack[-1].flags
+            pieces.append((unescape(text), stack[-1]))
         if not tag:
             continue
         tag = tag.lower()
         if pieces and tag in _BLOCKS:
-            if line := " ".join("".join(pieces).split()):
-                lines.append(Line(line, flags))
-            pieces, flags = [], ~0
+            page.lines.extend(_line(pieces))
+            pieces = []
         if closing:
             if n_open[tag]:
                 close(tag)
@@ -80,41 +105,61 @@ def text_lines(html: str) -> list[Line]:
             around = stack[-1].block
             if (around == "p" and tag in _BLOCKS) or (around == tag and tag in _SIBLINGS_END):
                 close(around)
-            stack.append(_Element(tag, _flags(tag, attributes, stack[-1]), tag if tag in _BLOCKS else stack[-1].block))
+            stack.append(_opened(tag, attributes.lower(), number, stack[-1], page.suspects))
             n_open[tag] += 1
-    return lines
-
-
-def _flags(tag: str, attributes: str, parent: _Element) -> int:
-    words, hidden = _declared(attributes.lower()) if attributes else (set(), False)
-    flags = parent.flags
-    if hidden or tag in _CONTROLS:
-        return flags | _UNSEEN
-    if tag == "main" or "role=main" in words:
-        return flags & ~FURNITURE | ARTICLE
-    marks = words & _FURNITURE_WORDS if tag not in ("html", "body") else set()
-    if tag in _FURNITURE:
-        marks.add(tag)
-    if flags & ARTICLE:
+    return page
+
+
+def _line(pieces: list[tuple[str, _Element]]) -> list[Line]:
+    """The line of a block's pieces, if it has text. Inline furniture goes only where it stands between sentences."""
+    runs = [list(run) for _, run in groupby(pieces, lambda piece: piece[1].flags & _INSERT)]
+    if len(runs) > 1 or pieces[0][1].flags & _INSERT:
+        texts = ["", *("".join(text for text, _ in run).strip() for run in runs), ""]
+        is_apart = (left[-1:] in ".!?" and (not right or right[0].isupper()) for left, right in zip(texts, texts[2:]))
+        kept = (run for run, apart in zip(runs, is_apart) if not (apart and run[0][1].flags & _INSERT))
+        pieces = [piece for run in kept for piece in run]
+    flags, holders = ~0, [element for text, element in pieces if text.strip()]
+    for element in holders:
+        flags &= element.flags
+    text = " ".join("".join(text for text, _ in pieces).split())
+    return [Line(text, flags, element.article, element.suspect) for element in holders[:1]]
+
+
+def _opened(tag: str, attributes: str, number: int, parent: _Element, suspects: list[Suspect]) -> _Element:
+    """The element that a start tag opens. If it is suspect, it is added to `suspects`."""
+    _, block, flags, article, suspect = parent
+    declared = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    if tag in _CONTROLS or "hidden" in declared or _HIDING_STYLE.search(declared.get("style", "")):
+        flags |= _UNSEEN
+    elif tag == "main" or declared.get("role") == "main":
+        flags, suspect = flags & ~FURNITURE | MAIN, 0
+    elif tag not in ("html", "body"):
+        in_content = bool(article or flags & MAIN)
         # The header of an article holds its title.
-        marks.discard("header")
-    if marks:
-        flags |= FURNITURE if tag in _BLOCKS else _UNSEEN
-    if tag == "article" or "itemprop=articlebody" in words:
-        flags = flags & ~PROSE | ARTICLE
-    return flags | PROSE * (tag in _PROSE) | LINK * (tag == "a")
-
-
-def _declared(attributes: str) -> tuple[set[str], bool]:
-    """The words in an element's names, and whether it is hidden."""
-    words, hidden = set(), False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        value = value.strip("\"'")
-        if name in ("class", "id", "role", "itemprop"):
-            words.add(f"{name}={value}")
-            for label in value.replace("_", "-").split():
-                if label.partition("-")[0] not in _LAYOUT_WORDS:
-                    words.update(label.split("-"))
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
-            hidden = True
-    return words, hidden
+        flags |= FURNITURE * (tag in _FURNITURE and not (tag == "header" and in_content))
+        namings = _namings(declared, tag, in_content) + [in_content] * (tag == "form")
+        if tag not in _BLOCKS:
+            flags |= _INSERT * (any(namings) and block != "pre")
+        elif namings:
+            suspects.append(Suspect(suspect, any(namings)))
+            suspect = len(suspects) - 1
+    if not article and (tag == "article" or declared.get("itemprop") == "articlebody"):
+        flags, article = flags & ~PROSE, number
+    flags |= PROSE * (tag in _PROSE) | LINK * (tag == "a" and "href" in declared) | HEADLINE * (tag == "h1")
+    return _Element(tag, tag if tag in _BLOCKS else block, flags, article, suspect)
+
+
+def _namings(declared: dict[str, str], tag: str, in_content: bool) -> list[bool]:
+    """For each of an element's names that speaks of furniture, whether it speaks of nothing else.
+
+    Within the content, ids and the names of sections tend to repeat a heading, such as `related-work`.
+    """
+    namings = []
+    for attribute in declared.keys() & {"class", "id", "role"}:
+        for words in map(_LETTERS.findall, declared[attribute].split()):
+            named = _FURNITURE_WORDS.intersection(words) - ({"header"} if in_content else set())
+            if named and words[0] not in _LAYOUT_WORDS:
+                is_plain = _FILLER_WORDS.issuperset(set(words) - named)
+                if is_plain or not (in_content and (attribute == "id" or tag == "section")):
+                    namings.append(is_plain)
+    return namings
