@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import rows
 from tests.llm.samples import canonical, documents, in_id_order, odd_rows, prose
-from verigrid.llm import lines
+from verigrid.llm import lines, queries
 
 
 def levenshtein(one, other):
@@ -44,10 +44,16 @@ def dense_lines(seed):
     ]
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_kept_lines_equal_brute_force(spark, max_edits):
-    docs = dense_lines(max_edits) + odd_rows()
-    assert rows(lines.deduplicate_lines(documents(spark, docs), max_edits, 4)) == brute_force(docs, max_edits, 4)
+@pytest.mark.parametrize("bounds", [(0, 4), (1, 4), (2, 4), (2, 1)])
+def test_kept_lines_equal_brute_force(spark, bounds):
+    docs = dense_lines(bounds[0]) + odd_rows()
+    assert rows(lines.deduplicate_lines(documents(spark, docs), *bounds)) == brute_force(docs, *bounds)
+
+
+def test_the_query_applies_the_edit_bound_to_the_shortest_lines(spark, tmp_path):
+    docs = [(-2, "xy\npq"), (-1, "y\np\nz\nzz")] + dense_lines(3)
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.deduplicated_lines(spark, str(tmp_path))) == brute_force(docs, 1, 1)
 
 
 def test_crowded_segments_change_nothing(spark, monkeypatch, nothing_is_small):

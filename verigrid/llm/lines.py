@@ -22,7 +22,6 @@ from verigrid.llm.corpus import carried, keyed, rewritten
 from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages, spread
 
 MAX_EDITS = 1
-MIN_LENGTH = 10
 
 # A task sifts the variants of the lines that share a segment if they are no more than this.
 # Otherwise they all go into the join as they are.
@@ -34,30 +33,31 @@ _VARIANTS = "variant long, key long, line_no int"
 
 
 @releasing_stages
-def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = 1) -> DataFrame:
     """For each row: `doc_id`, the `text` that is left, `n_lines`, `n_removed`, and `n_near` among those.
 
-    Lines end at line feeds. One goes if an earlier line of the input equals it or, where both have
-    `min_length` characters, is within a Levenshtein distance of `max_edits`. Earlier means in a
-    document with a smaller id, or further up in the same one. Blank lines stay. The work on a line
-    that has a near partner grows as its length to the power `max_edits`.
+    Lines end at line feeds. One goes if an earlier line of the input is within a Levenshtein distance
+    of `max_edits`, however short the two are. Earlier means in a document with a smaller id, or further
+    up in the same one. Blank lines stay. A caller may ask that lines below a `min_length` go only if
+    they are equal. The work on a line that has a near partner grows as its length to the power `max_edits`.
 
     A null text stays null and has no lines. Null ids come last; of repeated rows one is the earlier.
+    An empty table gives no rows.
     """
     rows = _deduplicated(keyed(docs.select("doc_id", "text")), max_edits, min_length)
     return rows.select("doc_id", "text", "n_lines", "n_removed", "n_near")
 
 
 @releasing_stages
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = 1) -> DataFrame:
     """`docs` with the texts of `deduplicate_lines`, less the rows that lost every line with content."""
     rows = _deduplicated(keyed(carried(docs)), max_edits, min_length, drop_emptied=True)
     return rewritten(rows, docs)
 
 
 def _deduplicated(rows: DataFrame, max_edits: int, min_length: int, drop_emptied: bool = False) -> DataFrame:
-    if not 0 <= max_edits < min_length:
-        raise ValueError("max_edits must not be negative, and less than min_length")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     firsts = materialize(_first_occurrences(rows, max_edits, min_length))
     near = _near_repeats(materialize(_suspects(rows, firsts, max_edits)), max_edits)
     marks = firsts.select("key", "line_no").unionByName(near, allowMissingColumns=True)
