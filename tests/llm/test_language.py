@@ -70,3 +70,10 @@ def test_held_out_documents_are_identified(spark, small_data):
     found = queries.document_languages(spark, small_data).where("held_out")
     judged = found.join(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id")
     assert judged.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.95
+
+
+def test_held_out_labels_cannot_change_a_prediction(spark, tiny_data, tmp_path):
+    docs = spark.read.parquet(f"{tiny_data}/documents.parquet")
+    false_label = F.when(F.expr("crc32(binary(string(doc_id))) % 5 = 0"), "xx").otherwise(F.col("lang"))
+    docs.withColumns({"lang": false_label, "source": F.lit("")}).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.document_languages(spark, str(tmp_path))) == rows(queries.document_languages(spark, tiny_data))

@@ -1,12 +1,13 @@
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from tests.compare import rows
 from tests.llm.samples import canonical, documents, edited, in_id_order, odd_rows, prose
-from verigrid.llm import postings, repeats, suffix_sort
+from verigrid.llm import postings, queries, repeats, suffix_sort
 
 
 def brute_force(docs, width):
@@ -37,6 +38,15 @@ def test_removed_bytes_equal_brute_force(spark):
     assert rows(repeats.remove_repeats(documents(spark, docs))) == brute_force(docs, 100)
 
 
+def test_the_query_counts_and_digests_what_brute_force_leaves(spark, tmp_path):
+    docs = passages() + [(900, None)]
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.repeated_passages(spark, str(tmp_path))) == [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, n_bytes, spans, kept in brute_force(docs, 100)
+    ]
+
+
 @pytest.mark.parametrize("width", [2, 11, 100])
 def test_small_blocks_and_crowded_anchors_change_nothing(spark, monkeypatch, width):
     monkeypatch.setattr(postings, "CROWD", 8)

@@ -1,12 +1,14 @@
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.samples import canonical, documents, in_id_order, odd_rows
-from verigrid.llm import sharding
+from verigrid.llm import queries, sharding
 
 
 def shards(spark, weights):
@@ -43,6 +45,21 @@ def test_manifest_has_every_row_once_with_gapless_slots_in_id_order(spark, tmp_p
     assert written == [(row[0], row[3]) for row in manifest]
 
 
+def test_the_query_equals_bids_worked_out_in_plain_python(spark, tiny_data):
+    def winner(doc_id, n_shards):
+        seed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+        hashes = [xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) for shard in range(n_shards)]
+        return max(range(n_shards), key=lambda shard: math.log(((hashes[shard] >> 12) + 0.5) / 2**52))
+
+    expected, filled = [], Counter()
+    for doc_id, text in rows(spark.read.parquet(f"{tiny_data}/documents.parquet"), "doc_id", "text"):
+        data, shard = text.encode(), winner(doc_id, 16)
+        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "key", shard, filled[shard], winner(doc_id, 17)))
+        filled[shard] += 1
+    assert rows(queries.document_shards(spark, tiny_data)) == expected
+    assert {row[6] for row in expected if row[6] != row[4]} == {16}
+
+
 def test_empty_table_and_bad_weights(spark):
     assert rows(sharding.shard_manifest(documents(spark, []), [1])) == []
     for weights in ([], [0], [1, -1], [float("nan")]):

@@ -5,6 +5,7 @@ code point order. N-grams are taken from the lower-cased runs of letters, with a
 """
 
 import sys
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -23,6 +24,7 @@ DOCUMENT_PROFILE_SIZE = 300
 # Bounds the profiles, which are collected and sent to every task.
 MOST_LANGUAGES = 2000
 
+_MULTIPLE = "mul"
 _PIECE_CHARS = 1 << 18
 _BITS = 21
 _BLANK = ord(" ")
@@ -30,10 +32,13 @@ _BLANK = ord(" ")
 Profiles = Mapping[str, Sequence[str]]
 
 
-def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[str]]:
+def learn_profiles(
+    docs: DataFrame, size: int = PROFILE_SIZE, most_languages: int = MOST_LANGUAGES
+) -> dict[str, list[str]]:
     """Each `lang`'s profile of `size` n-grams, counted over all its texts.
 
-    Rows without a `lang` or without letters teach nothing, and repeated rows count each time.
+    Rows without a `lang` or without letters teach nothing, and repeated rows count each time. An empty
+    table gives no profiles. Profiles are collected, so more than `most_languages` are an error.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,12 +55,12 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = counts.agg(F.sum("n").alias("n")).withColumn("rank", rank).where(F.col("rank") <= size)
-    top = ranked.orderBy("lang", "rank").limit(MOST_LANGUAGES * size + 1).toArrow()
+    top = ranked.orderBy("lang", "rank").limit(most_languages * size + 1).toArrow()
     profiles: dict[str, list[str]] = {}
     for lang, gram in zip(top["lang"].to_pylist(), top["gram"].to_pylist()):
         profiles.setdefault(lang, []).append(_spelled(gram))
-    if len(profiles) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    if len(profiles) > most_languages:
+        raise ValueError(f"lang has more than {most_languages} values; raise most_languages if that is right")
     return profiles
 
 
@@ -73,7 +78,16 @@ def identify_language(docs: DataFrame, profiles: Profiles, size: int = DOCUMENT_
 def keep_identified(
     docs: DataFrame, profiles: Profiles, min_score: float = 0.05, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that `identify_language` gives one of `languages` (default: any) at `min_score`."""
+    """The rows, unchanged, that `identify_language` gives one of `languages` (default: any) at `min_score`.
+
+    If nothing was labelled, so that there are no profiles, no language can be named. The corpus is then its own
+    profile, with a warning, and only texts that resemble none of it go. Asking for `languages` is then an error.
+    """
+    if not profiles.keys() - {UNDETERMINED}:
+        if languages is not None:
+            raise ValueError("no text is labelled with a language, so none can be chosen")
+        warnings.warn("no text is labelled with a language; keeping those that resemble the corpus", stacklevel=2)
+        profiles = learn_profiles(docs.select("text", F.lit(_MULTIPLE).alias("lang")))
     rows = carried(docs)
     judged = _with_language(rows, profiles, DOCUMENT_PROFILE_SIZE, rows.columns)
     wanted = [lang for lang in (profiles if languages is None else languages) if lang != UNDETERMINED]

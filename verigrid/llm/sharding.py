@@ -34,7 +34,7 @@ def shard_manifest(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
 
     The size is the text's UTF-8 bytes plus a separator; a null text counts as empty. Slots follow
     `doc_id`, with null ids last, and repeated rows get a slot each. No text is shuffled, and no
-    task numbers a whole shard.
+    task numbers a whole shard. An empty table gives no rows.
     """
     size = F.octet_length(utf8()).cast("long") + 1
     records = materialize(docs.select("doc_id", size.alias("size"), F.crc32(utf8()).alias("text_crc32")))

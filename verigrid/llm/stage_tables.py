@@ -29,8 +29,12 @@ def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]
     system, target = files.resolve(spark, path)
     if not system.exists(target):
         attempt = target.getParent().suffix(f"/_attempt-{uuid.uuid4().hex}")
-        write_stage(compute(), attempt.toString())
-        system.rename(attempt, target)
+        try:
+            write_stage(compute(), attempt.toString())
+            if not system.rename(attempt, target):
+                raise OSError(f"could not give the finished table its name, {path}")
+        finally:
+            system.delete(attempt, True)
     stored = files.strict_reader(spark).parquet(path)
     logging.getLogger(__name__).info("%s has %d rows", path, stored.count())
     return stored

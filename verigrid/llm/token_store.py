@@ -58,7 +58,7 @@ def write_tokens(
 
     A null or empty text is its end id alone. Null ids come last; rows that share an id are all
     written, in the order of a hash of their texts. `shards` is written last, so a store that has
-    it is complete.
+    it is complete. An empty table gives a store without rows.
     """
     spark, encoder = docs.sparkSession, Encoder(docs.sparkSession, vocabulary)
 
