@@ -35,7 +35,7 @@ def test_clustered_data_needs_little_depth_and_full_depth_is_exact(spark, monkey
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(30, 9))[draw.integers(30, size=1500)] + draw.normal(size=(1500, 9)) * 0.1
     vectors[::3] = vectors[0]
-    index = multi_index.build_index(documents(spark, list(enumerate(vectors.tolist())), VECTORS))
+    index = multi_index.build_indexes(documents(spark, list(enumerate(vectors.tolist())), VECTORS))[9]
     chosen = F.col("vec_id") % 10 == 0
     assert index.cells.sizes.sum() == 1500 and index.depth < 300
     assert multi_index.measured_recall(index, chosen) >= 0.9
@@ -43,18 +43,24 @@ def test_clustered_data_needs_little_depth_and_full_depth_is_exact(spark, monkey
 
 
 def test_unusable_vectors_take_no_part_and_odd_ids_do(spark):
-    unusable = [None, [], [0.0, 0.0], [nan, 1.0], [-inf, 1.0], [None, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [nan, 1.0], [-inf, 1.0], [None, 1.0]]
     usable = [(0, [1e300, 0.0]), (None, [2.0, 0.0]), (7, [1e-300, 0.0]), (7, [0.0, 1.0]), (8, [-1.0, 0.0])]
-    index = multi_index.build_index(documents(spark, usable + [(50, vector) for vector in unusable], VECTORS))
+    index = multi_index.build_indexes(documents(spark, usable + [(50, vector) for vector in unusable], VECTORS))[2]
     found = rows(multi_index.search(index, F.col("vec_id") % 50 == 0))
     assert found == [(0, 1, 7, 1.0), (0, 2, None, 1.0), (0, 3, 7, 0.0), (0, 4, 8, -1.0)]
     outside = documents(spark, [(0, [3.0, 0.0]), (1, None)], VECTORS)
     assert rows(multi_index.search(index, outside, k=1)) == [(0, 1, 0, 1.0)]
 
 
+def test_vectors_of_every_length_are_searched_among_their_like(spark):
+    table = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [2.0, 0.0]), (50, [0.0, 0.0, 1.0]), (51, [0.0, 3.0, 4.0])]
+    found = multi_index.nearest_neighbours(documents(spark, table, VECTORS), F.col("vec_id") % 50 == 0)
+    assert rows(found) == [(0, 1, 2, 1.0), (0, 2, 1, 0.0), (50, 1, 51, 0.8)]
+
+
 @pytest.mark.parametrize("table", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, table):
-    assert rows(multi_index.search(multi_index.build_index(documents(spark, table, VECTORS)), F.lit(True))) == []
+    assert rows(multi_index.nearest_neighbours(documents(spark, table, VECTORS), F.lit(True))) == []
 
 
 def test_cells_are_visited_by_rising_summed_distance():

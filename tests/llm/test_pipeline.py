@@ -69,6 +69,24 @@ def test_a_stopped_run_goes_on_after_its_last_whole_stage_and_keeps_the_texts(sp
         corpus_pipeline.run(spark, folder, output)
 
 
+def test_a_near_copy_goes_even_if_line_dedup_has_left_only_what_it_added(spark, tmp_path):
+    shared = [prose(n, 40) for n in range(12)]
+    texts = ["\n".join(shared), "\n".join([*shared, prose(20, 30)]), "\n".join([prose(21, 30), *shared]), prose(22, 30)]
+    originals = spark.createDataFrame([(n, text, "aa", None, None) for n, text in enumerate(texts)], DOCUMENTS)
+    originals.write.parquet(f"{tmp_path}/documents.parquet")
+    cut = materialize(corpus_pipeline.remove_repeated_lines(spark, originals, str(tmp_path)))
+    unrelated = spark.createDataFrame([(1, prose(23, 30), None, None, None)], DOCUMENTS)
+    kept = corpus_pipeline.keep_first_of_near_copies(spark, cut.union(unrelated), str(tmp_path))
+    assert cut.count() == 4 and rows(kept, "doc_id", "text") == [(0, texts[0]), (1, prose(23, 30)), (3, texts[3])]
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning(spark, data):
+    texts = [prose(1, 50), prose(2, 50), "12 34", None]
+    docs = spark.createDataFrame([(n, text, None, None, None) for n, text in enumerate(texts)], DOCUMENTS)
+    with pytest.warns(UserWarning, match="no text is labelled"):
+        assert rows(corpus_pipeline.keep_known_languages(spark, docs, data), "doc_id") == [(0,), (1,)]
+
+
 def test_an_empty_corpus_gives_no_batches(spark, data):
     assert rows(corpus_pipeline.run(spark, data)) == []
 

@@ -4,10 +4,11 @@ import threading
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.samples import documents, edited, prose
-from verigrid.llm import jaccard, lines, packing, repeats, sharding
+from verigrid.llm import collocations, jaccard, lines, merkle, packing, repeats, sharding
 
 
 @contextmanager
@@ -35,10 +36,18 @@ def manifest(docs):
     return sharding.shard_manifest(docs, [1.0, 2.0, 1.0])
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [jaccard.near_duplicate_groups, lines.deduplicate_lines, repeats.remove_repeats, packing.plan_batches, manifest],
-)
+def proofs(docs):
+    return merkle.build_manifest(docs.withColumn("source", F.col("doc_id") % 2), ["doc_id", "text"])
+
+
+def phrases(docs):
+    return collocations.mine_collocations(docs.withColumn("lang", F.lit("aa")), min_count=3)
+
+
+OPERATORS = [jaccard.near_duplicate_groups, lines.deduplicate_lines, repeats.remove_repeats, packing.packed_sequences]
+
+
+@pytest.mark.parametrize("operator", [*OPERATORS, manifest, proofs, phrases])
 def test_results_outlast_lost_shuffle_output(spark, operator):
     texts = [f"{edited(prose(n % 20, 120), n, 1)}\nA closing line, number {n % 7}" for n in range(60)]
     docs = documents(spark, [*enumerate(texts), (None, texts[0]), (3, texts[4])])

@@ -76,8 +76,8 @@ def test_bucket_bounds_pad_least(histogram, n_buckets):
 def test_batches_hold_every_token_once_within_the_budget(spark):
     docs = [(n, prose(n, n % 50)) for n in range(300)] + odd_rows()
     settings = {"max_length": 100, "n_buckets": 4, "token_budget": 512}
-    plan = packing.plan_batches(documents(spark, docs), **settings).toPandas()
-    batches = rows(packing.padded_batches(documents(spark, docs), 2, -1, **settings))
+    sequences = packing.packed_sequences(documents(spark, docs), 2, -1, **settings)
+    plan, batches = sequences.toPandas(), rows(packing.as_matrices(sequences))
     assert [batch[0] for batch in batches] == sorted(set(plan.batch_id)) == list(range(len(batches)))
 
     packed, n_short = [], 0
@@ -91,7 +91,18 @@ def test_batches_hold_every_token_once_within_the_budget(spark):
     assert n_short <= plan.bucket.nunique() == 4 and canonical(packed) == canonical(pieces)
 
 
+def test_the_batches_of_a_whole_table_give_back_every_document(spark, tiny_data):
+    packed = queries.length_bucket_batches(spark, tiny_data).toPandas().sort_values("start")
+    assert (packed.token_ids.map(len) == packed.padded_length).all()
+    assert packed.groupby("batch_id").padded_length.sum().max() <= packing.TOKEN_BUDGET
+    assert all(sorted(own) == list(range(len(own))) for _, own in packed.groupby("batch_id").batch_row)
+    assert plain_ids(rows(spark.read.parquet(f"{tiny_data}/documents.parquet"), "doc_id", "text")) == [
+        (doc_id, [token for ids, n in zip(own.token_ids, own.n_tokens) for token in ids[:n]])
+        for doc_id, own in packed.groupby("doc_id")
+    ]
+
+
 def test_empty_table(spark, tmp_path):
     token_store.write_tokens(documents(spark, []), f"{tmp_path}/store", 2)
     assert rows(token_store.read_tokens(spark, f"{tmp_path}/store")) == []
-    assert rows(packing.plan_batches(documents(spark, []))) == []
+    assert rows(packing.packed_sequences(documents(spark, []))) == []

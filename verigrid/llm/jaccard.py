@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from verigrid.llm import arrays, postings
 from verigrid.llm.corpus import carried, keyed, n_parts, restored, utf8
 from verigrid.operators.components import component_labels, with_labels
-from verigrid.runtime import materialize, materialize_counted, materialize_measured, releasing_stages
+from verigrid.runtime import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    releasing_stages,
+)
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -79,6 +85,7 @@ def near_duplicate_groups(
     runs of `n_words`, or its whole sequence if that is shorter. Two texts link if their intersection
     is at least `percent` of their union. A null text, or one without words, links with nothing.
     Rows that share an id are separate documents; a group of null ids alone has a null `component_id`.
+    An empty table gives no rows.
     """
     members = _members(keyed(docs.select("doc_id", "text")), n_words, percent, n_orders)
     return members.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
@@ -94,6 +101,27 @@ def drop_near_duplicates(
     return restored(rows.join(later, "key", "left_anti"), docs)
 
 
+@releasing_stages
+def drop_former_near_duplicates(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Of the rows whose `originals` were in one of the `near_duplicate_groups`, only that with the smallest id.
+
+    Cutting repeated lines takes from a near copy just what it shared, so its rest no longer looks like one. A row
+    stems from an original that has its id and all its lines. Rows without one, as those with null ids, all stay.
+    """
+    rows, former = keyed(carried(docs)), keyed(originals.select("doc_id", "text"))
+    members = materialize(_members(former, SHINGLE_WORDS, MIN_PERCENT, N_ORDERS).where("key <> component"))
+    members = members.select("key", "component").union(members.select("component", "component").distinct())
+    members = former.join(broadcast_if_small(*materialize_counted(members)), "key")
+
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    former = materialize(members.select("doc_id", "component", lines.alias("former_lines")))
+    stemming = rows.select("key", "doc_id", lines.alias("lines")).join(former.hint("merge"), "doc_id")
+    stemming = materialize(stemming.where("size(array_except(lines, former_lines)) = 0").select("key", "component"))
+    firsts = stemming.groupBy("component").agg(F.min("key").alias("key"))
+    later = materialize_counted(stemming.join(firsts, ["key", "component"], "left_anti").select("key"))
+    return restored(rows.join(broadcast_if_small(*later), "key", "left_anti"), docs)
+
+
 def _prepared(rows: DataFrame, n_words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The `_digests` of all rows, the first row of each class of equal sets, and their `_shared_sets`."""
     if n_words < 1 or not 0 < percent <= 100:

@@ -9,22 +9,24 @@ it is measured when the index is built.
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.llm import arrays
 from verigrid.llm.corpus import keyed, n_parts
+from verigrid.llm.vectors import has_direction, row_norms, scaled_matrix
 from verigrid.runtime import materialize, spread
 
 # The samples that fit the codebooks and that measure the depth. Every row is indexed.
 TRAINING_ROWS = 16_384
 CALIBRATION_ROWS = 256
 
+RECALL = 0.98
 CELL_ENTRIES = 16
 MOST_CENTROIDS = 1024
 
@@ -45,47 +47,38 @@ class Cells(NamedTuple):
 
 
 class MultiIndex(NamedTuple):
-    """`entries` has `key`, `vec_id`, `vector`, `first_code` and `second_code`; no `cells` means no entry."""
+    """The vectors of one length. `entries` has `key`, `vec_id`, `vector`, `first_code` and `second_code`."""
 
     entries: DataFrame
-    cells: Cells | None
+    cells: Cells
     depth: int
 
 
-def build_index(embeddings: DataFrame, k: int = 5, recall: float = 0.98) -> MultiIndex:
-    """Index every row of `vec_id` and `embedding`, deep enough to find that share of the `k` nearest.
+def nearest_neighbours(
+    embeddings: DataFrame, queries: DataFrame | Column, k: int = 5, recall: float = RECALL
+) -> DataFrame:
+    """`search` each of the `build_indexes`, so that a query meets all vectors of its length; others have no cosine.
 
-    A vector takes no part if it is null or zero, holds a null or a value that is not finite, or has
-    another length than most. Rows with a null or repeated id are entries like any other.
+    An empty table gives no rows.
     """
-    spark = embeddings.sparkSession
-    vectors = keyed(_usable(embeddings), "vec_id", "vector")
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = vectors.where(F.size("vector") == dimension)
-    if not n_rows:
-        return MultiIndex(vectors, None, 0)
+    found = (search(index, queries, k) for index in build_indexes(embeddings, k, recall).values())
+    return reduce(DataFrame.union, found, _ranked(embeddings.sparkSession.createDataFrame([], _SCORES).limit(0), k))
 
-    sample = _sample(vectors, n_rows, TRAINING_ROWS, seed=0)
-    n_centroids = min(MOST_CENTROIDS, math.ceil(math.sqrt(n_rows / CELL_ENTRIES)))
-    codebooks = tuple(_k_means(half, n_centroids) for half in _halves(_matrix(sample)))
-    shared = spark.sparkContext.broadcast(codebooks)
 
-    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 8 * _QUERY_CHUNK):
-                part = batch.slice(start, 8 * _QUERY_CHUNK)
-                first, second = (pa.array(half.argmin(axis=1)) for half in _distances(_matrix(part), shared.value))
-                yield part.append_column("first_code", first).append_column("second_code", second)
+def build_indexes(
+    embeddings: DataFrame, k: int = 5, recall: float = RECALL, most_centroids: int = MOST_CENTROIDS
+) -> dict[int, MultiIndex]:
+    """Index every row of `vec_id` and `embedding`, by length, deep enough to find that share of the `k` nearest.
 
-    coded = vectors.withColumns({name: F.lit(None).cast("long") for name in ("first_code", "second_code")})
-    entries = materialize(vectors.mapInArrow(quantise, coded.schema))
-    counted = entries.groupBy("first_code", "second_code").count().toArrow()
-    sizes = np.zeros([len(codebook) for codebook in codebooks], np.int64)
-    sizes[counted["first_code"], counted["second_code"]] = counted["count"]
-    cells = Cells(codebooks, sizes)
-    trial = _sample(entries, n_rows, CALIBRATION_ROWS, seed=1)
-    return MultiIndex(entries, cells, _needed_depth(entries, cells, trial, k, recall))
+    A vector takes no part if it is null or zero, or holds a null or a value that is not finite. Rows with
+    a null or repeated id are entries like any other. A codebook has up to `most_centroids`; the square of
+    that many cell sizes is sent to every task, and beyond it cells hold more entries.
+    """
+    vectors = keyed(_usable(embeddings), "vec_id", "vector")
+    return {
+        length: _index(vectors.where(F.size("vector") == length), n_rows, k, recall, most_centroids)
+        for length, n_rows in vectors.groupBy(F.size("vector")).count().collect()
+    }
 
 
 def search(index: MultiIndex, queries: DataFrame | Column, k: int = 5) -> DataFrame:
@@ -95,9 +88,6 @@ def search(index: MultiIndex, queries: DataFrame | Column, k: int = 5) -> DataFr
     or other rows of `vec_id` and `embedding`. The score is the cosine of the original vectors in
     double precision, and ties go to the smaller id. A query whose vector takes no part has no rows.
     """
-    spark = index.entries.sparkSession
-    if index.cells is None:
-        return _ranked(spark.createDataFrame([], _SCORES), k)
     visits = materialize(_visits(_query_rows(index, queries), index.cells, max(index.depth, k + 1)))
     probes = visits.select("*", F.inline("visits")).drop("visits")
     n_probes = np.zeros(len(index.cells.sizes), np.int64)
@@ -126,7 +116,7 @@ def measured_recall(index: MultiIndex, queries: DataFrame | Column, k: int = 5)
 
     The truth is a search to full depth, which compares every query with every entry, in blocks.
     """
-    everything = index._replace(depth=int(index.cells.sizes.sum()) if index.cells else 0)
+    everything = index._replace(depth=int(index.cells.sizes.sum()))
     truth = search(everything, queries, k).groupBy("query_id")
     truth = truth.agg(F.min("score").alias("least"), F.count("*").alias("n_true"))
     found = search(index, queries, k).groupBy("query_id").agg(F.collect_list("score").alias("scores"))
@@ -155,9 +145,32 @@ def traverse(first: np.ndarray, second: np.ndarray, sizes: list[list[int]], dept
     return visited
 
 
+def _index(vectors: DataFrame, n_rows: int, k: int, recall: float, most_centroids: int) -> MultiIndex:
+    n_centroids = min(most_centroids, math.ceil(math.sqrt(n_rows / CELL_ENTRIES)))
+    sample = _sample(vectors, n_rows, max(TRAINING_ROWS, CELL_ENTRIES * n_centroids), seed=0)
+    codebooks = tuple(_k_means(half, n_centroids) for half in _halves(scaled_matrix(sample)))
+    shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
+
+    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 8 * _QUERY_CHUNK):
+                part = batch.slice(start, 8 * _QUERY_CHUNK)
+                distances = _distances(scaled_matrix(part), shared.value)
+                first, second = (pa.array(half.argmin(axis=1)) for half in distances)
+                yield part.append_column("first_code", first).append_column("second_code", second)
+
+    coded = vectors.withColumns({name: F.lit(None).cast("long") for name in ("first_code", "second_code")})
+    entries = materialize(vectors.mapInArrow(quantise, coded.schema))
+    counted = entries.groupBy("first_code", "second_code").count().toArrow()
+    sizes = np.zeros([len(codebook) for codebook in codebooks], np.int64)
+    sizes[counted["first_code"], counted["second_code"]] = counted["count"]
+    cells = Cells(codebooks, sizes)
+    trial = _sample(entries, n_rows, CALIBRATION_ROWS, seed=1)
+    return MultiIndex(entries, cells, _needed_depth(entries, cells, trial, k, recall))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = embeddings.where(finite & F.exists("embedding", lambda value: value != 0))
+    usable = embeddings.where(has_direction())
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
 
 
@@ -178,7 +191,8 @@ def _visits(queries: DataFrame, cells: Cells, depth: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _QUERY_CHUNK):
                 part = batch.slice(start, _QUERY_CHUNK)
-                visits = [np.array(traverse(*own, sizes, depth)) for own in zip(*_distances(_matrix(part), codebooks))]
+                distances = _distances(scaled_matrix(part), codebooks)
+                visits = [np.array(traverse(*own, sizes, depth)) for own in zip(*distances)]
                 rows = np.repeat(np.arange(len(visits)), list(map(len, visits)))
                 first, second = np.concatenate([own[np.argsort(own[:, 0])] for own in visits]).T
                 runs = arrays.run_offsets(rows, first)
@@ -227,7 +241,7 @@ def _needed_depth(entries: DataFrame, cells: Cells, trial: pa.Table, k: int, rec
 
     by_cell = entries.withColumn("vec_id", F.col("first_code") * cells.sizes.shape[1] + F.col("second_code"))
     truth = _ranked(by_cell.mapInArrow(brute_force, _SCORES), k).toArrow()
-    first, second = _distances(_matrix(trial), cells.codebooks)
+    first, second = _distances(scaled_matrix(trial), cells.codebooks)
     depths = [0]
     for query, cell in zip(truth["query_id"].to_pylist(), truth["vec_id"].to_pylist()):
         summed = np.add.outer(first[query], second[query])
@@ -240,7 +254,7 @@ def _rerank(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(entries) and len(probes):
         entries = _without_surplus_copies(entries.sort_by([("second_code", "ascending"), ("key", "ascending")]), k)
-        vectors, keys, codes = _matrix(entries), entries["key"].to_numpy(), entries["second_code"].to_numpy()
+        vectors, keys, codes = scaled_matrix(entries), entries["key"].to_numpy(), entries["second_code"].to_numpy()
         for start in range(0, len(probes), _QUERY_CHUNK):
             query, entry, score = _nearest(probes.slice(start, _QUERY_CHUNK), vectors, keys, codes, k)
             found.append((start + query, entry, score))
@@ -251,7 +265,7 @@ def _rerank(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
 
 def _without_surplus_copies(entries: pa.Table, k: int) -> pa.Table:
     """Of equal vectors only the first `k` can be among the nearest, or one more if a query is among them."""
-    vectors = _matrix(entries)
+    vectors = scaled_matrix(entries)
     rows = arrays.binary(vectors.ravel(), np.arange(len(vectors) + 1) * vectors.shape[1])
     same = rows.dictionary_encode().indices.to_numpy()
     order = np.argsort(same, kind="stable")
@@ -267,8 +281,8 @@ def _nearest(
     Matrix products shortlist the entries of each cell. They round differently from place to place,
     so the shortlist is scored again pair by pair, which gives equal vectors equal scores.
     """
-    queries, (visited, offsets) = _matrix(probes), arrays.flat(probes["second_codes"], np.uint16)
-    query_norms, norms, visitors = _norms(queries), _norms(vectors), arrays.owners(offsets)
+    queries, (visited, offsets) = scaled_matrix(probes), arrays.flat(probes["second_codes"], np.uint16)
+    query_norms, norms, visitors = row_norms(queries), row_norms(vectors), arrays.owners(offsets)
     cosines, cells = np.full((len(queries), len(vectors)), -np.inf), arrays.run_offsets(codes)
     for start, end in zip(cells[:-1], cells[1:]):
         rows = visitors[visited == codes[start]]
@@ -285,18 +299,8 @@ def _nearest(
     return query[best], entry[best], score[best]
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The vectors as doubles, scaled by powers of two, which is exact, so that no square overflows."""
-    vectors = np.asarray(pc.list_flatten(rows["vector"]), np.float64).reshape(len(rows), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=1))
-
-
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors / _norms(vectors)[:, None], 2, axis=1)
+    return np.array_split(vectors / row_norms(vectors)[:, None], 2, axis=1)
 
 
 def _distances(vectors: np.ndarray, codebooks: tuple[np.ndarray, ...]) -> list[np.ndarray]:

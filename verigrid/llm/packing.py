@@ -4,25 +4,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.llm import arrays
-from verigrid.llm.corpus import keyed, utf8
-from verigrid.llm.tokens import Encoder, with_end_ids
-from verigrid.operators.ranking import with_places
-from verigrid.runtime import materialize, releasing_stages
+from verigrid.llm.corpus import keyed, n_parts, utf8
+from verigrid.llm.tokens import END_ID, Encoder, with_end_ids
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
 
 MAX_LENGTH = 2048
 N_BUCKETS = 16
 TOKEN_BUDGET = 32_768
 
-_SEQUENCES = "key long, doc_id long, start long, n_tokens long"
+# A bucket is numbered in at least this many ranges, of at most this many tokens each.
+LEAST_RANGES = 100
+RANGE_TOKENS = 1 << 22
 
 
 @releasing_stages
-def plan_batches(
+def packed_sequences(
     docs: DataFrame,
+    end_id: int = END_ID,
+    pad_id: int = END_ID,
     vocabulary: str | None = None,
     max_length: int = MAX_LENGTH,
     n_buckets: int = N_BUCKETS,
@@ -30,37 +33,37 @@ def plan_batches(
 ) -> DataFrame:
     """Place every token of every text in a batch of at most `token_budget` tokens, padding included.
 
-    A text's tokens and one end token are cut into sequences of up to `max_length`. Each is padded
-    to the bound of its bucket, and the bounds minimise the padding of the whole corpus. All batches
-    of a bucket but its last are full, and their members are drawn in the order of a hash.
+    A text's tokens and `end_id` are cut into sequences of up to `max_length`. Each is padded to the
+    bound of its bucket, and the bounds minimise the padding of the whole corpus. All batches of a
+    bucket but its last are full, and their members are drawn in the order of a hash.
 
     Returns a row per sequence: `doc_id`, `start` and `n_tokens` within the document, `bucket`,
-    `padded_length`, `batch_id` (gapless from 0) and `batch_row`. A null or empty text is one token.
-    Rows with a null or repeated id are packed like any other.
+    `padded_length`, `batch_id` (gapless from 0), `batch_row` and the padded `token_ids`. Partitions are
+    sorted by batch and row. A null or empty text is one token, rows with a null or repeated id are
+    packed like any other, and an empty table gives no rows.
     """
-    sequences = _sequences(_texts(docs), Encoder(docs.sparkSession, vocabulary), max_length)
-    return _batched(sequences, max_length, n_buckets, token_budget).drop("key")
-
-
-@releasing_stages
-def padded_batches(
-    docs: DataFrame,
-    end_id: int,
-    pad_id: int,
-    vocabulary: str | None = None,
-    max_length: int = MAX_LENGTH,
-    n_buckets: int = N_BUCKETS,
-    token_budget: int = TOKEN_BUDGET,
-) -> DataFrame:
-    """The batches of `plan_batches` themselves: `batch_id`, `doc_ids`, `lengths` and the matrix `token_ids`."""
-    texts, encoder = _texts(docs), Encoder(docs.sparkSession, vocabulary)
-    sequences = materialize(_sequences(texts, encoder, max_length, end_id))
-    plan = _batched(sequences.drop("token_ids"), max_length, n_buckets, token_budget)
-    placed = sequences.join(plan.drop("doc_id", "n_tokens"), ["key", "start"])
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
-    row = F.struct("batch_row", "doc_id", "n_tokens", F.concat("token_ids", padding).alias("ids"))
-    batches = placed.groupBy("batch_id").agg(F.array_sort(F.collect_list(row)).alias("rows"))
-    columns = batches.select("batch_id", "rows.doc_id", "rows.n_tokens", "rows.ids")
+    if not 1 <= max_length <= token_budget or n_buckets < 1 or end_id < 0:
+        raise ValueError("there must be a bucket and an end id, and a batch must hold a sequence of max_length")
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "tokens"):
+            offsets = arrays.offsets_of(batch["padded_length"].to_numpy())
+            ids = np.full(offsets[-1], pad_id, np.int32)
+            for start, n_tokens, tokens in zip(offsets, batch["n_tokens"].to_pylist(), batch["tokens"].to_pylist()):
+                ids[start : start + n_tokens] = np.frombuffer(tokens, f"u{len(tokens) // n_tokens}")
+            yield batch.drop_columns("tokens").append_column("token_ids", arrays.lists(ids, offsets))
+
+    texts = keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()))
+    sequences = materialize(_sequences(texts, Encoder(docs.sparkSession, vocabulary), max_length, end_id))
+    batched = _batched(sequences, n_buckets, token_budget)
+    return batched.mapInArrow(pad, f"{batched.drop('tokens').schema.toNullable().toDDL()}, token_ids array<int>")
+
+
+def as_matrices(sequences: DataFrame) -> DataFrame:
+    """`packed_sequences` with one row for each batch: `batch_id`, `doc_ids`, `lengths` and the matrix `token_ids`."""
+    row = F.struct("batch_row", "doc_id", "n_tokens", "token_ids")
+    batches = sequences.groupBy("batch_id").agg(F.array_sort(F.collect_list(row)).alias("rows"))
+    columns = batches.select("batch_id", "rows.doc_id", "rows.n_tokens", "rows.token_ids")
     return columns.toDF("batch_id", "doc_ids", "lengths", "token_ids")
 
 
@@ -86,34 +89,30 @@ def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> n
     return np.array(bounds[::-1], np.int64)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()))
-
-
-def _sequences(texts: DataFrame, encoder: Encoder, max_length: int, end_id: int | None = None) -> DataFrame:
-    """The sequences of each text; with an `end_id` they carry their `token_ids`."""
+def _sequences(texts: DataFrame, encoder: Encoder, max_length: int, end_id: int) -> DataFrame:
+    """The sequences of each text, with their `tokens` as unsigned integers no wider than they need."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, offsets in encoder.encoded(batches):
-            totals = np.diff(offsets).astype(np.int64) + 1
+        for batch, *tokens in encoder.encoded(batches):
+            ids, offsets = with_end_ids(*tokens, end_id)
+            totals = np.diff(offsets)
             firsts = arrays.offsets_of(-(-totals // max_length))
             rows = arrays.owners(firsts)
             starts = (np.arange(len(rows)) - firsts[rows]) * max_length
             lengths = np.minimum(totals[rows] - starts, max_length)
+            narrow = arrays.binary(ids.astype(np.min_scalar_type(ids.max())), arrays.offsets_of(lengths))
             columns = {name: batch[name].take(rows) for name in ("key", "doc_id")}
-            columns |= {"start": starts, "n_tokens": lengths}
-            if end_id is not None:
-                ended, _ = with_end_ids(ids, offsets, end_id)
-                columns["token_ids"] = arrays.lists(ended, arrays.offsets_of(lengths))
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | {"start": starts, "n_tokens": lengths, "tokens": narrow})
+
+    return texts.mapInArrow(cut, "key long, doc_id long, start long, n_tokens long, tokens binary")
 
-    return texts.mapInArrow(cut, _SEQUENCES if end_id is None else f"{_SEQUENCES}, token_ids array<int>")
 
+def _batched(sequences: DataFrame, n_buckets: int, token_budget: int) -> DataFrame:
+    """Give stored sequences their bucket, batch and row, in a single shuffle of their tokens.
 
-def _batched(sequences: DataFrame, max_length: int, n_buckets: int, token_budget: int) -> DataFrame:
-    if not 1 <= max_length <= token_budget or n_buckets < 1:
-        raise ValueError("there must be a bucket, and a batch must hold a sequence of max_length")
-    sequences = materialize(sequences)
+    The hash that orders a bucket is uniform, so its leading bits cut the bucket into even ranges. The sizes of
+    these are counted without reading a token, and each range then numbers its own sequences.
+    """
     # The histogram has at most max_length rows, however large the corpus.
     histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
     lengths, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
@@ -122,12 +121,17 @@ def _batched(sequences: DataFrame, max_length: int, n_buckets: int, token_budget
     batch_rows = token_budget // bounds
     first_batches = arrays.offsets_of(-(-members // batch_rows))
 
+    n_bits = max(n_parts(int(lengths @ counts), RANGE_TOKENS), LEAST_RANGES).bit_length()
+    draw = F.xxhash64("key", "start")
     bucket = F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col("n_tokens")))
-    drawn = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64("key", "start")})
-    placed = with_places(drawn, ["draw", "key", "start"], by=["bucket"])
+    drawn = sequences.withColumns({"bucket": bucket, "range": F.shiftright(draw, 64 - n_bits)})
+    before = F.sum("count").over(Window.partitionBy("bucket").orderBy("range")) - F.col("count")
+    ranges = drawn.groupBy("bucket", "range").count().select("bucket", "range", before.alias("before"))
+    ranged = drawn.join(broadcast_if_small(*materialize_counted(ranges)), ["bucket", "range"])
+    within = F.row_number().over(Window.partitionBy("bucket", "range").orderBy(draw, "key", "start"))
     bound, n_rows, first = (F.lit(values)[F.col("bucket")] for values in (bounds, batch_rows, first_batches))
-    return placed.select(
-        *sequences.columns,
+    return ranged.withColumn("place", F.col("before") + within - 1).select(
+        *sequences.drop("key").columns,
         "bucket",
         bound.alias("padded_length"),
         (first + F.call_function("div", F.col("place"), n_rows)).alias("batch_id"),

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.llm import (
+    collocations,
     decontamination,
+    embedding_dedup,
     extraction,
     jaccard,
     language,
     lines,
+    merkle,
     multi_index,
     packing,
     repeats,
@@ -21,11 +24,11 @@ from verigrid.llm import (
     token_store,
 )
 from verigrid.llm.corpus import table
+from verigrid.llm.tokens import END_ID
 from verigrid.runtime import new_folder
 from verigrid.sources.locations import DataSource
 
 N_SHARDS = 16
-END_ID = 2
 
 
 def document_languages(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -50,8 +53,7 @@ def document_shards(spark: SparkSession, data: DataSource, n_shards: int = N_SHA
 
 def nearest_embeddings(spark: SparkSession, data: DataSource, k: int = 5, every: int = 50) -> DataFrame:
     """The `k` nearest of all embeddings, by cosine, to each whose id is divisible by `every`."""
-    index = multi_index.build_index(table(spark, data, "embeddings"), k)
-    return multi_index.search(index, F.col("vec_id") % every == 0, k)
+    return multi_index.nearest_neighbours(table(spark, data, "embeddings"), F.col("vec_id") % every == 0, k)
 
 
 def repeated_passages(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -87,8 +89,8 @@ def deduplicated_lines(spark: SparkSession, data: DataSource) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data: DataSource, vocabulary: str | None = None) -> DataFrame:
-    """The length bucket and the batch of every sequence of every document."""
-    return packing.plan_batches(table(spark, data, "documents"), vocabulary)
+    """The length bucket, the batch and the padded token ids of every sequence of every document."""
+    return packing.packed_sequences(table(spark, data, "documents"), vocabulary=vocabulary)
 
 
 def page_texts(spark: SparkSession, data: DataSource) -> DataFrame:
@@ -111,3 +113,31 @@ def benchmark_overlap(spark: SparkSession, data: DataSource) -> DataFrame:
         "longest_match",
         "item_coverage",
     )
+
+
+def verified_manifest(spark: SparkSession, data: DataSource) -> DataFrame:
+    """The Merkle manifest of the documents, and whether each proof holds once half of them lose their line feeds."""
+    docs = table(spark, data, "documents")
+    is_tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    presented = F.when(is_tampered, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    fields = [F.col(name) for name in merkle.FIELDS[:-1]]
+    listed, presented = (merkle.leaf_digest(*fields, text) for text in (F.col("text"), presented))
+    manifest = merkle.with_proofs(docs.select("doc_id", "source", listed.alias("leaf"), presented.alias("presented")))
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded_root(F.col("presented"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_components(spark: SparkSession, data: DataSource) -> DataFrame:
+    """Each embedding's links and group of near copies, at a cosine of 0.98 within its label."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data, "embeddings"))
+
+
+def top_collocations(spark: SparkSession, data: DataSource, n_best: int = 2000) -> DataFrame:
+    """Each language's phrases of two or three words that hold together best."""
+    return collocations.best_phrases(collocations.mine_collocations(table(spark, data, "documents")), n_best)

@@ -18,6 +18,9 @@ from verigrid.llm import arrays
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+# What ends each document, unless a caller names another id.
+END_ID = 2
+
 # A worker remembers the ids of words up to this many bytes of words and ids.
 _MEMORY_BYTES = 40 << 20
 _IDS = pa.list_(pa.int32())
