@@ -1,7 +1,7 @@
 """From raw documents to training batches: language, repeated lines, near copies, benchmarks, packing.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names. An empty table stays empty.
 """
 
 import argparse
@@ -17,28 +17,44 @@ from verigrid.runtime import build_session, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language of the labelled documents."""
+    """Drop the texts that are null, have no letter, or resemble no language of the labelled documents.
+
+    Rows with a null `lang` are judged like any other. If none is labelled, the corpus is its own one language.
+    """
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines within one edit of an earlier line, and drop the documents that have no others."""
+    """Cut the lines within one edit of an earlier line, and drop the documents that have no others.
+
+    Null and blank texts stay. Null ids come last, and of repeated rows one keeps its lines.
+    """
     return lines.drop_repeated_lines(docs)
 
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return jaccard.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts are compared as they are, and then as they were before their repeated lines were cut. Texts that are
+    null or have no words all stay. Null ids come last, and of repeated rows one stays.
+    """
+    return jaccard.drop_former_near_duplicates(jaccard.drop_near_duplicates(docs), table(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of the benchmark, and drop the documents that are mostly such or hold most of an item."""
+    """Cut passages of the benchmark, and drop the documents that are mostly such or hold most of an item.
+
+    Null texts stay, and every row is judged on its own, whatever its id.
+    """
     return decontamination.decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every document its length bucket and its batch."""
-    return packing.plan_batches(docs)
+    """Give every sequence of every document its length bucket, its batch and its padded token ids.
+
+    A null or empty text is the end token alone, and rows with null or repeated ids are all packed.
+    """
+    return packing.packed_sequences(docs)
 
 
 STAGES = [
@@ -54,8 +70,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`, writing each result as Parquet and reading it back.
 
     The results stay in `output`, by default a new folder in the shared one, as `1_language_id` and so on.
-    The batches that are returned point into the texts of `4_decontamination`. Given the same `output` again,
-    a run goes on after its last whole stage; it fails if the input files have changed since.
+    Given the same `output` again, a run goes on after its last whole stage; it fails if the input files have
+    changed since.
     """
     docs, folder = table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
     if output:
