@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from tests import brute_force, samples
 from tests.compare import assert_same, rows
 from tests.samples import RUN
+from verigrid.operators import axes as run_axes
 from verigrid.operators import sampling
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import common_units
@@ -37,6 +38,27 @@ def test_ties_go_up_outsiders_take_the_edge_and_absent_cells_stay_null(spark):
     assert found == [1, 2, 0, 2, None, None, 7, None]
 
 
+@pytest.mark.parametrize("values_per_task", [run_axes.VALUES_PER_TASK, 50])
+def test_a_run_of_scattered_nodes_is_sampled_like_brute_force(spark, monkeypatch, nothing_is_small, values_per_task):
+    monkeypatch.setattr(run_axes, "VALUES_PER_TASK", values_per_task)
+    draw = np.random.default_rng(4)
+    nodes = draw.uniform([-100, 30], [-90, 40], (600, 2))
+    nodes[::3] = draw.normal([-95, 35], 0.01, (200, 2))
+    places = np.vstack([nodes[::7] + 1e-9, draw.uniform([-102, 28], [-88, 42], (60, 2))])
+    grid = frame(spark, [cell(y, x, float(n)) for n, (x, y) in enumerate(nodes)])
+    stations = spark.createDataFrame([(f"{n:03}", *at) for n, at in enumerate(places.tolist())], schemas.STATIONS.ddl)
+    axes = RunAxes.of(grid)
+    assert not any("array" in kind for _, kind in axes.frame.dtypes)
+
+    columns, lines = np.abs(places[:, None] - nodes).argmin(axis=1).T
+    expected = [(nodes[x, 0], nodes[y, 1], x if x == y else None) for x, y in zip(columns, lines)]
+    sampled = sampling.sample_nearest(stations, grid, axes)
+    found = rows(sampled, "station", "node_longitude", "node_latitude", "model_precipitation")
+    assert [row[1:] for row in found] == expected
+    ranks = nodes.argsort(axis=0).argsort(axis=0)
+    assert rows(axes.with_indices(grid), "precipitation", "ix", "iy") == [(n, *own) for n, own in enumerate(ranks)]
+
+
 def test_a_fine_grid_is_thinned_to_the_stations_nodes_without_changing_samples(spark):
     grid = frame(spark, [cell(y / 8, x / 8, y * 100.0 + x) for y in range(30) for x in range(40)])
     stations = spark.createDataFrame([("a", 1.01, 2.3), ("b", 99.0, 0.0625)], schemas.STATIONS.ddl)

@@ -1,45 +1,53 @@
 """The axes of forecast runs: their distinct dates, latitudes and longitudes.
 
 Forecasts stay a long, sparse table. Whatever needs the shape of a run's cube (nearest nodes, grid
-indices, absent cells) joins to these axes, which grow only with the square root of the grid.
+indices, absent cells) joins to these axes. They are rows too, since a run of scattered nodes has as
+many latitudes as nodes.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import date_literal
 from verigrid.functions.values import ColumnOrName, clamp
-from verigrid.runtime import broadcast_if_small, materialize_measured, spread
+from verigrid.operators.ranking import with_places
+from verigrid.runtime import broadcast_if_small, materialize, materialize_measured, spread
 from verigrid.settings import FIELD, RUN
 
 AXES = ("forecast_date", "latitude", "longitude")
+AXIS_VALUE = (*RUN, "axis", "value")
 
+# Up to this many coordinates in all, each axis is numbered in one piece. Beyond it, in sorted ranges.
+VALUES_PER_TASK = 1_000_000
 
-def axis_arrays(forecasts: DataFrame) -> DataFrame:
-    """Each run's sorted axes, from one scan in which tasks drop repeats before the shuffle."""
-    return forecasts.groupBy(*RUN).agg(
-        *(F.sort_array(F.collect_set(axis)).alias(axis) for axis in AXES)
-    )
 
+def axis_values(forecasts: DataFrame) -> DataFrame:
+    """Each run's distinct `value`s on each `axis`, from one scan in which tasks drop repeats before the shuffle.
 
-def merge_axis_arrays(parts: DataFrame) -> DataFrame:
-    """The axes of whole runs from those of a few pieces each."""
-    unions = (F.array_distinct(F.flatten(F.collect_list(axis))) for axis in AXES)
-    return parts.groupBy(*RUN).agg(
-        *(F.sort_array(union).alias(axis) for axis, union in zip(AXES, unions))
-    )
+    A date is its number of days since 1970. The further axis `run` has a single value, by which runs are counted.
+    """
+    values = F.array(F.unix_date("forecast_date").cast("double"), "latitude", "longitude", F.lit(0.0))
+    distinct = forecasts.select(*RUN, F.posexplode(values).alias("axis", "value")).distinct()
+    return distinct.where(F.isnotnull("value")).withColumn("axis", F.lit([*AXES, "run"])[F.col("axis")])
+
+
+def axis_date() -> Column:
+    """The date in a row of `axis_values`; null on the other axes."""
+    return F.when(F.col("axis") == "forecast_date", F.date_from_unix_date(F.col("value").cast("int")))
 
 
 @dataclass(frozen=True)
 class Span:
-    """The range of one coordinate over all runs, and the most values that a run has on it."""
+    """The range of one coordinate over all runs, the mean `size` of a run's axis, and the sum of those sizes."""
 
     low: float
     high: float
     size: int
+    n_values: int
 
     def bucket(self, coordinate: ColumnOrName) -> Column:
         """Which of `size` + 1 equal steps holds a coordinate; the outer steps are unbounded."""
@@ -49,7 +57,7 @@ class Span:
 
 @dataclass(frozen=True)
 class RunAxes:
-    """One row per model and run with each axis as a sorted array, and the table's measured sizes."""
+    """The stored `axis_values` of some runs, and their measured sizes."""
 
     frame: DataFrame
     n_runs: int
@@ -62,17 +70,17 @@ class RunAxes:
     @classmethod
     def of(cls, forecasts: DataFrame) -> "RunAxes":
         """The axes of all runs in a set of forecast rows."""
-        return cls.measure(axis_arrays(forecasts))
+        return cls.measure(axis_values(forecasts))
 
     @classmethod
-    def measure(cls, arrays: DataFrame) -> "RunAxes":
-        """Store the result of `axis_arrays` and take its sizes on the way."""
+    def measure(cls, values: DataFrame) -> "RunAxes":
+        """Store the result of `axis_values` and take its sizes on the way."""
         frame, measured = materialize_measured(
-            arrays,
-            n_runs=F.count("*"),
-            n_fields=F.zeroifnull(F.sum(F.size("forecast_date"))),
-            first_date=F.min(F.array_min("forecast_date")),
-            last_date=F.max(F.array_max("forecast_date")),
+            values,
+            n_runs=F.count_if(F.col("axis") == "run"),
+            n_fields=F.count(axis_date()),
+            first_date=F.min(axis_date()),
+            last_date=F.max(axis_date()),
             latitude=_span("latitude"),
             longitude=_span("longitude"),
         )
@@ -89,19 +97,21 @@ class RunAxes:
         return F.col(date_column).between(*map(date_literal, self.dates))
 
     def runs(self) -> DataFrame:
+        """One row per model and run."""
+        return broadcast_if_small(self.frame.where("axis = 'run'").select(*RUN), self.n_runs)
+
+    def shapes(self) -> DataFrame:
         """Each run with its grid's height `ny` and width `nx`."""
-        shapes = self.frame.select(
-            *RUN, F.size("latitude").alias("ny"), F.size("longitude").alias("nx")
-        )
-        return broadcast_if_small(shapes, self.n_runs)
+        sizes = ("int(count_if(axis = 'latitude')) AS ny", "int(count_if(axis = 'longitude')) AS nx")
+        return broadcast_if_small(self.frame.groupBy(*RUN).agg(*map(F.expr, sizes)), self.n_runs)
 
     def fields(self) -> DataFrame:
         """One row per model, run and forecast date."""
-        return self.values("forecast_date").select(*FIELD)
+        return self.frame.where("axis = 'forecast_date'").select(*RUN, axis_date().alias("forecast_date"))
 
-    def values(self, axis: str, index: str = "index") -> DataFrame:
-        """One row per run and value of an axis, with its place from 0 as `index`."""
-        return self.frame.select(*RUN, F.posexplode(axis).alias(index, axis))
+    def values(self, axis: str) -> DataFrame:
+        """One row per run and latitude, or longitude."""
+        return self.frame.where(F.col("axis") == axis).select(*RUN, F.col("value").alias(axis))
 
     def with_indices(self, cells: DataFrame) -> DataFrame:
         """Add the grid row `iy` and column `ix` to cells of these runs."""
@@ -127,15 +137,13 @@ class RunAxes:
         every run. This is an equi-join on buckets about one grid step wide, so a point meets only
         a couple of intervals per run, however fine the grid.
         """
-        span, nothing = getattr(self, axis), F.array(F.lit(None).cast("double"))
-        ends = F.arrays_zip(
-            F.concat(nothing, axis).alias("below"), F.concat(axis, nothing).alias("above")
-        )
-        last_bucket = span.bucket(F.coalesce("above", F.lit(span.high)))
-        intervals = self.frame.select(*RUN, F.inline(ends)).withColumn(
-            "bucket", F.explode(F.sequence(span.bucket("below"), last_bucket))
-        )
-        intervals = broadcast_if_small(intervals, self.n_runs * 2 * (span.size + 1))
+        span = getattr(self, axis)
+        both = "array(struct(below, value AS above), struct(value AS below, double(NULL) AS above))"
+        ends = F.inline(F.expr(f"slice({both}, 1, IF(place + 1 < n_places, 1, 2))"))
+        buckets = F.sequence(span.bucket("below"), span.bucket(F.coalesce("above", F.lit(span.high))))
+        intervals = self._placed.where(F.col("axis") == axis).select(*RUN, ends)
+        intervals = intervals.withColumn("bucket", F.explode(buckets))
+        intervals = broadcast_if_small(intervals, span.n_values + self.n_runs * (span.size + 1))
         shared = [name for name in RUN if name in points.columns]
         return (
             points.withColumn("bucket", span.bucket(axis))
@@ -154,17 +162,27 @@ class RunAxes:
 
     def cube(self) -> DataFrame:
         """Every combination of each run's dates, latitudes and longitudes."""
-        grid_rows = self.with_fields(self.values("latitude").drop("index"))
-        columns = self._lookup("longitude", "index").drop("index")
-        return spread(grid_rows, "forecast_date", "latitude").join(columns, list(RUN))
+        columns = broadcast_if_small(self.values("longitude"), self.longitude.n_values)
+        return spread(self.with_fields(self.values("latitude")), "forecast_date", "latitude").join(columns, list(RUN))
 
     def _lookup(self, axis: str, index: str) -> DataFrame:
-        return broadcast_if_small(self.values(axis, index), self.n_runs * getattr(self, axis).size)
+        placed = self._placed.where(F.col("axis") == axis).selectExpr(*RUN, f"value {axis}", f"int(place) {index}")
+        return broadcast_if_small(placed, getattr(self, axis).n_values)
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        """Each coordinate with its `place` among the `n_places` of its axis, and the value `below` it."""
+        coordinates, axis = self.frame.where("axis IN ('latitude', 'longitude')"), [*RUN, "axis"]
+        if self.latitude.n_values + self.longitude.n_values <= VALUES_PER_TASK:
+            whole, rising = Window.partitionBy(axis), Window.partitionBy(axis).orderBy("value")
+            place, below = F.row_number().over(rising) - 1, F.lag("value").over(rising)
+            return coordinates.withColumns({"place": place, "below": below, "n_places": F.count("*").over(whole)})
+        placed = materialize(with_places(coordinates, ["value"], axis))
+        earlier = placed.selectExpr(*axis, "place + 1 AS place", "value AS below")
+        return materialize(placed.join(earlier.hint("merge"), [*axis, "place"], "left"))
 
 
 def _span(axis: str) -> Column:
-    return F.struct(
-        clamp(F.min(F.array_min(axis)), -360, 360),
-        clamp(F.max(F.array_max(axis)), -360, 360),
-        F.coalesce(F.max(F.size(axis)), F.lit(1)),
-    )
+    value, n_runs = F.when(F.col("axis") == axis, F.col("value")), F.count_if(F.col("axis") == "run")
+    mean_size = F.greatest(F.ceil(F.try_divide(F.count(value), n_runs)), F.lit(1))
+    return F.struct(clamp(F.min(value), -360, 360), clamp(F.max(value), -360, 360), mean_size, F.count(value))

@@ -96,7 +96,7 @@ def audit_runs(forecasts: DataFrame) -> DataFrame:
     sizes = dict(zip(("n_dates", "n_latitudes", "n_longitudes"), AXES))
     arrived = cells.groupBy(*RUN).agg(
         F.sum("n_rows").alias("n_rows"),
-        *(F.size(F.collect_set(axis)).cast("long").alias(name) for name, axis in sizes.items()),
+        *(F.count_distinct(axis).alias(name) for name, axis in sizes.items()),
         F.count("*").alias("n_cells"),
         F.count_if("incomplete").alias("n_incomplete"),
     )
@@ -206,8 +206,7 @@ def model_differences(forecasts: DataFrame, others: DataFrame) -> DataFrame:
     cells = other_axes.with_fields(distinct_cells(forecasts).drop("model"))
     for axis in NODE:
         nearest = other_axes.snap(own_axes.values(axis).select("run_datetime", axis), axis)
-        n_rows = own_axes.n_runs * getattr(own_axes, axis).size
-        cells = cells.join(broadcast_if_small(nearest, n_rows), [*RUN, axis])
+        cells = cells.join(broadcast_if_small(nearest, getattr(own_axes, axis).n_values), [*RUN, axis])
     return look_up_cells(cells, others).select(
         "run_datetime",
         "forecast_date",

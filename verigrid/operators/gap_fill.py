@@ -27,7 +27,7 @@ def fill_gaps(forecasts: DataFrame, axes: RunAxes, tile_cells: int = 512, halo:
     """
     known = axes.with_indices(distinct_cells(forecasts.where(F.isnotnull(_VALUE))))
     known = known.select(*FIELD, "iy", "ix", _VALUE)
-    tiles = axes.with_fields(axes.runs())
+    tiles = axes.with_fields(axes.shapes())
     for tile, _, size in _DIMENSIONS:
         last = _tile_of(F.col(size) - 1, tile_cells)
         tiles = tiles.withColumn(tile, F.explode(F.sequence(F.lit(0), last)))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verigrid.operators.axes import RunAxes, axis_arrays, merge_axis_arrays
+from verigrid.operators.axes import AXIS_VALUE, RunAxes, axis_date, axis_values
 from verigrid.operators.forecasts import MEASURES, TARGET, common_units
 from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.sampling import pair_with_forecasts
@@ -74,7 +74,7 @@ class _PairLedger:
         self.stations, self.n_stations = materialize_counted(stations)
         self.days = outputs.keyed("paired_days", STATION_DAY, BY_OBSERVED_MONTH)
         self.cells = outputs.keyed("paired_cells", CELL, BY_RUN_DATE)
-        self.axes = outputs.keyed("paired_axes", RUN, BY_RUN_MONTH)
+        self.axes = outputs.keyed("paired_axes", AXIS_VALUE, BY_RUN_MONTH)
         self.errors = outputs.keyed("pair_errors", PAIR, BY_FORECAST_DATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +83,7 @@ class _PairLedger:
 
         def merge_runs() -> DataFrame:
             cells = commit_once(self.cells, batch_id, lambda: forecasts.select(*CELL, *MEASURES))
-            return merge_once(self.axes, batch_id, axis_arrays(cells), merge_axis_arrays)
+            return self.axes.matching(commit_once(self.axes, batch_id, lambda: axis_values(cells)), RUN)
 
         changed_days, changed_runs = together(
             batch.sparkSession, lambda: merge_days(self.days, reports, batch_id), merge_runs
@@ -92,18 +92,14 @@ class _PairLedger:
 
     def _revise(self, changed_days: DataFrame, changed_runs: DataFrame) -> DataFrame:
         """All pairs of the changed runs, and the other runs' pairs on the changed days."""
-        forecast_days = changed_runs.select(F.explode("forecast_date").alias("obs_date"))
+        forecast_days = changed_runs.select(axis_date().alias("obs_date")).dropna()
         revised = self._pair(self.days.read(forecast_days), changed_runs)
         if not self.errors.exists():
             return revised
         (dates,) = changed_days.agg(F.to_json(F.collect_set("obs_date"))).first()
-        shared_dates = F.array_intersect("forecast_date", F.from_json(F.lit(dates), "array<date>"))
-        other_runs = (
-            self.axes.read()
-            .join(changed_runs, list(RUN), "left_anti")
-            .withColumn("forecast_date", shared_dates)
-            .where(F.size("forecast_date") > 0)
-        )
+        is_needed = F.coalesce(F.array_contains(F.from_json(F.lit(dates), "array<date>"), axis_date()), F.lit(True))
+        other_runs = self.axes.read().join(changed_runs.where("axis = 'run'"), list(RUN), "left_anti").where(is_needed)
+        other_runs = other_runs.join(other_runs.where(axis_date().isNotNull()).select(*RUN), list(RUN), "left_semi")
         return revised.unionByName(self._pair(changed_days, other_runs))
 
     def _pair(self, days: DataFrame, runs: DataFrame) -> DataFrame:
