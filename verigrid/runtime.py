@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 import warnings
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,7 +45,8 @@ class _Stage(NamedTuple):
 
 
 _Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
-_folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
+_n_stage_writes: Counter[SparkSession] = Counter()
 _stages_made: ContextVar[list[_Stage] | None] = ContextVar("stages_made", default=None)
 
 
@@ -63,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     away with the process.
     """
     context = spark.sparkContext
-    with _folder_lock:
+    with _settings_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
             if folder.startswith("file:") and not context.master.startswith("local"):
@@ -185,12 +187,21 @@ def _remove(stage: _Stage) -> None:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, unless the session says otherwise."""
-    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Have Spark drop a write's shuffle files when it ends, unless the session says otherwise.
+
+    The setting holds for the whole session, so it is taken back only when the last of its writes has ended.
+    """
+    with _settings_lock:
+        is_ours = spark in _n_stage_writes or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            _n_stage_writes[spark] += 1
     try:
         yield
     finally:
-        spark.conf.unset(_FREE_SHUFFLES)
+        with _settings_lock:
+            if is_ours and _n_stage_writes[spark] > 1:
+                _n_stage_writes[spark] -= 1
+            elif is_ours:
+                del _n_stage_writes[spark]
+                spark.conf.unset(_FREE_SHUFFLES)
