@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same, rows
 from verigrid.plans import observations, replication
-from verigrid.sources import schemas
+from verigrid.sources import files, footers, schemas
 from verigrid.sources.folders import BY_FORECAST_DATE, FolderTable, KeyedTable
 from verigrid.streaming.observations import replicate_observations_stream
 
@@ -28,23 +28,76 @@ def test_a_plain_read_gives_the_rows_that_jobs_return(spark, odd_data, tmp_path)
     assert spark.read.parquet(f"{output}/obs_replica").count() == n_streamed + 1
 
 
-@pytest.mark.parametrize("change, expected", [("append", [0, 1, 2, 3, 3]), ("replace", [1, 2, 3, 3])])
-def test_a_write_that_stops_in_its_commit_is_finished(spark, tmp_path, monkeypatch, change, expected):
-    def numbers(*ids):
-        return spark.createDataFrame([(n, n % 2) for n in ids], "id long, parity int").coalesce(1)
+def numbers(spark, *ids):
+    return spark.createDataFrame([(n, n % 2) for n in ids], "id long, parity int").coalesce(1)
 
+
+def test_an_append_that_stops_in_its_commit_is_finished(spark, tmp_path, monkeypatch):
     def write_part_and_stop(table, staged, mode, again):
-        numbers(3).write.parquet(path, mode, "parity")
-        numbers(2).write.parquet(f"{tmp_path}/task", partitionBy="parity")
+        numbers(spark, 3).write.parquet(path, mode, "parity")
+        numbers(spark, 2).write.parquet(f"{tmp_path}/task", partitionBy="parity")
         shutil.copytree(f"{tmp_path}/task", f"{path}/_temporary/0/task_20240101_0001_m_000001")
         raise OSError("stopped for the test")
 
     path = f"{tmp_path}/table"
-    numbers(0).write.parquet(path, partitionBy="parity")
+    numbers(spark, 0).write.parquet(path, partitionBy="parity")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
         patch.setattr(FolderTable, "_write", write_part_and_stop)
-        getattr(FolderTable(spark, path), change)(numbers(1, 2, 3, 3))
-    assert rows(FolderTable(spark, path).read()) == rows(spark.read.parquet(path)) == [(n, n % 2) for n in expected]
+        FolderTable(spark, path).append(numbers(spark, 1, 2, 3, 3))
+    expected = rows(numbers(spark, 0, 1, 2, 3, 3))
+    assert rows(FolderTable(spark, path).read()) == rows(spark.read.parquet(path)) == expected
+
+
+@pytest.mark.parametrize("job", [replication.replica_upsert, replication.replica_deduplicate])
+def test_a_task_that_fails_in_the_last_write_leaves_the_replica_readable(spark, odd_data, tmp_path, monkeypatch, job):
+    target, replace = str(samples.deliver(tmp_path, schemas.REPLICA, samples.replica()).parent), FolderTable.replace
+    before = spark.read.parquet(target).toArrow()
+    failing = F.expr("IF(id % 7 = 3, raise_error('stopped for the test'), id)")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(FolderTable, "replace", lambda table, frame: replace(table, frame.withColumn("id", failing)))
+        job(spark, odd_data, target=target)
+    assert_same(spark.read.parquet(target), before)
+    result = job(spark, odd_data, target=target)
+    assert_same(spark.read.parquet(target), result.select(before.column_names))
+    assert_same(spark.read.parquet(f"{target}_replaced/*"), before)
+
+
+@pytest.mark.parametrize("can_undo", [True, False])
+def test_a_replacement_that_stops_between_its_renames_is_finished(spark, tmp_path, monkeypatch, can_undo):
+    def rename_or_stop(spark, source, target):
+        if target == path and ("_staging" in source or not can_undo):
+            raise OSError("stopped for the test")
+        rename(spark, source, target)
+
+    path, rename = f"{tmp_path}/table", files.rename
+    numbers(spark, 0).write.parquet(path, partitionBy="parity")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(files, "rename", rename_or_stop)
+        FolderTable(spark, path).replace(numbers(spark, 1, 2, 3, 3))
+    assert rows(spark.read.parquet(path if can_undo else f"{path}_replaced/*")) == [(0, 0)]
+    assert rows(FolderTable(spark, path).read()) == rows(spark.read.parquet(path)) == rows(numbers(spark, 1, 2, 3, 3))
+    assert (tmp_path / "table" / "parity=1").is_dir()
+
+
+def test_the_latest_date_comes_from_the_statistics_of_the_files(spark, tmp_path, capsys):
+    for days in ([date(2024, 1, 9), None], [date(2024, 1, 2)]):
+        file = samples.deliver(tmp_path, schemas.REPORTS, [samples.report(1, day) for day in days])
+        contents = file.read_bytes()
+        n_row_bytes = len(contents) - 12 - int.from_bytes(contents[-8:-4], "little")
+        # Deliberately corrupted for the test: all that is left of the file is its footer.
+        file.write_bytes(contents[:4] + bytes(n_row_bytes) + contents[4 + n_row_bytes :])
+    FolderTable(spark, file.parent).append(spark.createDataFrame([], schemas.REPORTS.ddl))
+    assert FolderTable(spark, file.parent).latest("obs_date") == date(2024, 1, 9)
+    footers.maximum_query(spark, str(file.parent), "obs_date").explain()
+    assert "PushedAggregation: [MAX(obs_date)]" in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_a_file_without_a_dated_row_does_not_hide_the_latest_date(spark, tmp_path):
+    table = FolderTable(spark, samples.deliver(tmp_path, schemas.REPORTS, [samples.report(1, None)]).parent)
+    assert table.latest("obs_date") is None
+    samples.deliver(tmp_path, schemas.REPORTS, [samples.report(2, date(1969, 12, 31))])
+    assert table.latest("obs_date") == date(1969, 12, 31)
 
 
 def test_each_of_thirty_batches_opens_only_the_partitions_that_it_touches(spark, tmp_path):

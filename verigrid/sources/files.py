@@ -1,6 +1,9 @@
 """Parquet folders and small marker files, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -30,6 +33,55 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, path = resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(path)]
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = resolve(spark, location)
+    return system.exists(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def swap_in(spark: SparkSession, fresh: str, target: str, aside: str) -> None:
+    """Put a finished folder in the place of another, which is kept as `aside`. No data is copied or deleted.
+
+    If that fails, the earlier folder is put back. If the process ends halfway, calling this again completes it.
+    """
+    if exists(spark, target):
+        rename(spark, target, aside)
+    try:
+        rename(spark, fresh, target)
+    except BaseException:
+        if exists(spark, aside) and not exists(spark, target):
+            rename(spark, aside, target)
+        raise
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for results that are then renamed into place. What is left in it at the end is removed."""
+    folder = f"{parent}/_attempt-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, path = resolve(spark, folder)
+        system.delete(path, True)
+
+
+def unique_stamp() -> str:
+    """A name that has not been used, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = resolve(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()

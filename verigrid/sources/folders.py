@@ -2,7 +2,8 @@
 
 Those writers are not atomic. So the rows of a change are first staged beside the table, and a note
 says that they are due. A job that finds such a note writes the same rows again before anything else.
-A folder has one writer at a time.
+A table that is replaced whole is written beside the old one and then takes its name. A folder has one
+writer at a time.
 """
 
 import json
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.runtime import broadcast_if_small, materialize_counted
-from verigrid.sources import files
+from verigrid.sources import files, footers
 
 # Ways to partition a table: each partition column, with the expression that gives it.
 BY_OBSERVED_MONTH = {"obs_month": "trunc(obs_date, 'month')"}
@@ -57,44 +58,61 @@ class FolderTable:
         self.spark, self.path = spark, str(path).rstrip("/")
         self._staging = _Staging(spark, self.path, self._write)
 
+    def recover(self) -> None:
+        """Finish the append or the change of names that a stopped job left half done."""
+        if stamp := self._staging.settled_note().get("replacement"):
+            fresh = f"{self.path}_staging/{stamp}"
+            if files.exists(self.spark, fresh):
+                files.swap_in(self.spark, fresh, self.path, f"{self.path}_replaced/{stamp}")
+            files.write_marker(self.spark, self._staging.note_path, "{}")
+
     def exists(self) -> bool:
-        self._staging.settled_note()
+        self.recover()
         return bool(files.matching(self.spark, f"{self.path}/[^_.]*"))
 
     def read(self) -> DataFrame:
-        self._staging.settled_note()
+        self.recover()
         return files.strict_reader(self.spark).parquet(self.path)
 
     def latest(self, column: str) -> Any:
-        """The greatest value of a column; None if it has none."""
-        return self.read().agg(F.max(column)).first()[0]
+        """The greatest value of a column, from the files' statistics; None if it has none."""
+        self.recover()
+        return footers.maximum(self.spark, self.path, column)
 
     def append(self, frame: DataFrame) -> None:
         """Add rows that the table does not have yet, as a load's stamp ensures."""
-        self._staging.apply(self._marked(frame), "append")
+        self.recover()
+        self._staging.apply(frame, "append")
 
     def append_unstaged(self, frame: DataFrame, partly_there: bool) -> None:
         """`append` for a stream, which offers the same rows again after a stop and so needs no copy."""
-        self._staging.settled_note()
-        was_stopped = partly_there or bool(files.matching(self.spark, f"{self.path}/_temporary"))
-        self._write(self._marked(frame), "append", was_stopped)
+        self.recover()
+        self._write(frame, "append", partly_there or bool(files.matching(self.spark, f"{self.path}/_temporary")))
 
     def replace(self, frame: DataFrame) -> DataFrame:
-        """Make `frame`, which may read this table, its whole contents. Returns it as stored."""
-        self._staging.apply(self._marked(frame), "overwrite")
+        """Make `frame`, which may read this table, its whole contents. Returns it as stored.
+
+        Readers get the earlier rows until all new ones are written, whatever fails. The earlier files are then
+        kept in `TABLE_replaced`, from where a mistaken change can be undone.
+        """
+        self.recover()
+        stamp, staging = files.unique_stamp(), f"{self.path}_staging"
+        with files.scratch_folder(self.spark, staging) as attempt:
+            frame.write.parquet(attempt, partitionBy=self._partition_columns())
+            files.rename(self.spark, attempt, f"{staging}/{stamp}")
+        files.write_marker(self.spark, self._staging.note_path, json.dumps({"replacement": stamp}))
+        self.recover()
         return files.read_like(frame, self.path)
 
-    def _marked(self, frame: DataFrame) -> DataFrame:
-        """Record the folder's partition columns in the schema, where they outlast a stopped overwrite."""
-        folder, depth = self.path, 0
+    def _partition_columns(self) -> list[str]:
+        folder, names = self.path, []
         while found := files.matching(self.spark, f"{folder}/[^_.]*=*"):
-            folder, depth = found[0], depth + 1
-            frame = frame.withMetadata(folder.rpartition("/")[2].partition("=")[0], {"depth": depth})
-        return frame
+            folder = found[0]
+            names.append(folder.rpartition("/")[2].partition("=")[0])
+        return names
 
     def _write(self, rows: DataFrame, mode: str, again: bool) -> None:
-        depths = {field.name: field.metadata["depth"] for field in rows.schema if "depth" in field.metadata}
-        by = sorted(depths, key=depths.get)
+        by = self._partition_columns()
         if again and mode == "append":
             # An empty append settles whatever the stopped one left in Spark's temporary folder.
             rows.limit(0).write.parquet(self.path, mode, by)
