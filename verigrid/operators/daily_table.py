@@ -41,10 +41,16 @@ def delivered_by(last_delivery: str | None) -> Column:
     return F.isnull("partition_key") | (F.col("partition_key") <= F.lit(last_delivery))
 
 
-def with_last_changes(table: KeyedTable) -> DataFrame:
-    """The whole table, with the `change` that its latest update made to each day."""
-    is_latest = F.col("update_no") == table.notes()["update_no"]
-    change = F.when(is_latest, F.col("change")).otherwise("unchanged")
+def is_latest_update(table: KeyedTable, after: str | None = None) -> Column:
+    """Whether a row stems from a table's latest update, provided that took in a delivery later than `after`."""
+    notes = table.notes()
+    has_news = after is None or (notes["last_delivery"] or "") > after
+    return (F.col("update_no") == notes["update_no"]) & F.lit(has_news)
+
+
+def with_last_changes(table: KeyedTable, after: str | None = None) -> DataFrame:
+    """The whole table, with the `change` that its latest update made to each day, as by `is_latest_update`."""
+    change = F.when(is_latest_update(table, after), F.col("change")).otherwise("unchanged")
     return table.read().withColumn("change", change).drop("update_no")
 
 

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import forecast_day
-from verigrid.operators.daily_table import deliveries_after, delivered_by
+from verigrid.operators.daily_table import deliveries_after, delivered_by, is_latest_update
 from verigrid.plans import study
 from verigrid.plans.pairing import Pairing
 from verigrid.plans.workspace import Inputs, Outputs
@@ -41,7 +41,7 @@ def update_summaries(
     so a restart loses none. `through` holds back later deliveries.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    table, horizons = outputs.keyed("station_summaries", _KEY, BY_RUN_DATE), sorted(set(horizons))
+    table, horizons = _summary_table(outputs), sorted(set(horizons))
     if (kept := table.notes().get("horizons", horizons)) != horizons:
         raise ValueError(f"{table.path} is kept for the horizons {kept}")
     arrived, newest = deliveries_after(table, inputs.reports, through)
@@ -51,12 +51,12 @@ def update_summaries(
         forecasts = _runs_over(inputs.forecasts(), arrived, max(horizons)) if table.exists() else None
         summaries = Pairing.of(known, forecasts).summary(horizons).drop("clim_tmax")
         revised = materialize(_with_changes(summaries, table).withColumn("update_no", F.lit(update_no)))
-        stale = _case_report(revised, update_no).where("status <> 'current'").select(*CASE, "status")
+        stale = _case_report(revised, F.lit(True)).where("status <> 'current'").select(*CASE, "status")
         files.replace_partitions(
             stale.withColumn("delivery", F.lit(newest).cast("string")), outputs.path("stale_cases"), ["delivery"]
         )
         table.merge(revised, last_delivery=newest, update_no=update_no, horizons=horizons)
-    return _case_report(table.read(), table.notes()["update_no"])
+    return _case_report(table.read(), is_latest_update(table))
 
 
 def refresh_verification(
@@ -66,10 +66,19 @@ def refresh_verification(
     bootstrap_through: str = study.BOOTSTRAP_DELIVERY,
     output: str | None = None,
 ) -> DataFrame:
-    """Summarise the reports up to one delivery if that is not done, then report what later ones change."""
-    folder = Outputs(spark, output).folder
-    update_summaries(spark, data, output=folder, through=bootstrap_through)
-    return update_summaries(spark, data, output=folder)
+    """Summarise the reports up to one delivery if that is not done, then report what later ones change.
+
+    The first build is no change, so without later deliveries every case is `current`.
+    """
+    outputs = Outputs(spark, output)
+    for through in (bootstrap_through, None):
+        update_summaries(spark, data, output=outputs.folder, through=through)
+    table = _summary_table(outputs)
+    return _case_report(table.read(), is_latest_update(table, bootstrap_through))
+
+
+def _summary_table(outputs: Outputs) -> KeyedTable:
+    return outputs.keyed("station_summaries", _KEY, BY_RUN_DATE)
 
 
 def _runs_over(forecasts: DataFrame, reports: DataFrame, last_day: int) -> DataFrame:
@@ -96,9 +105,8 @@ def _with_changes(summaries: DataFrame, table: KeyedTable) -> DataFrame:
     )
 
 
-def _case_report(summaries: DataFrame, update_no: int) -> DataFrame:
+def _case_report(summaries: DataFrame, is_revised: Column) -> DataFrame:
     """What one update did to each case. It left the summaries of earlier updates as they were."""
-    is_revised = F.col("update_no") == update_no
     shifts = {
         f"{name}_shift": F.when(is_revised, F.col(f"{name}_shift")).when(F.isnotnull(f"{name}_error"), 0.0)
         for name in MAPPED_VARIABLES
