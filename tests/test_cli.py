@@ -25,7 +25,7 @@ def test_options_reach_the_job_with_their_types(spark, odd_data, tmp_path):
     folders = ["--data", odd_data, "--output", f"{tmp_path}/maps", "--save", f"{tmp_path}/grid"]
     cli.main(["publish_fixed_run", *options, *folders])
     assert set(rows(spark.read.parquet(f"{tmp_path}/grid"), "horizon")) == {(1,), (3,)}
-    names = rows(spark.read.parquet(f"{tmp_path}/maps/product_catalog"), "product_name")
+    names = rows(spark.read.parquet(f"{tmp_path}/maps/products/edition=*/catalog"), "product_name")
     assert len(names) == 24 and ("ISD_2024-06-01_US_tmax_0-3",) in names
 
 

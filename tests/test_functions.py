@@ -87,7 +87,7 @@ def test_mercator_matches_the_logarithmic_form(apply):
 def test_product_labels(spark):
     product = spark.sql("SELECT 'GFS' model, 5 horizon, 'precipitation' variable, 'error' panel")
     day = F.lit(date(2024, 5, 27))
-    assert tuple(product.select(labels.product_name(day), labels.product_title(day)).first()) == (
+    assert tuple(product.select(labels.product_name(day, F.lit("USA")), labels.product_title(day)).first()) == (
         "GFS-operational-ISD_2024-05-27_USA_precip_0-5",
         "GFS operational-ISD - 2024-05-27\nCumulative Precipitation - 5 days",
     )

@@ -8,6 +8,8 @@ import pytest
 from tests import samples
 from tests.compare import rows
 from verigrid.cli import jobs
+from verigrid.operators import imputation
+from verigrid.operators.grid import Grid
 from verigrid.settings import COUNTRY
 from verigrid.sources import schemas
 
@@ -197,3 +199,30 @@ def test_lost_doubled_and_late_rows(spark, tmp_path):
     assert_rows(jobs()["replica_reconcile"](spark, data), "true", by_date)
     by_delivery = [("a", date(1970, 1, 1), 2, 1, 0, 1, 0), ("b", D2, 3, 0, 2, 1, 1)]
     assert_rows(jobs()["late_delivery_report"](spark, data), "true", by_delivery)
+
+
+def test_climatology_goes_by_the_day_of_the_year_and_needs_no_rain(spark, tmp_path):
+    reports = [report(A, date(2023, 3, 1), 10), report("1", date(2023, 3, 1), 14), report(A, date(2024, 3, 1), 30)]
+    reports += [report(A, date(2024, 2, 29), 20, mm=nan), report(A, date(2020, 12, 31), 5), report(B, D1, nan)]
+    expected = [(A, 60, date(2023, 3, 1), 17, 2), (A, 61, date(2023, 3, 2), 30, 1), (A, 366, date(2024, 1, 1), 5, 1)]
+    assert_rows(jobs()["station_climatology"](spark, world(tmp_path, reports)), "true", expected)
+
+
+def test_gaps_are_filled_from_shifted_donors_and_never_from_estimates(spark, tmp_path, monkeypatch):
+    """A is 2 warmer than B and 4 colder than C. NORTH shares a single date with A, and so is no donor."""
+    monkeypatch.setattr(imputation, "TAKERS_PER_TASK", 2)
+    reports = [report(A, D1, 20), report(A, D7, 22), report(NORTH, D1, 0), report(NORTH, D5, 0)]
+    reports += [report(B, D1, 19), report(B, D7, 19), report(B, D2, 10, 1), report(B, D3, 11, 8), report(B, D8, 9)]
+    reports += [report(C, D1, 24), report(C, D7, 26), report(C, D2, 19, 4)]
+    filled = jobs()["fill_observation_gaps"](spark, world(tmp_path, reports), least_shared=2, output=f"{tmp_path}/out")
+    assert_rows(filled, "true", [(A, D2, 2, 13.5, 2.5), (A, D3, 1, 13, 8), (C, D3, 1, 18, 8)])
+    history = spark.read.parquet(f"{tmp_path}/out/completed_daily")
+    assert rows(history.groupBy("estimated", "n_reports").count()) == [(False, 1, len(reports)), (True, 0, 3)]
+
+
+def test_inverse_distance_weights_fall_with_the_square(spark, tmp_path):
+    """On one meridian, stations at 30 and 33 north miss by +10 and 0. A third of the way along, they weigh 4 to 1."""
+    places, reports = [(A, -97, 30), (B, -97, 33)], [report(A, D1, 10), report(B, D1, 20)]
+    data, grid = world(tmp_path, reports, [cell(R1, D1, 20, 0)], places=places), Grid(-97, -97, 30, 34, 1)
+    errors = jobs()["inverse_distance_error_grid"](spark, data, run=R1, grid=grid).drop("nearest_m")
+    assert_rows(errors, "variable = 'tmax'", [(10,), (8,), (2,), (0,), (10 / 17,)])

@@ -4,7 +4,7 @@ import pytest
 
 from tests import samples
 from tests.compare import assert_same, defined, rows
-from verigrid.plans import refresh
+from verigrid.plans import observations, refresh
 from verigrid.sources import schemas
 from verigrid.sources.folders import KeyedTable
 
@@ -42,3 +42,11 @@ def test_later_deliveries_mark_cases_new_or_stale_once_even_across_a_stop(spark,
     assert rows(listed, "run_datetime", "status") == [(runs[1], "stale"), (runs[3], "new")]
     expected = defined("station_window_summary", data).drop_columns("clim_tmax")
     assert_same(spark.read.parquet(f"{output}/station_summaries").select(expected.column_names), expected)
+
+
+def test_without_a_later_delivery_nothing_is_reported_as_new(spark, odd_data):
+    cases = refresh.refresh_verification(spark, odd_data, bootstrap_through="2999")
+    assert set(rows(cases, "status", "n_added", "n_changed", "precipitation_shift")) == {("current", 0, 0, 0.0)}
+    days = observations.refresh_daily_table(spark, odd_data, bootstrap_through="2999")
+    assert set(rows(days, "change")) == {("unchanged",)}
+    assert_same(days.drop("change"), defined("obs_daily", odd_data))

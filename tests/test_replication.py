@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same, rows
 from tests.samples import report
+from verigrid.operators.observations import daily_observations
 from verigrid.operators.replication import append_new, high_water_mark
 from verigrid.plans import replication
-from verigrid.plans.observations import obs_daily, obs_daily_in_database
+from verigrid.plans.observations import obs_daily
 from verigrid.sources import schemas
-from verigrid.sources.jdbc import JdbcTable
 from verigrid.sources.locations import open_table, read_table
+from verigrid.sources.part_loads import PartLoads
 from verigrid.streaming.observations import replicate_observations_stream
 
 TENTH, ELEVENTH = date(2024, 1, 10), date(2024, 1, 11)
@@ -68,8 +69,8 @@ def test_a_load_that_fails_halfway_leaves_no_rows_behind(spark, tmp_path, target
 
 @pytest.mark.parametrize("target", ["database"], indirect=True)
 def test_database_tasks_that_commit_twice_add_their_rows_once(spark, target, monkeypatch):
-    fill = JdbcTable._fill
-    monkeypatch.setattr(JdbcTable, "_fill", lambda self, table, frame: fill(self, table, frame.union(frame)))
+    fill = PartLoads._fill
+    monkeypatch.setattr(PartLoads, "_fill", lambda self, table, frame: fill(self, table, frame.union(frame)))
     reports = [report(1, TENTH), report(1, TENTH), report(2, TENTH, None, delivery="Çañon ")]
     replica = open_table(spark, target)
     append_new(spark.createDataFrame(reports, schemas.REPORTS.ddl), replica)
@@ -89,9 +90,9 @@ def test_a_database_rolls_days_up_as_spark_does(spark, target):
     reports += [report(5, ELEVENTH, tmin=None), report(6, ELEVENTH, tmax=9999.9)]
     source = open_table(spark, {**target, "options": {"createTableColumnTypes": "station VARCHAR(11)"}})
     source.append(spark.createDataFrame(reports, schemas.REPORTS.ddl))
-    days = obs_daily_in_database(spark, source=target)
+    days = obs_daily(spark, {"obs_raw": target})
     assert rows(days, "obs_date", "n_reports") == [(TENTH, 2), (ELEVENTH, 1)]
-    assert_same(days, obs_daily(spark, {"obs_raw": target}))
+    assert_same(days, daily_observations(source.read()))
 
 
 def test_a_stream_that_stops_after_its_append_does_not_repeat_it(spark, tmp_path, target, monkeypatch):

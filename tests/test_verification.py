@@ -2,10 +2,12 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tests.compare import assert_same, defined, rows
 from tests.samples import GRID, RUN
+from verigrid.operators import products
 from verigrid.operators.grid import Grid
 from verigrid.plans import countries, surfaces, verification
 from verigrid.settings import COUNTRY, PRECIPITATION_LEVELS, TMAX_LEVELS
@@ -60,7 +62,7 @@ def test_fixed_end_date_labels_its_products_with_the_analysis_date(spark, odd_da
 
     product = ["model", "horizon", "variable", "panel"]
     catalog, fields, stations = (
-        spark.read.parquet(f"{tmp_path}/product_{name}") for name in ("catalog", "fields", "stations")
+        spark.read.parquet(f"{tmp_path}/products/edition=*/{name}") for name in ("catalog", "fields", "stations")
     )
     assert catalog.where("product_name LIKE '%_2024-06-11_USA_%'").count() == catalog.count() == 72
     assert rows(stations.groupBy(product).count()) == rows(catalog, *product, "n_stations")
@@ -78,10 +80,29 @@ def test_a_rerun_replaces_only_its_own_products(spark, odd_data, tmp_path):
             spark, odd_data, run_date=run_date, horizons=horizons, grid=GRID, output=str(tmp_path)
         )
     for name in ("catalog", "fields", "stations"):
-        stored = spark.read.parquet(f"{tmp_path}/product_{name}")
+        stored = spark.read.parquet(f"{tmp_path}/products/edition=*/{name}")
         assert set(rows(stored, "product_date", "horizon")) == {(RUN.date(), 5), (other, 1)}
 
 
+def test_a_stopped_rerun_never_leaves_new_fields_under_an_old_catalog(spark, odd_data, tmp_path, monkeypatch):
+    def publish(horizon):
+        options = {"run_date": RUN.date(), "horizons": [horizon], "grid": GRID, "output": str(tmp_path)}
+        verification.publish_fixed_run(spark, odd_data, **options)
+
+    def published():
+        tables = (spark.read.parquet(f"{tmp_path}/products/*/{name}") for name in ("catalog", "fields", "stations"))
+        return {row for table in tables for row in rows(table, "horizon", "publication")}
+
+    publish(1)
+    before, with_scales = published(), products.with_scales
+    failing = F.expr("IF(n_stations > 0, raise_error('stopped for the test'), title)")
+    monkeypatch.setattr(products, "with_scales", lambda *tables: with_scales(*tables).withColumn("title", failing))
+    with pytest.raises(Exception, match="stopped for the test"):
+        publish(2)
+    assert published() == before and len(before) == 1
+    assert [folder.name for folder in (tmp_path / "products").iterdir()] == ["edition=USA_fixed_run_2024-05-27"]
+
+
 def test_a_case_without_stations_fails_before_anything_is_written(spark, odd_data, tmp_path):
     with pytest.raises(ValueError, match="no station has a pair"):
         verification.publish_fixed_run(spark, odd_data, grid=GRID, output=str(tmp_path))
@@ -167,10 +188,10 @@ def test_backfill_redoes_runs_whose_reports_came_later_and_keeps_settings_apart(
 
 def test_legends_describe_the_stored_fields(spark, odd_data, tmp_path):
     legends = verification.product_legends(spark, odd_data, horizons=[5], grid=GRID, output=str(tmp_path))
-    assert_same(spark.read.parquet(f"{tmp_path}/product_legends").select(legends.columns), legends)
+    assert_same(spark.read.parquet(f"{tmp_path}/products/edition=*/legends").select(legends.columns), legends)
     product = ["model", "variable", "panel"]
-    fields = spark.read.parquet(f"{tmp_path}/product_fields").toPandas().groupby(product)
-    catalog = spark.read.parquet(f"{tmp_path}/product_catalog").toPandas().set_index(product)
+    fields = spark.read.parquet(f"{tmp_path}/products/edition=*/fields").toPandas().groupby(product)
+    catalog = spark.read.parquet(f"{tmp_path}/products/edition=*/catalog").toPandas().set_index(product)
     assert set(zip(catalog.damping, catalog.west)) == {(1e-9, -101)} and len(catalog) == 12
     for key, bands in legends.toPandas().sort_values("band").groupby(product):
         values, entry, is_tmax = fields.get_group(key).value, catalog.loc[key], key[1] == "tmax"
@@ -203,6 +224,24 @@ def test_each_country_is_verified_on_its_own_stations_and_nodes(spark, odd_data,
         assert_surfaces_follow(own, stations)
 
     countries.verify_by_country(spark, data, countries=["Enclave"], horizons=[1], spacing=0.25, output=output)
-    catalog = spark.read.parquet(f"{output}/country_catalog")
+    catalog = spark.read.parquet(f"{output}/country_products/edition=*/catalog")
     assert set(rows(catalog.where("admin_name = 'Enclave'"), "horizon", "west", "north")) == {(1, -97.5, 37.5)}
     assert (COUNTRY.name, 5) in rows(catalog, "admin_name", "horizon")
+    assert ("ISD_2024-05-27_Enclave_precip_0-1",) in rows(catalog, "product_name")
+
+
+def test_every_country_has_its_own_catalog_even_if_names_coincide(spark, odd_data, tmp_path):
+    data, output, states = str(tmp_path), f"{tmp_path}/out", samples.regions()[:4]
+    tags = {COUNTRY.name: "USA", "Ré 😀/*": "R-----", "R-----": "R-----", "": ""}
+    twins = [(100 * n + row[0], name, *row[2:]) for n, name in enumerate(tags) for row in states]
+    for layout, table in samples.tables():
+        samples.deliver(data, layout, twins + samples.regions()[5::2] if layout is schemas.REGIONS else table)
+    catalog = countries.country_product_catalog(spark, data, output=output)
+    expected = spark.createDataFrame(defined("product_catalog", odd_data), catalog.select(catalog.columns[1:9]).schema)
+    assert set(rows(catalog, "admin_name", *catalog.columns[9:])) == {(name, -100, 1, -92, 40) for name in tags}
+    for name, tag in tags.items():
+        renamed = expected.withColumn("product_name", F.replace("product_name", F.lit("USA"), F.lit(tag)))
+        assert_same(catalog.where(F.col("admin_name") == name).select(expected.columns), renamed)
+    stored, stations = (spark.read.parquet(f"{output}/country_catalogs/*/{name}") for name in ("catalog", "stations"))
+    assert_same(stored.select(catalog.columns), catalog)
+    assert rows(stations.groupBy(catalog.columns[:6]).count()) == rows(catalog, *catalog.columns[:6], "n_stations")

@@ -26,6 +26,7 @@ from verigrid.plans import (
     stations,
     surfaces,
     verification,
+    warehouse,
 )
 from verigrid.runtime import build_session
 from verigrid.settings import Country
@@ -36,6 +37,7 @@ from verigrid.streaming import observations as report_streams
 _JOB_MODULES = (
     verification,
     countries,
+    warehouse,
     refresh,
     observations,
     stations,

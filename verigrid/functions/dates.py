@@ -30,6 +30,10 @@ def run_literal(run: date | datetime) -> Column:
     return F.lit(run_start(run).isoformat()).cast("timestamp_ntz")
 
 
+def starts_at_midnight(run: ColumnOrName = "run_datetime") -> Column:
+    return column(run) == column(run).cast("date").cast("timestamp_ntz")
+
+
 def date_literal(day: date) -> Column:
     """A date that came from the data as a constant; `F.lit` refuses years before 1000."""
     return F.lit(day.isoformat()).cast("date")

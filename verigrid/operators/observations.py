@@ -15,7 +15,6 @@ from verigrid.functions.dates import date_of_doy, on_days_of_year
 from verigrid.functions.identifiers import pad_station
 from verigrid.functions.values import fahrenheit_to_celsius, finite, inches_to_mm, is_finite
 from verigrid.settings import PRECIPITATION_SENTINEL, TEMPERATURE_SENTINEL
-from verigrid.sources.jdbc import JdbcTable
 
 STATION_DAY = ("station", "obs_date")
 
@@ -64,36 +63,6 @@ def daily_observations(reports: DataFrame) -> DataFrame:
     )
 
 
-def daily_in_database(reports: JdbcTable) -> DataFrame:
-    """`daily_observations` rolled up by the database that holds the reports, so that only days travel.
-
-    Spark then merges the days of ids that differ only in their leading zeros.
-    """
-
-    def is_reading(name: str, sentinel: float) -> str:
-        # Ranges work in any dialect and for floats of either width; databases rank NaN above all numbers.
-        return f"{{{name}}} BETWEEN -1E300 AND 1E300 AND ABS({{{name}}} - {sentinel}) > {sentinel * 1e-7:E}"
-
-    has_tmax, has_tmin = (is_reading(f"temperature_{end}", TEMPERATURE_SENTINEL) for end in ("maximum", "minimum"))
-    has_rain = is_reading("precipitation", PRECIPITATION_SENTINEL)
-    measures = {
-        "highest": "MAX({temperature_maximum})",
-        "lowest": f"MIN(CASE WHEN {has_tmin} THEN {{temperature_minimum}} END)",
-        "inches": "SUM({precipitation})",
-        "n_reports": "COUNT(*)",
-    }
-    parts = reports.aggregate(STATION_DAY, measures, f"{has_tmax} AND {has_rain}").where(is_identified())
-    days = parts.select(
-        pad_station("station").alias("station"),
-        F.col("obs_date").cast("date"),
-        fahrenheit_to_celsius(F.col("highest").cast("double")).alias("tmax"),
-        fahrenheit_to_celsius(F.col("lowest").cast("double")).alias("tmin"),
-        inches_to_mm(F.col("inches").cast("double")).alias("precipitation"),
-        F.col("n_reports").cast("long"),
-    )
-    return combine_days(days)
-
-
 def combine_days(days: DataFrame, *further: Column) -> DataFrame:
     """Merge daily rows that were rolled up from disjoint sets of reports."""
     return days.groupBy(*STATION_DAY).agg(
@@ -122,9 +91,9 @@ def climatology(maxima: DataFrame) -> DataFrame:
 
 
 def daily_with_climatology(
-    reports: DataFrame, doys: Sequence[int] | None = None, last_year: int | None = None
+    reports: DataFrame, doys: Sequence[int] | None = None, last_year: int | None = None, *further: str
 ) -> DataFrame:
-    """Daily observations with `doy` and `clim_tmax`, from a single pass over the reports.
+    """Daily observations with `doy` and `clim_tmax`, from a single pass; `further` may name `n_reports`.
 
     With `doys`, the scan skips the other days of the years up to `last_year`, by default this one. If
     `clim_tmax` goes unused, Catalyst removes the window and a later filter on `obs_date` reaches the scan.
@@ -138,13 +107,14 @@ def daily_with_climatology(
         fahrenheit_to_celsius(F.max(F.when(usable, F.col("temperature_maximum")))).alias("tmax"),
         fahrenheit_to_celsius(F.min(F.when(usable, _minimum()))).alias("tmin"),
         inches_to_mm(F.sum(F.when(usable, F.col("precipitation")))).alias("precipitation"),
+        F.count_if(usable).alias("n_reports"),
     )
     all_years = Window.partitionBy("station", "doy")
     return (
         days.withColumn("doy", F.dayofyear("obs_date"))
         .withColumn("clim_tmax", fahrenheit_to_celsius(F.avg("maximum").over(all_years)))
         .where(F.isnotnull("tmax"))
-        .select(*STATION_DAY, "doy", "tmax", "tmin", "precipitation", "clim_tmax")
+        .select(*STATION_DAY, "doy", "tmax", "tmin", "precipitation", "clim_tmax", *further)
     )
 
 

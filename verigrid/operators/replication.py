@@ -4,16 +4,18 @@ Rows are copied and compared exactly as they are: null equals null, NaN equals N
 padded or cleaned.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.functions.dates import date_literal, utc_literal
+from verigrid.functions.dates import utc_literal
 from verigrid.functions.identifiers import pad_station
 from verigrid.operators.ranking import with_earlier_maximum
 from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize_counted
 from verigrid.sources.locations import Table
+from verigrid.sources.periods import Periods
 from verigrid.sources.schemas import REPORTS
 
 # The mark of a replica without a dated row.
@@ -23,7 +25,11 @@ SHARED = list(REPORTS.columns)
 
 
 def high_water_mark(target: Table) -> date:
-    """The target's latest date. A failed read raises, as it must not restart the copy from 1970."""
+    """The target's latest date, once a stopped load is complete.
+
+    A failed read raises, as it must not restart the copy from 1970.
+    """
+    target.recover()
     return (target.latest("obs_date") if target.exists() else None) or FIRST_MARK
 
 
@@ -33,7 +39,7 @@ def load_stamp(load_time: datetime | None) -> Column:
 
 
 def append_new(
-    source: DataFrame,
+    source: DataFrame | Callable[[Periods], DataFrame],
     target: Table,
     load_time: datetime | None = None,
     lookback_days: int | None = None,
@@ -42,10 +48,10 @@ def append_new(
     """Append the source rows dated after the target's mark, in one write.
 
     With a look-back, rows dated up to that many days earlier qualify too, and any row whose `key`
-    the target already has is left out.
+    the target already has is left out. A `source` that is a function reads just the wanted dates.
     """
-    mark = high_water_mark(target) - timedelta(days=lookback_days or 0)
-    rows = source.where(F.col("obs_date") > date_literal(mark))
+    wanted = Periods.after("obs_date", high_water_mark(target) - timedelta(days=lookback_days or 0))
+    rows = source.where(wanted.condition()) if isinstance(source, DataFrame) else source(wanted)
     if lookback_days is not None and target.exists():
         rows = _with_unknown_key(rows, target.read(), key)
     target.append(rows.withColumn("imported_at", load_stamp(load_time)))

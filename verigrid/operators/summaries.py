@@ -30,11 +30,11 @@ def by_variable(pairs: DataFrame, variables: Sequence[str]) -> DataFrame:
     return stacked.withColumn("error", F.expr("forecast - observed")).where(F.isnotnull("error"))
 
 
-def summarize_windows(pairs: DataFrame, horizons: Column, first_day: int = 0) -> DataFrame:
+def summarize_windows(pairs: DataFrame, horizons: Column, first_day: int = 0, totals: Sequence[str] = ()) -> DataFrame:
     """Total rain and mean maximum temperature per station over days `first_day` to each horizon.
 
     `horizons` is an array, the same for all pairs or derived from their run. Both ends of a window
-    count, each column skips its own nulls, and a sum of nothing is 0.
+    count, each column skips its own nulls, and a sum of nothing is 0. The columns `totals` are summed too.
     """
     day = F.col("forecast_day")
     # A station has one pair per run and day, so this evenly sized shuffle serves all horizons.
@@ -50,6 +50,7 @@ def summarize_windows(pairs: DataFrame, horizons: Column, first_day: int = 0) ->
             F.zeroifnull(F.sum("precipitation")).alias("precipitation"),
             F.zeroifnull(F.sum("model_precipitation")).alias("model_precipitation"),
             *(F.avg(name).alias(name) for name in ("tmax", "clim_tmax", "model_tmax")),
+            *(F.sum(name).alias(name) for name in totals),
         )
     )
     return with_errors(summary)

@@ -8,26 +8,22 @@ from pyspark.sql import functions as F
 from verigrid.operators import observations, seasons
 from verigrid.operators.daily_table import merge_deliveries, with_last_changes
 from verigrid.operators.history import merge_history
+from verigrid.operators.imputation import completed_history, estimate_missing_days
+from verigrid.operators.neighbours import station_neighbours
 from verigrid.operators.observations import STATION_DAY
 from verigrid.plans import study
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages, together
 from verigrid.sources import schemas
 from verigrid.sources.folders import BY_OBSERVED_MONTH, KeyedTable
-from verigrid.sources.jdbc import JdbcTable
-from verigrid.sources.locations import DataSource, Location
+from verigrid.sources.locations import DataSource
 
 
 def obs_daily(spark: SparkSession, data: DataSource) -> DataFrame:
-    """Clean the raw reports and roll them up to one metric row per station and day."""
+    """Clean the raw reports and roll them up to one metric row per station and day, inside their database if any."""
     return Inputs(spark, data).days
 
 
-def obs_daily_in_database(spark: SparkSession, *, source: Location) -> DataFrame:
-    """The rows of `obs_daily`, rolled up inside the database that holds the reports."""
-    return observations.daily_in_database(JdbcTable(spark, **source))
-
-
 def validate_observations(
     spark: SparkSession, data: DataSource, *, output: str | None = None
 ) -> DataFrame:
@@ -91,11 +87,14 @@ def refresh_daily_table(
     bootstrap_through: str = study.BOOTSTRAP_DELIVERY,
     output: str | None = None,
 ) -> DataFrame:
-    """Build the daily table up to one delivery if it is not that far, then merge all later ones."""
+    """Build the daily table up to one delivery if it is not that far, then merge all later ones.
+
+    The first build is no change, so without later deliveries every day is `unchanged`.
+    """
     table, reports = _daily_table(spark, output), Inputs(spark, data).reports
     merge_deliveries(table, reports, bootstrap_through)
     merge_deliveries(table, reports)
-    return with_last_changes(table)
+    return with_last_changes(table, bootstrap_through)
 
 
 @releasing_stages
@@ -116,6 +115,23 @@ def station_reporting_gaps(spark: SparkSession, data: DataSource) -> DataFrame:
     return observations.reporting_gaps(Inputs(spark, data).days)
 
 
+@releasing_stages
+def fill_observation_gaps(
+    spark: SparkSession, data: DataSource, *, k: int = 5, least_shared: int = 30, output: str | None = None
+) -> DataFrame:
+    """Estimate the days that a station lacks from those of its `k` nearest neighbours that share enough dates with it.
+
+    Stores `completed_daily`: the observed days as they are, and these with the mark `estimated`.
+    """
+    inputs = Inputs(spark, data)
+    days, neighbours = together(
+        spark, lambda: materialize(inputs.days), lambda: materialize(station_neighbours(inputs.positions, k))
+    )
+    history = completed_history(days, estimate_missing_days(days, neighbours, least_shared))
+    (history,) = Outputs(spark, output).publish(completed_daily=history)
+    return history.where("estimated").select(*STATION_DAY, "n_donors", "tmax", "precipitation")
+
+
 def state_daily_anomalies(spark: SparkSession, data: DataSource) -> DataFrame:
     """Each state's daily history of temperature, its departure from climatology, and rain."""
     inputs = Inputs(spark, data)

@@ -58,15 +58,14 @@ class Pairing:
         cells = sampling.near_stations(self.forecasts, self.axes, self.stations, self.n_stations)
         return sampling.sample_nearest(self.stations, cells, self.axes)
 
-    def pairs(self, leads: tuple[int, int | Column] | None = None) -> DataFrame:
+    def pairs(self, leads: tuple[int, int | Column] | None = None, *further: str) -> DataFrame:
         """Each station forecast beside what the station observed that day.
 
         With `leads`, a first and last forecast day, other cells are dropped before the shuffle.
+        `further` may name `n_reports`.
         """
         is_wanted = F.lit(True) if leads is None else forecast_day().between(*leads)
-        first, last = self.axes.dates
-        days = daily_with_climatology(self.inputs.reports, days_of_year(first, last), last.year)
-        days, cells = days.where(self.axes.covers("obs_date")), self.forecasts.where(is_wanted)
+        days, cells = self._observed_days(is_wanted), self.forecasts.where(is_wanted)
         pairs = sampling.pair_with_forecasts(days, self.stations, self.n_stations, cells, self.axes)
         return pairs.where(is_wanted).select(
             *PAIR,
@@ -78,12 +77,23 @@ class Pairing:
             "precipitation",
             "clim_tmax",
             *MODEL_VALUES,
+            *further,
         )
 
-    def summary(self, horizons: Sequence[int] | Column = HORIZONS, first_day: int = 0) -> DataFrame:
+    def summary(self, horizons: Sequence[int] | Column = HORIZONS, first_day: int = 0, *totals: str) -> DataFrame:
         """Each station's pairs over lead windows; horizons may be an array derived from the run."""
         horizons = horizons if isinstance(horizons, Column) else F.lit(list(horizons))
-        return summarize_windows(self.pairs((first_day, F.array_max(horizons))), horizons, first_day)
+        return summarize_windows(self.pairs((first_day, F.array_max(horizons)), *totals), horizons, first_day, totals)
+
+    def _observed_days(self, is_wanted: Column) -> DataFrame:
+        """The daily values and the climatology that the wanted fields need."""
+        if warehouse := self.inputs.warehouse:
+            # The calendar bounds the dates.
+            (dates,) = self.axes.fields().where(is_wanted).agg(F.collect_set("forecast_date")).first()
+            return warehouse.days_with_climatology(dates)
+        first, last = self.axes.dates
+        days = daily_with_climatology(self.inputs.reports, days_of_year(first, last), last.year, "n_reports")
+        return days.where(self.axes.covers("obs_date"))
 
 
 def run_support(

@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verigrid.functions.dates import starts_at_midnight
 from verigrid.operators import products, sampling
 from verigrid.operators.forecasts import MODEL_VALUES, SAMPLED_NODE
 from verigrid.operators.summaries import Support, by_variable
 from verigrid.plans import study
 from verigrid.plans.pairing import Pairing, end_date_summary
 from verigrid.plans.workspace import Inputs
-from verigrid.settings import HORIZONS, MAPPED_VARIABLES, PAIR
+from verigrid.settings import COUNTRY, HORIZONS, MAPPED_VARIABLES, PAIR
 from verigrid.sources.locations import DataSource
 
 
@@ -67,7 +68,6 @@ def station_error_bands(spark: SparkSession, data: DataSource) -> DataFrame:
 
 def product_catalog(spark: SparkSession, data: DataSource) -> DataFrame:
     """Every product that the archive's 00:00 runs support, with its name, title and stations."""
-    inputs, run_date = Inputs(spark, data), F.to_date("run_datetime")
-    daily_runs = inputs.forecasts().where(F.col("run_datetime") == run_date.cast("timestamp_ntz"))
-    points = by_variable(Pairing.of(inputs, daily_runs).summary(), MAPPED_VARIABLES)
-    return products.catalog(points, run_date)
+    inputs = Inputs(spark, data)
+    points = by_variable(Pairing.of(inputs, inputs.forecasts().where(starts_at_midnight())).summary(), MAPPED_VARIABLES)
+    return products.catalog(points, F.to_date("run_datetime"), F.lit(COUNTRY.code))

@@ -5,6 +5,7 @@
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from verigrid.plans.workspace import Inputs
 from verigrid.runtime import materialize, new_folder, releasing_stages
 from verigrid.sources import schemas
 from verigrid.sources.folders import FolderTable
-from verigrid.sources.locations import DataSource, Location, locate, open_table, read_table
+from verigrid.sources.locations import DataSource, Location, locate, open_table, read_layout
 
 
 @releasing_stages
@@ -33,7 +34,7 @@ def load_replica(
     Rows are stamped with `load_time`, by default now. A load that failed is simply run again, which
     neither loses nor doubles rows. A look-back also recovers late rows whose `key` the target lacks.
     """
-    replica, reports = open_table(spark, target), schemas.REPORTS.conform(read_table(spark, source))
+    replica, reports = open_table(spark, target), partial(read_layout, spark, source, schemas.REPORTS)
     replication.append_new(reports, replica, load_time, lookback_days, key)
     return schemas.REPLICA.conform(replica.read())
 
@@ -73,7 +74,10 @@ def replica_upsert(
     target: str | None = None,
     load_time: datetime = study.LOAD_TIME,
 ) -> DataFrame:
-    """Merge the reports into a replica folder by id, so that corrections replace stale values."""
+    """Merge the reports into a replica folder by id, so that corrections replace stale values.
+
+    The merged table is written beside the target and then takes its name, so a stopped merge leaves it as it was.
+    """
     replica, contents = _replica_folder(spark, data, target)
     merged = materialize(replication.upsert(Inputs(spark, data).reports, contents, load_time))
     replica.replace(merged.drop("change"))

@@ -20,9 +20,8 @@ from verigrid.operators.surfaces import grid_surfaces
 from verigrid.plans import study
 from verigrid.plans.pairing import end_date_summary, run_support, with_mask
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize, releasing_stages, together
+from verigrid.runtime import broadcast_if_small, materialize, releasing_stages
 from verigrid.settings import CASE, COUNTRY, DAMPING, HORIZONS, MODELS, SETTLING_DAYS, Country
-from verigrid.sources import files
 from verigrid.sources.locations import DataSource
 
 
@@ -41,14 +40,14 @@ def publish_fixed_run(
     """Verify one run of both models, by default that of three days ago, and publish its maps.
 
     Writes a forecast, an observed and an error product per model, variable and horizon to the
-    tables `product_fields`, `product_stations` and `product_catalog`, replacing only this run's.
+    tables `fields`, `stations` and `catalog`, which replace this run's edition of `products` all at once.
     Returns the grid of every model and horizon. Fails if one of them has no station, or if no node
     lies in the country.
     """
     inputs, run_date = Inputs(spark, data, country), run_date or days_ago(SETTLING_DAYS)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons), required=True)
     maps = _Maps(support.require(MODELS, horizons), grid, mask, damping)
-    maps.publish(_Edition(Outputs(spark, output), country, "fixed_run", run_date))
+    _Edition(country.code, "fixed_run", run_date).publish(Outputs(spark, output), **maps.tables(run_date, country))
     return maps.banded
 
 
@@ -74,7 +73,8 @@ def publish_fixed_end_date(
     summarize = partial(end_date_summary, inputs, analysis_date, horizons, station_files)
     support, mask = with_mask(inputs, grid, lambda: Support.of(summarize(), sweep(MODELS, horizons)), required=True)
     maps = _Maps(support.require(MODELS, horizons), grid, mask, damping)
-    maps.publish(_Edition(Outputs(spark, output), country, "fixed_end_date", analysis_date))
+    edition = _Edition(country.code, "fixed_end_date", analysis_date)
+    edition.publish(Outputs(spark, output), **maps.tables(analysis_date, country))
     return maps.banded
 
 
@@ -91,15 +91,14 @@ def product_legends(
 ) -> DataFrame:
     """Publish a run's maps together with their legends: each band's limits, unit and number of nodes.
 
-    The legends are the table `product_legends`, beside those of `publish_fixed_run`, and a rerun
+    The legends are the table `legends`, beside those of `publish_fixed_run`, and a rerun
     replaces only this run's. A model and horizon without stations has no products.
     """
-    inputs, edition = Inputs(spark, data, country), _Edition(Outputs(spark, output), country, "fixed_run", run_date)
+    inputs = Inputs(spark, data, country)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run_date, horizons))
-    maps = _Maps(support, grid, mask)
-    catalog = maps.publish(edition)
-    legends = materialize(products.legends(catalog, products.product_fields(maps.banded)))
-    edition.write("product_legends", legends)
+    tables = _Maps(support, grid, mask).tables(run_date, country)
+    legends = materialize(products.legends(tables["catalog"], tables["fields"]))
+    _Edition(country.code, "fixed_run", run_date).publish(Outputs(spark, output), **tables, legends=legends)
     return legends
 
 
@@ -174,20 +173,20 @@ def map_contour_polygons(
     inputs = Inputs(spark, data)
     support, mask = with_mask(inputs, grid, partial(run_support, inputs, run, horizons))
     polygons = contour_polygons(_Maps(support, grid, mask).banded)
-    return polygons.select(product_name(F.to_date("run_datetime")).alias("product_name"), "*")
+    return polygons.select(product_name(F.to_date("run_datetime"), F.lit(COUNTRY.code)).alias("product_name"), "*")
 
 
 class _Edition(NamedTuple):
-    """One sweep's products of one date in one country: a partition of each product table."""
+    """One sweep's products of one date in one country."""
 
-    outputs: Outputs
-    country: Country
+    country: str
     sweep: str
-    day: date
+    product_date: date
 
-    def write(self, name: str, frame: DataFrame) -> None:
-        keys = {"country": F.lit(self.country.code), "sweep": F.lit(self.sweep), "product_date": F.lit(self.day)}
-        files.replace_partitions(frame.withColumns(keys), self.outputs.path(name), list(keys))
+    def publish(self, outputs: Outputs, **tables: DataFrame) -> None:
+        keys = {name: F.lit(value) for name, value in self._asdict().items()}
+        labelled = {name: table.withColumns(keys) for name, table in tables.items()}
+        outputs.editions("products").publish(self._fields, **labelled)
 
 
 class _Maps:
@@ -198,14 +197,11 @@ class _Maps:
         self.points, self.banded = support.points, products.with_bands(self.surfaces)
         self.origin = {name: F.lit(float(value)) for name, value in {"damping": damping, **asdict(grid)}.items()}
 
-    def publish(self, edition: _Edition) -> DataFrame:
-        """Replace an edition's products and return their catalog, which goes last."""
-        together(
-            edition.outputs.spark,
-            lambda: edition.write("product_fields", products.product_fields(self.banded)),
-            lambda: edition.write("product_stations", products.product_stations(self.points)),
-        )
-        catalog = products.catalog(self.points, F.lit(edition.day), edition.country)
-        catalog = products.with_scales(catalog, self.surfaces).withColumns(self.origin)
-        edition.write("product_catalog", catalog)
-        return catalog
+    def tables(self, day: date, country: Country) -> dict[str, DataFrame]:
+        """What is published, with the products named for a date and a country."""
+        catalog = products.catalog(self.points, F.lit(day), F.lit(country.code))
+        return {
+            "fields": products.product_fields(self.banded),
+            "stations": products.product_stations(self.points),
+            "catalog": products.with_scales(catalog, self.surfaces).withColumns(self.origin),
+        }

@@ -8,18 +8,21 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verigrid.functions.dates import run_literal
 from verigrid.operators.forecasts import common_units
 from verigrid.operators.grid import Grid, clip
 from verigrid.operators.observations import daily_observations
 from verigrid.operators.regions import join_regions, states_of
 from verigrid.operators.registry import station_positions
 from verigrid.operators.summaries import POSITION
+from verigrid.operators.warehouse import Warehouse
 from verigrid.runtime import new_folder, together
 from verigrid.settings import COUNTRY, MODELS, Country
 from verigrid.sources import files, schemas, station_csv
+from verigrid.sources.editions import Editions
 from verigrid.sources.folders import FolderTable, KeyedTable
-from verigrid.sources.locations import DataSource, locate, read_table
+from verigrid.sources.jdbc import JdbcTable
+from verigrid.sources.locations import DataSource, locate, open_table, read_layout, read_table
+from verigrid.sources.periods import Periods
 
 
 class Inputs:
@@ -31,25 +34,31 @@ class Inputs:
     def having(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, but with other `reports`, `positions` or `states`."""
         other = Inputs(self.spark, self.data, self.country)
-        vars(other).update(tables)
+        vars(other).update(tables, **({"warehouse": None} if "reports" in tables else {}))
         return other
 
     def stored(self, name: str) -> DataFrame:
         """A table with the columns and types that it is stored with."""
         return read_table(self.spark, locate(self.data, name))
 
-    def read(self, layout: schemas.Layout) -> DataFrame:
+    def read(self, layout: schemas.Layout, periods: Periods | None = None) -> DataFrame:
         """A table in its declared layout. Fails if a column is missing or of an unusable type."""
-        return layout.conform(self.stored(layout.name))
+        return read_layout(self.spark, locate(self.data, layout.name), layout, periods)
 
     @cached_property
     def reports(self) -> DataFrame:
         return self.read(schemas.REPORTS)
 
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        """The database that holds the reports, if one does. It rolls them up itself."""
+        table = open_table(self.spark, locate(self.data, schemas.REPORTS.name))
+        return Warehouse(table) if isinstance(table, JdbcTable) else None
+
     @cached_property
     def days(self) -> DataFrame:
         """Daily observations over all history."""
-        return daily_observations(self.reports)
+        return self.warehouse.days() if self.warehouse else daily_observations(self.reports)
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -85,15 +94,13 @@ class Inputs:
         self, models: Sequence[str] = MODELS, runs: Iterable[date | datetime] | None = None
     ) -> DataFrame:
         """The rows of some models and runs in common units. Copies of a row are still there."""
-        stacked = reduce(DataFrame.unionByName, map(self._model_output, models))
-        if runs is None:
-            return stacked
-        return stacked.where(F.col("run_datetime").isin([run_literal(run) for run in runs]))
+        starts = None if runs is None else Periods.instants("run_datetime", runs)
+        return reduce(DataFrame.unionByName, (self._model_output(model, starts) for model in models))
 
-    def _model_output(self, model: str) -> DataFrame:
+    def _model_output(self, model: str, starts: Periods | None) -> DataFrame:
         if model not in schemas.FORECASTS:
             raise ValueError(f"unknown model {model}; choose from {', '.join(MODELS)}")
-        return common_units(self.read(schemas.FORECASTS[model]), model)
+        return common_units(self.read(schemas.FORECASTS[model], starts), model)
 
 
 class Outputs:
@@ -115,6 +122,10 @@ class Outputs:
         """A table in this folder that is changed by key, and need not exist yet."""
         return KeyedTable(self.spark, self.path(name), key, partitions)
 
+    def editions(self, name: str) -> Editions:
+        """Groups of tables in this folder that are replaced together."""
+        return Editions(self.spark, self.path(name))
+
     def publish(self, **frames: DataFrame) -> list[DataFrame]:
         """Write results that a rerun can make again, all at once, and return them as stored."""
 

@@ -1,26 +1,30 @@
 """Database tables over JDBC. The caller supplies the address and the credentials."""
 
-import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import cached_property
+from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from verigrid.runtime import materialize
+from verigrid.sources.database import Database
+from verigrid.sources.part_loads import PartLoads
+from verigrid.sources.periods import Periods, sql_literal
 
-# Rows per network exchange. Without it, some databases send a whole result in one piece.
-_TRANSFER_SIZES = {"fetchsize": "10000", "batchsize": "10000"}
+# Whole numbers are decimals in some databases.
+_SPLITTABLE = ("int", "bigint", "date", "decimal(38,0)")
+
+# The search for even splits tries up to this many cuts in one statement, and sends up to this many statements.
+_CUTS_AT_ONCE = 128
+_MOST_COUNTS = 12
 
 
 class JdbcTable:
-    """One table, read in parallel ranges and appended to in a single transaction.
+    """One table, read and appended to over `n_splits` connections.
 
-    `options` go to Spark's JDBC source unchanged (`user`, `password`, ...). Reads use `n_splits`
-    connections, by ranges of `split_column`, which defaults to the first integer or date column.
-    Names are always quoted, so case matters.
+    Reads are split by ranges of `split_column`, which defaults to the first integer or date column.
+    See `Database` for `options`, and `PartLoads` for what happens when an append stops.
     """
 
     def __init__(
@@ -33,133 +37,91 @@ class JdbcTable:
         split_column: str | None = None,
         n_splits: int = 16,
     ):
-        self.spark = spark
-        self.url, self.schema, self.table = url, schema, table
-        self.options = dict(options or {})
+        self.database, self.schema, self.table = Database(spark, url, options), schema, table
         self.split_column, self.n_splits = split_column, n_splits
+        self._loads = PartLoads(self.database, schema, table, n_splits)
 
-    def exists(self) -> bool:
-        """Ask the database's catalog, so that a failed connection is never taken for absence."""
-        with closing(self._connect()) as connection:
-            listing = connection.getMetaData().getTables(None, self.schema, self.table, None)
-            return _lists(listing, TABLE_SCHEM=self.schema, TABLE_NAME=self.table)
+    @cached_property
+    def name(self) -> str:
+        return self.database.name(self.schema, self.table)
 
-    def read(self) -> DataFrame:
-        """The table; Spark pushes filters and column choices down to the database."""
-        splittable = (name for name, kind in self._types() if kind in ("int", "bigint", "date"))
-        return self._read(self._name(self.schema, self.table), self.split_column or next(splittable, None))
+    @cached_property
+    def columns(self) -> dict[str, str]:
+        """The Spark type of each column."""
+        return dict(self.database.read(self.name).dtypes)
+
+    def recover(self) -> None:
+        self._loads.finish()
+
+    def exists(self) -> bool:
+        return self.database.has_table(self.schema, self.table)
 
-    def aggregate(self, by: Sequence[str], measures: Mapping[str, str], condition: str) -> DataFrame:
-        """Have the database group the rows that meet a condition, in ranges of the last column of `by`.
+    def read(self, periods: Periods | None = None, **options: str) -> DataFrame:
+        """All rows or those of some `periods`; Spark pushes further filters and column choices down.
 
-        `measures` and `condition` are SQL, in which `{name}` stands for that column in any letter case.
+        The splits hold about equal shares of the chosen rows. So the newest day of a long history, whose ids lie
+        at the very end of the table's range, is read over all connections.
         """
-        stored = {name.lower(): name for name, _ in self._types()}
-        quoted = {name: self._name(own) for name, own in stored.items()}
-        keys = ", ".join(quoted[name] for name in by)
-        values = ", ".join(f"{sql.format_map(quoted)} AS {self._name(name)}" for name, sql in measures.items())
-        rows = f"{self._name(self.schema, self.table)} WHERE {condition.format_map(quoted)}"
-        groups = self._read(f"(SELECT {keys}, {values} FROM {rows} GROUP BY {keys}) grouped", stored[by[-1]])
-        return groups.toDF(*by, *measures)
+        chosen = self.condition(periods)
+        return self.database.read(self.name, [f"{chosen} AND {split}" for split in self._splits(chosen)], **options)
+
+    def condition(self, periods: Periods | None) -> str:
+        return periods.sql(self.database.name(periods.column), self.columns[periods.column]) if periods else "1 = 1"
 
     def latest(self, column: str) -> Any:
         """The greatest value of a column, computed by the database; None if it has none."""
-        return self._range(column)[1]
+        return self.database.ask(f"SELECT MAX({self.database.name(column)}) AS highest FROM {self.name}")[0][0]
 
     def append(self, frame: DataFrame) -> None:
-        """Add all rows or none, creating the schema and the table if they are absent.
-
-        Spark commits a JDBC write task by task, and a task that is run again may commit twice. So
-        tasks fill a staging table with numbered rows, each stamped with the instant of its writing,
-        and one statement copies one row of each number.
-        """
-        target = self._name(self.schema, self.table)
-        staging = self._name(self.schema, f"staging_{uuid.uuid4().hex}")
-        staged = materialize(frame.withColumn("staged_row", F.monotonically_increasing_id())).withColumn(
-            "staged_at", F.expr("bigint(java_method('java.lang.System', 'nanoTime'))")
-        )
-        columns = ", ".join(map(self._name, frame.columns))
-        row, at = self._name("staged_row"), self._name("staged_at")
+        """Add rows, creating the schema and the table if they are absent."""
         if not self.exists():
-            self._create_schema()
-            self._writer(frame.limit(0), target).save()
-        self._writer(staged.limit(0), staging).save()
-        try:
-            self._fill(staging, staged)
-            self._execute(
-                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
-                f" JOIN (SELECT {row}, MIN({at}) AS {at} FROM {staging} GROUP BY {row}) chosen"
-                f" ON s.{row} = chosen.{row} AND s.{at} = chosen.{at}"
-            )
-        finally:
-            self._execute(f"DROP TABLE {staging}")
-
-    def _types(self) -> list[tuple[str, str]]:
-        return self._read(self._name(self.schema, self.table), None).dtypes
-
-    def _read(self, source: str, split_column: str | None) -> DataFrame:
-        reader = self._reader().option("dbtable", source)
-        low, high = self._range(split_column) if split_column else (None, None)
-        if low is not None:
-            reader = reader.options(partitionColumn=split_column, numPartitions=self.n_splits)
-            reader = reader.options(lowerBound=str(low), upperBound=str(high))
-        return reader.load()
-
-    def _fill(self, table: str, frame: DataFrame) -> None:
-        self._writer(frame, table).mode("append").save()
-
-    def _create_schema(self) -> None:
-        with closing(self._connect()) as connection:
-            present = _lists(connection.getMetaData().getSchemas(), TABLE_SCHEM=self.schema)
-        if not present:
-            self._execute(f"CREATE SCHEMA {self._name(self.schema)}")
-
-    def _range(self, column: str) -> tuple[Any, Any]:
-        name, table = self._name(column), self._name(self.schema, self.table)
-        return self._query(f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}")
-
-    def _query(self, statement: str) -> tuple:
-        return tuple(self._reader().option("query", statement).load().first())
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._spark_options())
-
-    def _writer(self, frame: DataFrame, table: str) -> DataFrameWriter:
-        options = {"numPartitions": self.n_splits, **self._spark_options(), "dbtable": table}
-        return frame.write.format("jdbc").options(**options)
-
-    def _spark_options(self) -> dict[str, str]:
-        return {**_TRANSFER_SIZES, **self.options, "url": self.url}
-
-    def _execute(self, statement: str) -> None:
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(True)
-            connection.createStatement().executeUpdate(statement)
-
-    def _name(self, *parts: str) -> str:
-        quote = self._quote
-        return ".".join(quote + part.replace(quote, quote * 2) + quote for part in parts)
-
-    @cached_property
-    def _quote(self) -> str:
-        with closing(self._connect()) as connection:
-            return connection.getMetaData().getIdentifierQuoteString()
-
-    def _connect(self):
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, str(value))
-        if "driver" not in self.options:
-            return java.sql.DriverManager.getConnection(self.url, properties)
-        # Classes that were added with --jars are visible to the context loader only.
-        loader = java.lang.Thread.currentThread().getContextClassLoader()
-        return loader.loadClass(self.options["driver"]).newInstance().connect(self.url, properties)
-
-
-def _lists(listing, **wanted: str) -> bool:
-    """Whether a JDBC catalog listing has a row with exactly these values."""
-    while listing.next():
-        if all(listing.getString(name) == value for name, value in wanted.items()):
-            return True
-    return False
+            if not self.database.has_schema(self.schema):
+                self.database.execute(f"CREATE SCHEMA {self.database.name(self.schema)}")
+            self.database.write(frame.limit(0), self.name)
+        self._loads.append(frame)
+
+    def even_splits(self, value: str, chosen: str) -> list[str]:
+        """Disjoint conditions on an integer or date expression that share the `chosen` rows about equally."""
+        rows = f"FROM {self.name} WHERE {chosen}"
+        ((low, high, n_rows),) = self.database.ask(f"SELECT MIN({value}) a, MAX({value}) b, COUNT({value}) c {rows}")
+        if not n_rows:
+            return ["1 = 1"]
+        number, cut_at = (date.toordinal, date.fromordinal) if isinstance(low, date) else (int, int)
+
+        def count_below(cuts: Sequence[int]) -> Sequence[int]:
+            tests = (f"{value} < {sql_literal(cut_at(cut))}" for cut in cuts)
+            counts = ", ".join(f"COUNT(CASE WHEN {test} THEN 1 END) c{n}" for n, test in enumerate(tests))
+            return list(map(int, self.database.ask(f"SELECT {counts} {rows}")[0]))
+
+        cuts = even_cuts(number(low), number(high), int(n_rows), self.n_splits, count_below)
+        cuts = [sql_literal(cut_at(cut)) for cut in cuts]
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{value} >= {first} AND {value} < {following}" for first, following in pairwise(cuts)]
+        return [f"({value} < {cuts[0]} OR {value} IS NULL)", *inner, f"{value} >= {cuts[-1]}"]
+
+    def _splits(self, chosen: str) -> list[str]:
+        column = self.split_column or next((name for name, kind in self.columns.items() if kind in _SPLITTABLE), None)
+        return self.even_splits(self.database.name(column), chosen) if column and self.n_splits > 1 else ["1 = 1"]
+
+
+def even_cuts(
+    low: int, high: int, n_rows: int, n_splits: int, count_below: Callable[[Sequence[int]], Sequence[int]]
+) -> list[int]:
+    """Approximate quantiles of values from `low` to `high`, knowing only how many lie below any cuts.
+
+    Stretches that hold more than a quarter of a split are counted again in finer steps, so neither a stray
+    value far from the rest nor a dense stretch leaves most rows to one split.
+    """
+    below = {low: 0, high + 1: n_rows}
+    for _ in range(_MOST_COUNTS):
+        stretches = pairwise(sorted(below))
+        dense = [(a, b) for a, b in stretches if b - a > 1 and 4 * n_splits * (below[b] - below[a]) > n_rows]
+        dense = [(a, b) for a, b in dense if below[b] - below[a] > 1][:_CUTS_AT_ONCE]
+        if not dense:
+            break
+        n_steps = _CUTS_AT_ONCE // len(dense) + 1
+        cuts = sorted({a + (b - a) * step // n_steps for a, b in dense for step in range(n_steps)} - below.keys())
+        below.update(zip(cuts, count_below(cuts)))
+    nearest = {min(below, key=lambda cut: abs(below[cut] * n_splits - split * n_rows)) for split in range(1, n_splits)}
+    return sorted(cut for cut in nearest if 0 < below[cut] < n_rows)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from verigrid.sources import files
 from verigrid.sources.folders import FolderTable
 from verigrid.sources.jdbc import JdbcTable
+from verigrid.sources.periods import Periods
+from verigrid.sources.schemas import Layout
 
 Location = str | Mapping[str, Any]
 
@@ -26,6 +28,8 @@ DataSource = str | Mapping[str, Location]
 class Table(Protocol):
     """What an incremental load needs from its target."""
 
+    def recover(self) -> None: ...
+
     def exists(self) -> bool: ...
 
     def read(self) -> DataFrame: ...
@@ -41,6 +45,9 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, table: str):
         self.spark, self.table = spark, table
 
+    def recover(self) -> None:
+        """What a stopped append leaves is up to the table format."""
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.table)
 
@@ -72,6 +79,17 @@ def read_table(spark: SparkSession, location: Location) -> DataFrame:
     return files.strict_reader(spark).parquet(str(location))
 
 
+def read_layout(spark: SparkSession, location: Location, layout: Layout, periods: Periods | None = None) -> DataFrame:
+    """A table in a declared layout, or its rows of some `periods`, which a database then finds by itself."""
+    table = open_table(spark, location)
+    if isinstance(table, JdbcTable):
+        own = periods and periods._replace(column=layout.stored_names(table.columns)[periods.column])
+        stored = table.read(own, preferTimestampNTZ=str("timestamp_ntz" in layout.columns.values()))
+    else:
+        stored = read_table(spark, location)
+    return layout.conform(stored).where(periods.condition()) if periods else layout.conform(stored)
+
+
 def locate(data: DataSource, name: str) -> Location:
     """Where the input table with this name is."""
     if not isinstance(data, Mapping):

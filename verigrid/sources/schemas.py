@@ -1,6 +1,6 @@
 """Declared layouts of the input tables, and the check that holds a source to its layout."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -46,15 +46,17 @@ class Layout:
         Handing a schema to Spark's readers would turn a missing column into nulls without a word,
         so the stored schema is checked instead. Undeclared columns are left out.
         """
-        stored = {column.name.lower(): column for column in frame.schema}
-        selected = []
-        for name, kind in self.columns.items():
-            found = stored.get(name) or stored.get(self.aliases.get(name))
-            if found:
-                selected.append(self._typed(found, kind).alias(name))
-            elif name not in self.optional:
+        names = self.stored_names(frame.columns).items()
+        return frame.select([self._typed(frame.schema[own], self.columns[name]).alias(name) for name, own in names])
+
+    def stored_names(self, columns: Iterable[str]) -> dict[str, str]:
+        """What each declared column is called among some stored ones. Fails if a required one is absent."""
+        stored = {column.lower(): column for column in columns}
+        found = {name: stored.get(name) or stored.get(self.aliases.get(name)) for name in self.columns}
+        for name, own in found.items():
+            if not own and name not in self.optional:
                 raise SchemaError(f"{self.name} lacks the column {name}")
-        return frame.select(selected)
+        return {name: own for name, own in found.items() if own}
 
     def _typed(self, stored: StructField, kind: str) -> Column:
         value, stored_kind = verbatim(stored.name), stored.dataType.simpleString()

@@ -45,6 +45,7 @@ def replicate_observations_stream(
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
     stamped = reports.where(F.col("obs_date") > FIRST_MARK).withColumn("imported_at", F.current_timestamp())
     replica, n_batches = open_table(spark, target or path), count()
+    replica.recover()
 
     def append(batch: DataFrame, _: int) -> None:
         # Only the first batch after a start can be one that Spark replays.
