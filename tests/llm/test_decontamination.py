@@ -1,5 +1,6 @@
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import rows
 from tests.llm.samples import canonical, documents, odd_rows, prose
-from verigrid.llm import decontamination, suffix_automaton
+from verigrid.llm import decontamination, queries, suffix_automaton
 
 ITEMS = "item_id long, text string"
 
@@ -35,9 +36,10 @@ def brute_force(docs, items, window):
     return canonical(result)
 
 
-@pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 800, 120])
+@pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 800, 120, 30])
 def test_hits_and_items_equal_brute_force(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(decontamination, "ROUTED_BYTES", 8000)
     draw = random.Random(0)
 
     def text(least, most):
@@ -50,6 +52,16 @@ def test_hits_and_items_equal_brute_force(spark, monkeypatch, shard_bytes):
     assert rows(found, "doc_id", "n_words", "n_hit", "item_ids") == brute_force(docs, items, 6)
 
 
+def test_the_query_digests_the_items_that_brute_force_finds(spark, small_data, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 2000)
+    docs = rows(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id", "text")
+    items = rows(spark.read.parquet(f"{small_data}/benchmark.parquet"), "item_id", "text")
+    assert rows(queries.benchmark_overlap(spark, small_data).drop("longest_match", "item_coverage")) == [
+        (doc_id, n_words, n_hit, len(found), sha256(",".join(found).encode()).hexdigest(), n_hit > 0)
+        for doc_id, n_words, n_hit, found in brute_force(docs, items, 10)
+    ]
+
+
 def test_spans_are_cut_and_mostly_contaminated_documents_go(spark):
     item, filler = [f"w{number}" for number in range(40)], prose(1, 60)
     quote = " ".join(item[5:17])

@@ -4,8 +4,8 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A to
 match counts if it reaches the length limit `window`, or covers the whole of a shorter item.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verigrid.llm import arrays, suffix_automaton
-from verigrid.llm.corpus import carried, keyed, n_parts, rewritten, utf8
+from verigrid.llm.corpus import carried, evenly_grouped, keyed, n_parts, rewritten, utf8
 from verigrid.llm.suffix_automaton import Automaton
-from verigrid.runtime import materialize
+from verigrid.llm.window_routes import shard_routes
+from verigrid.runtime import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    releasing_stages,
+    spread,
+)
 
 WINDOW = 10
 
 # One automaton holds about this much text, which makes some 40 MB to broadcast.
 SHARD_BYTES = 2 << 20
 
-# A worker holds this many automata at once.
-SHARDS_PER_PASS = 6
+# Up to this many automata go to every worker. Beyond that, texts go to the automata, this many bytes to a task.
+BROADCAST_SHARDS = 4
+ROUTED_BYTES = 32 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _MATCHES = (
@@ -34,6 +43,7 @@ _MATCHES = (
 )
 
 
+@releasing_stages
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """What each row has in common with the items (`item_id`, `text`) of a benchmark.
 
@@ -43,12 +53,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     A null text has no words, and an item without words matches nothing. An item without an id makes
     hits but is not listed; an id that several items share is listed once. Every row of `docs` gets
-    a result, whatever its id.
+    a result, whatever its id, and an empty table gives no rows.
     """
     matched = _with_matches(docs.select("doc_id", "text"), benchmark, window, ["doc_id"])
     return matched.select("doc_id", "n_words", "n_hit", "hits", "longest_match", "item_ids", "item_coverage")
 
 
+@releasing_stages
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_coverage: float = 0.5
 ) -> DataFrame:
@@ -66,48 +77,76 @@ def decontaminate(
 def _with_matches(rows: DataFrame, benchmark: DataFrame, window: int, kept: list[str]) -> DataFrame:
     """The `kept` columns with the matches; `text`, if among them, comes without its hits.
 
-    Texts are read and split into words once for each `SHARDS_PER_PASS` shards of the benchmark. Only the
-    rows with hits are stored between passes, and a benchmark of one pass needs no shuffle at all.
+    Automata are built in tasks. A small benchmark takes one scan and no shuffle of the texts. A large one takes
+    three scans however large it is, and only the texts that share a window with it are shuffled.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8()).distinct()
     n_shards = n_parts(items.agg(F.sum(F.octet_length("text") + 16)).first()[0], SHARD_BYTES)
-    shards = [items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == n) for n in range(n_shards)]
-    last, *others = (shards[start : start + SHARDS_PER_PASS] for start in range(0, n_shards, SHARDS_PER_PASS))
-    if others:
+    items, indexes = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), n_shards).cast("int")), []
+    if n_shards <= BROADCAST_SHARDS:
+        built = evenly_grouped(items, "shard", n_shards).applyInArrow(
+            lambda shard: pa.table({"index": [pickle.dumps(_index(shard, window))]}), "index binary"
+        )
+        indexes = [rows.sparkSession.sparkContext.broadcast(pickle.loads(index)) for (index,) in built.collect()]
+    else:
         rows = keyed(rows)
-        passes = (_scanned(rows.select("key", "text"), own, window, ["key"]) for own in others)
-        found = reduce(DataFrame.union, (materialize(scan.where("longest_match > 0")) for scan in passes))
-        earlier = found.groupBy("key").agg(F.collect_list(F.struct(*found.columns)).alias("earlier"))
-        rows = rows.join(earlier, "key", "left")
+        rows = rows.join(_routed_matches(rows.select("key", "text"), items, window), "key", "left")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _scanned(batches, [index.value for index in indexes], kept)
+
+    matched = rows.mapInArrow(scan, StructType([*rows.select(kept).schema, *StructType.fromDDL(_MATCHES)]))
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
-    matched = _scanned(rows, last, window, kept)
     return matched.withColumns({"n_hit": n_hit, "item_ids": F.array_sort(F.array_distinct("item_ids"))})
 
 
-def _scanned(rows: DataFrame, shards: list[DataFrame], window: int, kept: list[str]) -> DataFrame:
-    """One pass with the automata of some shards, which takes in what `earlier` passes found, if any."""
-    indexes = [rows.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window)) for items in shards]
+def _routed_matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """For each `key` that has any, the matches that the shards found, as `earlier`.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, n_bytes=2 << 20):
-            data, offsets = arrays.flat(batch["text"].cast(pa.large_binary()).fill_null(b""))
-            words = arrays.split_words(data, offsets, _SEPARATORS)
-            found = _Findings(len(batch))
-            for index in indexes:
-                found.add_matches(index.value, words)
-            if "earlier" in batch.schema.names:
-                found.add_earlier(batch["earlier"])
-            columns = {name: batch[name] for name in kept} | found.columns(np.diff(words.offsets))
-            if "text" in kept:
-                row, first, end = found.spans()
-                starts, ends = words.starts[words.offsets[row] + first], words.ends[words.offsets[row] + end - 1]
-                cut = arrays.without_spans(data, offsets, starts, ends).view(pa.string())
-                columns["text"] = pc.if_else(batch["text"].is_valid(), cut, None)
-            yield pa.record_batch(columns)
-
-    return rows.mapInArrow(scan, StructType([*rows.select(kept).schema, *StructType.fromDDL(_MATCHES)]))
+    A shard that very many texts are sent to gets as many tasks as they need, each of which builds its automaton.
+    """
+
+    def scan(own_texts: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_scanned(own_texts.to_batches(), [_index(shard, window)], ["key"]))
+
+    routes = shard_routes(texts, items, window, lambda column: arrays.split_words(*_flat(column), _SEPARATORS))
+    routed = materialize(texts.join(broadcast_if_small(*materialize_counted(routes)), "key"))
+    n_tasks = routed.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / ROUTED_BYTES).alias("n_tasks"))
+    routed = routed.join(broadcast_if_small(*materialize_counted(n_tasks)), "shard")
+    routed, task = routed.withColumn("task", F.pmod(F.xxhash64("key"), F.col("n_tasks"))), ("shard", "task")
+    shards = items.join(materialize(routed.select(*task).distinct()), "shard").withColumn("shard", F.col("shard"))
+    both = spread(routed, *task).groupBy(*task).cogroup(spread(shards, *task).groupBy(*task))
+    found = both.applyInArrow(scan, f"key long, {_MATCHES}")
+    earlier = found.groupBy("key").agg(F.collect_list(F.struct(*found.columns)).alias("earlier"))
+    earlier, sizes = materialize_measured(
+        earlier, n_entries=F.expr("sum(aggregate(earlier, 0, (n, own) -> n + size(own.hits) + size(own.item_ids) + 4))")
+    )
+    return broadcast_if_small(earlier, sizes["n_entries"] or 0)
+
+
+def _scanned(batches: Iterable[pa.RecordBatch], indexes: list[dict], kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """The `kept` columns and `_MATCHES` by some automata, together with what others found `earlier`, if any did."""
+    for batch in arrays.slices(batches, n_bytes=2 << 20):
+        data, offsets = _flat(batch["text"])
+        words = arrays.split_words(data, offsets, _SEPARATORS)
+        found = _Findings(len(batch))
+        for index in indexes:
+            found.add_matches(index, words)
+        if "earlier" in batch.schema.names:
+            found.add_earlier(batch["earlier"])
+        columns = {name: batch[name] for name in kept} | found.columns(np.diff(words.offsets))
+        if "text" in kept:
+            row, first, end = found.spans()
+            starts, ends = words.starts[words.offsets[row] + first], words.ends[words.offsets[row] + end - 1]
+            cut = arrays.without_spans(data, offsets, starts, ends).view(pa.string())
+            columns["text"] = pc.if_else(batch["text"].is_valid(), cut, None)
+        yield pa.record_batch(columns)
+
+
+def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.flat(texts.cast(pa.large_binary()).fill_null(b""))
 
 
 def _index(items: pa.Table, window: int) -> dict:
