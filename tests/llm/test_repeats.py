@@ -57,6 +57,11 @@ def test_small_blocks_and_crowded_anchors_change_nothing(spark, monkeypatch, wid
     assert rows(repeats.remove_repeats(documents(spark, docs), width)) == brute_force(docs, width)
 
 
+def test_outside_crowds_it_is_the_suffix_sort_that_finds_every_repeat(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "sort_suffixes", lambda rows, _: (np.arange(len(rows)), np.zeros(len(rows), int)))
+    assert not any(spans for (spans,) in rows(repeats.remove_repeats(documents(spark, passages())), "spans"))
+
+
 def test_empty_table(spark):
     assert rows(repeats.remove_repeats(documents(spark, []))) == []
 

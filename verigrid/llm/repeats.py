@@ -8,6 +8,9 @@ equal anchors at equal offsets, and sorting the suffixes that start at anchors l
 2. Each other anchor goes to the bucket of its hash, with its context: the windows that chose it.
 3. A bucket sorts the suffixes that start at its anchors, and the reversed prefixes that end there.
    Two windows are equal if both of their sides fall into the same runs of those two arrays.
+
+Only a crowded anchor, which could overfill a bucket, is treated otherwise: byte-equal copies of its contexts are
+folded into the earliest, and the rest go to buckets window by window.
 """
 
 from collections.abc import Iterator
@@ -30,7 +33,7 @@ BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 4 << 20
 
 _PIECE_BYTES = 1 << 16
-_CONTEXTS = "fingerprint long, key long, start long, end long, anchor long, context binary"
+_CONTEXTS = "fingerprint long, key long, start long, end long, anchor long, context binary, crowded boolean"
 _SPANS = "key long, start long, end long"
 
 
@@ -57,6 +60,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     because a span may end inside a character.
 
     A null text is empty. Rows with a null id come last, and of repeated rows one is the earlier.
+    An empty table gives no rows.
     """
     if not 2 <= min_length <= _PIECE_BYTES // 2:
         raise ValueError(f"min_length must be from 2 to {_PIECE_BYTES // 2}")
@@ -130,7 +134,7 @@ def _doubling_shifts(covered: int, wanted: int) -> Iterator[int]:
 
 
 def _contexts(block: pa.Table, shared: pa.Table, width: int) -> pa.Table:
-    """The contexts of a block's shared anchors. A span that repeats within the block has none."""
+    """The contexts of a block's shared anchors. A crowded one's copy within the block is a span without any."""
     fingerprints, _, counts = postings.unpacked(shared)
     wanted, crowded = np.unique(fingerprints), np.unique(fingerprints[counts >= postings.CROWD])
     found = [_context_rows(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -141,10 +145,10 @@ def _contexts(block: pa.Table, shared: pa.Table, width: int) -> pa.Table:
         anchors = anchors.take(wanted[nearest] == anchors.fingerprint)
         for start, end in arrays.spans_of_weight(anchors.last - anchors.first + width, arrays.SLICE_BYTES):
             own = anchors.take(slice(start, end))
-            rows = _rows_of(own, batch["key"].to_numpy()[own.row], data, offsets[own.row], width)
-            found.append(_folded(rows))
+            keys, in_crowd = batch["key"].to_numpy()[own.row], np.isin(own.fingerprint, crowded)
+            found.append(_folded(_rows_of(own, keys, data, offsets[own.row], width, in_crowd)))
     contexts = _folded(pa.concat_tables(found))
-    in_crowd = np.isin(contexts["fingerprint"].fill_null(0), crowded) & contexts["context"].is_valid().to_numpy()
+    in_crowd = contexts["crowded"].to_numpy()
     windows = (_folded(_single_windows(part, width)) for part in contexts.filter(in_crowd).to_batches(256))
     return _folded(pa.concat_tables([contexts.filter(~in_crowd), *windows])) if in_crowd.any() else contexts
 
@@ -156,36 +160,39 @@ def _single_windows(contexts: pa.RecordBatch, width: int) -> pa.Table:
     at, row = arrays.ranges(offsets[:-1], n_windows), arrays.owners(arrays.offsets_of(n_windows))
     windows = _Anchors(_substring_hashes(data, width)[at].view(np.int64), row, at, at, at)
     origins = offsets[row] - contexts["start"].to_numpy()[row]
-    return _rows_of(windows, contexts["key"].to_numpy()[row], data, origins, width)
+    return _rows_of(windows, contexts["key"].to_numpy()[row], data, origins, width, np.ones(len(at), bool))
 
 
-def _rows_of(anchors: _Anchors, keys: np.ndarray, data: np.ndarray, origins: np.ndarray, width: int) -> pa.Table:
+def _rows_of(
+    anchors: _Anchors, keys: np.ndarray, data: np.ndarray, origins: np.ndarray, width: int, crowded: np.ndarray
+) -> pa.Table:
     lengths = anchors.last - anchors.first + width
     contexts = arrays.binary(data[arrays.ranges(anchors.first, lengths)], arrays.offsets_of(lengths))
-    starts = anchors.first - origins
-    return _context_rows(keys, starts, starts + lengths, anchors.fingerprint, anchors.at - anchors.first, contexts)
+    starts, leads = anchors.first - origins, anchors.at - anchors.first
+    return _context_rows(keys, starts, starts + lengths, anchors.fingerprint, leads, contexts, crowded)
 
 
-def _context_rows(keys, starts, ends, fingerprints=None, anchors=None, contexts=None) -> pa.Table:
+def _context_rows(keys, starts, ends, fingerprints=None, anchors=None, contexts=None, crowded=None) -> pa.Table:
     """Rows of the type `_CONTEXTS`; without contexts they are spans known to be repeats."""
     if contexts is None:
         fingerprints = anchors = pa.nulls(len(keys), pa.int64())
-        contexts = pa.nulls(len(keys), pa.binary())
-    columns = [fingerprints, keys, starts, ends, anchors, contexts]
-    return pa.table(columns, ["fingerprint", "key", "start", "end", "anchor", "context"])
+        contexts, crowded = pa.nulls(len(keys), pa.binary()), np.zeros(len(keys), bool)
+    columns = [fingerprints, keys, starts, ends, anchors, contexts, crowded]
+    return pa.table(columns, ["fingerprint", "key", "start", "end", "anchor", "context", "crowded"])
 
 
 def _folded(rows: pa.Table) -> pa.Table:
-    """Keep the earliest of byte-equal contexts, and turn the others into spans, merged where they meet."""
+    """Sort rows. Of byte-equal crowded contexts keep the earliest, and turn the others into merged spans."""
     rows = rows.sort_by([("key", "ascending"), ("start", "ascending")])
     codes = rows["context"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     earliest = codes > np.maximum.accumulate(np.append(-1, codes))[:-1]
-    later = (rows[name].to_numpy()[~earliest] for name in ("key", "start", "end"))
-    return pa.concat_tables([rows.filter(earliest), _context_rows(*arrays.merged_spans(*later))])
+    stays = np.where(rows["crowded"].to_numpy(), earliest, codes >= 0)
+    later = (rows[name].to_numpy()[~stays] for name in ("key", "start", "end"))
+    return pa.concat_tables([rows.filter(stays), _context_rows(*arrays.merged_spans(*later))])
 
 
 def _bucket_repeats(bucket: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The spans of a bucket's repeated windows. Copies are folded as they arrive, however many."""
+    """The spans of a bucket's repeated windows. A crowd's copies are folded as they arrive, however many."""
     held = []
     for portion in portions_of(bucket, 2 * BUCKET_BYTES // width):
         rows = _folded(pa.concat_tables([*held, portion.drop_columns("bucket")]))
