@@ -97,21 +97,20 @@ class Splines:
 
         The patches should be stored. Points are evaluated in blocks of neighbours along the curve.
         """
-        keys, values = list(self.keys), self.values
-        carried = points.drop(*keys).schema.toNullable()
+        keys, values, fitted = list(self.keys), self.values, [f"{name}_fit" for name in self.values]
 
         def evaluate_block(stations: pa.Table, cells: pa.Table) -> dict[str, np.ndarray]:
             fits = kernel_sums(cells, values, matrix(stations, _XY))[:, 0]
-            own = {name: stations[name] for name in carried.names}
-            return own | {f"{name}_fit": fit for name, fit in zip(values, fits.T)}
+            return {"place": stations["place"], **dict(zip(fitted, fits.T))}
 
         roots = broadcast_if_small(self._roots(), self.patches.count())
-        placed = materialize(station_tree.along_curve(points, keys, ["station"]).drop("top").join(roots, keys))
+        targets = points.select(*keys, *_XY, "station", F.struct("*").alias("point"))
+        placed = materialize(station_tree.along_curve(targets, keys, ["station"]).drop("top").join(roots, keys))
         blocks = station_tree.packed(placed, [*keys, "leaf", "top"], _XY)
         linked = self._with_cells(blocks, station_tree.distance_to_points(), ["leaf"])
-        columns = ", ".join([carried.toDDL(), *(f"{name}_fit double" for name in values)])
-        fitted = map_cogroups(placed, linked, [*keys, "leaf"], evaluate_block, columns)
-        return fitted.select(*points.columns, *(f"{name}_fit" for name in values))
+        columns = ", ".join(["place long", *(f"{name} double" for name in fitted)])
+        fits = map_cogroups(placed.drop("point"), linked, [*keys, "leaf"], evaluate_block, columns)
+        return placed.join(fits, [*keys, "leaf", "place"]).select("point.*", *fitted)
 
     def on_grid(
         self, grid: Grid, nodes: DataFrame, layers: Mapping[str, Sequence[str]], n_nodes: int | None = None
