@@ -17,7 +17,7 @@ N_BUCKETS = 16
 TOKEN_BUDGET = 32_768
 
 # A bucket is numbered in at least this many ranges, of at most this many tokens each.
-LEAST_RANGES = 100
+LEAST_RANGES = 1000
 RANGE_TOKENS = 1 << 22
 
 
