@@ -6,7 +6,8 @@ but the last return the columns that they were given, whatever their names. An e
 
 import argparse
 import logging
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,24 @@ from verigrid.llm.corpus import table
 from verigrid.llm.stage_tables import claim, stored_once
 from verigrid.runtime import build_session, new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Texts reach Python in batches of this size. Spark's own 64 MB take some 130 MB more of each executor's memory.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Give the session that batch size, unless it has chosen one. It stays, as a stage's result is computed later."""
+
+    @wraps(stage)
+    def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return start
+
+
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language of the labelled documents.
 
@@ -24,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines within one edit of an earlier line, and drop the documents that have no others.
 
@@ -32,6 +51,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return lines.drop_repeated_lines(docs)
 
 
+@_in_small_batches
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
@@ -41,6 +61,7 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return jaccard.drop_former_near_duplicates(jaccard.drop_near_duplicates(docs), table(spark, sf_dir, "documents"))
 
 
+@_in_small_batches
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark, and drop the documents that are mostly such or hold most of an item.
 
@@ -49,6 +70,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return decontamination.decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every sequence of every document its length bucket, its batch and its padded token ids.
 
