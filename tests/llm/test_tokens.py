@@ -27,8 +27,7 @@ def plain_ids(docs, name=tokens.DEFAULT_VOCABULARY):
 
 @pytest.mark.parametrize("name", [tokens.DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_stored_ids_are_those_of_the_library_on_whole_texts(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 20_000)
-    monkeypatch.setattr(tokens, "_SLICE_BYTES", 5000)
+    monkeypatch.setattr(tokens, "WORD_MEMORY", 20_000)
     draw = random.Random(0)
     parts = [*"   \n\n\t\r\x1c\x85\xa0 　'.!<éíà×ж日😀_7", "the", "s", "ll", "'re", "<|endoftext|>"]
     docs = [(n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(3000)] + odd_rows()

@@ -1,5 +1,7 @@
 """What the operators share inside tasks: Arrow batches as flat NumPy arrays, and steps on those."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -31,8 +33,10 @@ def slices(
 
 
 def release_memory() -> None:
-    """Return what Arrow's allocator has kept from earlier work, which NumPy cannot reuse."""
+    """Return what Arrow's and NumPy's allocators have kept from earlier work, as neither can reuse the other's."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def spans_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from verigrid.llm import arrays
 from verigrid.llm.corpus import keyed, n_parts, utf8
-from verigrid.llm.tokens import END_ID, Encoder, with_end_ids
+from verigrid.llm.tokens import END_ID, WORD_MEMORY, Encoder, with_end_ids
 from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
 
 MAX_LENGTH = 2048
@@ -30,6 +30,7 @@ def packed_sequences(
     max_length: int = MAX_LENGTH,
     n_buckets: int = N_BUCKETS,
     token_budget: int = TOKEN_BUDGET,
+    word_memory: int = WORD_MEMORY,
 ) -> DataFrame:
     """Place every token of every text in a batch of at most `token_budget` tokens, padding included.
 
@@ -40,7 +41,7 @@ def packed_sequences(
     Returns a row per sequence: `doc_id`, `start` and `n_tokens` within the document, `bucket`,
     `padded_length`, `batch_id` (gapless from 0), `batch_row` and the padded `token_ids`. Partitions are
     sorted by batch and row. A null or empty text is one token, rows with a null or repeated id are
-    packed like any other, and an empty table gives no rows.
+    packed like any other, and an empty table gives no rows. `word_memory` only trades memory for time.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1 or end_id < 0:
         raise ValueError("there must be a bucket and an end id, and a batch must hold a sequence of max_length")
@@ -54,7 +55,7 @@ def packed_sequences(
             yield batch.drop_columns("tokens").append_column("token_ids", arrays.lists(ids, offsets))
 
     texts = keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()))
-    sequences = materialize(_sequences(texts, Encoder(docs.sparkSession, vocabulary), max_length, end_id))
+    sequences = materialize(_sequences(texts, Encoder(docs.sparkSession, vocabulary, word_memory), max_length, end_id))
     batched = _batched(sequences, n_buckets, token_budget)
     return batched.mapInArrow(pad, f"{batched.drop('tokens').schema.toNullable().toDDL()}, token_ids array<int>")
 

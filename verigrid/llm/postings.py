@@ -40,7 +40,7 @@ def with_shared_postings(
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_fingerprints(texts, extract))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions_of(_postings(batches, extract), BUCKET_POSTINGS):
+        for portion in portions_of(_postings(batches, extract), BUCKET_POSTINGS // 2):
             fingerprints, keys = portion["fingerprint"].to_numpy(), portion["key"].to_numpy()
             spots = arrays.mixed(fingerprints)
             salted = _known_counts(fingerprints, *crowded.value) > 0
@@ -49,15 +49,14 @@ def with_shared_postings(
 
     def count(bucket: pa.Table) -> pa.Table:
         arrays.release_memory()
-        fingerprints, keys = (arrays.flat(bucket[name], np.int64)[0] for name in ("fingerprints", "keys"))
-        order = np.argsort(fingerprints)
-        runs = np.diff(arrays.run_offsets(fingerprints[order]))
-        counts = _known_counts(fingerprints, *crowded.value)
-        counts[order] = np.where(counts[order] > 0, counts[order], np.repeat(runs, runs))
+        fingerprints = arrays.flat(bucket["fingerprints"], np.int64)[0]
+        counts = _counts(fingerprints, *crowded.value)
         # Postings stay in the order of their arrival, in which their keys compress well.
         shared = counts > 1
-        found = {"fingerprints": fingerprints[shared], "keys": keys[shared], "counts": counts[shared]}
-        return pa.table(_packed("block", _block_of(keys[shared], n_blocks), **found))
+        fingerprints, counts = fingerprints[shared], counts[shared]
+        keys = arrays.flat(bucket["keys"], np.int64)[0][shared]
+        found = {"fingerprints": fingerprints, "keys": keys, "counts": counts}
+        return pa.table(_packed("block", _block_of(keys, n_blocks), **found))
 
     dealt = texts.select("key", "text").mapInArrow(deal, "bucket int, fingerprints binary, keys binary")
     packed = "block int, fingerprints binary, keys binary, counts binary"
@@ -68,6 +67,7 @@ def with_shared_postings(
 
 def unpacked(block: pa.Table) -> tuple[np.ndarray, ...]:
     """The fingerprints, keys and counts of a block's postings."""
+    arrays.release_memory()
     return tuple(arrays.flat(block[name], np.int64)[0] for name in ("fingerprints", "keys", "counts"))
 
 
@@ -102,6 +102,17 @@ def _crowded_fingerprints(texts: DataFrame, extract: Extractor) -> tuple[np.ndar
     return top["fingerprint"].to_numpy(), top["estimate"].to_numpy()
 
 
+def _counts(fingerprints: np.ndarray, crowded: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+    """How often each posting's fingerprint occurs: in this bucket, or by its estimate if it is crowded."""
+    order = np.argsort(fingerprints).astype(np.int32)
+    runs = np.diff(arrays.run_offsets(fingerprints[order]).astype(np.int32))
+    here = np.empty(len(order), np.int32)
+    here[order] = np.repeat(runs, runs)
+    counts = _known_counts(fingerprints, crowded, estimates)
+    np.copyto(counts, here, where=counts == 0)
+    return counts
+
+
 def _known_counts(fingerprints: np.ndarray, crowded: np.ndarray, estimates: np.ndarray) -> np.ndarray:
     """The estimate for each crowded fingerprint, and 0 for the others."""
     if not len(crowded):

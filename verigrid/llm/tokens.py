@@ -21,12 +21,11 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # What ends each document, unless a caller names another id.
 END_ID = 2
 
-# A worker remembers the ids of words up to this many bytes of words and ids.
-_MEMORY_BYTES = 40 << 20
+# A worker remembers the ids of words up to this many bytes of words and ids, and encodes a twentieth at a time.
+WORD_MEMORY = 40 << 20
 _IDS = pa.list_(pa.int32())
 _MEMORY = pa.schema({"piece": pa.binary(), "ids": _IDS})
 
-_SLICE_BYTES = 2 << 20
 _CALL_BYTES = 8 << 10
 
 # What a byte says about the character that it starts. The four lead bytes left out of the last
@@ -56,11 +55,11 @@ class Encoder:
     met. With any other kind of vocabulary the library sees every text whole.
     """
 
-    def __init__(self, spark: SparkSession, vocabulary: str | None = None):
+    def __init__(self, spark: SparkSession, vocabulary: str | None = None, word_memory: int | None = None):
         """`vocabulary` is a file where the application starts; by default one in `TOKENIZER_DIR`."""
         path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         definition = json.loads(path.read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-        self.by_word = _splits_into_words(definition)
+        self.by_word, self.word_memory = _splits_into_words(definition), word_memory or WORD_MEMORY
         self.added_tokens = [token["content"].encode() for token in definition["added_tokens"]]
         # A worker keeps a broadcast value between tasks, and with it what `_worker_state` adds.
         self.shared = spark.sparkContext.broadcast({"definition": json.dumps(definition)})
@@ -69,7 +68,7 @@ class Encoder:
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of batches with a binary `text`, each with its ids and the offsets of its rows in them."""
-        for batch in arrays.slices(batches, n_bytes=_SLICE_BYTES):
+        for batch in arrays.slices(batches, n_bytes=self.word_memory // 20 + 1):
             yield batch, *self._encode(*arrays.flat(batch["text"]))
             arrays.release_memory()
 
@@ -108,7 +107,7 @@ class Encoder:
         learnt = [*_word_ids(tokenizer, pieces.take(plain)), *_library_ids(tokenizer, pieces.take(others))]
         missing = np.concatenate([plain, others])
         ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *learnt, pa.array([], _IDS)])
-        if known.nbytes > _MEMORY_BYTES:
+        if known.nbytes > self.word_memory:
             # The words met first are the frequent ones, so a full memory keeps those.
             del memory[len(memory) // 2 :]
         if learnt:
