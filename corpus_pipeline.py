@@ -18,12 +18,13 @@ from verigrid.runtime import build_session, new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Texts reach Python in batches of this size. Spark's own 64 MB take some 130 MB more of each executor's memory.
+# An executor keeps some memory from every stage, so the pipeline works with smaller buffers than an operator alone.
+_WORD_MEMORY = 14 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Give the session that batch size, unless it has chosen one. It stays, as a stage's result is computed later."""
+    """Send texts to Python in small batches, unless the session has chosen a size. The setting outlasts the call."""
 
     @wraps(stage)
     def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null or empty text is the end token alone, and rows with null or repeated ids are all packed.
     """
-    return packing.packed_sequences(docs)
+    return packing.packed_sequences(docs, word_memory=_WORD_MEMORY)
 
 
 STAGES = [
