@@ -64,6 +64,8 @@ LAYOUTS = {
     "<main><ul><li>Home<li>News</ul><p>{0}<p>We use cookies.</main>": "{0}",
     "<div>Menu</div><p>{1}<p>" + "A long legal notice. " * 200: "{1}",
     '<article><h1>{1}</h1><div class="ad">{0}</div><form><p>{0}!</form></article>': "{1}",
+    '<div id="header"><h1>Site</h1></div><p>{1}<div class="comments"><article><p>{0}</article></div>': "{1}",
+    '<div class="widget"><article><p>{0}</article></div><div class="ad">{1}</div>': "{0}",
     '<div id="page-header"><h1>{1}</h1><p>{0}</div>': "{1} {0}",
     '<p>{0}, please <a class="share" href=x>share</a> it.<div class="ad-gpt">{1}</div>': "{0}, please share it.",
 }

@@ -47,7 +47,7 @@ def brute_force(docs, fanout=3):
 
 def made_up_documents():
     """Sources of one row, of whole trees, of one row more than those, and with names whose byte order matters."""
-    sizes = {None: 2, "": 1, "a": 3, "B": 4, "é": 9, "￿": 10, "😀": 28, "hot": 244, "+": 82, "z": 27}
+    sizes = {None: 2, "": 1, "a": 3, "B": 4, "é": 9, "\uffff": 10, "😀": 28, "hot": 244, "+": 82, "z": 27}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     docs = [(n * 7919 % 1009, source, "aa", n, f"{prose(n, 5)}\n") for n, source in enumerate(sources)]
     return docs + [(doc_id, "odd", None, None, text) for doc_id, text in odd_rows()]

@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions, with multiprobe (Andoni et al. 2015).
 
-A hash function rotates a vector, by three rounds of random signs and a fast Hadamard transform, and names the
+A hash function rotates a vector, by random signs and a fast Hadamard transform three times over, and names the
 nearest of the signed axes. A table's bucket joins several such names. Besides that home, a vector probes the
 buckets of the axes that were nearly as close, since those are where its near copies may have landed.
 """

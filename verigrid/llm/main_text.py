@@ -5,7 +5,7 @@ removes what differencing cannot see: furniture that changes from page to page,
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 
 from verigrid.llm.html_lines import FURNITURE, HEADLINE, LINK, MAIN, PROSE, Line, Page
 
@@ -23,18 +23,24 @@ def main_lines(page: Page, shared: Collection[int]) -> list[int]:
 def unfurnished(page: Page, shared: Collection[int] = ()) -> list[int]:
     """The places of the lines outside furniture, where a suspect block that holds most of the own text is none.
 
-    A plain name, such as `comments`, is believed even then, unless all headlines and articles lie under such names.
+    A plain name, such as `comments`, is believed even then. It is doubted only if no content is declared outside such
+    names, and the block has the headline or, on a page with no other text, an article.
     """
-    lines = page.lines
-    places = [place for place, line in enumerate(lines) if not line.flags & FURNITURE]
-    plainly_free = _outside(page, places, lambda suspect: page.suspects[suspect].is_plain)
-    if _declares_content(lines, plainly_free) or not _declares_content(lines, places):
-        places = plainly_free
-    sizes = [0] * len(page.suspects)
-    for place in places:
-        sizes[lines[place].suspect] += _size(lines[place]) * (place not in shared)
-    for suspect in range(len(sizes) - 1, 0, -1):
-        sizes[page.suspects[suspect].parent] += sizes[suspect]
+    lines, suspects = page
+    visible = [place for place, line in enumerate(lines) if not line.flags & FURNITURE]
+
+    def own_size(place: int) -> int:
+        return _size(lines[place]) * (place not in shared)
+
+    def is_vital(place: int) -> bool:
+        return bool(lines[place].flags & HEADLINE or (lines[place].article and not has_text))
+
+    places = _outside(page, visible, lambda suspect: suspects[suspect].is_plain)
+    if not any(lines[place].article or lines[place].flags & (MAIN | HEADLINE) for place in places):
+        has_text = any(map(own_size, places))
+        n_vital = _totals(page, visible, is_vital)
+        places = _outside(page, visible, lambda suspect: suspects[suspect].is_plain and not n_vital[suspect])
+    sizes = _totals(page, places, own_size)
     return _outside(page, places, lambda suspect: 2 * sizes[suspect] <= sizes[0])
 
 
@@ -62,8 +68,14 @@ def _outside(page: Page, places: list[int], is_furniture: Callable[[int], bool])
     return [place for place in places if not condemned[page.lines[place].suspect]]
 
 
-def _declares_content(lines: list[Line], places: Iterable[int]) -> bool:
-    return any(lines[place].article or lines[place].flags & (MAIN | HEADLINE) for place in places)
+def _totals(page: Page, places: list[int], measure: Callable[[int], int]) -> list[int]:
+    """For each suspect, the sum of a measure over those of some lines that lie anywhere inside it."""
+    totals = [0] * len(page.suspects)
+    for place in places:
+        totals[page.lines[place].suspect] += measure(place)
+    for suspect in range(len(totals) - 1, 0, -1):
+        totals[page.suspects[suspect].parent] += totals[suspect]
+    return totals
 
 
 def _size(line: Line) -> int:
