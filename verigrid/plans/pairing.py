@@ -81,7 +81,10 @@ class Pairing:
         )
 
     def summary(self, horizons: Sequence[int] | Column = HORIZONS, first_day: int = 0, *totals: str) -> DataFrame:
-        """Each station's pairs over lead windows; horizons may be an array derived from the run."""
+        """Each station's pairs over lead windows; horizons may be an array derived from the run.
+
+        `totals` are further columns of `pairs` to sum over each window.
+        """
         horizons = horizons if isinstance(horizons, Column) else F.lit(list(horizons))
         return summarize_windows(self.pairs((first_day, F.array_max(horizons)), *totals), horizons, first_day, totals)
 
