@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same, rows
 from verigrid.plans import observations, replication
+from verigrid.plans.workspace import Outputs
 from verigrid.sources import files, footers, schemas
 from verigrid.sources.folders import BY_FORECAST_DATE, FolderTable, KeyedTable
 from verigrid.streaming.observations import replicate_observations_stream
@@ -79,6 +80,30 @@ def test_a_replacement_that_stops_between_its_renames_is_finished(spark, tmp_pat
     assert (tmp_path / "table" / "parity=1").is_dir()
 
 
+@pytest.mark.parametrize("failing_step", ["task", "rename"])
+def test_results_that_are_published_together_are_replaced_all_or_none(spark, tmp_path, monkeypatch, failing_step):
+    def rename_or_stop(spark, source, target):
+        if "_attempt" in source and source.endswith("refused"):
+            raise OSError("stopped for the test")
+        rename(spark, source, target)
+
+    def stored(*names):
+        return [rows(spark.read.parquet(f"{tmp_path}/{name}"), "id") for name in names]
+
+    outputs, rename, refused = Outputs(spark, tmp_path), files.rename, numbers(spark, 4)
+    kept, _ = outputs.publish(kept=numbers(spark, 1), refused=numbers(spark, 2))
+    if failing_step == "task":
+        refused = refused.where("raise_error('stopped for the test ' || id) IS NULL")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(files, "rename", rename_or_stop if failing_step == "rename" else rename)
+        outputs.publish(kept=numbers(spark, 3), further=numbers(spark, 5), refused=refused)
+    assert stored("kept", "refused") == [[(1,)], [(2,)]]
+    assert {folder.name for folder in tmp_path.iterdir()} <= {"kept", "refused", "_replaced"}
+
+    outputs.publish(kept=kept.union(numbers(spark, 3)), refused=numbers(spark, 4))
+    assert stored("kept", "refused", "_replaced/*/kept") == [[(1,), (3,)], [(4,)], [(1,)]]
+
+
 def test_the_latest_date_comes_from_the_statistics_of_the_files(spark, tmp_path, capsys):
     for days in ([date(2024, 1, 9), None], [date(2024, 1, 2)]):
         file = samples.deliver(tmp_path, schemas.REPORTS, [samples.report(1, day) for day in days])

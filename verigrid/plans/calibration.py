@@ -67,7 +67,7 @@ def calibrate_run(
     This needs neither observations nor training.
     """
     inputs, stored = Inputs(spark, data), Outputs(spark, models_folder)
-    samples = Pairing.of(inputs, inputs.forecasts(runs=[run])).samples()
+    samples = Pairing.of(inputs, inputs.runs(runs=[run])).samples()
     bias, slopes, chances = (
         stored.table(name).read()
         for name in ("tmax_station_bias", "tmax_lead_slopes", "rain_probability")

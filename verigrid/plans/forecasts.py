@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from verigrid.functions.dates import run_literal
 from verigrid.operators import forecasts
-from verigrid.operators.axes import RunAxes
+from verigrid.operators.archive import ForecastArchive, tally_runs
 from verigrid.operators.gap_fill import fill_gaps
 from verigrid.operators.rain_areas import rain_areas
 from verigrid.plans import study
-from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import releasing_stages
+from verigrid.plans.workspace import ARCHIVE, Inputs, Outputs
+from verigrid.runtime import broadcast_if_small, materialize, releasing_stages
 from verigrid.settings import HORIZONS, MODELS, RUN
-from verigrid.sources import files
 from verigrid.sources.locations import DataSource
 
 
@@ -39,17 +40,42 @@ def forecast_archive(
     """Load runs, by default all, into `forecast_archive` and return the whole archive.
 
     It has common units and one row per cell, and is partitioned by model and run. Loading a run
-    again replaces that run alone.
+    again replaces that run alone. Other jobs read it, with its stored axes, if their inputs name it.
     """
-    cells = forecasts.distinct_cells(Inputs(spark, data).forecasts(models, runs))
-    path = Outputs(spark, output).path("forecast_archive")
-    files.replace_partitions(cells.hint("rebalance", *RUN), path, RUN)
-    return files.read_like(cells, path)
+    archive = ForecastArchive(spark, Outputs(spark, output).path(ARCHIVE))
+    archive.load(Inputs(spark, data).delivered(models, runs).cells)
+    return archive.cells()
+
+
+@releasing_stages
+def refresh_forecast_archive(
+    spark: SparkSession,
+    data: DataSource,
+    *,
+    models: Sequence[str] = MODELS,
+    first_run: datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Bring `forecast_archive` up to date, and give each delivered run's `n_rows` and `status`.
+
+    Only the runs that are `new`, or have `changed` through late or corrected rows, are shuffled and written. The
+    others are `current`. Runs before `first_run` are not read, and those that have left the sources stay archived.
+    """
+    archive, start = ForecastArchive(spark, Outputs(spark, output).path(ARCHIVE)), F.col("run_datetime")
+    delivered = Inputs(spark, data).delivered(models)
+    if first_run:
+        delivered = delivered.where(start >= run_literal(first_run))
+    report = materialize(archive.with_status(tally_runs(delivered.cells)).drop("checksum"))
+    due = report.where("status <> 'current'").select(*RUN)
+    n_due, earliest = due.agg(F.count("*"), F.min(start)).first()
+    if n_due:
+        archive.load(delivered.where(start >= run_literal(earliest)).among(broadcast_if_small(due, n_due)).cells)
+    return report
 
 
 def forecast_run_audit(spark: SparkSession, data: DataSource) -> DataFrame:
     """Check that every daily model run has arrived and how complete its cube is."""
-    return forecasts.audit_runs(Inputs(spark, data).forecasts())
+    return forecasts.audit_runs(Inputs(spark, data).delivered().cells)
 
 
 def forecast_window_bands(
@@ -86,11 +112,11 @@ def forecast_rain_areas(
     spark: SparkSession, data: DataSource, *, threshold_mm: float = 10.0
 ) -> DataFrame:
     """The connected areas of heavy rain in every forecast field, with size, peak and centre."""
-    archive = Inputs(spark, data).forecasts()
-    return rain_areas(archive, RunAxes.of(archive), threshold_mm)
+    runs = Inputs(spark, data).runs()
+    return rain_areas(runs.cells, runs.axes(), threshold_mm)
 
 
 def forecast_gap_fill(spark: SparkSession, data: DataSource) -> DataFrame:
     """Fill the holes in forecast temperature fields, so that no station samples a missing value."""
-    archive = Inputs(spark, data).forecasts()
-    return fill_gaps(archive, RunAxes.of(archive))
+    runs = Inputs(spark, data).runs()
+    return fill_gaps(runs.cells, runs.axes())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from verigrid.functions.dates import days_of_year, forecast_day
 from verigrid.operators import sampling
+from verigrid.operators.archive import Runs
 from verigrid.operators.axes import RunAxes
 from verigrid.operators.forecasts import MODEL_VALUES
 from verigrid.operators.grid import Grid
@@ -39,14 +40,12 @@ class Pairing:
     n_stations: int
 
     @classmethod
-    def of(
-        cls, inputs: Inputs, forecasts: DataFrame | None = None, positions: DataFrame | None = None
-    ) -> "Pairing":
-        """Pair some forecasts with some stations: by default the archive with the registry."""
+    def of(cls, inputs: Inputs, runs: Runs | None = None, positions: DataFrame | None = None) -> "Pairing":
+        """Pair some runs with some stations: by default all runs with the registry."""
 
         def measure_forecasts() -> tuple[DataFrame, RunAxes]:
-            chosen = inputs.forecasts() if forecasts is None else forecasts
-            return chosen, RunAxes.of(chosen)
+            chosen = runs or inputs.runs()
+            return chosen.cells, chosen.axes()
 
         (chosen, axes), (stations, n_stations) = together(
             inputs.spark, measure_forecasts, lambda: materialize_counted(inputs.located(positions))
@@ -107,7 +106,7 @@ def run_support(
     first_day: int = 0,
 ) -> Support:
     """The support points of one run's surfaces."""
-    pairing = Pairing.of(inputs, inputs.forecasts(models, [run]))
+    pairing = Pairing.of(inputs, inputs.runs(models, [run]))
     return Support.of(pairing.summary(horizons, first_day), sweep(models, horizons))
 
 
@@ -117,7 +116,7 @@ def end_date_summary(
     """For each horizon, the run of that many days before a date, at the stations of the CSV export."""
     runs = [analysis_date - timedelta(days=horizon) for horizon in horizons]
     exported, _ = station_csv.parse_lines(inputs.station_lines(station_files))
-    pairing = Pairing.of(inputs, inputs.forecasts(runs=runs), station_positions(exported))
+    pairing = Pairing.of(inputs, inputs.runs(runs=runs), station_positions(exported))
     return pairing.summary(F.array(F.datediff(F.lit(analysis_date), "run_datetime")))
 
 

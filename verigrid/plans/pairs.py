@@ -69,5 +69,5 @@ def station_error_bands(spark: SparkSession, data: DataSource) -> DataFrame:
 def product_catalog(spark: SparkSession, data: DataSource) -> DataFrame:
     """Every product that the archive's 00:00 runs support, with its name, title and stations."""
     inputs = Inputs(spark, data)
-    points = by_variable(Pairing.of(inputs, inputs.forecasts().where(starts_at_midnight())).summary(), MAPPED_VARIABLES)
+    points = by_variable(Pairing.of(inputs, inputs.runs().where(starts_at_midnight())).summary(), MAPPED_VARIABLES)
     return products.catalog(points, F.to_date("run_datetime"), F.lit(COUNTRY.code))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import forecast_day
+from verigrid.operators.archive import Runs
 from verigrid.operators.daily_table import deliveries_after, delivered_by, is_latest_update
 from verigrid.plans import study
 from verigrid.plans.pairing import Pairing
@@ -48,7 +49,7 @@ def update_summaries(
     if newest is not None or not table.exists():
         update_no = table.notes().get("update_no", 0) + 1
         known = inputs.having(reports=inputs.reports.where(delivered_by(newest)))
-        forecasts = _runs_over(inputs.forecasts(), arrived, max(horizons)) if table.exists() else None
+        forecasts = _runs_over(inputs.runs(), arrived, max(horizons)) if table.exists() else None
         summaries = Pairing.of(known, forecasts).summary(horizons).drop("clim_tmax")
         revised = materialize(_with_changes(summaries, table).withColumn("update_no", F.lit(update_no)))
         stale = _case_report(revised, F.lit(True)).where("status <> 'current'").select(*CASE, "status")
@@ -81,12 +82,11 @@ def _summary_table(outputs: Outputs) -> KeyedTable:
     return outputs.keyed("station_summaries", _KEY, BY_RUN_DATE)
 
 
-def _runs_over(forecasts: DataFrame, reports: DataFrame, last_day: int) -> DataFrame:
+def _runs_over(runs: Runs, reports: DataFrame, last_day: int) -> Runs:
     """The whole runs that have one of the reports' dates among their forecast days 0 to `last_day`."""
     dates = materialize_counted(reports.select(F.col("obs_date").alias("forecast_date")).distinct())
-    touched = forecasts.where(forecast_day().between(0, last_day)).join(broadcast_if_small(*dates), "forecast_date")
-    runs = broadcast_if_small(*materialize_counted(touched.select(*RUN).distinct()))
-    return forecasts.join(runs, list(RUN), "left_semi")
+    touched = runs.cells.where(forecast_day().between(0, last_day)).join(broadcast_if_small(*dates), "forecast_date")
+    return runs.among(broadcast_if_small(*materialize_counted(touched.select(*RUN).distinct())))
 
 
 def _with_changes(summaries: DataFrame, table: KeyedTable) -> DataFrame:

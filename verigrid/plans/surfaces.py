@@ -108,14 +108,14 @@ def backfill_error_surfaces(
     in_range = F.col("run_datetime").between(
         run_literal(first_run or datetime.min), run_literal(last_run or datetime.max)
     )
-    forecasts = inputs.forecasts().where(in_range)
+    forecasts = inputs.runs().where(in_range)
 
     @releasing_stages
     def complete(runs: DataFrame) -> DataFrame:
         """Bring some runs up to date, and return those of them that have surfaces."""
         span = runs.agg(F.min("run_datetime"), F.max("run_datetime")).first()
-        chosen = forecasts.where(F.col("run_datetime").between(*map(run_literal, span))).join(
-            broadcast_if_small(runs, runs_per_step * len(MODELS)), list(RUN), "left_semi"
+        chosen = forecasts.where(F.col("run_datetime").between(*map(run_literal, span))).among(
+            broadcast_if_small(runs, runs_per_step * len(MODELS))
         )
         support = Support.of(Pairing.of(inputs, chosen).summary([horizon]))
         checksum = F.bit_xor(F.xxhash64("variable", *POSITION, F.round("error", 6))).alias("checksum")
@@ -133,7 +133,7 @@ def backfill_error_surfaces(
 
     place = F.row_number().over(Window.partitionBy("model").orderBy("run_datetime"))
     steps, planned = materialize_measured(
-        forecasts.select(*RUN).distinct().withColumn("step", F.ceil(place / runs_per_step)),
+        forecasts.cells.select(*RUN).distinct().withColumn("step", F.ceil(place / runs_per_step)),
         n_steps=F.zeroifnull(F.max("step")),
         n_runs=F.count("*"),
     )
@@ -199,5 +199,5 @@ def surface_uncertainty(
 
 
 def _station_errors(inputs: Inputs, run: datetime, horizon: int) -> DataFrame:
-    summary = Pairing.of(inputs, inputs.forecasts(runs=[run])).summary([horizon])
+    summary = Pairing.of(inputs, inputs.runs(runs=[run])).summary([horizon])
     return materialize(by_variable(summary, MAPPED_VARIABLES).select(*_ERROR_FIELD, *POSITION, "error"))

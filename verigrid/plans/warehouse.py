@@ -31,7 +31,7 @@ def verify_from_warehouse(
     `summaries` and `scores`, and a rerun replaces only the runs that it verifies.
     """
     inputs = Inputs(spark, data)
-    summaries = Pairing.of(inputs, inputs.forecasts(runs=runs or None)).summary(horizons, 0, "n_reports")
+    summaries = Pairing.of(inputs, inputs.runs(runs=runs or None)).summary(horizons, 0, "n_reports")
     summaries = materialize(summaries.hint("rebalance", *RUN))
     scores = summaries.groupBy(*CASE).agg(
         F.count("*").alias("n_stations"),

@@ -8,6 +8,7 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verigrid.operators.archive import ForecastArchive, Runs
 from verigrid.operators.forecasts import common_units
 from verigrid.operators.grid import Grid, clip
 from verigrid.operators.observations import daily_observations
@@ -24,6 +25,9 @@ from verigrid.sources.jdbc import JdbcTable
 from verigrid.sources.locations import DataSource, locate, open_table, read_layout, read_table
 from verigrid.sources.periods import Periods
 
+# The name of the `ForecastArchive`, among a job's outputs and among its inputs.
+ARCHIVE = "forecast_archive"
+
 
 class Inputs:
     """The input tables of one job, each held to its declared layout and opened only when used."""
@@ -93,14 +97,21 @@ class Inputs:
     def forecasts(
         self, models: Sequence[str] = MODELS, runs: Iterable[date | datetime] | None = None
     ) -> DataFrame:
-        """The rows of some models and runs in common units. Copies of a row are still there."""
+        """The rows of some models and runs in common units. Copies of a row may still be there."""
+        return self.runs(models, runs).cells
+
+    def runs(self, models: Sequence[str] = MODELS, runs: Iterable[date | datetime] | None = None) -> Runs:
+        """Some runs of some models: from the archive if the inputs name one, and otherwise as `delivered`."""
+        if not (isinstance(self.data, Mapping) and ARCHIVE in self.data):
+            return self.delivered(models, runs)
+        archived = ForecastArchive(self.spark, self.data[ARCHIVE]).runs().where(F.col("model").isin(_known(models)))
+        return archived if runs is None else archived.where(Periods.instants("run_datetime", runs).condition())
+
+    def delivered(self, models: Sequence[str] = MODELS, runs: Iterable[date | datetime] | None = None) -> Runs:
+        """Some runs from the models' own tables, in common units."""
         starts = None if runs is None else Periods.instants("run_datetime", runs)
-        return reduce(DataFrame.unionByName, (self._model_output(model, starts) for model in models))
-
-    def _model_output(self, model: str, starts: Periods | None) -> DataFrame:
-        if model not in schemas.FORECASTS:
-            raise ValueError(f"unknown model {model}; choose from {', '.join(MODELS)}")
-        return common_units(self.read(schemas.FORECASTS[model], starts), model)
+        outputs = (common_units(self.read(schemas.FORECASTS[model], starts), model) for model in _known(models))
+        return Runs(reduce(DataFrame.unionByName, outputs))
 
 
 class Outputs:
@@ -127,10 +138,20 @@ class Outputs:
         return Editions(self.spark, self.path(name))
 
     def publish(self, **frames: DataFrame) -> list[DataFrame]:
-        """Write results that a rerun can make again, all at once, and return them as stored."""
+        """Write results that a rerun can make again, all at once, and return them as stored.
 
-        def write(name: str, frame: DataFrame) -> DataFrame:
-            frame.write.mode("overwrite").parquet(self.path(name))
-            return files.read_like(frame, self.path(name))
+        No table is replaced until all are written, so a job that fails leaves the earlier ones as they were. One
+        that succeeds keeps them in `_replaced`.
+        """
+        spark = self.spark
+        with files.scratch_folder(spark, self.folder) as scratch:
+            together(spark, *(partial(frame.write.parquet, f"{scratch}/{name}") for name, frame in frames.items()))
+            files.swap_all(spark, list(frames), scratch, self.folder)
+        return [files.read_like(frame, self.path(name)) for name, frame in frames.items()]
 
-        return together(self.spark, *(partial(write, name, frame) for name, frame in frames.items()))
+
+def _known(models: Sequence[str]) -> list[str]:
+    for model in models:
+        if model not in schemas.FORECASTS:
+            raise ValueError(f"unknown model {model}; choose from {', '.join(MODELS)}")
+    return list(models)

@@ -66,6 +66,24 @@ def swap_in(spark: SparkSession, fresh: str, target: str, aside: str) -> None:
         raise
 
 
+def swap_all(spark: SparkSession, names: Sequence[str], fresh: str, target: str) -> None:
+    """`swap_in` some subfolders of `fresh` for those of `target`, and keep the earlier ones in its `_replaced`.
+
+    If one of them fails, those before it are put back as they were.
+    """
+    aside, done = f"{target}/_replaced/{unique_stamp()}", []
+    try:
+        for name in names:
+            swap_in(spark, f"{fresh}/{name}", f"{target}/{name}", f"{aside}/{name}")
+            done.append(name)
+    except BaseException:
+        for name in reversed(done):
+            rename(spark, f"{target}/{name}", f"{fresh}/{name}")
+            if exists(spark, f"{aside}/{name}"):
+                rename(spark, f"{aside}/{name}", f"{target}/{name}")
+        raise
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder for results that are then renamed into place. What is left in it at the end is removed."""
