@@ -1,7 +1,8 @@
 """Stored tables are ordinary Parquet, and a stopped write is finished by the next job."""
 
-import shutil
+from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,22 +34,87 @@ def numbers(spark, *ids):
     return spark.createDataFrame([(n, n % 2) for n in ids], "id long, parity int").coalesce(1)
 
 
-def test_an_append_that_stops_in_its_commit_is_finished(spark, tmp_path, monkeypatch):
-    def write_part_and_stop(table, staged, mode, again):
-        numbers(spark, 3).write.parquet(path, mode, "parity")
-        numbers(spark, 2).write.parquet(f"{tmp_path}/task", partitionBy="parity")
-        shutil.copytree(f"{tmp_path}/task", f"{path}/_temporary/0/task_20240101_0001_m_000001")
-        raise OSError("stopped for the test")
+@contextmanager
+def dying_after(monkeypatch, n_renames):
+    """Let a change be prepared and make some of its renames. All later ones fail, as if the process had ended."""
+    rename, calls = files.rename, count()
 
+    def rename_or_stop(spark, source, target):
+        if next(calls) > n_renames:
+            raise OSError("stopped for the test")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(files, "rename", rename_or_stop)
+        yield
+
+
+@pytest.mark.parametrize("n_renames", [0, 1])
+def test_an_append_that_stops_in_its_commit_is_finished(spark, tmp_path, monkeypatch, n_renames):
     path = f"{tmp_path}/table"
     numbers(spark, 0).write.parquet(path, partitionBy="parity")
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
-        patch.setattr(FolderTable, "_write", write_part_and_stop)
-        FolderTable(spark, path).append(numbers(spark, 1, 2, 3, 3))
-    expected = rows(numbers(spark, 0, 1, 2, 3, 3))
+    (first_file,) = tmp_path.glob("table/*/*.parquet")
+    contents = first_file.read_bytes()
+    # Deliberately corrupted for the test: an append or a recovery that opened it would fail.
+    first_file.write_text("not Parquet")
+    with dying_after(monkeypatch, n_renames):
+        FolderTable(spark, path).append(numbers(spark, 0, 1, 2, 3, 3))
+    FolderTable(spark, path).recover()
+    first_file.write_bytes(contents)
+    expected = rows(numbers(spark, 0, 0, 1, 2, 3, 3))
     assert rows(FolderTable(spark, path).read()) == rows(spark.read.parquet(path)) == expected
 
 
+def versions(spark, version, *ids):
+    return numbers(spark, *ids).select("id", F.lit(version).alias("version"))
+
+
+@pytest.mark.parametrize("n_renames", range(7))
+def test_a_merge_that_stops_at_any_rename_is_finished(spark, tmp_path, monkeypatch, n_renames):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], {"tens": "id div 10"})
+    table.merge(versions(spark, "old", 1, 2, 11, 12, 31), step=1)
+    with dying_after(monkeypatch, n_renames):
+        table.merge(versions(spark, "new", 2, 11, 21), step=2)
+    assert table.notes()["step"] == 2
+    assert rows(table.last_changes()) == [(2, "new"), (11, "new"), (21, "new")]
+    expected = [(1, "old"), (2, "new"), (11, "new"), (12, "old"), (21, "new"), (31, "old")]
+    assert rows(table.read()) == rows(spark.read.parquet(table.path), "id", "version") == expected
+
+
+@pytest.mark.parametrize("partitions", [{}, {"tens": "id div 10"}])
+def test_a_task_that_fails_in_a_merge_leaves_the_earlier_rows(spark, tmp_path, monkeypatch, partitions):
+    table, read = KeyedTable(spark, f"{tmp_path}/table", ["id"], partitions), KeyedTable.read
+    table.merge(versions(spark, "old", 1, 2), step=1)
+    failing = F.expr("IF(id = 1, raise_error('stopped for the test'), version)")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(KeyedTable, "read", lambda *arguments: read(*arguments).withColumn("version", failing))
+        table.merge(versions(spark, "new", 2), step=2)
+    assert rows(spark.read.parquet(table.path), "id", "version") == [(1, "old"), (2, "old")]
+    assert table.notes()["step"] == 1 and table.last_changes().count() == 2
+    assert files.entries(spark, f"{table.path}_staging") == ["changes", "note.json"]
+
+
+def test_a_merge_finds_nested_partitions_whose_names_are_null_or_escaped(spark, tmp_path):
+    partitions = {"tens": "nullif(id div 10, 0)", "label": "'a:b/c%' || id % 2"}
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], partitions)
+    for version, ids in (("none", ()), ("old", (1, 3, 12, 14)), ("none", ()), ("new", (3, 14, 25))):
+        table.merge(versions(spark, version, *ids))
+    assert rows(table.read()) == [(1, "old"), (3, "new"), (12, "old"), (14, "new"), (25, "new")]
+
+
+def test_a_daily_table_kept_by_day_replaces_only_the_day_of_a_late_report(spark, tmp_path):
+    reports = [samples.report(day, date(2024, 6, day), delivery="2024-06-05") for day in (1, 2, 3)]
+    samples.deliver(tmp_path, schemas.REPORTS, [*reports, samples.report(4, date(2024, 6, 2), delivery="2024-06-06")])
+    output = f"{tmp_path}/out"
+    observations.update_daily_table(spark, str(tmp_path), output=output, through="2024-06-05", period="day")
+    days = observations.update_daily_table(spark, str(tmp_path), output=output)
+    changes = [(day.day, *rest) for day, *rest in rows(days, "obs_date", "n_reports", "change")]
+    assert changes == [(1, 1, "unchanged"), (2, 2, "updated"), (3, 1, "unchanged")]
+    assert [folder.name for folder in tmp_path.glob("out/*_replaced/*/*=*")] == ["obs_date=2024-06-02"]
+    with pytest.raises(ValueError, match="unknown period"):
+        observations.update_daily_table(spark, str(tmp_path), output=output, period="year")
+
+
 @pytest.mark.parametrize("job", [replication.replica_upsert, replication.replica_deduplicate])
 def test_a_task_that_fails_in_the_last_write_leaves_the_replica_readable(spark, odd_data, tmp_path, monkeypatch, job):
     target, replace = str(samples.deliver(tmp_path, schemas.REPLICA, samples.replica()).parent), FolderTable.replace

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.compare import assert_same, defined
 from verigrid.sources import files, schemas
-from verigrid.sources.folders import FolderTable, KeyedTable
+from verigrid.sources.folders import KeyedTable
 from verigrid.streaming import forecasts, observations
 from verigrid.streaming.arrivals import commit_once
 
@@ -117,14 +117,17 @@ def test_replica_resumes_and_takes_late_rows_and_old_files(spark, tmp_path):
 
 
 def test_replica_completes_a_batch_that_was_half_written(spark, tmp_path, monkeypatch):
-    def write_one_row_and_stop(table, batch, mode, again):
-        batch.limit(1).write.parquet(table.path, mode)
+    def move_one_file_and_stop(session, fresh, target, aside, depth):
+        name = files.entries(session, fresh)[0]
+        files.rename(session, f"{fresh}/{name}", f"{target}/{name}")
         raise OSError("stopped for the test")
 
     reports = [samples.report(number // 2, date(2024, 1, 1)) for number in range(4)]
-    samples.deliver(tmp_path, schemas.REPORTS, reports)
+    samples.deliver(tmp_path, schemas.REPORTS, reports[:1])
+    samples.deliver(tmp_path, schemas.REPORTS, reports[1:])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(FolderTable, "_write", write_one_row_and_stop)
+        patch.setattr(files, "swap_entries", move_one_file_and_stop)
         observations.replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out")
+    assert 0 < spark.read.parquet(f"{tmp_path}/out/obs_replica").count() < len(reports)
     replica = observations.replicate_observations_stream(spark, str(tmp_path), output=f"{tmp_path}/out")
     assert_same(replica.drop("imported_at"), samples.arrow_table(schemas.REPORTS, reports))

@@ -11,7 +11,7 @@ from verigrid.sources.folders import KeyedTable
 def merge_deliveries(table: KeyedTable, reports: DataFrame, through: str | None = None) -> None:
     """Count the deliveries after the table's last one, and up to `through`, into the table.
 
-    Only the months that they touch are written, however old, and these are committed together
+    Only the partitions that they touch are written, however old, and these are committed together
     with the name of the last delivery. Reports of no delivery belong to the first build.
     """
     notes, (arrived, newest) = table.notes(), deliveries_after(table, reports, through)

@@ -15,7 +15,7 @@ from verigrid.plans import study
 from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages, together
 from verigrid.sources import schemas
-from verigrid.sources.folders import BY_OBSERVED_MONTH, KeyedTable
+from verigrid.sources.folders import KeyedTable, by_observed
 from verigrid.sources.locations import DataSource
 
 
@@ -67,14 +67,19 @@ def prepare_station_observations(
 
 @releasing_stages
 def update_daily_table(
-    spark: SparkSession, data: DataSource, *, output: str, through: str | None = None
+    spark: SparkSession,
+    data: DataSource,
+    *,
+    output: str,
+    through: str | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Merge the deliveries that the table `daily_observations` lacks into it, and return it whole.
 
     No delivery is ever counted twice. `through` holds back later deliveries, and `change` tells
-    what the latest update did to each day.
+    what the latest update did to each day. A new table gets a partition for each `period`: a day, a week or a month.
     """
-    table = _daily_table(spark, output)
+    table = _daily_table(spark, output, period)
     merge_deliveries(table, Inputs(spark, data).reports, through)
     return with_last_changes(table)
 
@@ -163,5 +168,5 @@ def station_climate_clusters(
     return zoned.drop("profile")
 
 
-def _daily_table(spark: SparkSession, output: str | None) -> KeyedTable:
-    return Outputs(spark, output).keyed("daily_observations", STATION_DAY, BY_OBSERVED_MONTH)
+def _daily_table(spark: SparkSession, output: str | None, period: str = "month") -> KeyedTable:
+    return Outputs(spark, output).keyed("daily_observations", STATION_DAY, by_observed(period))

@@ -17,9 +17,14 @@ def strict_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def replace_partitions(frame: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write a frame partitioned `by` some columns, replacing only the partitions that it holds."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
+    """Write a frame partitioned `by` some columns, replacing only the partitions that it holds.
+
+    All are written aside first. The earlier ones are kept in `TABLE_replaced`.
+    """
+    spark = frame.sparkSession
+    with scratch_folder(spark, f"{path}_staging") as fresh:
+        frame.write.parquet(fresh, partitionBy=list(by))
+        swap_entries(spark, fresh, path, f"{path}_replaced/{unique_stamp()}", len(by))
 
 
 def read_like(frame: DataFrame, path: str) -> DataFrame:
@@ -38,6 +43,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def entries(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The partitions or data files `depth` levels down in a table, as paths relative to it."""
+    names = sorted(name for name in names_in(spark, folder) if not name.startswith(("_", ".")))
+    if depth == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in entries(spark, f"{folder}/{name}", depth - 1)]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = resolve(spark, location)
     return system.exists(path)
@@ -66,6 +79,18 @@ def swap_in(spark: SparkSession, fresh: str, target: str, aside: str) -> None:
         raise
 
 
+def swap_entries(spark: SparkSession, fresh: str, target: str, aside: str, depth: int) -> None:
+    """`swap_in` the `entries` of `fresh` for those of `target`, whose others stay; at depth 0, the whole folder.
+
+    A folder that `target` lacks takes one rename, whatever it holds. Calling this again completes a stopped call.
+    """
+    if depth == 0 or not exists(spark, target):
+        swap_in(spark, fresh, target, aside)
+        return
+    for name in entries(spark, fresh):
+        swap_entries(spark, f"{fresh}/{name}", f"{target}/{name}", f"{aside}/{name}", depth - 1)
+
+
 def swap_all(spark: SparkSession, names: Sequence[str], fresh: str, target: str) -> None:
     """`swap_in` some subfolders of `fresh` for those of `target`, and keep the earlier ones in its `_replaced`.
 

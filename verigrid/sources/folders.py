@@ -1,54 +1,78 @@
 """Parquet folders that jobs change, with Spark's own writers, and that any reader reads as they are.
 
-Those writers are not atomic. So the rows of a change are first staged beside the table, and a note
-says that they are due. A job that finds such a note writes the same rows again before anything else.
-A table that is replaced whole is written beside the old one and then takes its name. A folder has one
-writer at a time.
+Those writers are not atomic. So a change is written beside the table, once and in the table's layout, and a note
+says that it is due. Its files or partitions are then renamed into place. A job that finds such a note finishes the
+renames before anything else. Whatever they replace is kept in `TABLE_replaced`. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verigrid.runtime import broadcast_if_small, materialize_counted
+from verigrid.runtime import broadcast_if_small, write_stage
 from verigrid.sources import files, footers
 
 # Ways to partition a table: each partition column, with the expression that gives it.
 BY_OBSERVED_MONTH = {"obs_month": "trunc(obs_date, 'month')"}
+BY_OBSERVED_WEEK = {"obs_week": "trunc(obs_date, 'week')"}
+BY_OBSERVED_DAY = {"obs_date": "obs_date"}
 BY_FORECAST_DATE = {"forecast_date": "forecast_date"}
 BY_RUN_DATE = {"run_date": "date(run_datetime)"}
 BY_RUN_MONTH = {"run_month": "trunc(run_datetime, 'month')"}
 
+# What Spark writes for a null in the name of a partition.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def by_observed(period: str) -> Mapping[str, str]:
+    """Partitions of a `day`, `week` or `month`. A late report rewrites its partition, so large networks want days."""
+    choices = {"day": BY_OBSERVED_DAY, "week": BY_OBSERVED_WEEK, "month": BY_OBSERVED_MONTH}
+    if period not in choices:
+        raise ValueError(f"unknown period {period}; choose from {', '.join(choices)}")
+    return choices[period]
 
-class _Staging:
-    """The rows last staged for a table, and the note of what is due and of the job's progress."""
 
-    def __init__(self, spark: SparkSession, table_path: str, write: Callable[[DataFrame, str, bool], None]):
-        self.spark, self.write = spark, write
-        self.rows_path, self.note_path = (f"{table_path}_staging/{name}" for name in ("rows", "note.json"))
+class _Staging:
+    """The folder in which a table's changes are prepared, with the note of what is due and of the job's progress."""
 
-    def rows(self) -> DataFrame:
-        return files.strict_reader(self.spark).parquet(self.rows_path)
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark, self.table_path, self.folder = spark, table_path, f"{table_path}_staging"
+        self.changes_path, self.note_path = f"{self.folder}/changes", f"{self.folder}/note.json"
 
     def settled_note(self) -> dict[str, Any]:
-        """The note, empty if there is none, after finishing the write that it says is due."""
-        if not files.is_file(self.spark, self.note_path):
+        """The note, empty if there is none, after finishing the renames that it says are due."""
+        spark = self.spark
+        if not files.is_file(spark, self.note_path):
             return {}
-        note = json.loads(files.read_marker(self.spark, self.note_path))
-        if mode := note.pop("due", None):
-            self.write(self.rows(), mode, True)
-            files.write_marker(self.spark, self.note_path, json.dumps(note))
+        note = json.loads(files.read_marker(spark, self.note_path))
+        if due := note.pop("due", None):
+            fresh, aside = f"{self.folder}/{due['stamp']}", f"{self.table_path}_replaced/{due['stamp']}"
+            if files.exists(spark, f"{fresh}/table"):
+                files.swap_entries(spark, f"{fresh}/table", self.table_path, aside, due["depth"])
+            if files.exists(spark, f"{fresh}/changes"):
+                files.swap_in(spark, f"{fresh}/changes", self.changes_path, f"{aside}/_changes")
+            files.write_marker(spark, self.note_path, json.dumps(note))
         return note
 
-    def apply(self, frame: DataFrame, mode: str, **note: Any) -> None:
+    @contextmanager
+    def change(self, depth: int, note: Mapping[str, Any]) -> Iterator[str]:
+        """A new folder. The entries `depth` levels down in its `table` then take their places in the table.
+
+        Its `changes`, if any, become those at `changes_path`. If the block fails, nothing has changed.
+        """
+        spark, stamp = self.spark, files.unique_stamp()
+        with files.scratch_folder(spark, self.folder) as attempt:
+            yield attempt
+            files.rename(spark, attempt, f"{self.folder}/{stamp}")
+        files.write_marker(spark, self.note_path, json.dumps({**note, "due": {"stamp": stamp, "depth": depth}}))
         self.settled_note()
-        frame.write.mode("overwrite").parquet(self.rows_path)
-        files.write_marker(self.spark, self.note_path, json.dumps({**note, "due": mode}))
-        self.write(files.read_like(frame, self.rows_path), mode, False)
-        files.write_marker(self.spark, self.note_path, json.dumps(note))
+        system, emptied = files.resolve(spark, f"{self.folder}/{stamp}")
+        system.delete(emptied, True)
 
 
 class FolderTable:
@@ -56,15 +80,11 @@ class FolderTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._staging = _Staging(spark, self.path, self._write)
+        self._staging = _Staging(spark, self.path)
 
     def recover(self) -> None:
-        """Finish the append or the change of names that a stopped job left half done."""
-        if stamp := self._staging.settled_note().get("replacement"):
-            fresh = f"{self.path}_staging/{stamp}"
-            if files.exists(self.spark, fresh):
-                files.swap_in(self.spark, fresh, self.path, f"{self.path}_replaced/{stamp}")
-            files.write_marker(self.spark, self._staging.note_path, "{}")
+        """Finish the renames that a stopped job left half done."""
+        self._staging.settled_note()
 
     def exists(self) -> bool:
         self.recover()
@@ -80,14 +100,10 @@ class FolderTable:
         return footers.maximum(self.spark, self.path, column)
 
     def append(self, frame: DataFrame) -> None:
-        """Add rows that the table does not have yet, as a load's stamp ensures."""
-        self.recover()
-        self._staging.apply(frame, "append")
-
-    def append_unstaged(self, frame: DataFrame, partly_there: bool) -> None:
-        """`append` for a stream, which offers the same rows again after a stop and so needs no copy."""
-        self.recover()
-        self._write(frame, "append", partly_there or bool(files.matching(self.spark, f"{self.path}/_temporary")))
+        """Add rows as new files. Neither this nor the recovery from a stop opens a file that the table has."""
+        by = self._partition_columns()
+        with self._staging.change(len(by) + 1, {}) as folder:
+            frame.write.parquet(f"{folder}/table", partitionBy=by)
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Make `frame`, which may read this table, its whole contents. Returns it as stored.
@@ -95,41 +111,30 @@ class FolderTable:
         Readers get the earlier rows until all new ones are written, whatever fails. The earlier files are then
         kept in `TABLE_replaced`, from where a mistaken change can be undone.
         """
-        self.recover()
-        stamp, staging = files.unique_stamp(), f"{self.path}_staging"
-        with files.scratch_folder(self.spark, staging) as attempt:
-            frame.write.parquet(attempt, partitionBy=self._partition_columns())
-            files.rename(self.spark, attempt, f"{staging}/{stamp}")
-        files.write_marker(self.spark, self._staging.note_path, json.dumps({"replacement": stamp}))
-        self.recover()
+        by = self._partition_columns()
+        with self._staging.change(0, {}) as folder:
+            frame.write.parquet(f"{folder}/table", partitionBy=by)
         return files.read_like(frame, self.path)
 
     def _partition_columns(self) -> list[str]:
+        self.recover()
         folder, names = self.path, []
         while found := files.matching(self.spark, f"{folder}/[^_.]*=*"):
             folder = found[0]
             names.append(folder.rpartition("/")[2].partition("=")[0])
         return names
 
-    def _write(self, rows: DataFrame, mode: str, again: bool) -> None:
-        by = self._partition_columns()
-        if again and mode == "append":
-            # An empty append settles whatever the stopped one left in Spark's temporary folder.
-            rows.limit(0).write.parquet(self.path, mode, by)
-            rows = rows.exceptAll(files.read_like(rows, self.path))
-        rows.write.parquet(self.path, mode, by)
-
 
 class KeyedTable:
     """A table whose rows are inserted or replaced by `key`.
 
-    The `partitions` follow from the key. A change opens and rewrites only those that it touches.
+    The `partitions` follow from the key, and a table keeps those that it was first written with. A change lists,
+    opens and rewrites only those that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partitions: Mapping[str, str]):
         self.spark, self.path, self.key = spark, str(path).rstrip("/"), list(key)
-        self.partitions = {name: F.expr(expression) for name, expression in partitions.items()}
-        self._staging = _Staging(spark, self.path, self._write)
+        self._first_partitions, self._staging = dict(partitions), _Staging(spark, self.path)
 
     def notes(self) -> dict[str, Any]:
         """What the last change recorded about the job's progress; empty before the first."""
@@ -143,12 +148,10 @@ class KeyedTable:
         note = self.notes()
         if not note:
             raise FileNotFoundError(f"no table at {self.path}")
-        stored = files.strict_reader(self.spark).schema(note["schema"]).parquet(self.path)
-        if touched_by is not None and self.partitions:
-            # The calendar bounds the partitions.
-            (touched,) = touched_by.agg(F.collect_set(F.concat_ws("/", *self.partitions.values()))).first()
-            stored = stored.where(F.concat_ws("/", *self.partitions).isin(touched))
-        return stored.select(note["columns"])
+        is_whole = touched_by is None or not note["partitions"]
+        folders = [self.path] if is_whole else self._folders_of(touched_by, note["partitions"])
+        reader = files.strict_reader(self.spark).schema(note["schema"]).option("basePath", self.path)
+        return reader.parquet(*folders).select(note["columns"])
 
     def matching(self, changes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The rows that agree with one of the materialized `changes`, by default `on` the key."""
@@ -156,22 +159,33 @@ class KeyedTable:
         return self.read(changes).join(broadcast_if_small(changes.select(on), changes.count()), on, "left_semi")
 
     def merge(self, changes: DataFrame, **notes: Any) -> DataFrame:
-        """Insert or replace rows, and record `notes` with them. Returns these rows as stored."""
-        columns, rows = changes.columns, changes.withColumn("is_change", F.lit(True))
-        if self.exists():
-            rows, n_rows = materialize_counted(rows)
-            kept = self.read(rows).join(broadcast_if_small(rows.select(self.key), n_rows), self.key, "left_anti")
-            rows = rows.unionByName(kept.withColumn("is_change", F.lit(False)))
-        rows = rows.withColumns(self.partitions)
-        schema = rows.drop("is_change").schema.toNullable().toDDL()
-        self._staging.apply(rows, "overwrite", schema=schema, columns=columns, **notes)
+        """Insert or replace rows, and record `notes` with them. Returns these rows as stored.
+
+        Readers get the earlier rows until all touched partitions are written, whatever fails.
+        """
+        earlier = self.notes()
+        partitions = earlier.get("partitions", self._first_partitions)
+        by = {name: F.expr(expression) for name, expression in partitions.items()}
+        schema = changes.withColumns(by).schema.toNullable().toDDL()
+        layout = {"schema": schema, "columns": changes.columns, "partitions": partitions}
+        with self._staging.change(len(by), notes | layout) as folder:
+            write_stage(changes, f"{folder}/changes")
+            rows = files.read_like(changes, f"{folder}/changes")
+            if earlier:
+                changed = broadcast_if_small(rows.select(self.key), rows.count())
+                rows = rows.unionByName(self.read(rows).join(changed, self.key, "left_anti"))
+            rows.withColumns(by).hint("rebalance", *by).write.parquet(f"{folder}/table", partitionBy=list(by))
         return self.last_changes()
 
     def last_changes(self) -> DataFrame:
         """The rows that the last `merge` was given."""
-        columns = self.notes()["columns"]
-        return self._staging.rows().where("is_change").select(columns)
+        note = self.notes()
+        stored = files.strict_reader(self.spark).schema(note["schema"]).parquet(self._staging.changes_path)
+        return stored.select(note["columns"])
 
-    def _write(self, rows: DataFrame, mode: str, again: bool) -> None:
-        by = list(self.partitions)
-        files.replace_partitions(rows.drop("is_change").hint("rebalance", *by), self.path, by)
+    def _folders_of(self, rows: DataFrame, partitions: Mapping[str, str]) -> list[str]:
+        """The stored partitions that some rows would fall into. The calendar bounds their number."""
+        levels = [F.expr(f"'{name}=' || nvl(string({of}), '{_NULL_PARTITION}')") for name, of in partitions.items()]
+        touched = set(rows.agg(F.collect_set(F.concat_ws("/", *levels))).first()[0])
+        stored = files.entries(self.spark, self.path, len(levels))
+        return [f"{self.path}/{name}" for name in stored if unquote(name) in touched]

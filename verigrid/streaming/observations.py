@@ -10,7 +10,7 @@ from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.replication import FIRST_MARK
 from verigrid.plans.workspace import Inputs, Outputs
 from verigrid.sources import schemas
-from verigrid.sources.folders import BY_OBSERVED_MONTH, KeyedTable
+from verigrid.sources.folders import KeyedTable, by_observed
 from verigrid.sources.locations import DataSource, Location, Table, open_table
 from verigrid.streaming.arrivals import (
     FILES_PER_BATCH,
@@ -50,9 +50,7 @@ def replicate_observations_stream(
     def append(batch: DataFrame, _: int) -> None:
         # Only the first batch after a start can be one that Spark replays.
         is_replay = next(n_batches) == 0 and _has_stamp(replica, batch)
-        if not target:
-            replica.append_unstaged(batch, is_replay)
-        elif not is_replay:
+        if not is_replay:
             replica.append(batch)
 
     drain(stamped.writeStream.foreachBatch(append), f"{path}_checkpoint")
@@ -73,9 +71,13 @@ def stream_obs_daily(
     *,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    period: str = "month",
 ) -> DataFrame:
-    """Keep the table `obs_daily` current; a late report updates its day however old that is."""
-    days = Outputs(spark, output).keyed("obs_daily", STATION_DAY, BY_OBSERVED_MONTH)
+    """Keep the table `obs_daily` current; a late report updates its day however old that is.
+
+    A new table gets a partition for each `period`: a day, a week or a month.
+    """
+    days = Outputs(spark, output).keyed("obs_daily", STATION_DAY, by_observed(period))
     reports = read_arrivals(spark, data, schemas.REPORTS, files_per_batch)
     return for_each_batch(reports, lambda batch, batch_id: merge_days(days, batch, batch_id), days)
 
