@@ -95,3 +95,19 @@ def test_only_the_tampered_documents_of_a_whole_table_fail(spark, tiny_data):
         expected.append((row[0], leaf(row), subroot, root, digest(map("".join, proof)), folded, is_intact))
     assert rows(queries.verified_manifest(spark, tiny_data)) == sorted(expected)
     assert {row[-1] for row in expected} == {True, False}
+
+
+def test_rows_dropped_or_doubled_in_the_manifest_too_are_found_by_its_root(spark):
+    docs = spark.range(7).selectExpr("id AS doc_id", "nullif(string(id % 3), '0') AS source", "'text ' || id AS text")
+    fields = docs.columns
+    manifest = merkle.build_manifest(docs, fields)
+    root = manifest.first().root
+    assert merkle.is_whole(manifest, root)
+    for alter in (
+        lambda frame: frame.where("doc_id <> 4"),
+        lambda frame: frame.where("source IS NOT NULL"),
+        lambda frame: frame.union(frame.where("doc_id = 6")),
+        lambda frame: frame.limit(0),
+    ):
+        assert merkle.audit(alter(manifest), alter(docs), root, fields).where("status <> 'intact'").isEmpty()
+        assert not merkle.is_whole(alter(manifest), root)

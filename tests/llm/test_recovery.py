@@ -3,12 +3,13 @@
 import threading
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.samples import documents, edited, prose
-from verigrid.llm import collocations, jaccard, lines, merkle, packing, repeats, sharding
+from verigrid.llm import collocations, embedding_dedup, jaccard, lines, merkle, packing, repeats, sharding
 
 
 @contextmanager
@@ -54,3 +55,13 @@ def test_results_outlast_lost_shuffle_output(spark, operator):
     expected = rows(operator(docs))
     with losing_shuffle_output(spark):
         assert rows(operator(docs)) == expected
+
+
+def test_embedding_groups_outlast_lost_shuffle_output(spark):
+    random = np.random.default_rng(0)
+    vectors = np.tile(random.normal(size=(20, 32)), (3, 1)) + random.normal(0, 0.01, (60, 32))
+    labelled = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    embeddings = spark.createDataFrame(labelled, "vec_id long, embedding array<double>, label int")
+    with losing_shuffle_output(spark):
+        groups = rows(embedding_dedup.near_duplicate_vectors(embeddings))
+    assert groups == [(number, 2, number % 20, number < 20) for number in range(60)]

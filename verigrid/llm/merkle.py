@@ -81,7 +81,8 @@ def audit(manifest: DataFrame, docs: DataFrame, root: str, fields: Sequence[str]
     """Hold a dataset to a stored manifest and a trusted `root`. Returns each `doc_id`, null too, with a `status`.
 
     It is `forged` if the manifest's own entry does not lead to the root, `added` or `missing` if only one side has
-    the id, `changed` if the rows with that id differ in content or number, and otherwise `intact`.
+    the id, `changed` if the rows with that id differ in content or number, and otherwise `intact`. A row that was
+    dropped or doubled in the manifest as well is found only by `is_whole`.
     """
     is_forged = ~folded_root(F.col("leaf"), F.col("proof")).eqNullSafe(root)
     listed = manifest.select("doc_id", "leaf", F.lit(1).alias("listed"), is_forged.alias("forged"))
@@ -98,6 +99,17 @@ def audit(manifest: DataFrame, docs: DataFrame, root: str, fields: Sequence[str]
     return copies.groupBy("doc_id").agg(status.alias("status"))
 
 
+@releasing_stages
+def is_whole(manifest: DataFrame, root: str, fanout: int = FANOUT) -> bool:
+    """Whether a manifest lists all leaves of a trusted `root`, and each only as often as the tree has it.
+
+    A proof shows that its row belongs to the tree, not that the other rows are still there. So the tree is built
+    again from the listed leaves, which needs no text. An empty manifest has no root and is never whole.
+    """
+    rebuilt = with_proofs(manifest.select("doc_id", "source", "leaf"), fanout).select("root").first()
+    return rebuilt is not None and rebuilt.root == root
+
+
 def _numbered(rows: DataFrame, tree: Column, digest: str, *order: Column) -> DataFrame:
     """Make each `row` a node with a `digest` and a `place` among the `n_places` of its `tree`."""
     keys = {f"order_{n}": key for n, key in enumerate((*order, F.col(digest), F.monotonically_increasing_id()))}
