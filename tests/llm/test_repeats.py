@@ -81,3 +81,31 @@ def test_suffix_sort_detects_collisions_and_sorts_again(monkeypatch):
         assert order[start:end].tolist() == sorted(range(start, end), key=lambda row: suffixes[row].tobytes())
         agree = suffixes[order[start + 1 : end]] == suffixes[order[start : end - 1]]
         assert shared[start:end].tolist() == [0, *agree.cumprod(axis=1).sum(axis=1)]
+
+
+def test_copies_of_a_suffix_add_no_comparisons(monkeypatch):
+    extension, compared = suffix_sort._common_extension, []
+
+    def counting(hashes, a, b):
+        compared.append(len(a))
+        return extension(hashes, a, b)
+
+    monkeypatch.setattr(suffix_sort, "_common_extension", counting)
+    suffixes = np.tile(np.array([[2, 1], [1, 5], [2, 0]], np.uint8), (5000, 1))
+    order, shared = suffix_sort.sort_suffixes(suffixes, np.array([0, 15_000]))
+    assert order.tolist() == [*range(1, 15_000, 3), *range(2, 15_000, 3), *range(0, 15_000, 3)]
+    assert shared.tolist() == [length for first in (0, 0, 1) for length in [first] + [2] * 4999]
+    assert sum(compared) < 10
+
+
+def test_a_task_takes_several_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 500)
+    grouped, dealt = repeats.evenly_grouped, []
+
+    def noting(frame, part, n_tasks):
+        dealt.append(frame.agg({part: "max"}).first()[0] / n_tasks)
+        return grouped(frame, part, n_tasks)
+
+    monkeypatch.setattr(repeats, "evenly_grouped", noting)
+    assert rows(repeats.remove_repeats(documents(spark, passages()))) == brute_force(passages(), 100)
+    assert dealt[0] > 4

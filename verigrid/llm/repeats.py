@@ -32,6 +32,10 @@ MIN_LENGTH = 100
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 4 << 20
 
+# A shuffle has a piece for every two tasks on its sides. With a task for each bucket, a large corpus would be fetched
+# in millions of pieces of a few kilobytes.
+BUCKETS_PER_TASK = 8
+
 _PIECE_BYTES = 1 << 16
 _CONTEXTS = "fingerprint long, key long, start long, end long, anchor long, context binary, crowded boolean"
 _SPANS = "key long, start long, end long"
@@ -91,7 +95,9 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     )
     n_buckets = n_parts(measured["n_bytes"], BUCKET_BYTES)
     bucket = F.pmod(F.xxhash64("fingerprint"), n_buckets).cast("int")
-    buckets = evenly_grouped(contexts.where(F.isnotnull("context")).withColumn("bucket", bucket), "bucket", n_buckets)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_parts(n_buckets, BUCKETS_PER_TASK), min(n_buckets, 2 * cores))
+    buckets = evenly_grouped(contexts.where(F.isnotnull("context")).withColumn("bucket", bucket), "bucket", n_tasks)
     settled = contexts.where(F.isnull("context")).select("key", "start", "end")
     return buckets.applyInArrow(repeats_in, _SPANS).union(settled)
 

@@ -15,7 +15,20 @@ def sort_suffixes(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray,
     Returns the order, and for each place in it the length of the prefix shared with the row before,
     which is 0 at the start of a group. Both are checked against the bytes. If a hash collision has
     spoilt either, the sort is repeated with another base, so the result is always exact.
+
+    Equal rows of a group are merged as one and keep their order, so a much repeated passage adds no comparisons.
     """
+    rows = arrays.binary(suffixes.ravel(), np.arange(len(suffixes) + 1) * suffixes.shape[1])
+    kinds = arrays.owners(groups) << 32 | rows.dictionary_encode().indices.to_numpy()
+    kinds, distinct, kind = np.unique(kinds, return_index=True, return_inverse=True)
+    in_order, common = _sort_distinct(suffixes[distinct], np.searchsorted(kinds >> 32, np.arange(len(groups))))
+    rank = np.argsort(in_order)[kind]
+    order, shared = np.argsort(rank, kind="stable"), np.full(len(suffixes), suffixes.shape[1])
+    shared[arrays.run_starts(rank[order])] = common
+    return order, shared
+
+
+def _sort_distinct(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inner = np.ones(len(suffixes), bool)
     inner[groups[:-1]] = False
     places = np.flatnonzero(inner)
