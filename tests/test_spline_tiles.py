@@ -80,3 +80,13 @@ def test_surfaces_that_are_needed_far_from_their_stations_stay_exact(spark, monk
     monkeypatch.setattr(splines, "solve_iteratively", refuse)
     with pytest.raises(LookupError, match=r"^\[\('hole',\)\]$"):
         Splines.fit(whole_too, ["variable"], ["value"], exact_stations=0, untiled=lambda: found)
+
+
+def test_tiles_predict_held_out_stations_under_any_damping(spark, without_iteration):
+    points, dampings = network(3000), F.explode(F.lit([1e-9, 1e-3, 1.0]))
+    known, held_out = (spark.createDataFrame(own).withColumn("own", dampings) for own in (points[500:], points[:500]))
+    fitted = Splines.fit(known, ["own"], ["value"], damping=F.col("own"), exact_stations=0)
+    predicted = fitted.at_stations(held_out).toPandas()
+    assert len(predicted) == 1500
+    for damping, own in predicted.groupby("own"):
+        assert share_missed(points[500:], own[XY].values, own.value_fit, damping) < 0.05
