@@ -7,6 +7,7 @@ from tests import brute_force, samples
 from tests.compare import rows
 from verigrid.operators import spline_system, spline_tiles, splines
 from verigrid.operators.splines import Splines
+from verigrid.plans import surfaces
 
 XY = ["x", "y"]
 
@@ -90,3 +91,14 @@ def test_tiles_predict_held_out_stations_under_any_damping(spark, without_iterat
     assert len(predicted) == 1500
     for damping, own in predicted.groupby("own"):
         assert share_missed(points[500:], own[XY].values, own.value_fit, damping) < 0.05
+
+
+def test_a_backfill_never_iterates(spark, odd_data, monkeypatch, without_iteration):
+    def backfilled():
+        result = surfaces.backfill_error_surfaces(spark, odd_data, last_run=samples.RUN, grid=samples.GRID, stride=2)
+        return result.toPandas().sort_values(["model", "run_datetime", "variable", "iy", "ix"], ignore_index=True)
+
+    exact = backfilled()
+    monkeypatch.setattr(splines, "BLOCK_STATIONS", 16)
+    assert exact.n_stations.max() > 16
+    pd.testing.assert_frame_equal(backfilled(), exact, atol=0.01)
