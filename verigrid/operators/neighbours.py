@@ -4,16 +4,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.geodesy import chord_to_metres, metres_to_chord, segment_distance
 from verigrid.functions.values import clamp, steady
 from verigrid.operators import octree
+from verigrid.operators.districts import District, compare_neighbours, count_and_median
 from verigrid.operators.grid import Grid
 from verigrid.operators.proximity import PointIndex, Ties
 from verigrid.operators.regions import edges
-from verigrid.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_counted, spread
+from verigrid.runtime import broadcast_if_small, materialize, materialize_counted
 
 # Borders are searched in pieces of at most this length, on a plane of this half-width.
 _PIECE_DEGREES = 0.125
@@ -29,7 +31,9 @@ _BLOCK_MIDDLE = (_BLOCK_NODES - 1) / 2
 _BLOCKS = {"ix": "block_x", "iy": "block_y"}
 
 _POSITION = ("longitude", "latitude")
-_DATE_SALTS = 32
+
+# More than `steady` can add to a departure.
+_ROUNDING = 1e-5
 
 
 def station_neighbours(positions: DataFrame, k: int) -> DataFrame:
@@ -121,35 +125,15 @@ def neighbour_outliers(
     days: DataFrame, positions: DataFrame, *, k: int, least_neighbours: int, tolerance: float
 ) -> DataFrame:
     """Station days whose maximum departs by over `tolerance` from the median of their neighbours."""
-    itself = positions.select("station", F.lit(0).alias("place"), F.col("station").alias("neighbour"))
-    links, n_links = materialize_counted(
-        station_neighbours(positions, k).drop("distance_m").unionByName(itself)
-    )
-    readings = days.select(F.col("station").alias("neighbour"), "obs_date", "tmax")
-    if fits_broadcast(n_links):
-        # With few stations a date is a small group, and readings fan out only after the shuffle.
-        heard = spread(readings, "obs_date").join(F.broadcast(links), "neighbour")
-    else:
-        # One station can be the neighbour of a whole town, so its dates are dealt out by a salt.
-        salted = links.withColumn("salt", F.explode(F.lit(list(range(_DATE_SALTS)))))
-        heard = readings.withColumn("salt", F.pmod(F.unix_date("obs_date"), _DATE_SALTS)).join(
-            salted.hint("merge"), ["neighbour", "salt"]
-        )
-    own, *others = (F.max(F.when(F.col("place") == place, F.col("tmax"))) for place in range(k + 1))
-    gathered = heard.groupBy("station", "obs_date").agg(
-        own.alias("tmax"),
-        F.count_if(F.col("place") > 0).cast("int").alias("n_neighbours"),
-        F.sort_array(F.array(*others), asc=False).alias("others"),
-    )
-    n_neighbours = F.col("n_neighbours")
-    middle = (F.get("others", F.shiftright(count, 1)) for count in (n_neighbours - 1, n_neighbours))
-    return (
-        gathered.where(n_neighbours >= least_neighbours)
-        .withColumn("neighbour_tmax", sum(middle) / 2)
-        .withColumn("departure", F.col("tmax") - F.col("neighbour_tmax"))
-        .where(steady(F.abs("departure")) > tolerance)
-        .drop("others")
-    )
+
+    def departing(district: District) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        tmax, (count, median) = district.own["tmax"], count_and_median(district.nearby["tmax"])
+        may_depart = (count >= least_neighbours) & (np.abs(tmax - median) > tolerance - _ROUNDING)
+        return may_depart, {"tmax": tmax, "n_neighbours": count, "neighbour_tmax": median, "departure": tmax - median}
+
+    columns = "tmax double, n_neighbours int, neighbour_tmax double, departure double"
+    found = compare_neighbours(days, positions, station_neighbours(positions, k), ["tmax"], departing, columns)
+    return found.where(steady(F.abs("departure")) > tolerance)
 
 
 def nearest_region(positions: DataFrame, regions: DataFrame) -> DataFrame:
