@@ -5,7 +5,7 @@ import pytest
 from tests import brute_force
 from tests.compare import defined, rows
 from tests.samples import GRID, RUN
-from verigrid.operators import interpolation
+from verigrid.operators import interpolation, variogram
 from verigrid.operators.neighbours import node_neighbours
 from verigrid.operators.variogram import empirical_variogram, fit_variogram
 from verigrid.plans.surfaces import surface_uncertainty
@@ -40,6 +40,20 @@ def test_variogram_classes_equal_a_count_of_all_pairs(spark, random_field):
         assert own.distance_m == pytest.approx(np.sqrt((distances[inside] ** 2).mean()), rel=1e-3)
 
 
+def test_variogram_blocks_meet_once_and_stations_at_one_site_are_no_distance_apart(spark, monkeypatch):
+    monkeypatch.setattr(variogram, "BLOCK_STATIONS", (300, 300))
+    random = np.random.default_rng(5)
+    places = random.uniform([-180, -90], [180, 90], (800, 2)).repeat([400] + [1] * 749 + [2] * 50, axis=0)
+    errors, upper = random.normal(size=len(places)), np.triu_indices(len(places), 1)
+    stations = pd.DataFrame(places, columns=["longitude", "latitude"]).assign(error=errors, model="GFS")
+    distances, squares = brute_force.metres_between(places, places)[upper], (errors[:, None] - errors)[upper] ** 2
+    classes = empirical_variogram(spark.createDataFrame(stations), ["model"]).collect()
+    assert sum(own.n_pairs for own in classes) == len(distances) and min(own.distance_m for own in classes) == 0
+    for own in classes:
+        inside = (own.from_m <= distances) & (distances < own.until_m)
+        assert own.n_pairs == inside.sum() and own.semivariance == pytest.approx(squares[inside].mean() / 2)
+
+
 def test_two_standard_errors_cover_most_held_out_stations(spark, small_data):
     field, points = ["model", "variable"], defined("mercator_support_points", small_data).to_pandas()
     points = points[(points.run_datetime == RUN) & (points.horizon == 5)].eval("error = forecast - observed")

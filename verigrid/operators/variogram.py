@@ -1,15 +1,16 @@
 """How much the errors of two stations differ with their distance, and a model of that."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.functions.geodesy import chord_to_metres
-from verigrid.functions.values import square, weighted_mean
-from verigrid.operators import octree
-from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, materialize_measured
+from verigrid.functions.geodesy import EARTH_RADIUS_M, chord_to_metres
+from verigrid.functions.values import clamp, weighted_mean
+from verigrid.operators import octree, station_tree
+from verigrid.operators.arrow import map_groups, records, side_by_side
 
 # Class 0 ends at this distance, and each further class at twice that of the one before.
 FIRST_CLASS_M = 1000.0
@@ -17,10 +18,12 @@ FIRST_CLASS_M = 1000.0
 # Ranges that a variogram may take: 10 km to 2,560 km in steps of about 19%.
 _CANDIDATE_RANGES_M = [10_000 * 2 ** (step / 4) for step in range(33)]
 
-# A cell's parts are the cells so many levels down or, if it has no more sites than this, those.
-_DESCENT = 2
-_LEAF_SITES = 32
-_LAST_LEVEL = 30
+# The stations are cut into this many blocks, unless those would have fewer or more stations than this.
+_BLOCKS = 16
+BLOCK_STATIONS = (1024, 262_144)
+
+# Within a task, so many stations meet so many others at a time.
+_LEAF_STATIONS, _MET_STATIONS = 256, 256
 
 _SUMS = ("n_pairs", "squared_chords", "squared_differences")
 
@@ -29,27 +32,28 @@ def empirical_variogram(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Half the mean squared difference of `error` between stations, by class of great-circle distance.
 
     Every pair of stations counts, in its true class from `from_m` up to `until_m`; `distance_m` is the
-    class's root-mean-square distance. Two cells whose boxes put all their pairs in one class are
-    counted from their means and variances (Gray and Moore 2001). Only pairs of cells that straddle the
-    edge of a class are split, so a crowd costs little more than one station.
+    class's root-mean-square distance. Every two blocks of nearby stations meet in a task, which returns only its
+    sums by class, so pairs never become rows. Stations that are in one class for all of a leaf are counted from their
+    moments (Gray and Moore 2001). Only those along the edge of a class are measured one by one.
     """
-    parts = broadcast_if_small(*materialize_counted(_tree(points, by)))
-    one, other = (parts.select(*by, F.col("parent").alias(side), F.col("part").alias(f"{side}_part")) for side in "ab")
-    boxes = [f"{side}_part.{corner}" for side in "ab" for corner in ("low", "high")]
-    nearest, farthest = (_class_of(reach(*boxes)) for reach in (octree.least_distance, octree.greatest_distance))
-    straddling = parts.where("parent = 0").selectExpr(*by, "parent AS a", "parent AS b")
-    settled = []
-    while True:
-        pairs = straddling.join(one, [*by, "a"]).join(other, [*by, "b"]).where("a <> b OR a_part.id <= b_part.id")
-        open_ends = (F.when(nearest != farthest, F.col(f"{side}_part.id")).alias(side) for side in "ab")
-        groups = pairs.groupBy(*by, nearest.alias("distance_class"), *open_ends)
-        pairs, found = materialize_measured(groups.agg(*_sums_over_pairs()), n_straddling=F.count("a"))
-        settled.append(pairs.where(F.isnull("a")))
-        if not found["n_straddling"]:
-            break
-        straddling = pairs.where(F.isnotnull("a")).select(*by, "a", "b")
-
-    classes = reduce(DataFrame.union, settled).groupBy(*by, "distance_class")
+
+    def sum_pairs(blocks: pa.Table) -> dict[str, np.ndarray]:
+        one, *others = (side_by_side(block, values) for block in records(blocks.sort_by("block")))
+        sums = _class_sums(one, others[0] if others else one, edges)
+        if not others:
+            sums[0, 0] -= len(one)
+            sums /= 2
+        return {"distance_class": np.arange(len(sums)), **dict(zip(_SUMS, sums.T))}
+
+    edges, values, station = _squared_edges(), [*"xyz", "error"], ["longitude", "latitude", "error"]
+    placed = octree.on_globe(station_tree.along_globe(points.select(*by, *station), by, station))
+    size = clamp(F.ceil(F.col("n_places") / _BLOCKS), *BLOCK_STATIONS)
+    numbers = {"block": F.floor(F.col("place") / size), "last_block": F.floor((F.col("n_places") - 1) / size)}
+    blocks = station_tree.packed(placed.select("*", "point.*").withColumns(numbers), [*by, *numbers], values)
+    meetings = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), "last_block")))
+    meetings = meetings.withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
+    columns = "distance_class int, n_pairs long, squared_chords double, squared_differences double"
+    classes = map_groups(meetings, [*by, "a", "b"], sum_pairs, columns).groupBy(*by, "distance_class")
     until_m = FIRST_CLASS_M * F.pow(F.lit(2), "distance_class")
     return (
         classes.agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -88,41 +92,42 @@ def fit_variogram(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     return candidates.groupBy(*by).agg(*(best[name].alias(name) for name in ("nugget", "sill", "range_m")))
 
 
-def _tree(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each cell or site as a `part` of its `parent`. The root's parent is 0, and a site is its own part too."""
-    stations = octree.on_globe(points).select(*by, "point", "error")
-    levels = octree.with_cells(stations.drop("error").distinct(), range(0, _LAST_LEVEL, _DESCENT))
-    large = levels.groupBy(*by, "cell").count().where(F.col("count") > _LEAF_SITES)
-    split = levels.join(broadcast_if_small(*materialize_counted(large)), [*by, "cell"], "left_semi")
-    leaves = materialize(split.groupBy(*by, "point").agg((F.max("level") + _DESCENT).alias("leaf_level")))
-
-    down = F.sequence(F.lit(0), F.zeroifnull("leaf_level"), F.lit(_DESCENT))
-    cells = F.transform(down, lambda level: octree.cell_of("point", level))
-    path = F.concat(F.array(F.lit(0)), cells, F.array_repeat(F.xxhash64("point"), 2))
-    steps = F.expr("inline(arrays_zip(path, slice(path, 2, size(path))))").alias("parent", "id")
-    placed = stations.join(leaves, [*by, "point"], "left").withColumn("path", path).select("*", steps)
-    axes = [f"point.{axis}" for axis in "xyz"]
-    part = F.struct(
-        "id",
-        F.count("*").alias("n"),
-        *(octree.vector(map(over, axes)).alias(name) for name, over in (("low", F.min), ("high", F.max))),
-        octree.vector(map(F.avg, axes)).alias("centre"),
-        sum(map(F.var_pop, axes)).alias("scatter"),
-        F.avg("error").alias("mean"),
-        F.var_pop("error").alias("variance"),
-    )
-    return placed.where(F.isnotnull("id")).groupBy(*by, "parent", "id").agg(part.alias("part")).drop("id")
-
-
-def _class_of(chord: Column) -> Column:
-    return (F.floor(F.log2(F.greatest(chord_to_metres(chord) / FIRST_CLASS_M, F.lit(0.75)))) + 1).cast("int")
-
-
-def _sums_over_pairs() -> list[Column]:
-    """`_SUMS` over the pairs of stations between two parts, or within one."""
-    is_within = F.expr("a_part.id = b_part.id")
-    n_pairs = F.when(is_within, F.expr("a_part.n * (a_part.n - 1) div 2")).otherwise(F.expr("a_part.n * b_part.n"))
-    weight = F.expr("a_part.n * b_part.n") * F.when(is_within, 0.5).otherwise(1.0)
-    chords = square(octree.distance("a_part.centre", "b_part.centre")) + F.expr("a_part.scatter + b_part.scatter")
-    differences = square(F.expr("a_part.mean - b_part.mean")) + F.expr("a_part.variance + b_part.variance")
-    return [F.sum(term).alias(name) for name, term in zip(_SUMS, (n_pairs, weight * chords, weight * differences))]
+def _squared_edges() -> np.ndarray:
+    """The squared chord at which each class ends. The last one reaches around the globe."""
+    angles = FIRST_CLASS_M / EARTH_RADIUS_M * 2.0 ** np.arange(64)
+    return np.append((2 * np.sin(angles[angles < np.pi] / 2)) ** 2, np.inf)
+
+
+def _class_sums(block: np.ndarray, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """`_SUMS` by class, from each station of a block to each of the others. A station is its x, y, z and error."""
+    within = np.zeros((len(edges), 5))
+    for start in range(0, len(block), _LEAF_STATIONS):
+        leaf = block[start : start + _LEAF_STATIONS]
+        centre = (leaf.min(axis=0) + leaf.max(axis=0)) / 2
+        within += _within_edges(leaf - centre, others - centre, edges)
+    n_pairs, x, y, z, differences = np.diff(within, axis=0, prepend=0).clip(0).T
+    return np.column_stack([n_pairs, x + y + z, differences])
+
+
+def _within_edges(leaf: np.ndarray, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each edge, the pairs that are nearer: their number, and their summed squared differences in each column."""
+    own_squares, squares = (np.einsum("ij,ij->i", side[:, :3], side[:, :3]) for side in (leaf, others))
+    radius, distance = np.sqrt(own_squares.max()), np.sqrt(squares)
+    nearest, farthest = (np.searchsorted(edges, (distance + way).clip(0) ** 2, "right") for way in (-radius, radius))
+    moments, sums = np.column_stack([np.ones(len(others)), others, others**2]), np.zeros((len(edges), 5))
+    settled = np.column_stack([np.bincount(farthest, moment, len(edges)) for moment in moments.T]).cumsum(axis=0)
+    left, right = np.c_[-2 * leaf[:, :3], own_squares, np.ones(len(leaf))], np.c_[others[:, :3], moments[:, 0], squares]
+    for place, edge in enumerate(edges):
+        met = np.tile(settled[place], (len(leaf), 1))
+        straddling = np.flatnonzero((nearest <= place) & (place < farthest))
+        for start in range(0, len(straddling), _MET_STATIONS):
+            chosen = straddling[start : start + _MET_STATIONS]
+            is_nearer = left @ right[chosen].T < edge
+            if place:
+                met += is_nearer.astype(float) @ moments[chosen]
+            else:
+                # Moments would cancel to noise between stations at one site.
+                own, other = np.nonzero(is_nearer)
+                sums[place] += [len(own), *((leaf[own] - others[chosen[other]]) ** 2).sum(axis=0)]
+        sums[place] += [met[:, 0].sum(), *(met[:, :1] * leaf**2 - 2 * met[:, 1:5] * leaf + met[:, 5:]).sum(axis=0)]
+    return sums
