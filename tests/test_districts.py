@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from verigrid.operators.imputation import estimate_missing_days
 from verigrid.operators.neighbours import neighbour_outliers, station_neighbours
 
 DAY = ["station", "obs_date"]
@@ -34,3 +35,16 @@ def test_outliers_are_found_by_district_when_nothing_can_be_broadcast(spark, net
     found = found.toPandas().set_index(DAY).sort_index()
     assert len(found) and list(found.index) == list(expected.index)
     np.testing.assert_allclose(found, expected)
+
+
+def test_gaps_are_filled_across_districts(spark, network):
+    days, positions, links, heard = network
+    filled = estimate_missing_days(spark.createDataFrame(days), positions, spark.createDataFrame(links), 6)
+    shared, spans = (heard.tmax_own - heard.tmax).groupby([heard.station, heard.neighbour]), days.groupby("station")
+    is_inside = heard.obs_date.between(*(heard.station.map(spans.obs_date.agg(end)) for end in ("min", "max")))
+    is_used = is_inside & heard.tmax_own.isna() & (shared.transform("count") >= 6)
+    donors = heard.assign(tmax=heard.tmax + shared.transform("mean"))[is_used].groupby(DAY)
+    expected = donors.agg(n=("tmax", "size"), tmax=("tmax", "median"), rain=("precipitation", "median"))
+    filled = filled.toPandas().set_index(DAY).sort_index()
+    assert len(filled) and list(filled.index) == list(expected.index)
+    np.testing.assert_allclose(filled, expected)

@@ -1,58 +1,40 @@
 """Estimating the days that a station lacks from its neighbours, corrected by how they usually differ from it."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verigrid.operators.observations import STATION_DAY
-from verigrid.runtime import broadcast_if_small, materialize_counted
+from verigrid.operators.districts import District, compare_neighbours, count_and_median
 
-# A donor's days are repeated for about this many stations in one task at most.
+# A donor's days are repeated for this many stations at once at most.
 TAKERS_PER_TASK = 200
 
 
-def estimate_missing_days(days: DataFrame, neighbours: DataFrame, least_shared: int) -> DataFrame:
+def estimate_missing_days(days: DataFrame, positions: DataFrame, neighbours: DataFrame, least_shared: int) -> DataFrame:
     """For each date between a station's first and last that it lacks and a donor has: `n_donors` and their medians.
 
     A `neighbour` is a donor if the two share `least_shared` dates. Its maximum is shifted by their mean difference
     on those dates, and its precipitation is taken as it is. Only observed days are ever used.
 
-    Each station meets its neighbours' days in one shuffle. It has no more rows there than a few calendars, and a gap
-    of decades costs nothing, since only the dates that a neighbour has are looked at.
+    Each station meets its neighbours' days in its district. A gap of decades costs nothing, since only the dates that
+    occur there are looked at.
     """
-    offered = _offered(days, neighbours.select("station", "neighbour"))
-    own = days.select(*STATION_DAY, F.col("tmax").alias("own"))
-    station = Window.partitionBy("station")
-    day, donor = (Window.partitionBy("station", name) for name in ("obs_date", "neighbour"))
-    observed_on, difference = F.when(F.isnotnull("own"), F.col("obs_date")), F.expr("own - tmax")
-    is_inside = F.col("obs_date").between(F.min(observed_on).over(station), F.max(observed_on).over(station))
-    return (
-        offered.unionByName(own, allowMissingColumns=True)
-        .withColumn("is_inside", is_inside)
-        .withColumn("own", F.max("own").over(day))
-        .where("is_inside AND neighbour IS NOT NULL")
-        .withColumns({"offset": F.avg(difference).over(donor), "n_shared": F.count(difference).over(donor)})
-        .where(F.isnull("own") & (F.col("n_shared") >= max(least_shared, 1)))
-        .groupBy(*STATION_DAY)
-        .agg(
-            F.count("*").cast("int").alias("n_donors"),
-            F.median(F.expr("tmax + offset")).alias("tmax"),
-            F.median("precipitation").alias("precipitation"),
-        )
-    )
+
+    def estimate(district: District) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        observed, difference = ~np.isnan(district.own["tmax"]), district.own["tmax"] - district.nearby["tmax"]
+        n_shared = np.count_nonzero(~np.isnan(difference), axis=2, keepdims=True)
+        offset = np.nansum(difference, axis=2, keepdims=True) / n_shared.clip(1)
+        is_donor, n_so_far = n_shared >= max(least_shared, 1), observed.cumsum(axis=1)
+        n_donors, tmax = count_and_median(np.where(is_donor, district.nearby["tmax"] + offset, np.nan))
+        _, precipitation = count_and_median(np.where(is_donor, district.nearby["precipitation"], np.nan))
+        is_missing = ~observed & (n_so_far > 0) & (n_so_far < n_so_far[:, -1:])
+        return is_missing & (n_donors > 0), {"n_donors": n_donors, "tmax": tmax, "precipitation": precipitation}
+
+    values, columns = ["tmax", "precipitation"], "n_donors int, tmax double, precipitation double"
+    return compare_neighbours(days, positions, neighbours, values, estimate, columns, TAKERS_PER_TASK)
 
 
 def completed_history(days: DataFrame, estimates: DataFrame) -> DataFrame:
     """Observed and `estimated` days together. An estimate has no minimum and no reports."""
     marked = estimates.withColumns({"estimated": F.lit(True), "n_reports": F.lit(0)})
     return days.withColumn("estimated", F.lit(False)).unionByName(marked, allowMissingColumns=True)
-
-
-def _offered(days: DataFrame, links: DataFrame) -> DataFrame:
-    """Each neighbour's days for each of its stations. One that a crowd shares is sent to it in several copies."""
-    crowds = links.groupBy("neighbour").agg(F.ceil(F.count("*") / TAKERS_PER_TASK).alias("n_copies"))
-    crowds = broadcast_if_small(*materialize_counted(crowds.where("n_copies > 1")))
-    n_copies = F.coalesce("n_copies", F.lit(1))
-    given = days.select(F.col("station").alias("neighbour"), "obs_date", "tmax", "precipitation")
-    given = given.join(crowds, "neighbour", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
-    taken = links.join(crowds, "neighbour", "left").withColumn("copy", F.pmod(F.xxhash64("station"), n_copies))
-    return given.join(taken.hint("merge"), ["neighbour", "copy"]).drop("copy", "n_copies")

@@ -132,7 +132,7 @@ def fill_observation_gaps(
     days, neighbours = together(
         spark, lambda: materialize(inputs.days), lambda: materialize(station_neighbours(inputs.positions, k))
     )
-    history = completed_history(days, estimate_missing_days(days, neighbours, least_shared))
+    history = completed_history(days, estimate_missing_days(days, inputs.positions, neighbours, least_shared))
     (history,) = Outputs(spark, output).publish(completed_daily=history)
     return history.where("estimated").select(*STATION_DAY, "n_donors", "tmax", "precipitation")
 
