@@ -97,3 +97,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forecast_window_bands",
+    ],
+)
+def test_more_rows_make_more_tasks_rather_than_larger_ones(plan_of, monkeypatch, name):
+    def most_tasks(rows_per_task):
+        monkeypatch.setattr(runtime, "ROWS_PER_TASK", rows_per_task)
+        return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION", plan_of(name))))
+
+    assert most_tasks(10) > 5 * most_tasks(100)
