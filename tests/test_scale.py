@@ -103,6 +103,7 @@ def test_a_cluster_must_name_its_shared_folder():
     "name",
     [
         "forecast_window_bands",
+        "adaptive_bias_correction",
     ],
 )
 def test_more_rows_make_more_tasks_rather_than_larger_ones(plan_of, monkeypatch, name):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from verigrid.functions.bands import band
 from verigrid.functions.values import clamp, steady
 from verigrid.operators.scores import LEAD, is_wet
+from verigrid.runtime import spread
 from verigrid.settings import PAIR, WET_DAY_MM
 
 # Classes of forecast rain, in millimetres. The wet-day threshold is one of their bounds.
@@ -22,18 +23,18 @@ _PRIOR_PAIRS = 100
 _SLOPE_PRIOR_PAIRS = 1000
 
 
-def decaying_bias(pairs: DataFrame, weight: float) -> DataFrame:
+def decaying_bias(pairs: DataFrame, weight: float, most_pairs: int = 0) -> DataFrame:
     """Correct each temperature forecast by a decaying average of the errors known before its run.
 
     Per model, station and lead day, each error in turn moves the bias by `weight` toward itself.
     The recurrence is unrolled into running sums over a timeline on which every pair appears twice:
     asking on the date of its run, and teaching at the end of the date that it forecast.
+    `most_pairs`, if known, sizes the tasks that sort the timeline.
     """
     series = ["station", "forecast_day", "model"]
+    known = pairs.where("model_tmax IS NOT NULL AND forecast_day >= 0")
     timeline = (
-        pairs.where("model_tmax IS NOT NULL AND forecast_day >= 0")
-        .select(*PAIR, "forecast_day", "tmax", "model_tmax")
-        .repartition(*series)
+        spread(known.select(*PAIR, "forecast_day", "tmax", "model_tmax"), *series, n_rows=2 * most_pairs)
         .withColumn("teaches", F.explode(F.lit([False, True])))
         .withColumn("day", F.expr("IF(teaches, forecast_date, to_date(run_datetime))"))
     )

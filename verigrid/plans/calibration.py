@@ -20,7 +20,8 @@ def adaptive_bias_correction(
     spark: SparkSession, data: DataSource, *, weight: float = 0.1
 ) -> DataFrame:
     """Correct each temperature forecast by a decaying average of the errors known before its run."""
-    return calibration.decaying_bias(forecast_obs_pairs(spark, data), weight)
+    pairing = Pairing.of(Inputs(spark, data))
+    return calibration.decaying_bias(pairing.pairs(), weight, pairing.n_stations * pairing.axes.n_fields)
 
 
 def tmax_correction_model(
