@@ -104,6 +104,7 @@ def test_a_cluster_must_name_its_shared_folder():
     [
         "forecast_window_bands",
         "adaptive_bias_correction",
+        "forecast_run_audit",
     ],
 )
 def test_more_rows_make_more_tasks_rather_than_larger_ones(plan_of, monkeypatch, name):
