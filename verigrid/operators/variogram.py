@@ -25,6 +25,9 @@ BLOCK_STATIONS = (1024, 262_144)
 # Within a task, so many stations meet so many others at a time.
 _LEAF_STATIONS, _MET_STATIONS = 256, 256
 
+# What is left of squares that cancel is rounding up to this share of them, and counts as zero.
+_ROUNDING = 1e-14
+
 _SUMS = ("n_pairs", "squared_chords", "squared_differences")
 
 
@@ -100,23 +103,27 @@ def _squared_edges() -> np.ndarray:
 
 def _class_sums(block: np.ndarray, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """`_SUMS` by class, from each station of a block to each of the others. A station is its x, y, z and error."""
-    within = np.zeros((len(edges), 5))
+    sums = np.zeros((len(edges), 5))
     for start in range(0, len(block), _LEAF_STATIONS):
         leaf = block[start : start + _LEAF_STATIONS]
-        centre = (leaf.min(axis=0) + leaf.max(axis=0)) / 2
-        within += _within_edges(leaf - centre, others - centre, edges)
-    n_pairs, x, y, z, differences = np.diff(within, axis=0, prepend=0).clip(0).T
+        centre = np.append((leaf.min(axis=0) + leaf.max(axis=0))[:3] / 2, np.median(leaf[:, 3]))
+        sums += _leaf_sums(leaf - centre, others - centre, edges)
+    n_pairs, x, y, z, differences = sums.T
     return np.column_stack([n_pairs, x + y + z, differences])
 
 
-def _within_edges(leaf: np.ndarray, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each edge, the pairs that are nearer: their number, and their summed squared differences in each column."""
+def _leaf_sums(leaf: np.ndarray, others: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """By class, the number of pairs and their summed squared differences in each column.
+
+    A class is what lies within its edge less what lies within the one before.
+    """
     own_squares, squares = (np.einsum("ij,ij->i", side[:, :3], side[:, :3]) for side in (leaf, others))
     radius, distance = np.sqrt(own_squares.max()), np.sqrt(squares)
     nearest, farthest = (np.searchsorted(edges, (distance + way).clip(0) ** 2, "right") for way in (-radius, radius))
     moments, sums = np.column_stack([np.ones(len(others)), others, others**2]), np.zeros((len(edges), 5))
     settled = np.column_stack([np.bincount(farthest, moment, len(edges)) for moment in moments.T]).cumsum(axis=0)
     left, right = np.c_[-2 * leaf[:, :3], own_squares, np.ones(len(leaf))], np.c_[others[:, :3], moments[:, 0], squares]
+    noise = np.zeros_like(sums)
     for place, edge in enumerate(edges):
         met = np.tile(settled[place], (len(leaf), 1))
         straddling = np.flatnonzero((nearest <= place) & (place < farthest))
@@ -129,5 +136,8 @@ def _within_edges(leaf: np.ndarray, others: np.ndarray, edges: np.ndarray) -> np
                 # Moments would cancel to noise between stations at one site.
                 own, other = np.nonzero(is_nearer)
                 sums[place] += [len(own), *((leaf[own] - others[chosen[other]]) ** 2).sum(axis=0)]
-        sums[place] += [met[:, 0].sum(), *(met[:, :1] * leaf**2 - 2 * met[:, 1:5] * leaf + met[:, 5:]).sum(axis=0)]
-    return sums
+        both_squares = (met[:, :1] * leaf**2 + met[:, 5:]).sum(axis=0)
+        sums[place] += [met[:, 0].sum(), *(both_squares - 2 * (met[:, 1:5] * leaf).sum(axis=0))]
+        noise[place, 1:] = _ROUNDING * both_squares
+    sums = np.diff(sums, axis=0, prepend=0)
+    return np.where(sums <= noise, 0, sums)
