@@ -8,6 +8,8 @@ from tests.compare import rows
 from verigrid.operators import spline_system, spline_tiles, splines
 from verigrid.operators.splines import Splines
 from verigrid.plans import surfaces
+from verigrid.settings import COUNTRY
+from verigrid.sources import schemas
 
 XY = ["x", "y"]
 
@@ -93,12 +95,20 @@ def test_tiles_predict_held_out_stations_under_any_damping(spark, without_iterat
         assert share_missed(points[500:], own[XY].values, own.value_fit, damping) < 0.05
 
 
-def test_a_backfill_never_iterates(spark, odd_data, monkeypatch, without_iteration):
-    def backfilled():
-        result = surfaces.backfill_error_surfaces(spark, odd_data, last_run=samples.RUN, grid=samples.GRID, stride=2)
-        return result.toPandas().sort_values(["model", "run_datetime", "variable", "iy", "ix"], ignore_index=True)
-
-    exact = backfilled()
-    monkeypatch.setattr(splines, "BLOCK_STATIONS", 16)
-    assert exact.n_stations.max() > 16
-    pd.testing.assert_frame_equal(backfilled(), exact, atol=0.01)
+def test_a_backfill_never_iterates(spark, tmp_path, without_iteration):
+    """Given stations that cover the nodes."""
+    points, day = network(2100), samples.RUN.date()
+    for layout, table in [
+        (schemas.STATIONS, list(zip(points.station, points.east, points.north))),
+        (schemas.REPORTS, [samples.report(n, day, str(n), rain=mm / 25.4) for n, mm in enumerate(points.value)]),
+        (schemas.GFS, [(samples.RUN, day, 35, -97, 1, None, None)]),
+        (schemas.ECMWF, []),
+        (schemas.REGIONS, [(1, COUNTRY.name, None, None, [[samples.box(-102, 32, -90, 42)]])]),
+    ]:
+        samples.deliver(tmp_path, layout, table)
+    nodes = surfaces.backfill_error_surfaces(spark, str(tmp_path), grid=samples.GRID, stride=2)
+    nodes, lat_ts = samples.GRID.with_coordinates(nodes).toPandas(), points.north.mean()
+    assert set(nodes.n_stations) == {2100}
+    points[XY] = brute_force.mercator(points.east, points.north, lat_ts)
+    targets = brute_force.mercator(nodes.longitude, nodes.latitude, lat_ts)
+    assert share_missed(points.assign(value=1 - points.value), targets, nodes.gridded_error) < 0.05
