@@ -112,3 +112,10 @@ def test_a_backfill_never_iterates(spark, tmp_path, without_iteration):
     points[XY] = brute_force.mercator(points.east, points.north, lat_ts)
     targets = brute_force.mercator(nodes.longitude, nodes.latitude, lat_ts)
     assert share_missed(points.assign(value=1 - points.value), targets, nodes.gridded_error) < 0.05
+
+
+def test_stronger_damping_takes_fewer_tiles_and_knots(spark, without_iteration):
+    points = spark.createDataFrame(network(3000)).withColumn("own", F.explode(F.lit([1e-9, 1.0])))
+    patches = Splines.fit(points, ["own"], ["value"], damping=F.col("own"), exact_stations=0).patches
+    weak, strong = rows(patches.groupBy("own").agg(F.count("*"), F.sum(F.size("x"))))
+    assert strong[1] < weak[1] and 4 * strong[2] < weak[2]
