@@ -119,3 +119,13 @@ def test_stronger_damping_takes_fewer_tiles_and_knots(spark, without_iteration):
     patches = Splines.fit(points, ["own"], ["value"], damping=F.col("own"), exact_stations=0).patches
     weak, strong = rows(patches.groupBy("own").agg(F.count("*"), F.sum(F.size("x"))))
     assert strong[1] < weak[1] and 4 * strong[2] < weak[2]
+
+
+@pytest.mark.parametrize(("radius", "is_wide"), [(2e4, False), (5e5, True)])
+def test_only_a_wide_gap_at_the_coast_takes_the_large_system(radius, is_wide):
+    places = np.random.default_rng(3).uniform(0, 2e6, (50_000, 2))
+    pools, centre = np.c_[np.ones(len(places)), places], np.array([-radius / 2, 1e6])
+    pooled = spline_tiles._pooled_around(pools, centre, radius, 2**16 - 1)
+    n_around = len(pooled) - (np.abs(places - centre) <= radius).all(axis=1).sum()
+    assert (n_around > spline_tiles.POOLS_AROUND) == is_wide
+    np.testing.assert_allclose(pooled.sum(axis=0), pools.sum(axis=0))
