@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tests import brute_force, samples
 from tests.compare import rows
 from verigrid.operators import spline_system, spline_tiles, splines
+from verigrid.operators.grid import Grid
 from verigrid.operators.splines import Splines
-from verigrid.plans import surfaces
+from verigrid.plans import surfaces, verification
 from verigrid.settings import COUNTRY
 from verigrid.sources import schemas
 
 XY = ["x", "y"]
+FOUR_NODES = Grid(west=-99, east=-98.75, south=38, north=38.25, spacing=0.25)
 
 
 @pytest.fixture
@@ -129,3 +131,32 @@ def test_only_a_wide_gap_at_the_coast_takes_the_large_system(radius, is_wide):
     n_around = len(pooled) - (np.abs(places - centre) <= radius).all(axis=1).sum()
     assert (n_around > spline_tiles.POOLS_AROUND) == is_wide
     np.testing.assert_allclose(pooled.sum(axis=0), pools.sum(axis=0))
+
+
+@pytest.fixture
+def solved_tiles(tmp_path, monkeypatch, without_iteration):
+    """Tables of a made-up network that is large enough for tiles, and a list of the tiles of every fit."""
+    points, day = network(6100), samples.RUN.date()
+    for layout, table in [
+        (schemas.STATIONS, list(zip(points.station, points.east, points.north))),
+        (schemas.REPORTS, [samples.report(n, day, str(n), rain=mm / 25.4) for n, mm in enumerate(points.value)]),
+        (schemas.GFS, [(samples.RUN, day, 35, -97, 1, None, None)]),
+        (schemas.ECMWF, []),
+        (schemas.REGIONS, [(1, COUNTRY.name, None, None, [[samples.box(-102, 32, -90, 42)]])]),
+    ]:
+        samples.deliver(tmp_path, layout, table)
+    on_grid, found = Splines.on_grid, []
+
+    def recording(fitted, *arguments):
+        found.extend(rows(fitted.patches, "level", "cell"))
+        return on_grid(fitted, *arguments)
+
+    monkeypatch.setattr(Splines, "on_grid", recording)
+    return found
+
+
+def test_state_errors_solve_only_the_tiles_under_their_nodes(spark, tmp_path, solved_tiles):
+    scores = verification.state_surface_errors(spark, str(tmp_path), horizons=[1], grid=FOUR_NODES)
+    ((n_nodes, bias),) = rows(scores, "n_nodes", "precipitation_bias")
+    assert n_nodes == 4 and bias == pytest.approx(1 - 3 * np.sin(-98.9) - 38.1, abs=3)
+    assert 1 <= len(solved_tiles) <= 4
