@@ -160,3 +160,10 @@ def test_state_errors_solve_only_the_tiles_under_their_nodes(spark, tmp_path, so
     ((n_nodes, bias),) = rows(scores, "n_nodes", "precipitation_bias")
     assert n_nodes == 4 and bias == pytest.approx(1 - 3 * np.sin(-98.9) - 38.1, abs=3)
     assert 1 <= len(solved_tiles) <= 4
+
+
+def test_contours_solve_only_the_tiles_under_their_nodes_and_fill_the_cell(spark, tmp_path, solved_tiles):
+    polygons = verification.map_contour_polygons(spark, str(tmp_path), horizons=[1], grid=FOUR_NODES)
+    areas = [area for _, area in rows(polygons.groupBy("panel").sum("square_degrees"))]
+    assert areas == pytest.approx([0.25**2] * 3)
+    assert 1 <= len(solved_tiles) <= 4
