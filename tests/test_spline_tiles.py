@@ -167,3 +167,8 @@ def test_contours_solve_only_the_tiles_under_their_nodes_and_fill_the_cell(spark
     areas = [area for _, area in rows(polygons.groupBy("panel").sum("square_degrees"))]
     assert areas == pytest.approx([0.25**2] * 3)
     assert 1 <= len(solved_tiles) <= 4
+
+
+def test_a_backfill_solves_only_the_tiles_under_its_nodes(spark, tmp_path, solved_tiles):
+    assert surfaces.backfill_error_surfaces(spark, str(tmp_path), grid=FOUR_NODES, stride=2).count() == 1
+    assert len(solved_tiles) == 1
