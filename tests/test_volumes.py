@@ -50,3 +50,9 @@ def test_pairs_of_runs_of_any_length_are_shuffled_only_as_series(spark, long_run
     result = jobs()[name](spark, long_runs)
     assert not any(re.search("horizon|run_datetime.*(forecast_date|station)", keys) for keys in shuffle_keys(result))
     assert_same(result, defined(name, long_runs))
+
+
+def test_interpolated_samples_of_runs_of_any_length_are_shuffled_only_as_series(spark, long_runs):
+    result = jobs()["bilinear_sample_at_stations"](spark, long_runs)
+    assert not any("forecast_date" in keys for keys in shuffle_keys(result))
+    assert_same(result, defined("bilinear_sample_at_stations", long_runs))
