@@ -56,3 +56,8 @@ def test_interpolated_samples_of_runs_of_any_length_are_shuffled_only_as_series(
     result = jobs()["bilinear_sample_at_stations"](spark, long_runs)
     assert not any("forecast_date" in keys for keys in shuffle_keys(result))
     assert_same(result, defined("bilinear_sample_at_stations", long_runs))
+
+
+def test_a_fixed_end_date_reads_no_later_reports(spark, odd_data, capsys):
+    jobs()["fixed_end_station_summary"](spark, odd_data).drop("clim_tmax").explain("formatted")
+    assert "LessThanOrEqual(obs_date,2024-06-11)" in capsys.readouterr().out
