@@ -10,6 +10,8 @@ from tests import samples
 from tests.compare import assert_same, defined
 from verigrid import runtime
 from verigrid.cli import jobs
+from verigrid.plans import pairing
+from verigrid.plans.workspace import Inputs
 from verigrid.sources import schemas
 
 
@@ -61,3 +63,9 @@ def test_interpolated_samples_of_runs_of_any_length_are_shuffled_only_as_series(
 def test_a_fixed_end_date_reads_no_later_reports(spark, odd_data, capsys):
     jobs()["fixed_end_station_summary"](spark, odd_data).drop("clim_tmax").explain("formatted")
     assert "LessThanOrEqual(obs_date,2024-06-11)" in capsys.readouterr().out
+
+
+def test_a_lead_window_reads_no_reports_of_later_forecast_days(spark, odd_data, monkeypatch, capsys):
+    monkeypatch.setattr(pairing.Support, "of", lambda summary, _: summary.drop("clim_tmax").explain("formatted"))
+    pairing.run_support(Inputs(spark, odd_data), samples.RUN, [1])
+    assert "LessThanOrEqual(obs_date,2024-05-29)" in capsys.readouterr().out
