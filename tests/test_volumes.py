@@ -13,6 +13,7 @@ from verigrid.cli import jobs
 from verigrid.plans import pairing
 from verigrid.plans.workspace import Inputs
 from verigrid.sources import schemas
+from verigrid.sources.editions import Editions
 
 
 def plan_of(frame):
@@ -23,6 +24,14 @@ def shuffle_keys(frame):
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(frame))
 
 
+def last_write(spark):
+    """The plan of the session's latest write."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan)
+
+
 @pytest.fixture(scope="module")
 def long_runs(tmp_path_factory):
     """Made-up runs on both sides of a month's end, with dates from before their start to five weeks after it."""
@@ -69,3 +78,11 @@ def test_a_lead_window_reads_no_reports_of_later_forecast_days(spark, odd_data,
     monkeypatch.setattr(pairing.Support, "of", lambda summary, _: summary.drop("clim_tmax").explain("formatted"))
     pairing.run_support(Inputs(spark, odd_data), samples.RUN, [1])
     assert "LessThanOrEqual(obs_date,2024-05-29)" in capsys.readouterr().out
+
+
+def test_any_number_of_editions_is_written_without_sorting_all_rows(spark, tmp_path):
+    editions = Editions(spark, str(tmp_path))
+    editions.publish(["day"], numbers=spark.range(0, 120, 1, 1).withColumn("day", F.col("id") % 60))
+    assert "Sort" not in last_write(spark)
+    assert len(list(tmp_path.glob("edition=*"))) == 60 and editions.read("numbers").count() == 120
+    assert spark.conf.get(runtime._OPEN_FILES, None) is None
