@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same, defined
+from tests.compare import assert_same, defined, rows
 from verigrid import runtime
 from verigrid.cli import jobs
 from verigrid.plans import pairing
 from verigrid.plans.workspace import Inputs
 from verigrid.sources import schemas
 from verigrid.sources.editions import Editions
+from verigrid.sources.folders import KeyedTable
 
 
 def plan_of(frame):
@@ -86,3 +87,20 @@ def test_any_number_of_editions_is_written_without_sorting_all_rows(spark, tmp_p
     assert "Sort" not in last_write(spark)
     assert len(list(tmp_path.glob("edition=*"))) == 60 and editions.read("numbers").count() == 120
     assert spark.conf.get(runtime._OPEN_FILES, None) is None
+
+
+def test_whole_groups_are_replaced_in_one_write_that_is_shown_before_it_takes_effect(spark, tmp_path):
+    def frame(*own):
+        return spark.createDataFrame(list(own), "run int, station int, value string")
+
+    def note(written):
+        seen.extend(rows(own, "run", "station", "value") for own in (table.read(), written))
+
+    by, seen = {"tens": "run div 10"}, []
+    table = KeyedTable(spark, f"{tmp_path}/table", ["run", "station"], by, bulk=True, keeps_changes=False)
+    old = [(1, 1, "old"), (1, 2, "old"), (2, 1, "old"), (11, 1, "old")]
+    table.merge(frame(*old))
+    table.merge(frame((1, 1, "new")), frame(old[0]).select("run"), note)
+    assert "hashpartitioning" not in last_write(spark)
+    assert seen == [old, [(1, 1, "new"), old[2]]] and rows(table.read()) == [(1, 1, "new"), *old[2:]]
+    assert not list(tmp_path.glob("*_staging/changes"))

@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verigrid.functions.dates import forecast_day
 from verigrid.operators.archive import Runs
 from verigrid.operators.daily_table import deliveries_after, delivered_by, is_latest_update
+from verigrid.operators.summaries import with_errors
 from verigrid.plans import study
 from verigrid.plans.pairing import Pairing
 from verigrid.plans.workspace import Inputs, Outputs
-from verigrid.runtime import broadcast_if_small, materialize, materialize_counted, releasing_stages
+from verigrid.runtime import broadcast_if_small, materialize_counted, releasing_stages, spread
 from verigrid.settings import CASE, HORIZONS, MAPPED_VARIABLES, RUN
 from verigrid.sources import files
 from verigrid.sources.folders import BY_RUN_DATE, KeyedTable
@@ -24,6 +25,7 @@ TOLERANCE = 1e-6
 
 _KEY = (*CASE, "station")
 _VALUES = [side + name for name in MAPPED_VARIABLES for side in ("", "model_")]
+_ERRORS = [f"{name}_error" for name in MAPPED_VARIABLES]
 
 
 @releasing_stages
@@ -49,14 +51,17 @@ def update_summaries(
     if newest is not None or not table.exists():
         update_no = table.notes().get("update_no", 0) + 1
         known = inputs.having(reports=inputs.reports.where(delivered_by(newest)))
-        forecasts = _runs_over(inputs.runs(), arrived, max(horizons)) if table.exists() else None
+        runs = _runs_over(inputs.runs(), arrived, max(horizons)) if table.exists() else None
+        forecasts = None if runs is None else inputs.runs().among(runs)
         summaries = Pairing.of(known, forecasts).summary(horizons).drop("clim_tmax")
-        revised = materialize(_with_changes(summaries, table).withColumn("update_no", F.lit(update_no)))
-        stale = _case_report(revised, F.lit(True)).where("status <> 'current'").select(*CASE, "status")
-        files.replace_partitions(
-            stale.withColumn("delivery", F.lit(newest).cast("string")), outputs.path("stale_cases"), ["delivery"]
-        )
-        table.merge(revised, last_delivery=newest, update_no=update_no, horizons=horizons)
+        revised = _with_changes(summaries, table, runs).withColumn("update_no", F.lit(update_no))
+
+        def list_stale(written: DataFrame) -> None:
+            cases = _case_report(written, F.col("update_no") == update_no).where("status <> 'current'")
+            stale = cases.select(*CASE, "status", F.lit(newest).cast("string").alias("delivery"))
+            files.replace_partitions(stale, outputs.path("stale_cases"), ["delivery"])
+
+        table.merge(revised, runs, list_stale, last_delivery=newest, update_no=update_no, horizons=horizons)
     return _case_report(table.read(), is_latest_update(table))
 
 
@@ -79,23 +84,28 @@ def refresh_verification(
 
 
 def _summary_table(outputs: Outputs) -> KeyedTable:
-    return outputs.keyed("station_summaries", _KEY, BY_RUN_DATE)
+    return outputs.keyed("station_summaries", _KEY, BY_RUN_DATE, bulk=True, keeps_changes=False)
 
 
-def _runs_over(runs: Runs, reports: DataFrame, last_day: int) -> Runs:
-    """The whole runs that have one of the reports' dates among their forecast days 0 to `last_day`."""
+def _runs_over(runs: Runs, reports: DataFrame, last_day: int) -> DataFrame:
+    """The keys of the runs that have one of the reports' dates among their forecast days 0 to `last_day`."""
     dates = materialize_counted(reports.select(F.col("obs_date").alias("forecast_date")).distinct())
     touched = runs.cells.where(forecast_day().between(0, last_day)).join(broadcast_if_small(*dates), "forecast_date")
-    return runs.among(broadcast_if_small(*materialize_counted(touched.select(*RUN).distinct())))
-
-
-def _with_changes(summaries: DataFrame, table: KeyedTable) -> DataFrame:
-    """Add whether each summary is `added` to the table or `changed`, and how far its errors shift."""
-    if table.exists():
-        summaries = materialize(summaries)
-    stored = table.read(summaries) if table.exists() else summaries.limit(0)
-    errors = [f"{name}_error" for name in MAPPED_VARIABLES]
-    compared = summaries.join(stored.select(*_KEY, F.struct(*_VALUES, *errors).alias("old")), list(_KEY), "left")
+    return broadcast_if_small(*materialize_counted(touched.select(*RUN).distinct()))
+
+
+def _with_changes(summaries: DataFrame, table: KeyedTable, runs: DataFrame | None) -> DataFrame:
+    """Add whether each summary of some `runs` is `added` to the table or `changed`, and how far its errors shift."""
+    old = F.struct(*_VALUES, *_ERRORS)
+    if runs is None:
+        compared = summaries.withColumn("old", F.when(F.lit(False), old))
+    else:
+        stored = table.read(runs).join(runs, list(RUN), "left_semi").select(*_KEY, *_VALUES)
+        both = summaries.drop(*_ERRORS).withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        # A station's rows repeat much of each other, so they compress well if they are shuffled side by side.
+        both = with_errors(spread(both, "station", n_rows=2 * stored.count()))
+        stored_first = Window.partitionBy("station", *CASE).orderBy("is_new")
+        compared = both.withColumn("old", F.lag(old).over(stored_first)).where("is_new")
     moves = (F.coalesce(F.abs(F.col(name) - F.col(f"old.{name}")) > TOLERANCE, F.isnotnull(name)) for name in _VALUES)
     return compared.select(
         *summaries.columns,

@@ -50,8 +50,8 @@ def for_each_batch(
     return result.read()
 
 
-def commit_once(table: KeyedTable, batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame:
-    """Write a batch's changes to a table unless it has them already, and return them as stored.
+def commit_once(table: KeyedTable, batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame | None:
+    """Write a batch's changes to a table unless it has them already, and return its `last_changes`.
 
     Spark replays the batch that was under way at a stop. Its id is committed together with its
     rows, so the replay finds out which tables it had reached.
