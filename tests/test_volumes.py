@@ -104,3 +104,10 @@ def test_whole_groups_are_replaced_in_one_write_that_is_shown_before_it_takes_ef
     assert "hashpartitioning" not in last_write(spark)
     assert seen == [old, [(1, 1, "new"), old[2]]] and rows(table.read()) == [(1, 1, "new"), *old[2:]]
     assert not list(tmp_path.glob("*_staging/changes"))
+
+
+def test_streamed_cells_and_pairs_are_stored_once(spark, long_runs, tmp_path):
+    errors = jobs()["stream_forecast_pairing"](spark, long_runs, output=str(tmp_path))
+    assert_same(errors, defined("stream_forecast_pairing", long_runs))
+    copied = {folder.parent.name for folder in tmp_path.glob("*_staging/changes")}
+    assert copied == {"paired_days_staging", "paired_axes_staging"}

@@ -72,18 +72,18 @@ class _PairLedger:
 
     def __init__(self, outputs: Outputs, stations: DataFrame):
         self.stations, self.n_stations = materialize_counted(stations)
-        self.days = outputs.keyed("paired_days", STATION_DAY, BY_OBSERVED_MONTH)
-        self.cells = outputs.keyed("paired_cells", CELL, BY_RUN_DATE)
+        self.days = outputs.keyed("paired_days", STATION_DAY, BY_OBSERVED_MONTH, bulk=True)
+        self.cells = outputs.keyed("paired_cells", CELL, BY_RUN_DATE, bulk=True, keeps_changes=False)
         self.axes = outputs.keyed("paired_axes", AXIS_VALUE, BY_RUN_MONTH)
-        self.errors = outputs.keyed("pair_errors", PAIR, BY_FORECAST_DATE)
+        self.errors = outputs.keyed("pair_errors", PAIR, BY_FORECAST_DATE, bulk=True, keeps_changes=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, in which forecast rows have a `model` and reports have none."""
         reports, forecasts = batch.where(F.isnull("model")), batch.where(F.isnotnull("model"))
 
         def merge_runs() -> DataFrame:
-            cells = commit_once(self.cells, batch_id, lambda: forecasts.select(*CELL, *MEASURES))
-            return self.axes.matching(commit_once(self.axes, batch_id, lambda: axis_values(cells)), RUN)
+            commit_once(self.cells, batch_id, lambda: forecasts.select(*CELL, *MEASURES))
+            return self.axes.matching(commit_once(self.axes, batch_id, lambda: axis_values(forecasts)), RUN)
 
         changed_days, changed_runs = together(
             batch.sparkSession, lambda: merge_days(self.days, reports, batch_id), merge_runs
