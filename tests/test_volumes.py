@@ -10,7 +10,7 @@ from tests import samples
 from tests.compare import assert_same, defined, rows
 from verigrid import runtime
 from verigrid.cli import jobs
-from verigrid.plans import pairing
+from verigrid.plans import countries, pairing
 from verigrid.plans.workspace import Inputs
 from verigrid.sources import schemas
 from verigrid.sources.editions import Editions
@@ -111,3 +111,11 @@ def test_streamed_cells_and_pairs_are_stored_once(spark, long_runs, tmp_path):
     assert_same(errors, defined("stream_forecast_pairing", long_runs))
     copied = {folder.parent.name for folder in tmp_path.glob("*_staging/changes")}
     assert copied == {"paired_days_staging", "paired_axes_staging"}
+
+
+def test_a_catalog_stores_no_summary_column_that_it_derives_or_ignores(spark, long_runs, monkeypatch):
+    stored = set()
+    monkeypatch.setattr(countries, "materialize", lambda own: stored.update(own.columns) or runtime.materialize(own))
+    catalog = countries.country_product_catalog(spark, long_runs)
+    assert set(rows(catalog, "admin_name", "n_stations")) == {("United States of America", 3), ("USA", 2)}
+    assert "model_tmax" in stored and not stored & {"n_days", "tmax_error", "precipitation_error"}
