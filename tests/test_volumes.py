@@ -10,6 +10,8 @@ from tests import samples
 from tests.compare import assert_same, defined, rows
 from verigrid import runtime
 from verigrid.cli import jobs
+from verigrid.operators import octree
+from verigrid.operators.proximity import PointIndex
 from verigrid.plans import countries, pairing
 from verigrid.plans.workspace import Inputs
 from verigrid.sources import schemas
@@ -119,3 +121,9 @@ def test_a_catalog_stores_no_summary_column_that_it_derives_or_ignores(spark, lo
     catalog = countries.country_product_catalog(spark, long_runs)
     assert set(rows(catalog, "admin_name", "n_stations")) == {("United States of America", 3), ("USA", 2)}
     assert "model_tmax" in stored and not stored & {"n_days", "tmax_error", "precipitation_error"}
+
+
+def test_a_search_leaves_out_the_levels_on_which_points_have_a_cell_each(spark):
+    places = spark.range(3000).withColumns({"longitude": F.rand(1) * 10, "latitude": F.rand(2) * 10})
+    index = PointIndex.of(octree.on_globe(places), 8, 1e-7)
+    assert index.cells.where(F.col("level") <= index.deepest).count() < 3000

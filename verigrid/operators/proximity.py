@@ -8,7 +8,7 @@ are pruned by their smallest ids as well.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,11 +43,15 @@ class Frontier(NamedTuple):
 
 @dataclass(frozen=True)
 class PointIndex:
-    """Rows with a `point` (see `octree`), in which to find the k nearest that agree in the columns `by`."""
+    """Rows with a `point` (see `octree`), in which to find the k nearest that agree in the columns `by`.
+
+    `n_cells` counts the `cells` down to each level.
+    """
 
     points: DataFrame
     n_points: int
     cells: DataFrame
+    n_cells: Sequence[int]
     deepest: int
     deepest_full: int
     k: int
@@ -58,12 +62,15 @@ class PointIndex:
     def of(
         cls, points: DataFrame, k: int, least_slack: float, by: Sequence[str] = (), ties: Ties | None = None
     ) -> "PointIndex":
-        """Cells narrower than the slack rule out no more points, unless they are crowded and have `ties`."""
+        """Cells narrower than the slack rule out no more points, unless they are crowded and have `ties`.
+
+        Nor does a search go below the descendants of the deepest crowded cell, where most points have a cell each.
+        """
 
         def measured(deepest: int, *ids: Column) -> tuple[DataFrame, dict]:
             return materialize_measured(
                 octree.boxes(points, range(deepest + 1), by, ids),
-                n_cells=F.count("*"),
+                n_cells=F.array(*(F.count_if(F.col("level") <= level) for level in range(deepest + 1))),
                 full=F.zeroifnull(F.max(F.when(F.col("n_points") >= k, F.col("level")))),
                 crowded=F.zeroifnull(F.max(F.when(F.col("n_points") > CROWDED_POINTS, F.col("level")))),
             )
@@ -74,7 +81,9 @@ class PointIndex:
         if ties := ties if tree["crowded"] > deepest - _DESCENT else None:
             deepest = min(octree.FINEST, measured(octree.FINEST)[1]["crowded"] + 2 * _DESCENT)
             cells, tree = measured(deepest, F.min(ties.id).alias("first_id"), _kth_or_later(ties.id, k))
-        return cls(points, n_points, broadcast_if_small(cells, tree["n_cells"]), deepest, tree["full"], k, by, ties)
+        else:
+            deepest = min(deepest, tree["crowded"] + _DESCENT)
+        return cls(points, n_points, cells, tree["n_cells"], deepest, tree["full"], k, by, ties)
 
     def search(self, queries: DataFrame, query_key: Sequence[str], slack: float) -> DataFrame:
         """Join each query to a few points, among which are its k nearest.
@@ -89,7 +98,8 @@ class PointIndex:
         key = [*query_key, *self.by]
         deepest = self.deepest if self.ties else min(self.deepest, math.ceil(math.log2(2 / slack)))
         is_crowded = (F.col("n_points") > CROWDED_POINTS) & (F.col("level") <= deepest - _DESCENT)
-        cells = self._start(spread(queries.withColumnRenamed("point", "origin"), *key), slack)
+        index = self._down_to(max(deepest, 0))
+        cells = index._start(spread(queries.withColumnRenamed("point", "origin"), *key), slack)
         while True:
             cells, found = materialize_measured(
                 cells,
@@ -98,7 +108,7 @@ class PointIndex:
             )
             if found["crowded"] <= CROWDED_CANDIDATES:
                 return Frontier(cells, found["levels"])
-            cells = self._descend(cells, is_crowded, key, slack)
+            cells = index._descend(cells, is_crowded, key, slack)
 
     def candidates(self, frontier: Frontier) -> DataFrame:
         members = octree.with_cells(self.points, frontier.levels).drop("level")
@@ -110,6 +120,10 @@ class PointIndex:
             .drop("cell", "origin", "point", "reach", "last_rank")
         )
 
+    def _down_to(self, level: int) -> "PointIndex":
+        cells = broadcast_if_small(self.cells.where(F.col("level") <= level), self.n_cells[level])
+        return replace(self, cells=cells, deepest=level, deepest_full=min(self.deepest_full, level))
+
     def _start(self, queries: DataFrame, slack: float) -> DataFrame:
         """Bound each query by its own cells, of which none below `deepest_full` has k points."""
         enough = self.cells.where(f"n_points >= {self.k} OR level = 0").drop("level")
@@ -119,7 +133,7 @@ class PointIndex:
             .groupBy(queries.columns)
             .agg(*(F.min(bound).alias(name) for name, bound in self._bounds_of_cell(slack).items()))
         )
-        level = octree.level_for("reach")
+        level = F.least(octree.level_for("reach"), F.lit(self.deepest))
         around = octree.with_cells_around(bounded, "origin", "origin", F.col("reach"), level)
         return self._pruned(around.join(self.cells, ["cell", *self.by]))
 
