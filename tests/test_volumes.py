@@ -127,3 +127,16 @@ def test_a_search_leaves_out_the_levels_on_which_points_have_a_cell_each(spark):
     places = spark.range(3000).withColumns({"longitude": F.rand(1) * 10, "latitude": F.rand(2) * 10})
     index = PointIndex.of(octree.on_globe(places), 8, 1e-7)
     assert index.cells.where(F.col("level") <= index.deepest).count() < 3000
+
+
+def test_more_reports_make_more_tasks_for_the_maxima_and_the_means(spark, long_runs, monkeypatch):
+    merge, n_tasks = KeyedTable.merge, []
+
+    def recording(table, changes, **notes):
+        n_tasks.extend(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(changes))))
+        return merge(table, changes, **notes)
+
+    monkeypatch.setattr(KeyedTable, "merge", recording)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    assert_same(jobs()["stream_climatology"](spark, long_runs), defined("stream_climatology", long_runs))
+    assert n_tasks == [12, 12]

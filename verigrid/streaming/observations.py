@@ -9,6 +9,7 @@ from verigrid.operators import observations
 from verigrid.operators.observations import STATION_DAY
 from verigrid.operators.replication import FIRST_MARK
 from verigrid.plans.workspace import Inputs, Outputs
+from verigrid.runtime import spread
 from verigrid.sources import schemas
 from verigrid.sources.folders import KeyedTable, by_observed
 from verigrid.sources.locations import DataSource, Location, Table, open_table
@@ -109,10 +110,11 @@ def stream_climatology(
 
     def revised_means(changed: DataFrame) -> DataFrame:
         all_years = maxima.matching(changed, climatology.key) if climatology.exists() else changed
-        return observations.climatology(all_years).drop("clim_date")
+        dealt = spread(all_years.drop("doy"), "station", n_rows=maxima.read(changed).count())
+        return observations.climatology(dealt).drop("clim_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = observations.daily_maxima(batch).withColumn("doy", F.dayofyear("obs_date"))
+        arrived = observations.daily_maxima(batch, batch.count()).withColumn("doy", F.dayofyear("obs_date"))
         changed = merge_once(maxima, batch_id, arrived, highest)
         commit_once(climatology, batch_id, lambda: revised_means(changed))
 
