@@ -1,13 +1,15 @@
 import json
+import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
 from verigrid.functions.bands import symmetric_band
-from verigrid.operators.contours import contour_polygons
+from verigrid.operators.contours import _trace_tile, contour_polygons
 from verigrid.operators.products import PANEL_COLUMNS
 from verigrid.plans.verification import country_grid_mask, map_contour_polygons
 
@@ -23,6 +25,18 @@ def contours(spark, field, tile_cells=128, error_limit=40.0):
     return polygons.assign(rings=pd.Series(rings)).fillna({"lower_level": -np.inf, "upper_level": np.inf})
 
 
+def traced(rain_errors):
+    """The parts in which one tile returns the polygons of some rain errors."""
+    iy, ix = np.nonzero(~np.isnan(rain_errors))
+    nodes = pd.DataFrame({"iy": iy, "ix": ix, "latitude": iy * 1.0, "longitude": ix * 1.0, "error_limit": 1e9})
+    values = dict.fromkeys(PANEL_COLUMNS.values(), np.nan) | {"precipitation_error": rain_errors[iy, ix]}
+    return list(_trace_tile(pa.table(nodes.assign(**values))))
+
+
+def peak(height):
+    return np.pad([[height + 5.0]], 1, constant_values=5.0)
+
+
 def signed_area(ring):
     x, y = ring.T
     return (x[:-1] * y[1:] - x[1:] * y[:-1]).sum() / 2
@@ -87,6 +101,37 @@ def test_error_bands_are_those_of_the_published_fields_at_any_limit(spark, limit
     assert errors[["lower_level", "upper_level"]].values.tolist() == [[0, 10], [10, 20]]
 
 
+def test_the_time_of_tracing_grows_as_the_bands_do():
+    def seconds_per_band(n_bands):
+        started = time.thread_time()
+        traced(peak(10 * n_bands))
+        return (time.thread_time() - started) / n_bands
+
+    few = min(seconds_per_band(500) for _ in range(3))
+    assert seconds_per_band(20_000) < 5 * few
+
+
+def test_a_steep_field_comes_in_bounded_parts_with_the_same_polygons(monkeypatch):
+    random = np.random.default_rng(12)
+    field = random.normal(0, 300, (12, 12))
+    field[random.random(field.shape) < 0.06] = np.nan
+    (whole,) = (pa.table(part).to_pandas() for part in traced(field))
+    monkeypatch.setattr("verigrid.operators.contours.CROSSINGS_AT_ONCE", 300)
+    parts = [pa.table(part).to_pandas() for part in traced(field)]
+    assert max(map(len, parts)) < len(whole) / 10
+    joined = pd.concat(parts)
+    assert joined.pop("polygon_no").tolist() == whole.pop("polygon_no").tolist()
+    joined, whole = (own.sort_values(["band", "geometry"], ignore_index=True) for own in (joined, whole))
+    pd.testing.assert_frame_equal(joined, whole)
+
+
+def test_a_very_high_peak_keeps_every_band(spark):
+    polygons = contours(spark, peak(700_000), error_limit=1e6).query("variable == 'precipitation' and panel == 'error'")
+    assert sorted(polygons.lower_level) == list(range(0, 700_001, 10))
+    assert sorted(polygons.polygon_no) == list(range(70_001))
+    assert polygons.n_holes.sum() == 70_000 and polygons.square_degrees.sum() == pytest.approx(4)
+
+
 def test_every_product_of_a_run_covers_the_country(spark, odd_data):
     mask = country_grid_mask(spark, odd_data, grid=samples.GRID).toPandas()
     known = np.zeros((samples.GRID.y.size, samples.GRID.x.size), bool)

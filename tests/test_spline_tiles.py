@@ -123,6 +123,26 @@ def test_stronger_damping_takes_fewer_tiles_and_knots(spark, without_iteration):
     assert strong[1] < weak[1] and 4 * strong[2] < weak[2]
 
 
+def test_surfaces_with_the_same_stations_share_each_solution(spark, monkeypatch, without_iteration):
+    points, n_solved = network(2100), spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        n_solved.add(1)
+        return spline_system.solve(*arguments)
+
+    monkeypatch.setattr(spline_tiles, "solve", counting)
+    # Mirrored stations are as many and as widely spread, but they are not the same.
+    mirrored = points.assign(x=2 * points.x.mean() - points.x)
+    networks = {"one": points, "same": points.assign(value=points.value**2), "mirrored": mirrored}
+    frame = spark.createDataFrame(pd.concat(own.assign(variable=name) for name, own in networks.items()))
+    fitted = Splines.fit(frame, ["variable"], ["value"], exact_stations=0)
+    assert n_solved.value == fitted.patches.where("variable != 'same'").count()
+    at_stations = fitted.at_stations(frame).toPandas()
+    assert len(at_stations) == 6300
+    for _, own in at_stations.groupby("variable"):
+        assert share_missed(own, own[XY].values, own.value_fit) < 0.01
+
+
 @pytest.mark.parametrize(("radius", "is_wide"), [(2e4, False), (5e5, True)])
 def test_only_a_wide_gap_at_the_coast_takes_the_large_system(radius, is_wide):
     places = np.random.default_rng(3).uniform(0, 2e6, (50_000, 2))
